@@ -1,0 +1,89 @@
+"""Joins that broadcast a side only after measuring it, and survive hot keys when they cannot.
+
+The measured side is read twice, so it should be a stored or materialized table.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from tillwatch.operators.skew import find_slices
+from tillwatch.session import parallelism
+
+# Session setting: the most bytes, uncompressed, that may be sent to every executor.
+MAX_BROADCAST_BYTES = "spark.tillwatch.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+
+_WORD_BYTES = 8
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor."""
+    setting = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
+    row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
+    [(total_bytes,)] = table.agg(F.sum(F.lit(_WORD_BYTES) + row_bytes)).collect()
+    return (total_bytes or 0) <= int(setting)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of a table with one row per key; they are null where it has no such row.
+
+    Null keys match each other. Without keys, the table has at most one row. If the table is too
+    large to broadcast, the rows of hot keys are salted and their table rows copied to every salt.
+    """
+    added = [name for name in table.columns if name not in keys]
+    if not keys:
+        only_row = table.select(F.struct(*added)).scalar()
+        return rows.withColumn("_found", only_row).select(*rows.columns, "_found.*")
+
+    left, right, join_keys = rows, table, list(keys)
+    if fits_broadcast(table):
+        right = F.broadcast(table)
+    elif not rows.isStreaming and (slices := find_slices(rows, keys)):
+        salts = F.when(slices.is_hot, parallelism(rows.sparkSession)).otherwise(1)
+        left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        right = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        join_keys.append("_salt")
+    same_key = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in join_keys]
+    return (
+        left.alias("l")
+        .join(right.alias("r"), same_key, "left")
+        .select(*(f"l.{name}" for name in rows.columns), *(f"r.{name}" for name in added))
+    )
+
+
+def key_set(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a batch for a semi- or anti-join; if they fit, the other side stays in place."""
+    listed = batch.select(*keys)
+    return F.broadcast(listed) if fits_broadcast(listed) else listed.distinct()
+
+
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch."""
+    return stored.join(key_set(batch, keys), list(keys), "left_semi").select(*stored.columns)
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys are not in a large table. Keys are unique on both sides.
+
+    Spark cannot broadcast the left side of an anti-join, so a small batch first narrows the table
+    to the keys they share. The table is then scanned but not shuffled.
+    """
+    listed, taken = batch.select(*keys), stored.select(*keys)
+    if fits_broadcast(listed):
+        taken = F.broadcast(taken.join(F.broadcast(listed), list(keys), "left_semi"))
+    return batch.join(taken, list(keys), "left_anti").select(*batch.columns)
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType):
+        return _WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return _WORD_BYTES + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda size, x: size + _bytes(x, kind.elementType))
+        return _WORD_BYTES + F.coalesce(content, F.lit(0))
+    return _WORD_BYTES

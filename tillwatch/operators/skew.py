@@ -1,0 +1,75 @@
+"""Finding the groups that are too large for one task, and where to cut them.
+
+A sample decides only how the work is divided. Results are the same wherever the cuts fall.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.numeric import last_true
+from tillwatch.session import parallelism
+
+# Session setting: the fewest rows that are worth a slice of their own.
+MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = 2_000
+
+# Several slices per task even out the chance of their hashes falling together.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 24
+
+# Bounds the sample and the list of cuts, whatever the size of the table.
+_MAX_SLICES = 32_768
+
+
+@dataclass(frozen=True)
+class Slices:
+    """How to cut the hot groups of a table into runs of consecutive rows."""
+
+    is_hot: Column
+    """True on the rows of a group that holds more than one task's share of the table."""
+
+    number: Column
+    """A row's slice. It never falls along a group's order, and is 0 in other groups."""
+
+
+def group_hash(keys: Sequence[str]) -> Column:
+    """One number per group, which is quicker to compare than the keys themselves."""
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
+def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices | None:
+    """Choose cuts from a sample of the key and order columns; None if no group is hot.
+
+    Without keys the whole table is one hot group. The cuts become constants in the plan, so every
+    stage and every retried task agrees on them.
+    """
+    spark = rows.sparkSession
+    row_count = rows.count()
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))) if keys else 1
+    slice_count = min(_SLICES_PER_TASK * parallelism(spark), row_count // min_rows, _MAX_SLICES)
+    if slice_count <= _SLICES_PER_TASK:
+        return None
+
+    spacing = min(_SAMPLES_PER_SLICE, row_count // slice_count)
+    position = F.struct(group_hash(keys).alias("_group"), *order)
+    hot_groups = (
+        rows.select(position.alias("position"))
+        .sample(slice_count * spacing / row_count, seed=0)
+        .groupBy("position._group")
+        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
+        .where(F.size("sample") > _SLICES_PER_TASK * spacing)
+    )
+    spaced = F.filter("sample", lambda _, index: (index + 1) % spacing == 0)
+    as_text = F.transform(F.array_distinct(spaced), lambda cut: F.to_json(cut))
+    cuts_by_group = dict(sorted(hot_groups.select("_group", as_text).collect()))
+    if not cuts_by_group:
+        return None
+
+    texts = [cut for group_cuts in cuts_by_group.values() for cut in group_cuts]
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), hot_groups.schema["sample"].dataType)
+    is_hot = group_hash(keys).isin(*cuts_by_group)
+    cuts_passed = last_true(len(texts), lambda index: F.element_at(cuts, index) < position)
+    return Slices(is_hot, F.when(is_hot, cuts_passed).otherwise(0))

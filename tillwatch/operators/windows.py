@@ -1,0 +1,195 @@
+"""Exact window aggregates over groups of any size.
+
+A plain Spark window sends a whole group to one task, which fails for a clearing account with a
+third of all transactions, or for a ranking of the whole table. Here such a group is cut into
+slices of consecutive rows. Each slice gets a few *carried* rows that stand for the rest of its
+group: their totals, and the last values before the slice. Ordinary windows over the slices then
+give the same result as over the whole group, and the table is still shuffled only once.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.operators.skew import Slices, find_slices, group_hash
+
+Aggregate = Callable[[Column | str], Column]
+
+_GROUP, _SLICE, _IS_INPUT = "_group", "_slice", "_is_input"
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+@dataclass(frozen=True)
+class Total:
+    """Replace ``column`` by its aggregate over the group's rows that agree on ``within``.
+
+    A running total covers only the rows up to the current one. The aggregate must ignore nulls
+    and be able to combine its own results, as ``sum``, ``min`` and ``max`` do.
+    """
+
+    column: str
+    within: tuple[str, ...] = ()
+    running: bool = False
+    aggregate: Aggregate = F.sum
+
+
+@dataclass(frozen=True)
+class Trailing:
+    """Add named aggregates of ``column`` over the last ``rows`` rows, the current one included."""
+
+    column: str
+    rows: int
+    aggregates: Mapping[str, Aggregate]
+
+
+@dataclass(frozen=True)
+class SlicedWindow:
+    """Window aggregates by ``keys``; without keys the whole table is one group.
+
+    The ``order`` columns sort ascending and must tell the rows of a group apart.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    totals: Sequence[Total] = ()
+    trailing: Trailing | None = None
+
+    def apply(self, rows: DataFrame, distributed_like: DataFrame | None = None) -> DataFrame:
+        """Compute the aggregates for every row.
+
+        The key and order columns are sampled first. If ``rows`` are costly to compute,
+        ``distributed_like`` names a cheaper table to sample in their place.
+        """
+        sampled = rows if distributed_like is None else distributed_like
+        slices = find_slices(sampled, self.keys, self.order)
+        rows = rows.withColumn(_IS_INPUT, F.lit(True))
+        sliced = self._cut(rows, slices) if slices else rows.withColumn(_SLICE, F.lit(0))
+        return (
+            sliced.withColumn(_GROUP, group_hash([*self.keys, _SLICE]))
+            .withColumns(self._aggregates_over_slices(within=False))
+            .withColumns(self._aggregates_over_slices(within=True))
+            .where(_IS_INPUT)
+            .drop(_GROUP, _SLICE, _IS_INPUT)
+        )
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """A few rows per group that have the same effect as ``rows`` on all rows after them.
+
+        Those that hold totals have null order columns. Summaries can be summarized again.
+        """
+        parts = [self._subtotals(rows, self.keys)] if self.totals else []
+        if self.trailing:
+            parts.append(self._last_rows(rows, self.keys, self.trailing.rows - 1))
+        return _stack(parts)
+
+    def _aggregates_over_slices(self, within: bool) -> dict[str, Column]:
+        """The aggregates over whole slices, or those over parts of slices.
+
+        Computed in that order, the second kind reuses the shuffle of the first.
+        """
+        aggregates = {}
+        for total in self.totals:
+            if bool(total.within) == within:
+                window = Window.partitionBy(_GROUP, *self.keys, _SLICE, *total.within)
+                if total.running or not within:
+                    end = Window.currentRow if total.running else _LAST
+                    window = window.orderBy(_IS_INPUT, *self.order).rowsBetween(_FIRST, end)
+                aggregates[total.column] = total.aggregate(total.column).over(window)
+        if self.trailing and not within:
+            frame = (
+                Window.partitionBy(_GROUP, *self.keys, _SLICE)
+                .orderBy(_IS_INPUT, *self.order)
+                .rowsBetween(1 - self.trailing.rows, Window.currentRow)
+            )
+            for name, aggregate in self.trailing.aggregates.items():
+                aggregates[name] = aggregate(self.trailing.column).over(frame)
+        return aggregates
+
+    def _cut(self, rows: DataFrame, slices: Slices) -> DataFrame:
+        """The rows with their slice numbers, and the carried rows of every slice."""
+        rows = rows.withColumn(_SLICE, slices.number)
+        hot = rows.where(slices.is_hot)
+        carried = [self._carry_totals(hot)] if self.totals else []
+        if self.trailing and self.trailing.rows > 1:
+            carried.append(self._carry_last_rows(hot, self.trailing.rows - 1))
+        # A carried total of the whole group already includes the slice's own rows.
+        counted_once = {
+            total.column: F.when(~slices.is_hot, F.col(total.column))
+            for total in self.totals
+            if not total.running
+        }
+        return _stack(
+            [rows.withColumns(counted_once), _stack(carried).withColumn(_IS_INPUT, F.lit(False))]
+        )
+
+    def _carry_totals(self, hot: DataFrame) -> DataFrame:
+        across_slices = Window.partitionBy(*self.keys, *self._within_columns()).orderBy(_SLICE)
+        carried = {
+            total.column: total.aggregate(total.column).over(
+                across_slices.rowsBetween(_FIRST, -1 if total.running else _LAST)
+            )
+            for total in self.totals
+        }
+        return self._subtotals(hot, [*self.keys, _SLICE]).withColumns(carried)
+
+    def _carry_last_rows(self, hot: DataFrame, count: int) -> DataFrame:
+        across_slices = Window.partitionBy(*self.keys).orderBy(*self.order)
+        row = F.struct(*self.order, self.trailing.column)
+        return (
+            self._last_rows(hot, [*self.keys, _SLICE], count)
+            .withColumn("_before", F.collect_list(row).over(across_slices.rowsBetween(-count, -1)))
+            .withColumn("_previous_slice", F.lag(_SLICE).over(across_slices))
+            .where(F.col("_previous_slice") != F.col(_SLICE))
+            .select(*self.keys, _SLICE, F.inline("_before"))
+        )
+
+    def _subtotals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each total by ``keys`` and its own ``within`` columns, all in one aggregation."""
+        scopes = list(dict.fromkeys(total.within for total in self.totals))
+        scope = F.col("_scope")
+
+        def where_used(name: str) -> Column:
+            using = [index for index, within in enumerate(scopes) if name in within]
+            return F.when(scope.isin(*using), F.col(name)).alias(name)
+
+        def subtotal(total: Total) -> Column:
+            value = F.when(scope == scopes.index(total.within), F.col(total.column))
+            return total.aggregate(value).alias(total.column)
+
+        return (
+            rows.withColumn("_scope", F.explode(F.lit(list(range(len(scopes))))))
+            .groupBy(*keys, *map(where_used, self._within_columns()))
+            .agg(*map(subtotal, self.totals))
+        )
+
+    def _last_rows(self, rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+        """Spark applies this rank limit before the shuffle too, so large groups do no harm."""
+        latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, self.order))
+        return (
+            rows.where(F.col(self.trailing.column).isNotNull())
+            .withColumn("_rank", F.row_number().over(latest_first))
+            .where(F.col("_rank") <= count)
+            .select(*keys, *self.order, self.trailing.column)
+        )
+
+    def _within_columns(self) -> list[str]:
+        return list(dict.fromkeys(name for total in self.totals for name in total.within))
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The ``median`` of a column in each group, without holding a group's values in one task."""
+    values = rows.where(F.col(column).isNotNull())
+    counts = values.groupBy(*keys, column).agg(F.count("*").alias("tied"))
+    ranked = SlicedWindow(keys, [column], [Total("up_to", running=True), Total("size")]).apply(
+        counts.withColumns({"up_to": F.col("tied"), "size": F.col("tied")}), values
+    )
+    half = F.col("size") / 2
+    middle = ranked.where(half.between(F.col("up_to") - F.col("tied"), F.col("up_to")))
+    return middle.groupBy(*keys).agg(F.avg(column).alias("median"))
+
+
+def _stack(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

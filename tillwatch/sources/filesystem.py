@@ -1,0 +1,38 @@
+"""Folder listings on any file system that Spark can read."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its fully qualified form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def enclosing_folder(spark: SparkSession, path: str) -> str:
+    """The fully qualified name of a folder, or of the folder that holds a file."""
+    filesystem, location = resolve(spark, path)
+    return (location.getParent() if filesystem.isFile(location) else location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, less those that Spark hides; none if it does not exist."""
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))

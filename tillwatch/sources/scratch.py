@@ -1,0 +1,69 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor.
+
+They go to folders with random names that this process makes under ``spark.checkpoint.dir``.
+Those folders, and nothing else, are removed again.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.sources.filesystem import resolve
+
+_PROCESS_FOLDER = f"tillwatch-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    parent = _scope_folder.get() or _process_folder(spark)
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, as a long-lived stream must."""
+    folder = scratch_path(spark, "scope")
+    filesystem, location = resolve(spark, folder)
+    filesystem.mkdirs(location)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        filesystem.delete(location, True)
+
+
+def materialize(rows: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back from Parquet, in their own session or in ``reader``.
+
+    This cuts the lineage like a checkpoint, and later readers can still skip columns.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def _process_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark).rstrip('/')}/{_PROCESS_FOLDER}"
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.exists(location):
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+    return folder

@@ -1,0 +1,51 @@
+"""Output folders that are only ever added to.
+
+Overwriting a folder in place loses the old data if the job stops halfway. So every write goes to
+the next numbered sub-folder, and counts only once Spark has put its ``_SUCCESS`` file there.
+"""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from tillwatch.sources.filesystem import exists, list_names
+
+_FOLDER_NAME = re.compile(r"(\d{10})\.([\w+-]+)(?:\.([\w.-]+))?")
+
+
+@dataclass(frozen=True)
+class Version:
+    """One write, in a sub-folder named ``<number>.<kind>`` or ``<number>.<kind>.<label>``."""
+
+    path: str
+    number: int
+    kind: str
+    label: str | None
+
+    def is_finished(self, spark: SparkSession) -> bool:
+        """Whether the write ran to its end."""
+        return exists(spark, f"{self.path}/_SUCCESS")
+
+
+def list_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """All writes to a folder, finished or not, newest first."""
+    matches = (_FOLDER_NAME.fullmatch(name) for name in reversed(list_names(spark, folder)))
+    return [Version(f"{folder}/{m[0]}", int(m[1]), m[2], m[3]) for m in matches if m]
+
+
+def write_version(
+    spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str, label: str | None = None
+) -> str:
+    """Save to the next sub-folder and return its path. A folder has one writer at a time."""
+    names = list_names(spark, folder)
+    foreign = [name for name in names if not _FOLDER_NAME.fullmatch(name)]
+    if foreign:
+        raise ValueError(f"Refusing to write to {folder}, which holds other data: {foreign[0]}")
+    number = int(names[-1].partition(".")[0]) + 1 if names else 1
+    name = f"{number:010d}.{kind}" if label is None else f"{number:010d}.{kind}.{label}"
+    if not _FOLDER_NAME.fullmatch(name):
+        raise ValueError(f"Labels and keys may hold only letters, digits, '_' and '-': {name}")
+    path = f"{folder}/{name}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return path
