@@ -1,7 +1,5 @@
 """General numeric expressions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +9,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_or_zero(value: Column) -> Column:
+    """The value, or 0 if it is null, NaN or infinite."""
+    return F.when(is_finite(value), value).otherwise(0.0)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
@@ -24,20 +27,6 @@ def hashed_uniform(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(2**53)
 
 
-def last_true(limit: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: the largest ``i`` in 1..limit for which ``holds(i)``, or 0 if there is none.
-
-    ``holds`` must be true up to some ``i`` and false after it.
-    """
-    strides = [2**power for power in reversed(range(limit.bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        probe = found + stride
-        return F.when(probe > limit, found).when(holds(probe), probe).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def array_mean(values: Column) -> Column:
     """The mean of an array of doubles, or null if it is empty."""
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.size(values))

@@ -3,19 +3,26 @@
 ``lines`` is always a table of ``file_name``, ``line_no`` and ``line_text``; one line is one record.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.cells import null_if_missing
 from tillwatch.functions.csv_text import header_names, split_fields, unquote
-from tillwatch.operators.cleaning import is_valid, type_cells
+from tillwatch.operators.cleaning import MissingColumnsError, is_valid, type_cells
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 FILE_ORDER = ("file_name", "line_no")
 
+# How many refused files a message spells out. The returned table lists them all.
+_FILES_PER_MESSAGE = 20
+
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: is it ``accepted``, which columns are missing or extra, where the rest are.
@@ -42,6 +49,18 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return materialize(headers, "headers")
 
 
+def refused_files(headers: DataFrame, strict: bool = False) -> DataFrame:
+    """The files that lack columns, and which. A warning names them, or an error if ``strict``."""
+    refused = headers.where(~F.col("accepted")).select("file_name", "missing_columns")
+    first = refused.orderBy("file_name").take(_FILES_PER_MESSAGE)
+    message = "; ".join(f"{name} has no {', '.join(missing)}" for name, missing in first)
+    if message and strict:
+        raise MissingColumnsError(message)
+    if message:
+        logger.warning("Refused: %s", message)
+    return refused
+
+
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The ten text cells of every line after a header, and whether the line ``is_record``.
 

@@ -12,11 +12,9 @@ from tillwatch.operators.cleaning import (
     require_columns,
 )
 from tillwatch.operators.joins import matching, unseen
-from tillwatch.schema import DETAIL_COLUMNS, TRANSACTIONS
+from tillwatch.schema import DETAIL_COLUMNS, ID, TRANSACTIONS
 from tillwatch.sources.scratch import materialize
 
-ID = ["transaction_id"]
-
 
 def valid_messages(feed: DataFrame, *extra_columns: str) -> DataFrame:
     """The messages that describe a transaction, with a missing label read as 0."""

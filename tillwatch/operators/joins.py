@@ -9,22 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tillwatch.operators.skew import find_slices
-from tillwatch.session import parallelism
-
-# Session setting: the most bytes, uncompressed, that may be sent to every executor.
-MAX_BROADCAST_BYTES = "spark.tillwatch.maxBroadcastBytes"
-_DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+from tillwatch.operators.skew import plan_layout
+from tillwatch.session import max_broadcast_bytes
 
 _WORD_BYTES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor."""
-    setting = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
     row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
     [(total_bytes,)] = table.agg(F.sum(F.lit(_WORD_BYTES) + row_bytes)).collect()
-    return (total_bytes or 0) <= int(setting)
+    return (total_bytes or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,8 +36,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ()) -> DataF
     left, right, join_keys = rows, table, list(keys)
     if fits_broadcast(table):
         right = F.broadcast(table)
-    elif not rows.isStreaming and (slices := find_slices(rows, keys)):
-        salts = F.when(slices.is_hot, parallelism(rows.sparkSession)).otherwise(1)
+    elif not rows.isStreaming and (layout := plan_layout(rows, keys)).hot_groups:
+        salts = F.when(layout.is_hot(), layout.tasks).otherwise(1)
         left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         right = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

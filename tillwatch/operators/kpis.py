@@ -38,6 +38,11 @@ def kpi_sums() -> list[Column]:
     ]
 
 
+def added_up(sums: DataFrame, *keys: str) -> list[Column]:
+    """Aggregates that add up all columns of a table of sums but its keys."""
+    return [F.sum(name).alias(name) for name in sums.columns if name not in keys]
+
+
 def kpis_from_sums(sums: DataFrame) -> DataFrame:
     """Add ``avg_transaction_value`` and ``net_cash_flow`` to rows of ``kpi_sums``."""
     return sums.withColumns(
@@ -113,7 +118,7 @@ def account_kpis(transactions: DataFrame) -> DataFrame:
         F.count("*").alias("active_days"),
         F.min("txn_date").alias("first_date"),
         F.max("txn_date").alias("last_date"),
-        *_added_up(daily, "account_id", "txn_date"),
+        *added_up(daily, "account_id", "txn_date"),
     )
     activity = ["txn_count", "active_days", "first_date", "last_date"]
     return kpis_from_sums(sums).select("account_id", *activity, *KPI_COLUMNS, "net_cash_flow")
@@ -134,7 +139,7 @@ def monthly_cube(
         for subset in combinations(dimensions, size)
     ]
     sums = cells.groupingSets(subsets, "month", *dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *_added_up(cells, "month", *dimensions)
+        F.grouping_id().cast("int").alias("rolled_up"), *added_up(cells, "month", *dimensions)
     )
     return kpis_from_sums(sums).select(
         "month", "rolled_up", *dimensions, "txn_count", *KPI_COLUMNS, "net_cash_flow"
@@ -208,7 +213,3 @@ def _flows() -> list[Column]:
 
 def _typed(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("transaction_type").isNotNull())
-
-
-def _added_up(sums: DataFrame, *keys: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in sums.columns if name not in keys]

@@ -11,58 +11,71 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import is_finite, ratio_or_zero
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.search import binary_search
 from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.sources.scratch import materialize
 
 
+def is_labelled() -> Column:
+    """True on the rows that can be judged."""
+    return is_finite(F.col("anomaly_score")) & F.col("is_anomaly").isin(0, 1)
+
+
 def labelled(scores: DataFrame) -> DataFrame:
     """The rows that can be judged."""
-    return scores.where(is_finite(F.col("anomaly_score")) & F.col("is_anomaly").isin(0, 1))
+    return scores.where(is_labelled())
+
 
+def label_counts() -> list[Column]:
+    """The aggregates ``positives`` and ``negatives``."""
+    label = F.col("is_anomaly")
+    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
 
-def score_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+
+def score_curve(
+    scores: DataFrame, keys: Sequence[str] = (), probes: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct ``score``, with the counts that all exact metrics follow from.
 
     ``positives`` and ``negatives`` have exactly that score, ``tp`` and ``fp`` at least that score,
-    and ``n_positive``, ``n_negative``, ``low`` and ``high`` describe the whole group. Ties merge
-    before the shuffle and a large group is ranked in parallel slices.
+    and ``n_positive`` covers the whole group. Ties merge before the shuffle, and a large group is
+    ranked in parallel slices.
+
+    ``probes`` are further keys and scores, without labels, at which the curve is wanted. They count
+    as nothing, and their points are marked ``is_probe``.
     """
     # The highest score ranks first. Subtracting from 0.0, unlike negating, never gives -0.0.
-    rows = labelled(scores).select(*keys, (0.0 - F.col("anomaly_score")).alias("rank"), "is_anomaly")
-    label, score = F.col("is_anomaly"), 0.0 - F.col("rank")
-    positives, negatives = F.count_if(label == 1), F.count_if(label == 0)
+    rank = (0.0 - F.col("anomaly_score")).alias("rank")
+    rows = judged = labelled(scores).select(*keys, rank, "is_anomaly")
+    if probes is not None:
+        rows = judged.unionByName(probes.select(*keys, rank), allowMissingColumns=True)
     points = rows.groupBy(*keys, "rank").agg(
-        *(score.alias(name) for name in ("score", "low", "high")),
-        *(positives.alias(name) for name in ("positives", "tp", "n_positive")),
-        *(negatives.alias(name) for name in ("negatives", "fp", "n_negative")),
+        *label_counts(), F.bool_or(F.isnull("is_anomaly")).alias("is_probe")
     )
-    totals = [
-        Total("tp", running=True),
-        Total("fp", running=True),
-        Total("n_positive"),
-        Total("n_negative"),
-        Total("low", aggregate=F.min),
-        Total("high", aggregate=F.max),
-    ]
-    return SlicedWindow(keys, ["rank"], totals).apply(points, rows).drop("rank")
+    own_counts = {"tp": points.positives, "fp": points.negatives, "n_positive": points.positives}
+    totals = [Total("tp", running=True), Total("fp", running=True), Total("n_positive")]
+    curve = SlicedWindow(keys, ["rank"], totals).apply(points.withColumns(own_counts), judged)
+    return curve.withColumn("score", 0.0 - F.col("rank")).drop("rank")
 
 
 def curve_precision() -> Column:
-    """The precision at a point of the curve."""
-    return F.col("tp") / (F.col("tp") + F.col("fp"))
+    """The precision at a point of the curve; null at a probe above all scores."""
+    return F.try_divide("tp", F.col("tp") + F.col("fp"))
 
 
-def area_sums() -> list[Column]:
-    """Aggregates over points of the curve that add up to the two areas."""
-    positives = F.col("positives")
+def curve_sums() -> list[Column]:
+    """Aggregates over points of the curve: the label counts, and the sums behind both areas."""
+    positives, negatives = F.col("positives"), F.col("negatives")
     return [
+        F.zeroifnull(F.sum(positives)).alias("n_positive"),
+        F.zeroifnull(F.sum(negatives)).alias("n_negative"),
         F.sum(positives * curve_precision()).alias("precision_sum"),
-        F.sum(F.col("negatives") * (F.col("tp") - positives / 2)).alias("ordered_pairs"),
+        F.sum(negatives * (F.col("tp") - positives / 2)).alias("ordered_pairs"),
     ]
 
 
 def areas() -> list[Column]:
-    """``average_precision`` and ``roc_auc`` from a group's ``area_sums``; null where undefined."""
+    """``average_precision`` and ``roc_auc`` from a group's ``curve_sums``; null if undefined."""
     pairs = F.col("n_positive").cast("double") * F.col("n_negative")
     return [
         F.try_divide("precision_sum", "n_positive").alias("average_precision"),
@@ -84,40 +97,32 @@ def pr_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def ranking_metrics(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact average precision, as a step sum, and ROC AUC, in which ties count half."""
-    sums = score_curve(scores, keys).groupBy(*keys).agg(
-        F.zeroifnull(F.sum("positives")).alias("n_positive"),
-        F.zeroifnull(F.sum("negatives")).alias("n_negative"),
-        *area_sums(),
-    )
-    return sums.select(*keys, "n_positive", "n_negative", *areas())
+    return _areas_under(score_curve(scores, keys), keys)
 
 
-def approx_ranking_metrics(scores: DataFrame, keys: Sequence[str] = (), bits: int = 12) -> DataFrame:
+def approx_ranking_metrics(
+    scores: DataFrame, keys: Sequence[str] = (), cut_count: int = 4095
+) -> DataFrame:
     """Both areas from two scans and no sort, by ranking bins in place of scores.
 
-    Bins are cut at K = 2^bits - 1 quantiles of the *positive* scores, and each cut is a bin of its
-    own, so a bin that hides any order holds about 1/K of the positives. Whatever the range, skew
-    or ties, ROC AUC is then off by under 1/K and average precision by under 3(ln K + 1)/K.
+    Bins are cut at K quantiles of the *positive* scores, and each cut is a bin of its own, so a bin
+    that hides any order holds about 1/K of the positives. Whatever the range, skew or ties, ROC AUC
+    is then off by under 1/K and average precision by under 3(ln K + 1)/K.
     """
     rows, score = labelled(scores), F.col("anomaly_score")
-    cut_count = 2**bits - 1
-    shares = F.from_json(F.lit(str([i / (cut_count - 1) for i in range(cut_count)])), "array<double>")
-    quantiles = F.percentile_approx(score + 0.0, shares, 4 * cut_count)
+    shares = F.lit(str([index / (cut_count - 1) for index in range(cut_count)]))
+    quantiles = F.percentile_approx(score, F.from_json(shares, "array<double>"), 4 * cut_count)
     cuts = rows.where(F.col("is_anomaly") == 1).groupBy(*keys).agg(quantiles.alias("cuts"))
-
-    # This binary search is unrolled to stay in generated code, which does not copy the cuts.
-    passed = F.col("passed")
-    binned = lookup(rows, materialize(cuts, "cuts"), keys).withColumn("passed", F.lit(0))
-    for stride in (2**power for power in reversed(range(bits))):
-        reached = F.get("cuts", passed + stride - 1) <= score
-        binned = binned.withColumn("passed", passed + F.when(reached, stride).otherwise(0))
-    bin_number = 2 * passed - F.when(F.get("cuts", passed - 1) == score, 1).otherwise(0)
-    bins = binned.groupBy(*keys, bin_number.alias("bin")).agg(
-        F.count_if(F.col("is_anomaly") == 1).alias("positives"),
-        F.count_if(F.col("is_anomaly") == 0).alias("negatives"),
+    placed = binary_search(
+        lookup(rows, materialize(cuts, "cuts"), keys),
+        "passed",
+        cut_count,
+        lambda index, _: score >= F.get("cuts", index),
     )
-    sums = with_counts_above(bins, keys, "bin").groupBy(*keys, "n_positive", "n_negative")
-    return sums.agg(*area_sums()).select(*keys, "n_positive", "n_negative", *areas())
+    on_a_cut = score.eqNullSafe(F.get("cuts", F.col("passed") - 1))
+    bin_number = 2 * F.col("passed") - on_a_cut.cast("int")
+    bins = placed.groupBy(*keys, bin_number.alias("bin")).agg(*label_counts())
+    return _areas_under(with_counts_above(bins, keys, "bin"), keys)
 
 
 def with_counts_above(bins: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -132,3 +137,8 @@ def with_counts_above(bins: DataFrame, keys: Sequence[str], order: str) -> DataF
             "n_negative": F.sum("negatives").over(whole),
         }
     )
+
+
+def _areas_under(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = curve.groupBy(*keys).agg(*curve_sums())
+    return sums.select(*keys, "n_positive", "n_negative", *areas())

@@ -1,0 +1,25 @@
+"""Placing every row among sorted boundaries."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def binary_search(
+    rows: DataFrame, name: str, count: int, reaches: Callable[[Column, int], Column]
+) -> DataFrame:
+    """Add a column that tells how many of ``count`` rising boundaries each row reaches.
+
+    ``reaches(index, stride)`` tests the boundary at an index from 0; ``index + 1`` is always an odd
+    multiple of ``stride``. Each halving is a projection of its own and so stays in generated code,
+    which is several times faster than a loop in a higher-order function.
+    """
+    found = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(count.bit_length())):
+        stride = 2**power
+        index = found + (stride - 1)
+        advances = (index < count) & reaches(index, stride)
+        rows = rows.withColumn(name, F.when(advances, found + stride).otherwise(found))
+    return rows

@@ -8,31 +8,57 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillwatch.functions.numeric import last_true
-from tillwatch.session import parallelism
+from tillwatch.operators.search import binary_search
+from tillwatch.session import min_task_rows, task_count
 
-# Session setting: the fewest rows that are worth a slice of their own.
-MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 2_000
-
-# Several slices per task even out the chance of their hashes falling together.
 _SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 24
+_SAMPLES_PER_SLICE = 32
 
 # Bounds the sample and the list of cuts, whatever the size of the table.
 _MAX_SLICES = 32_768
 
 
 @dataclass(frozen=True)
-class Slices:
-    """How to cut the hot groups of a table into runs of consecutive rows."""
+class Layout:
+    """How to spread the groups of a table evenly over ``tasks``.
+
+    A hot group holds more than half a task's share of the rows, and is cut into slices of
+    consecutive rows. The cuts are constants in the plan, so every stage and retry agrees on them.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    tasks: int
+
+    hot_groups: Sequence[int] = ()
+    """The hashes of the hot groups' keys."""
+
+    cuts: Sequence[str] = ()
+    """The last position of each slice as JSON, sorted by group and then along its order."""
+
+    def is_hot(self) -> Column:
+        """True on the rows of hot groups."""
+        return group_hash(self.keys).isin(*self.hot_groups)
 
-    is_hot: Column
-    """True on the rows of a group that holds more than one task's share of the table."""
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice. It never falls along a hot group's order, and is 0 elsewhere."""
+        if not self.hot_groups:
+            return rows.withColumn(name, F.lit(0))
+        rows = rows.withColumn("_position", F.when(self.is_hot(), _position(self.keys, self.order)))
+        cuts_type = ArrayType(rows.schema["_position"].dataType)
 
-    number: Column
-    """A row's slice. It never falls along a group's order, and is 0 in other groups."""
+        def is_beyond(index: Column, stride: int) -> Column:
+            candidates = ",".join(self.cuts[stride - 1 :: 2 * stride])
+            cuts = F.from_json(F.lit(f"[{candidates}]"), cuts_type)
+            return F.col("_position") > F.get(cuts, F.shiftright(index, stride.bit_length()))
+
+        return binary_search(rows, name, len(self.cuts), is_beyond).drop("_position")
+
+    def task_of(self, slice_number: Column) -> Column:
+        """A row's task. The slices of a group go to the tasks in turn."""
+        return ((F.pmod(group_hash(self.keys), self.tasks) + slice_number) % self.tasks).cast("int")
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -40,36 +66,30 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices | None:
-    """Choose cuts from a sample of the key and order columns; None if no group is hot.
+def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Layout:
+    """Count the rows and sample their key and order columns. Without keys they are one group."""
+    spark, row_count = rows.sparkSession, rows.count()
+    tasks = task_count(spark, row_count)
+    if tasks == 1:
+        return Layout(keys, order, tasks)
 
-    Without keys the whole table is one hot group. The cuts become constants in the plan, so every
-    stage and every retried task agrees on them.
-    """
-    spark = rows.sparkSession
-    row_count = rows.count()
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))) if keys else 1
-    slice_count = min(_SLICES_PER_TASK * parallelism(spark), row_count // min_rows, _MAX_SLICES)
-    if slice_count <= _SLICES_PER_TASK:
-        return None
-
-    spacing = min(_SAMPLES_PER_SLICE, row_count // slice_count)
-    position = F.struct(group_hash(keys).alias("_group"), *order)
-    hot_groups = (
-        rows.select(position.alias("position"))
-        .sample(slice_count * spacing / row_count, seed=0)
+    slice_rows = row_count / min(_SLICES_PER_TASK * tasks, _MAX_SLICES, row_count)
+    spacing = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    fraction = spacing / slice_rows
+    hot_rows = max(slice_rows * _SLICES_PER_TASK / 2, min_task_rows(spark))
+    spaced = F.filter("sample", lambda _, index: (index + 1) % spacing == 0)
+    hot_groups = sorted(
+        rows.select(_position(keys, order).alias("position"))
+        .sample(fraction, seed=0)
         .groupBy("position._group")
         .agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .where(F.size("sample") > _SLICES_PER_TASK * spacing)
+        .where(F.size("sample") > hot_rows * fraction)
+        .select("_group", F.transform(F.array_distinct(spaced), lambda cut: F.to_json(cut)))
+        .collect()
     )
-    spaced = F.filter("sample", lambda _, index: (index + 1) % spacing == 0)
-    as_text = F.transform(F.array_distinct(spaced), lambda cut: F.to_json(cut))
-    cuts_by_group = dict(sorted(hot_groups.select("_group", as_text).collect()))
-    if not cuts_by_group:
-        return None
-
-    texts = [cut for group_cuts in cuts_by_group.values() for cut in group_cuts]
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), hot_groups.schema["sample"].dataType)
-    is_hot = group_hash(keys).isin(*cuts_by_group)
-    cuts_passed = last_true(len(texts), lambda index: F.element_at(cuts, index) < position)
-    return Slices(is_hot, F.when(is_hot, cuts_passed).otherwise(0))
+    cuts = [cut for _, group_cuts in hot_groups for cut in group_cuts]
+    return Layout(keys, order, tasks, [group for group, _ in hot_groups], cuts)
+
+
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(group_hash(keys).alias("_group"), *order)

@@ -1,84 +1,80 @@
-"""Choosing the score at which a transaction is flagged, and judging the flags.
+"""Choosing the score at which a transaction is flagged.
 
 ``scores`` and ``keys`` are as in ``operators.ranking``. A threshold flags scores at or above it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.classification import (
-    CONFUSION_COLUMNS,
-    RATE_COLUMNS,
-    confusion_counts,
-    rates,
-)
-from tillwatch.functions.numeric import is_finite, last_true
+from tillwatch.functions.classification import CONFUSION_COLUMNS, RATE_COLUMNS, rates
+from tillwatch.functions.numeric import is_finite, ratio_or_zero
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import (
-    area_sums,
     areas,
     curve_precision,
+    curve_sums,
+    is_labelled,
+    label_counts,
     labelled,
-    pr_curve,
     score_curve,
     with_counts_above,
 )
+from tillwatch.operators.search import binary_search
 from tillwatch.sources.scratch import materialize
 
-# The number of evenly spaced thresholds that are tried for the best F1.
-GRID_STEPS = 1000
-
-# The precision at which more recall is worth more than the best F1.
-TARGET_PRECISION = 0.75
-
 DECISION_COLUMNS = ("threshold", "threshold_type", *CONFUSION_COLUMNS, *RATE_COLUMNS)
 
 
-def apply_threshold(scores: DataFrame, thresholds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``threshold``, from a stored table with one per key, and its flag."""
-    flag = F.col("anomaly_score") >= F.col("threshold")
-    return lookup(scores, thresholds, keys).withColumn("predicted_anomaly", flag.cast("int"))
-
+@dataclass(frozen=True)
+class Tuning:
+    """The rule by which a threshold is chosen."""
 
-def confusion_matrix(flagged: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
-    """The counts ``tn``, ``fp``, ``fn`` and ``tp`` of labels against flags."""
-    return flagged.groupBy(*keys).agg(*confusion_counts())
+    steps: int = 1000
+    """The number of evenly spaced thresholds that are tried for the best F1."""
 
+    target_precision: float = 0.75
+    """The precision at which more recall is worth more than the best F1."""
 
-def with_rates(confusion: DataFrame) -> DataFrame:
-    """Add ``precision``, ``recall`` and ``f1`` to confusion counts."""
-    return confusion.withColumns(rates())
+    def __post_init__(self) -> None:
+        if self.steps < 2 or not 0 < self.target_precision <= 1:
+            raise ValueError(f"Need at least 2 steps and a precision in (0, 1], not {self}")
 
 
 def threshold_sweep(
-    scores: DataFrame, keys: Sequence[str] = (), steps: int = GRID_STEPS
+    scores: DataFrame, keys: Sequence[str] = (), steps: int = Tuning.steps
 ) -> DataFrame:
     """Confusion counts and rates at evenly spaced thresholds from the lowest score to the highest.
 
-    One histogram serves all thresholds, so the scores are scanned twice and never sorted.
+    One histogram serves all thresholds, so the scores are scanned twice and never sorted. A score
+    is placed by searching the grid points themselves. Dividing by their distance would misplace
+    scores that lie on a grid point, or a floating-point error away from it.
     """
-    rows = labelled(scores).select(
-        *keys,
-        F.col("anomaly_score").alias("score"),
-        F.col("is_anomaly").alias("positives"),
-        (1 - F.col("is_anomaly")).alias("negatives"),
+    rows = labelled(scores).select(*keys, "anomaly_score", "is_anomaly")
+    placed = binary_search(
+        lookup(rows, materialize(rows.groupBy(*keys).agg(*_score_range()), "ranges"), keys),
+        "points_reached",
+        steps,
+        lambda step, _: F.col("anomaly_score") >= _grid_point(step, steps),
     )
-    ranges = rows.groupBy(*keys).agg(F.min("score").alias("low"), F.max("score").alias("high"))
-    cells = _grid_cells(lookup(rows, materialize(ranges, "ranges"), keys), keys, steps)
-    sweep = cells.withColumn("step", F.explode(F.sequence("first_step", "last_step")))
-    return _with_outcome(sweep).select(
-        *keys,
-        "step",
-        _grid_point(F.col("step"), steps).alias("threshold"),
-        *CONFUSION_COLUMNS,
-        *RATE_COLUMNS,
+    group = [*keys, "low", "high"]
+    cells = placed.groupBy(*group, "points_reached").agg(*label_counts())
+
+    # A cell stands for all the steps that it reaches and the cell below it does not.
+    downward = Window.partitionBy(*group).orderBy(F.desc("points_reached"))
+    sweep = (
+        with_counts_above(cells, group, "points_reached")
+        .withColumn("first_step", F.lead("points_reached", default=0).over(downward))
+        .withColumn("step", F.explode(F.sequence("first_step", F.col("points_reached") - 1)))
+        .withColumn("threshold", _grid_point(F.col("step"), steps))
     )
+    return _with_outcome(sweep).select(*keys, "step", "threshold", *CONFUSION_COLUMNS, *RATE_COLUMNS)
 
 
 def best_f1_threshold(
-    scores: DataFrame, keys: Sequence[str] = (), steps: int = GRID_STEPS
+    scores: DataFrame, keys: Sequence[str] = (), steps: int = Tuning.steps
 ) -> DataFrame:
     """The lowest threshold of the sweep with the highest F1, or 0 if every F1 is 0."""
     threshold = F.when(F.col("f1") > 0, F.col("threshold")).otherwise(0.0).alias("threshold")
@@ -88,60 +84,45 @@ def best_f1_threshold(
 
 
 def precision_target_threshold(
-    scores: DataFrame, keys: Sequence[str] = (), target: float = TARGET_PRECISION
+    scores: DataFrame, keys: Sequence[str] = (), target: float = Tuning.target_precision
 ) -> DataFrame:
     """The lowest score whose precision meets the target, which is the one with the most recall."""
-    point = F.struct("threshold", "precision", "recall")
-    lowest = F.min(F.when(F.col("precision") >= target, point))
-    return pr_curve(scores, keys).groupBy(*keys).agg(
-        lowest.isNotNull().alias("target_met"),
-        F.zeroifnull(lowest["threshold"]).alias("threshold"),
-        lowest["precision"].alias("precision"),
-        F.zeroifnull(lowest["recall"]).alias("recall"),
+    lowest = score_curve(scores, keys).groupBy(*keys).agg(*curve_sums(), *_on_target(target))
+    return lowest.select(
+        *keys,
+        F.col("threshold").isNotNull().alias("target_met"),
+        F.zeroifnull("threshold").alias("threshold"),
+        curve_precision().alias("precision"),
+        ratio_or_zero(F.col("tp"), F.col("n_positive")).alias("recall"),
     )
 
 
 def threshold_report(
-    scores: DataFrame,
-    keys: Sequence[str] = (),
-    steps: int = GRID_STEPS,
-    target: float = TARGET_PRECISION,
+    scores: DataFrame, keys: Sequence[str] = (), tuning: Tuning = Tuning()
 ) -> DataFrame:
     """Choose the final threshold and report its counts and rates, with both curve areas.
 
     The best-F1 threshold stands unless the precision-target threshold has strictly more recall.
-    Everything comes from one pass over the curve. Without keys there is always one row.
+    A group without positives, or without any label, gets the threshold 0. The grid points are
+    ranked along with the scores, so everything comes from one pass over the curve.
     """
-    score, negatives = F.col("score"), F.col("negatives")
-    on_target = curve_precision() >= target
-    cells = _grid_cells(
-        score_curve(scores, keys),
-        keys,
-        steps,
-        F.min(F.when(on_target, score)).alias("target_score"),
-        F.max(F.when(on_target, F.col("tp"))).alias("target_tp"),
-        F.max(F.when(on_target, F.col("fp"))).alias("target_fp"),
-        F.sum(F.when(score >= 0, negatives)).alias("fp_at_zero"),
-        *area_sums(),
-    )
-    grid_choice = _choice(_grid_point(F.col("first_step"), steps), "f1", F.col("tp"), F.col("fp"))
-    best_f1 = F.max_by(grid_choice, F.struct("f1", -F.col("first_step")))
-    most_recall = _choice(
-        F.min("target_score"), "precision_target", F.max("target_tp"), F.max("target_fp")
-    )
-    n_positive, n_negative = F.zeroifnull(F.sum("positives")), F.zeroifnull(F.sum(negatives))
-    no_positives = _choice(F.lit(0.0), "f1", n_positive, F.zeroifnull(F.sum("fp_at_zero")))
-    chosen = (
-        F.when(n_positive == 0, no_positives)
-        .when(most_recall["tp"] > best_f1["tp"], most_recall)
-        .otherwise(best_f1)
+    curve = score_curve(scores, keys, _grid(scores, keys, tuning.steps))
+
+    # First reduce the curve by fixed-width aggregates, which need no sort, to a row per probe.
+    probe = {"probe": "score", "probe_tp": "tp", "probe_fp": "fp", "all_positives": "n_positive"}
+    probe_keys = [F.when(F.col("is_probe"), F.col(of)).alias(name) for name, of in probe.items()]
+    parts = curve.groupBy(*keys, *probe_keys).agg(
+        *curve_sums(), *_on_target(tuning.target_precision)
     )
-    decided = _with_outcome(cells).groupBy(*keys).agg(
-        chosen.alias("chosen"),
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        F.sum("precision_sum").alias("precision_sum"),
-        F.sum("ordered_pairs").alias("ordered_pairs"),
+
+    hits, flagged = F.col("probe_tp"), F.col("probe_tp") + F.col("probe_fp")
+    f1 = ratio_or_zero(2 * hits, flagged + F.col("all_positives"))
+    best_f1 = F.max_by(_choice("f1", "probe", "probe_tp", "probe_fp"), F.struct(f1, -parts.probe))
+    most_recall = F.min_by(_choice("precision_target", "threshold", "tp", "fp"), "threshold")
+    sums = ("n_positive", "n_negative", "precision_sum", "ordered_pairs")
+    decided = parts.groupBy(*keys).agg(
+        F.when(most_recall["tp"] > best_f1["tp"], most_recall).otherwise(best_f1).alias("chosen"),
+        *(F.sum(name).alias(name) for name in sums),
     )
     return _with_outcome(decided.select("*", "chosen.*")).select(
         *keys,
@@ -152,29 +133,12 @@ def threshold_report(
     )
 
 
-def untuned_report(groups: DataFrame) -> DataFrame:
-    """What ``threshold_report`` amounts to for groups without a single labelled score."""
-    counts = ("n_labelled", "n_positive", *CONFUSION_COLUMNS)
-    zeros = dict.fromkeys(("threshold", *counts, *RATE_COLUMNS), F.lit(0))
-    return groups.withColumns({**zeros, "threshold_type": F.lit("f1")})
-
-
-def tune_thresholds(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Just the final ``threshold`` of each group, ready for ``apply_threshold``."""
-    return materialize(threshold_report(scores, keys).select(*keys, "threshold"), "thresholds")
-
-
-def segment_confusion(
-    flagged: DataFrame, keys: Sequence[str], transactions: DataFrame, segments: Sequence[str]
+def tune_thresholds(
+    scores: DataFrame, keys: Sequence[str] = (), tuning: Tuning = Tuning()
 ) -> DataFrame:
-    """Confusion counts and rates by columns of the scored transactions, null for unknown ones.
-
-    Flags are counted per transaction id first, so a null or much-scored id joins as one row.
-    """
-    per_id = confusion_matrix(flagged, [*keys, "transaction_id"])
-    placed = per_id.join(transactions.select("transaction_id", *segments), "transaction_id", "left")
-    counts = [F.sum(name).alias(name) for name in CONFUSION_COLUMNS]
-    return with_rates(placed.groupBy(*keys, *segments).agg(*counts))
+    """Just the final ``threshold`` of each group, ready for ``flags.apply_threshold``."""
+    report = threshold_report(scores, keys, tuning)
+    return materialize(report.select(*keys, "threshold"), "thresholds")
 
 
 def alert_cutoffs(
@@ -203,36 +167,49 @@ def alert_cutoffs(
     return counted.select(*keys, F.inline("outcomes"))
 
 
+def _score_range() -> list[Column]:
+    return [F.min("anomaly_score").alias("low"), F.max("anomaly_score").alias("high")]
+
+
 def _grid_point(step: Column, steps: int) -> Column:
     low, high, last = F.col("low"), F.col("high"), steps - 1
     return F.when(step == last, high).otherwise(low + step * ((high - low) / last))
 
 
-def _grid_cells(points: DataFrame, keys: Sequence[str], steps: int, *extras: Column) -> DataFrame:
-    """At most ``steps`` rows per group, one for each run of grid steps that flag the same rows.
-
-    A score is placed by searching the grid points themselves. Dividing by the step width would
-    misplace scores that lie on, or a floating-point error away from, a grid point.
-    """
-    last_step = last_true(steps - 1, lambda step: _grid_point(step, steps) <= F.col("score"))
-    group = [*keys, "low", "high"]
-    cells = points.groupBy(*group, last_step.alias("last_step")).agg(
-        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), *extras
+def _grid(scores: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    """The thresholds that each group tries for the best F1: its grid, or just 0."""
+    score = F.when(is_labelled(), F.col("anomaly_score"))
+    has_positives = F.bool_or(F.isnotnull("anomaly_score") & (F.col("is_anomaly") == 1))
+    ranges = (
+        scores.withColumn("anomaly_score", score)
+        .groupBy(*keys)
+        .agg(*_score_range(), has_positives.alias("has_positives"))
     )
-    downward = Window.partitionBy(*group).orderBy(F.desc("last_step"))
-    first_step = F.lead("last_step", default=-1).over(downward) + 1
-    return with_counts_above(cells, group, "last_step").withColumn("first_step", first_step)
+    points = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda i: _grid_point(i, steps))
+    tried = F.when(F.col("has_positives"), points).otherwise(F.lit([0.0]))
+    return ranges.select(*keys, F.explode(tried).alias("anomaly_score"))
+
+
+def _on_target(target: float) -> list[Column]:
+    """Aggregates ``threshold``, ``tp`` and ``fp`` of the lowest score that is precise enough."""
+    is_score = F.col("positives") + F.col("negatives") > 0
+    meets = is_score & (curve_precision() >= target)
+    return [
+        F.min(F.when(meets, F.col("score"))).alias("threshold"),
+        F.max(F.when(meets, F.col("tp"))).alias("tp"),
+        F.max(F.when(meets, F.col("fp"))).alias("fp"),
+    ]
 
 
-def _choice(threshold: Column, threshold_type: str, tp: Column, fp: Column) -> Column:
+def _choice(threshold_type: str, threshold: str, tp: str, fp: str) -> Column:
     return F.struct(
-        threshold.alias("threshold"),
+        F.col(threshold).alias("threshold"),
         F.lit(threshold_type).alias("threshold_type"),
-        tp.alias("tp"),
-        fp.alias("fp"),
+        F.col(tp).alias("tp"),
+        F.col(fp).alias("fp"),
     )
 
 
 def _with_outcome(flag_counts: DataFrame) -> DataFrame:
     unflagged = {"tn": F.col("n_negative") - F.col("fp"), "fn": F.col("n_positive") - F.col("tp")}
-    return with_rates(flag_counts.withColumns(unflagged))
+    return flag_counts.withColumns(unflagged).withColumns(rates())

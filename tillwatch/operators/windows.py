@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import Slices, find_slices, group_hash
+from tillwatch.operators.skew import Layout, group_hash, plan_layout
 
 Aggregate = Callable[[Column | str], Column]
 
-_GROUP, _SLICE, _IS_INPUT = "_group", "_slice", "_is_input"
+_TASK, _GROUP, _SLICE, _IS_INPUT = "_task", "_group", "_slice", "_is_input"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -64,15 +64,17 @@ class SlicedWindow:
         ``distributed_like`` names a cheaper table to sample in their place.
         """
         sampled = rows if distributed_like is None else distributed_like
-        slices = find_slices(sampled, self.keys, self.order)
-        rows = rows.withColumn(_IS_INPUT, F.lit(True))
-        sliced = self._cut(rows, slices) if slices else rows.withColumn(_SLICE, F.lit(0))
+        layout = plan_layout(sampled, self.keys, self.order)
+        sliced = layout.with_slice(rows, _SLICE).withColumn(_IS_INPUT, F.lit(True))
+        if layout.hot_groups:
+            sliced = self._with_carried_rows(sliced, layout)
+        places = {_TASK: layout.task_of(F.col(_SLICE)), _GROUP: group_hash([*self.keys, _SLICE])}
         return (
-            sliced.withColumn(_GROUP, group_hash([*self.keys, _SLICE]))
-            .withColumns(self._aggregates_over_slices(within=False))
-            .withColumns(self._aggregates_over_slices(within=True))
+            sliced.withColumns(places)
+            .repartitionById(layout.tasks, _TASK)
+            .withColumns(self._aggregates_over_slices())
             .where(_IS_INPUT)
-            .drop(_GROUP, _SLICE, _IS_INPUT)
+            .drop(_TASK, _GROUP, _SLICE, _IS_INPUT)
         )
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -85,22 +87,20 @@ class SlicedWindow:
             parts.append(self._last_rows(rows, self.keys, self.trailing.rows - 1))
         return _stack(parts)
 
-    def _aggregates_over_slices(self, within: bool) -> dict[str, Column]:
-        """The aggregates over whole slices, or those over parts of slices.
-
-        Computed in that order, the second kind reuses the shuffle of the first.
-        """
+    def _aggregates_over_slices(self) -> dict[str, Column]:
+        # The hash comes first because Spark sorts by a prefix of the first column.
+        one_slice = [_GROUP, _TASK, _SLICE, *self.keys]
         aggregates = {}
         for total in self.totals:
-            if bool(total.within) == within:
-                window = Window.partitionBy(_GROUP, *self.keys, _SLICE, *total.within)
-                if total.running or not within:
-                    end = Window.currentRow if total.running else _LAST
-                    window = window.orderBy(_IS_INPUT, *self.order).rowsBetween(_FIRST, end)
-                aggregates[total.column] = total.aggregate(total.column).over(window)
-        if self.trailing and not within:
+            window = Window.partitionBy(*one_slice, *total.within)
+            # Windows over whole slices all get the same order, so that they share one sort.
+            if total.running or not total.within:
+                end = Window.currentRow if total.running else _LAST
+                window = window.orderBy(_IS_INPUT, *self.order).rowsBetween(_FIRST, end)
+            aggregates[total.column] = total.aggregate(total.column).over(window)
+        if self.trailing:
             frame = (
-                Window.partitionBy(_GROUP, *self.keys, _SLICE)
+                Window.partitionBy(*one_slice)
                 .orderBy(_IS_INPUT, *self.order)
                 .rowsBetween(1 - self.trailing.rows, Window.currentRow)
             )
@@ -108,16 +108,15 @@ class SlicedWindow:
                 aggregates[name] = aggregate(self.trailing.column).over(frame)
         return aggregates
 
-    def _cut(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        """The rows with their slice numbers, and the carried rows of every slice."""
-        rows = rows.withColumn(_SLICE, slices.number)
-        hot = rows.where(slices.is_hot)
+    def _with_carried_rows(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        is_hot = layout.is_hot()
+        hot = rows.where(is_hot)
         carried = [self._carry_totals(hot)] if self.totals else []
         if self.trailing and self.trailing.rows > 1:
             carried.append(self._carry_last_rows(hot, self.trailing.rows - 1))
         # A carried total of the whole group already includes the slice's own rows.
         counted_once = {
-            total.column: F.when(~slices.is_hot, F.col(total.column))
+            total.column: F.when(~is_hot, F.col(total.column))
             for total in self.totals
             if not total.running
         }

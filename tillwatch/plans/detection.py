@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import period_start, txn_date
 from tillwatch.operators.features import feature_matrix, point_in_time_matrix, refreshed_features
 from tillwatch.operators.feeds import new_transactions
+from tillwatch.operators.flags import confusion_matrix, with_rates
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.injection import inject_anomalies
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import ranking_metrics
 from tillwatch.operators.series import TRAIN_SHARE, training_size
-from tillwatch.operators.thresholds import confusion_matrix, with_rates
 from tillwatch.plans.models import AnomalyModel, Detector
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table, read_table

@@ -9,24 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.cleaning import (
-    MissingColumnsError,
-    clean,
-    rejected_rows,
-    require_columns,
-    require_unique_ids,
-)
-from tillwatch.operators.extraction import check_headers, extract_records
-from tillwatch.operators.feeds import ID, corrections, new_transactions
-from tillwatch.schema import TRANSACTIONS
+from tillwatch.operators.cleaning import clean, rejected_rows, require_columns, require_unique_ids
+from tillwatch.operators.extraction import check_headers, extract_records, refused_files
+from tillwatch.operators.feeds import corrections, new_transactions
+from tillwatch.schema import ID, TRANSACTIONS
 from tillwatch.sources.csv_lines import read_lines
 from tillwatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# How many refused files a message spells out. The report lists them all.
-_FILES_PER_MESSAGE = 20
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -75,18 +66,6 @@ def run_etl(
     return report
 
 
-def refused_files(headers: DataFrame, strict: bool = False) -> DataFrame:
-    """The files that lack columns, and which. They are named in a warning, or an error if strict."""
-    refused = headers.where(~F.col("accepted")).select("file_name", "missing_columns")
-    first = refused.orderBy("file_name").take(_FILES_PER_MESSAGE)
-    message = "; ".join(f"{name} has no {', '.join(missing)}" for name, missing in first)
-    if message and strict:
-        raise MissingColumnsError(message)
-    if message:
-        logger.warning("Refused: %s", message)
-    return refused
-
-
 def quarantine(raw: DataFrame, table: str) -> DataFrame:
     """Store every raw row that cleaning drops, with all its cells and the reason; return them."""
     return Table(raw.sparkSession, table).replace(rejected_rows(raw))

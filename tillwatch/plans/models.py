@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.features import FEATURES
+from tillwatch.operators.flags import apply_threshold
 from tillwatch.operators.forest import ForestSettings, fit_forest
-from tillwatch.operators.ranking import labelled
 from tillwatch.operators.scaling import apply_scaler, fit_scaler, scaled_features
 from tillwatch.operators.scoring import ForestScorer
-from tillwatch.operators.thresholds import apply_threshold, threshold_report, untuned_report
+from tillwatch.operators.thresholds import Tuning, threshold_report
 from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.tables import Table
 
@@ -91,12 +91,9 @@ class Detector:
     report: DataFrame
 
     @classmethod
-    def tune(cls, model: AnomalyModel, scores: DataFrame) -> Self:
+    def tune(cls, model: AnomalyModel, scores: DataFrame, tuning: Tuning = Tuning()) -> Self:
         """Choose the thresholds on stored or materialized scores with an ``is_anomaly`` label."""
-        report = threshold_report(scores, model.keys)
-        if model.keys:
-            unlabelled = model.scaler.select(*model.keys).subtract(labelled(scores).select(*model.keys))
-            report = report.unionByName(untuned_report(unlabelled), allowMissingColumns=True)
+        report = threshold_report(scores, model.keys, tuning)
         table = Table(scores.sparkSession, f"{model.folder}/detection_report")
         return cls(model, table.replace(report, model.fit_id))
 

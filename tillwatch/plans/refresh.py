@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import txn_date
 from tillwatch.operators.features import feature_matrix, refreshed_features
-from tillwatch.operators.feeds import ID, corrections, new_transactions
+from tillwatch.operators.feeds import corrections, new_transactions
 from tillwatch.operators.joins import key_set, matching
 from tillwatch.operators.kpis import daily_kpis
+from tillwatch.schema import ID
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schema
 from tillwatch.sources.scratch import scratch_path
-from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import parquet_stream
+from tillwatch.sources.tables import Table, stream_parquet
 
 SCHEMAS = {
     "txn_ledger": schema.TRANSACTIONS,
@@ -29,7 +28,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream. Its files have no order, so they come as one backlog."""
-    return parquet_stream(spark, path_of(data_dir, name), SCHEMAS[name])
+    return stream_parquet(spark, path_of(data_dir, name), SCHEMAS[name])
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:

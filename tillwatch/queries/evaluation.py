@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import period_start
-from tillwatch.operators import ranking, thresholds
+from tillwatch.operators import flags, ranking, thresholds
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, read
 
@@ -119,7 +119,7 @@ PRECISION_TARGET_THRESHOLD_SQL = _precision_target_sql(LABELLED_SCORES)
 
 def final_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's final choice between those two thresholds, and how its flags fare."""
-    report = thresholds.threshold_report(_scores(spark, data_dir), DETECTOR)
+    report = thresholds.threshold_report(ranking.labelled(_scores(spark, data_dir)), DETECTOR)
     return report.select(*DETECTOR, *thresholds.DECISION_COLUMNS)
 
 
@@ -134,7 +134,7 @@ TUNED_SCORES = f"""(
 def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled score, flagged by its detector's final threshold."""
     scores = ranking.labelled(_scores(spark, data_dir))
-    return thresholds.apply_threshold(scores, thresholds.tune_thresholds(scores, DETECTOR), DETECTOR)
+    return flags.apply_threshold(scores, thresholds.tune_thresholds(scores, DETECTOR), DETECTOR)
 
 
 APPLY_THRESHOLD_SQL = f"""
@@ -145,7 +145,7 @@ SELECT *, (anomaly_score >= threshold)::INTEGER AS predicted_anomaly FROM {TUNED
 def segment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits and misses of each tuned detector by region and channel."""
     flagged, transactions = apply_threshold(spark, data_dir), ledger(spark, data_dir)
-    return thresholds.segment_confusion(flagged, DETECTOR, transactions, ["region", "channel"])
+    return flags.segment_confusion(flagged, DETECTOR, transactions, ["region", "channel"])
 
 
 SEGMENT_CONFUSION_SQL = f"""

@@ -9,7 +9,7 @@ from tillwatch.operators.joins import lookup, matching
 from tillwatch.plans import loading, refresh
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, ledger_copy, read, scratch_table
-from tillwatch.schema import DETAIL_COLUMNS
+from tillwatch.schema import DETAIL_COLUMNS, ID
 from tillwatch.sources.scratch import materialize
 
 
@@ -27,8 +27,8 @@ def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the feed's unseen transactions were added, with each row's ``origin``."""
     table = ledger_copy(spark, data_dir)
     added = loading.merge_new(table, read(spark, data_dir, "txn_feed"))
-    origins = added.select(*feeds.ID, F.lit("feed").alias("origin"))
-    return lookup(table.read(), origins, feeds.ID).fillna({"origin": "ledger"})
+    origins = added.select(*ID, F.lit("feed").alias("origin"))
+    return lookup(table.read(), origins, ID).fillna({"origin": "ledger"})
 
 
 MERGE_NEW_TRANSACTIONS_SQL = f"""
@@ -41,10 +41,10 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the feed's latest versions were applied, with the ``action`` on each row."""
     table = ledger_copy(spark, data_dir)
     before = table.read()
-    sent = loading.apply_corrections(table, read(spark, data_dir, "txn_feed")).select(*feeds.ID)
-    updated = matching(before, sent, feeds.ID).select(*feeds.ID, F.lit("updated").alias("action"))
-    actions = materialize(sent.join(updated, feeds.ID, "left").fillna({"action": "inserted"}), "actions")
-    return lookup(table.read(), actions, feeds.ID).fillna({"action": "kept"})
+    sent = loading.apply_corrections(table, read(spark, data_dir, "txn_feed")).select(*ID)
+    updated = matching(before, sent, ID).select(*ID, F.lit("updated").alias("action"))
+    actions = materialize(sent.join(updated, ID, "left").fillna({"action": "inserted"}), "actions")
+    return lookup(table.read(), actions, ID).fillna({"action": "kept"})
 
 
 UPSERT_CORRECTIONS_SQL = f"""

@@ -89,7 +89,7 @@ def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of all accepted CSV files, each under its own header, in file order."""
     lines = read(spark, data_dir, "txn_csv_lines")
     headers = extraction.check_headers(lines)
-    loading.refused_files(headers)
+    extraction.refused_files(headers)
     return extraction.extract_records(lines, headers)
 
 

@@ -6,6 +6,7 @@ from tillwatch.operators.features import HABIT_COLUMNS, ROLLING_COLUMNS, Account
 from tillwatch.operators.kpis import KPI_COLUMNS
 from tillwatch.operators.thresholds import tune_thresholds
 from tillwatch.plans.detection import detect
+from tillwatch.plans.models import Detector
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, ledger_copy, read, read_stream, scratch_table
 from tillwatch.queries.evaluation import DETECTOR, TUNED_SCORES
@@ -124,9 +125,9 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, stored = read_stream(spark, data_dir, "txn_feed"), ledger(spark, data_dir)
     model_folder = scratch_path(spark, "model")
     detect(stored, model_folder)
-    history, scores, alerts = (scratch_table(spark, name) for name in ("history", "scores", "alerts"))
-    run = _fresh_run(spark)
-    accounts.raise_alerts(feed, stored, model_folder, history, scores, alerts, run).awaitTermination()
+    detector, run = Detector.load(spark, model_folder), _fresh_run(spark)
+    history, scores, alerts = (scratch_table(spark, of) for of in ("history", "scores", "alerts"))
+    accounts.raise_alerts(feed, stored, detector, history, scores, alerts, run).awaitTermination()
     return scores.read().drop("mean_path_length", "threshold_type")
 
 

@@ -30,6 +30,9 @@ _INGEST_SEQ = StructField("ingest_seq", LongType())
 # Every source of transactions must have all of these columns.
 TRANSACTION_COLUMNS = tuple(field.name for field in _TRANSACTION_FIELDS)
 
+# The key of the stored table.
+ID = ["transaction_id"]
+
 # A row that lacks one of these values is not a transaction.
 ESSENTIAL_COLUMNS = ("transaction_id", "transaction_date", "account_id", "amount")
 

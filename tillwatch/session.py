@@ -1,15 +1,32 @@
-"""A Spark session suited to the jobs. They also run on any session that the caller brings."""
+"""A Spark session suited to the jobs, and the settings by which they size their work.
+
+The jobs also run on any session that the caller brings, and never change its settings.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The fewest rows that are worth a task of their own.
+MIN_TASK_ROWS = "spark.tillwatch.minTaskRows"
+
+# The most rows that one task should have to sort.
+MAX_TASK_ROWS = "spark.tillwatch.maxTaskRows"
+
+# The most bytes, uncompressed, that may be sent to every executor.
+MAX_BROADCAST_BYTES = "spark.tillwatch.maxBroadcastBytes"
+
+_LIMITS = {MIN_TASK_ROWS: 25_000, MAX_TASK_ROWS: 10_000_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the stages of a job and the batches of a stream reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every transaction id, which is more state than executor heaps can hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +42,26 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle should spread its work."""
+    """The number of tasks that keeps the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """The tasks for this many rows: the cluster's worth, unless they would be too small or large."""
+    worthwhile = min(parallelism(spark), row_count // min_task_rows(spark))
+    return max(worthwhile, row_count // _limit(spark, MAX_TASK_ROWS) + 1)
+
+
+def min_task_rows(spark: SparkSession) -> int:
+    """The session's ``MIN_TASK_ROWS``."""
+    return _limit(spark, MIN_TASK_ROWS)
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The session's ``MAX_BROADCAST_BYTES``."""
+    return _limit(spark, MAX_BROADCAST_BYTES)
+
+
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_LIMITS[setting])))

@@ -11,20 +11,17 @@ from tillwatch.sources.scratch import materialize
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files below a folder."""
     text = spark.read.text(source, recursiveFileLookup=True)
-    return number_lines(with_split(text), source)
+    return number_lines(_with_split(text), source)
 
 
-def with_split(text: DataFrame) -> DataFrame:
-    """Note on each row of a text scan, batch or streaming, the file split that it came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files that land below a folder. Each batch is ready for ``number_lines``."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _with_split(spark.readStream.options(**limit).text(folder, recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame, source: str) -> DataFrame:
-    """Number the rows of ``with_split`` from 1 in each file, named relative to ``source``.
+    """Number scanned lines from 1 in each file, named relative to ``source``.
 
     A task reads a split from start to end, so a line's number is its place in the split plus the
     lines of the file's earlier splits. Only one row per split is shuffled. The places are written
@@ -44,6 +41,14 @@ def number_lines(scanned: DataFrame, source: str) -> DataFrame:
     )
 
 
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _relative_name(folder: str) -> Column:
     # The path is a URI, in which "+" is itself and not a space.
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tillwatch.sources.filesystem import list_names
-from tillwatch.sources.versions import Version, list_versions, write_version
+from tillwatch.sources.filesystem import is_file, list_names
+from tillwatch.sources.versions import NUMBER_WIDTH, Version, list_versions, write_version
 
-_FULL, _APPEND, _UPSERT_BY = "full", "append", "upsert-by-"
+_EMPTY, _FULL, _APPEND, _UPSERT_BY = "empty", "full", "append", "upsert-by-"
 _DELETED = "_deleted"
 
+# From this many writes on, a table is worth compacting.
+FRAGMENTED_AT = 32
+
 
 @dataclass(frozen=True)
 class Table:
-    """The table in one folder.
+    """The table in one folder. It may have many readers, but one writer at a time.
 
     Every write is all or nothing, and returns the rows it stored. A write whose ``label`` the
     table already has is skipped, which makes a repeated stage or micro-batch harmless.
@@ -32,13 +35,13 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.current_versions())
+        return any(version.is_finished(self.spark) for version in self._versions())
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self.replace(self.spark.range(0).select(*nulls))
+            self._write(self.spark.range(0).select(*nulls), _EMPTY, None)
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned DataFrame."""
@@ -53,8 +56,10 @@ class Table:
         return self._write(rows, _FULL, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows."""
-        return self._write(rows, _APPEND, label)
+        """Add rows, which must have the table's columns."""
+        if not self.exists():
+            return self.replace(rows, label)
+        return self._write(self._conform(rows), _APPEND, label)
 
     def upsert(
         self,
@@ -64,21 +69,32 @@ class Table:
         delete: DataFrame | None = None,
     ) -> DataFrame:
         """Insert or replace rows, one per key, and drop the other keys listed in ``delete``."""
-        if not self.exists():
-            return self.replace(rows, label)
         kind = _UPSERT_BY + "+".join(key)
-        if any(version.kind not in (_FULL, _APPEND, kind) for version in self.current_versions()):
+        kinds = {version.kind for version in self.current_versions()}
+        if not kinds <= {_EMPTY, _FULL, _APPEND, kind}:
             raise ValueError(f"{self.path} has upserts by a key other than {list(key)}")
+        rows = self._conform(rows) if kinds else rows
+        if kinds <= {_EMPTY}:
+            return self.replace(rows, label)
         if delete is None:
             return self._write(rows, kind, label)
         deletions = delete.select(*key, F.lit(True).alias(_DELETED))
         stored = self._write(rows.unionByName(deletions, allowMissingColumns=True), kind, label)
         return stored.where(F.col(_DELETED).isNull()).drop(_DELETED)
 
+    def is_fragmented(self) -> bool:
+        """Whether the table is made of so many writes that reading it has become slow."""
+        return len(self.current_versions()) >= FRAGMENTED_AT
+
     def compact(self) -> None:
         """Fold the appends and upserts into a new full load, which is cheaper to read."""
         self.replace(self.read())
 
+    def superseded_paths(self) -> list[str]:
+        """The sub-folders from before the last full load, for a retention policy to expire."""
+        first = self._require_versions()[0]
+        return [version.path for version in self._versions() if version.number < first.number]
+
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return self._path_of(label) is not None
@@ -87,6 +103,11 @@ class Table:
         """The label of the last finished write."""
         return self._require_versions()[-1].label
 
+    def written_only_by(self, label_prefix: str) -> bool:
+        """Whether all the table's rows come from writes whose labels start like this."""
+        filled = (version for version in self.current_versions() if version.kind != _EMPTY)
+        return all((version.label or "").startswith(label_prefix) for version in filled)
+
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of the one write with this label, even if later writes have replaced them."""
         path = self._path_of(label)
@@ -95,23 +116,33 @@ class Table:
         return self.spark.read.parquet(path)
 
     def current_versions(self) -> list[Version]:
-        """The writes that make up the table, oldest first. Older ones are no longer read."""
+        """The writes that make up the table, oldest first."""
         current = []
-        for version in list_versions(self.spark, self.path):
+        for version in self._versions():
             if version.is_finished(self.spark):
                 current.append(version)
                 if version.kind == _FULL:
                     break
         return current[::-1]
 
+    def _versions(self) -> list[Version]:
+        return list_versions(self.spark, self.path)
+
     def _require_versions(self) -> list[Version]:
         versions = self.current_versions()
         if not versions:
             raise FileNotFoundError(f"No table at {self.path}")
         return versions
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        stored = self.spark.read.parquet(self._require_versions()[0].path)
+        differing = sorted({name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)})
+        if differing:
+            raise ValueError(f"The rows differ from {self.path} in {', '.join(differing)}")
+        return rows.select(*stored.columns)
+
     def _path_of(self, label: str) -> str | None:
-        attempts = (v for v in list_versions(self.spark, self.path) if v.label == label)
+        attempts = (version for version in self._versions() if version.label == label)
         return next((version.path for version in attempts if version.is_finished(self.spark)), None)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
@@ -126,6 +157,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read() if list_versions(spark, path) else spark.read.parquet(path)
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream a Parquet file, or the files that land in a folder, oldest first."""
+    if is_file(spark, path):
+        # The file source takes folders and patterns, so match the one file with a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
 def list_tables(spark: SparkSession, store: str) -> dict[str, str]:
     """The name and path of each table in a folder of tables."""
     return {name.removesuffix(".parquet"): f"{store}/{name}" for name in list_names(spark, store)}
@@ -134,8 +177,8 @@ def list_tables(spark: SparkSession, store: str) -> dict[str, str]:
 def _reconcile(base: DataFrame, changes: list[Version]) -> DataFrame:
     key = changes[0].kind.removeprefix(_UPSERT_BY).split("+")
     schema = StructType([*base.schema, StructField(_DELETED, BooleanType())])
-    changed = base.sparkSession.read.schema(schema).parquet(*(v.path for v in changes))
-    number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, 10)
+    changed = base.sparkSession.read.schema(schema).parquet(*(version.path for version in changes))
+    number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, NUMBER_WIDTH)
     details = [name for name in schema.names if name not in key]
     latest = changed.groupBy(*key).agg(F.max_by(F.struct(*details), number).alias("latest"))
     standing = latest.select(*key, "latest.*").where(F.col(_DELETED).isNull()).drop(_DELETED)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from tillwatch.sources.filesystem import exists, list_names
 
-_FOLDER_NAME = re.compile(r"(\d{10})\.([\w+-]+)(?:\.([\w.-]+))?")
+NUMBER_WIDTH = 10
+
+_FOLDER_NAME = re.compile(rf"(\d{{{NUMBER_WIDTH}}})\.([\w+-]+)(?:\.([\w.-]+))?")
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,8 @@ def write_version(
     foreign = [name for name in names if not _FOLDER_NAME.fullmatch(name)]
     if foreign:
         raise ValueError(f"Refusing to write to {folder}, which holds other data: {foreign[0]}")
-    number = int(names[-1].partition(".")[0]) + 1 if names else 1
-    name = f"{number:010d}.{kind}" if label is None else f"{number:010d}.{kind}.{label}"
+    number = int(names[-1][:NUMBER_WIDTH]) + 1 if names else 1
+    name = f"{number:0{NUMBER_WIDTH}}.{kind}" + ("" if label is None else f".{label}")
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"Labels and keys may hold only letters, digits, '_' and '-': {name}")
     path = f"{folder}/{name}"

@@ -6,7 +6,6 @@ so even an account with a third of the stream is spread over many tasks, which s
 account could not do.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.features import AccountFeatures, select_features
-from tillwatch.operators.feeds import ID
+from tillwatch.operators.feeds import valid_messages
 from tillwatch.operators.joins import matching, unseen
 from tillwatch.plans.models import Detector
+from tillwatch.schema import ID
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import COMPACT_AFTER, Run, first_arrivals
+from tillwatch.streaming.deduplication import follow_originals
+from tillwatch.streaming.runner import Batch, Run, Sink
 
 # Stored transactions are era 0, and each batch has a higher era than those before it.
 _ARRIVAL_ORDER = ("era", "ingest_seq", "transaction_id")
@@ -34,27 +35,31 @@ def append_account_features(
     features: AccountFeatures = AccountFeatures(),
 ) -> StreamingQuery:
     """Append each transaction that is not ``stored``, with its features at the time it came."""
-    return _follow_accounts(feed, stored, history, run, features, output.append)
+
+    def append(batch: Batch) -> None:
+        output.append(batch.rows, batch.label)
+
+    return _follow_accounts(feed, stored, history, run, features, append)
 
 
 def raise_alerts(
     feed: DataFrame,
     stored: DataFrame,
-    model_folder: str,
+    detector: Detector,
     history: Table,
     scores: Table,
     alerts: Table,
     run: Run,
 ) -> StreamingQuery:
-    """Score each new transaction with a stored detector; flagged ones also go to ``alerts``."""
-    detector = Detector.load(feed.sparkSession, model_folder)
+    """Score each new transaction without refitting; flagged ones also go to ``alerts``."""
     carry = list(dict.fromkeys(["account_id", *detector.model.keys]))
 
-    def write(rows: DataFrame, label: str) -> None:
-        flags = scores.append(detector.flag(detector.model.score(select_features(rows, carry))), label)
-        alerts.append(flags.where(F.col("predicted_anomaly") == 1), label)
+    def score(batch: Batch) -> None:
+        scored = detector.model.score(select_features(batch.rows, carry))
+        flags = scores.append(detector.flag(scored), batch.label)
+        alerts.append(flags.where(F.col("predicted_anomaly") == 1), batch.label)
 
-    return _follow_accounts(feed, stored, history, run, AccountFeatures(), write)
+    return _follow_accounts(feed, stored, history, run, AccountFeatures(), score)
 
 
 def _follow_accounts(
@@ -63,30 +68,30 @@ def _follow_accounts(
     history: Table,
     run: Run,
     features: AccountFeatures,
-    write: Callable[[DataFrame, str], object],
+    sink: Sink,
 ) -> StreamingQuery:
     features = replace(features, order=_ARRIVAL_ORDER, past_only=True)
-    summarize = features.window.summarize
-    arrivals = first_arrivals(feed)
+    messages, summarize = valid_messages(feed), features.window.summarize
     if not history.exists():
         history.replace(summarize(features.contributions(stored.withColumn("era", F.lit(0)))))
 
-    def process(batch: DataFrame, label: str) -> None:
-        versions = history.current_versions()
-        new = materialize(unseen(batch, stored, ID), "new")
-        new = features.contributions(new.withColumn("era", F.lit(versions[-1].number)))
-        earlier = _as_leading_rows(matching(history.read(), new, ["account_id"]))
-        rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    def describe(batch: Batch) -> None:
+        era = F.lit(history.current_versions()[-1].number)
+        new = unseen(batch.rows, stored, ID).withColumns({"era": era, "is_new": F.lit(True)})
+        earlier = matching(history.read(), batch.rows, ["account_id"])
+        rows = features.contributions(new).unionByName(earlier, allowMissingColumns=True)
+        rows = materialize(_with_counts_first(rows), "accounts")
+        described = features.from_contributions(rows).where("is_new").drop("is_new", "era")
+        sink(replace(batch, rows=described))
         # The history moves on last, so a replayed batch never finds itself in it too early.
-        write(features.from_contributions(rows).where("is_new").drop("is_new", "era"), label)
-        history.append(summarize(new), label)
-        if len(versions) >= COMPACT_AFTER:
+        history.append(summarize(rows.where("is_new")), batch.label)
+        if history.is_fragmented():
             history.replace(summarize(history.read()))
 
-    return run.start(arrivals, process)
+    return follow_originals(messages, run, describe)
 
 
-def _as_leading_rows(summaries: DataFrame) -> DataFrame:
-    """Put the rows that hold counts first, in an arbitrary order along which they can be sliced."""
-    any_order = F.xxhash64(*summaries.columns)
-    return summaries.fillna({"era": -1}).withColumn("ingest_seq", F.coalesce("ingest_seq", any_order))
+def _with_counts_first(rows: DataFrame) -> DataFrame:
+    """Put the summaries of counts first, in an arbitrary order along which they can be sliced."""
+    any_order = F.coalesce("ingest_seq", F.xxhash64(*rows.columns))
+    return rows.fillna({"era": -1}).withColumn("ingest_seq", any_order)

@@ -94,4 +94,6 @@ def _update(
     state.update((n_smoothed, smoothed, pending, last_date, late_flow))
     if n_obs >= 2 * period:
         level, trend, seasonal, *_ = after(pending)
-        yield pd.DataFrame([(*key, n_obs, last_date, level, trend, level + trend + seasonal, late_flow)])
+        row = {"series_key": key[0], "n_obs": n_obs, "last_date": last_date, "late_flow": late_flow}
+        outlook = {"level": level, "trend": trend, "next_forecast": level + trend + seasonal}
+        yield pd.DataFrame([row | outlook])

@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.cleaning import clean, first_versions, latest_versions, valid_rows
-from tillwatch.operators.extraction import FILE_ORDER, check_headers, read_records
-from tillwatch.operators.feeds import ID, valid_messages
+from tillwatch.operators.cleaning import clean, valid_rows
+from tillwatch.operators.extraction import FILE_ORDER, check_headers, read_records, refused_files
+from tillwatch.operators.feeds import valid_messages
 from tillwatch.operators.joins import unseen
-from tillwatch.plans.loading import refused_files
-from tillwatch.schema import FILED_TRANSACTIONS, TRANSACTIONS
-from tillwatch.sources.csv_lines import number_lines, with_split
+from tillwatch.schema import FILED_TRANSACTIONS, ID, TRANSACTIONS
+from tillwatch.sources.csv_lines import number_lines, stream_text
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import Run
+from tillwatch.streaming.deduplication import follow_corrections, follow_originals
+from tillwatch.streaming.runner import Batch, Run
 
 
 def load_raw_rows(raw: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Clean raw transactions as they come, and append the first valid row of each id.
 
-    The table itself remembers the ids, so rows that other jobs stored count too. A missing column
-    fails here, before the stream starts.
+    The stream remembers its own ids, and reads the table only if another job has put rows there.
+    A missing column fails here, before the stream starts.
     """
     valid = valid_rows(raw)
     table.create(TRANSACTIONS)
 
-    def write(cleaned: DataFrame, label: str) -> None:
-        table.append(unseen(cleaned, table.read(), ID), label)
+    def append(batch: Batch) -> None:
+        is_own = table.written_only_by(batch.stream_id)
+        table.append(batch.rows if is_own else unseen(batch.rows, table.read(), ID), batch.label)
 
-    return run.start(valid, write, prepare=first_versions)
+    return follow_originals(valid, run, append)
 
 
 def load_csv_folder(
@@ -43,25 +44,26 @@ def load_csv_folder(
     Files that lack a column go to ``refused`` with the names they lack, and the stream goes on.
     """
     table.create(FILED_TRANSACTIONS)
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
-    def write(lines: DataFrame, label: str) -> None:
-        headers = check_headers(lines)
-        refused.append(refused_files(headers), label)
-        cleaned = materialize(clean(read_records(lines, headers), FILE_ORDER), "cleaned")
-        table.append(unseen(cleaned, table.read(), ID), label)
+    def load(lines: Batch) -> None:
+        headers = check_headers(lines.rows)
+        refused.append(refused_files(headers), lines.label)
+        cleaned = materialize(clean(read_records(lines.rows, headers), FILE_ORDER), "cleaned")
+        table.append(unseen(cleaned, table.read(), ID), lines.label)
 
-    return run.start(with_split(reader.text(source)), write, lambda text: number_lines(text, source))
+    text = stream_text(spark, source, files_per_batch)
+    return run.start(text, load, prepare=lambda scanned: number_lines(scanned, source))
 
 
 def upsert_feed(feed: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Apply new and corrected transactions to a table, in whatever order they come.
 
-    The state store holds each id's highest message so far, so a redelivered old message never
-    undoes a correction, and a batch is applied without reading the table.
+    A redelivered old message never undoes a correction, and no batch reads the table's rows.
     """
-    latest = latest_versions(valid_messages(feed))
+    messages = valid_messages(feed)
     table.create(TRANSACTIONS)
-    return run.start(latest, lambda changes, label: table.upsert(changes, ID, label))
+
+    def upsert(batch: Batch) -> None:
+        table.upsert(batch.rows, ID, batch.label)
+
+    return follow_corrections(messages, run, upsert)

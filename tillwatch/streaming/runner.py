@@ -1,19 +1,29 @@
-"""What all streaming jobs share: file sources, micro-batch sinks and deduplication."""
+"""Running a stream into stored tables, one micro-batch at a time."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillwatch.operators.feeds import valid_messages
-from tillwatch.sources.filesystem import is_file
 from tillwatch.sources.scratch import materialize, scratch_scope
 
-# A small table that a stream writes to is compacted once it is made of this many writes.
-COMPACT_AFTER = 32
+
+@dataclass(frozen=True)
+class Batch:
+    """The rows of one micro-batch, computed once however often they are read."""
+
+    rows: DataFrame
+    stream_id: str
+    number: int
+
+    @property
+    def label(self) -> str:
+        """The same when the batch is replayed after a stop, so writes that carry it happen once."""
+        return f"{self.stream_id}-{self.number}"
+
+
+Sink = Callable[[Batch], object]
 
 
 @dataclass(frozen=True)
@@ -29,20 +39,17 @@ class Run:
     def start(
         self,
         stream: DataFrame,
-        write: Callable[[DataFrame, str], object],
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        sink: Sink,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Call ``write(rows, label)`` with the new and updated rows of each micro-batch.
-
-        The rows are computed once, by ``prepare``, however often ``write`` reads them. A batch that
-        is replayed after a stop has the same label, so table writes that carry it happen once.
-        """
+        """Hand the new and updated rows of each micro-batch to ``sink``, by way of ``prepare``."""
         spark = stream.sparkSession
 
-        def process(batch: DataFrame, batch_id: int) -> None:
+        def process(rows: DataFrame, number: int) -> None:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(spark):
-                write(materialize(prepare(batch), "batch", spark), f"{stream_id}-{batch_id}")
+                stored = materialize(prepare(rows) if prepare else rows, "batch", spark)
+                sink(Batch(stored, stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -51,33 +58,3 @@ class Run:
             .trigger(**trigger)
             .start(checkpointLocation=self.checkpoint)
         )
-
-
-def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file, or the files that land in a folder, oldest first."""
-    if is_file(spark, path):
-        # The file source takes folders and patterns, so match the one file with a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def first_arrivals(feed: DataFrame, *extra_columns: str) -> DataFrame:
-    """The first valid version of each transaction, once, in the batch in which it first comes.
-
-    ``dropDuplicates`` would keep an arbitrary version within a batch, and a watermark would forget
-    ids that may be resent years later. So each id is aggregated in the state store, along with the
-    times of the batches it came in; it is new as long as there is only one such time.
-    """
-    messages = valid_messages(feed, *extra_columns)
-    batch_time = F.current_timestamp()
-    versions = messages.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*messages.drop("transaction_id").columns), "ingest_seq").alias("first"),
-        (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-    )
-    return versions.where("is_new").select("transaction_id", "first.*")

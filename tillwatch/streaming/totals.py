@@ -1,6 +1,6 @@
 """Streams that keep daily figures current. Late rows always count, so there is no watermark."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,24 +8,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.dates import txn_date
 from tillwatch.functions.money import net_cash_flow
+from tillwatch.operators.feeds import valid_messages
+from tillwatch.operators.flags import apply_threshold, confusion_matrix, with_rates
 from tillwatch.operators.joins import matching
-from tillwatch.operators.kpis import kpi_sums, kpis_from_sums
+from tillwatch.operators.kpis import account_daily_counts, added_up, kpi_sums, kpis_from_sums
 from tillwatch.operators.ranking import labelled
-from tillwatch.operators.thresholds import apply_threshold, confusion_matrix, with_rates
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import COMPACT_AFTER, Run, first_arrivals
+from tillwatch.streaming.deduplication import follow_originals
+from tillwatch.streaming.runner import Batch, Run
+
+_DATE = ["txn_date"]
 
 
 def maintain_daily_kpis(feed: DataFrame, kpis: Table, run: Run) -> StreamingQuery:
     """Keep each date's KPIs, and the sums behind them, current. Each id counts once."""
-    arrivals = first_arrivals(feed)
-    return run.start(arrivals, _adder(kpis, arrivals, [], kpi_sums(), kpis_from_sums))
+    messages = _narrowed(feed, "transaction_type", "amount", "is_anomaly")
+
+    def daily_sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(txn_date()).agg(*kpi_sums())
+
+    def add(batch: Batch) -> None:
+        totals = _plus_stored(daily_sums(batch.rows), kpis, _DATE)
+        _upsert(kpis, kpis_from_sums(totals), _DATE, batch.label)
+
+    kpis.create(kpis_from_sums(daily_sums(messages)).schema)
+    return follow_originals(messages, run, add)
 
 
 def maintain_account_velocity(feed: DataFrame, counts: Table, run: Run) -> StreamingQuery:
     """Keep each account's number of transactions per date current. Each id counts once."""
-    arrivals, per_day = first_arrivals(feed), F.count("*").alias("txn_per_day")
-    return run.start(arrivals, _adder(counts, arrivals, ["account_id"], [per_day]))
+    messages, key = _narrowed(feed, "account_id"), ["account_id", *_DATE]
+
+    def add(batch: Batch) -> None:
+        totals = _plus_stored(account_daily_counts(batch.rows), counts, key)
+        _upsert(counts, totals, key, batch.label)
+
+    counts.create(account_daily_counts(messages).schema)
+    return follow_originals(messages, run, add)
 
 
 def close_days(
@@ -35,22 +54,26 @@ def close_days(
 
     Lateness follows from a row's own ``received_at``, so a replay closes the same figures.
     """
-    arrivals = first_arrivals(feed, "received_at")
+    messages = valid_messages(feed, "received_at")
     is_late = F.datediff(F.col("received_at").cast("date"), txn_date()) > grace_days
-    add_on_time = _adder(closed, arrivals, [], _rows_and_net("on_time_rows", "closed_net"))
-    late.create(arrivals.schema)
 
-    def write(rows: DataFrame, label: str) -> None:
-        late.append(rows.where(is_late), label)
-        add_on_time(rows.where(~is_late), label)
+    def on_time(rows: DataFrame) -> DataFrame:
+        days = rows.where(~is_late).groupBy(txn_date())
+        return days.agg(*_rows_and_net("on_time_rows", "closed_net"))
+
+    def sort_out(batch: Batch) -> None:
+        late.append(batch.rows.where(is_late), batch.label)
+        _upsert(closed, _plus_stored(on_time(batch.rows), closed, _DATE), _DATE, batch.label)
 
-    return run.start(arrivals, write)
+    late.create(messages.schema)
+    closed.create(on_time(messages).schema)
+    return follow_originals(messages, run, sort_out)
 
 
 def day_close_report(closed: Table, late: Table) -> DataFrame:
     """Each date's closed figures beside what came too late for them."""
     missed = late.read().groupBy(txn_date()).agg(*_rows_and_net("late_rows", "late_net"))
-    return closed.read().join(missed, "txn_date", "full").fillna(0)
+    return closed.read().join(missed, _DATE, "full").fillna(0)
 
 
 def maintain_detector_metrics(
@@ -66,33 +89,23 @@ def maintain_detector_metrics(
 def mirror(updates: DataFrame, table: Table, key: Sequence[str], run: Run) -> StreamingQuery:
     """Keep a table equal to the result of a stateful stream with one row per key."""
     table.create(updates.schema)
-    return run.start(updates, lambda rows, label: _upsert(table, rows, key, label))
+    return run.start(updates, lambda batch: _upsert(table, batch.rows, key, batch.label))
 
 
-def _adder(
-    table: Table,
-    arrivals: DataFrame,
-    keys: Sequence[str],
-    sums: Sequence[Column],
-    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> Callable[[DataFrame, str], None]:
-    """Create a table of sums by keys and date, and return the step that adds a batch to it."""
-    key = [*keys, "txn_date"]
-    table.create(derive(arrivals.groupBy(*keys, txn_date()).agg(*sums)).schema)
+def _narrowed(feed: DataFrame, *columns: str) -> DataFrame:
+    """Spark cannot see into a micro-batch sink to prune the columns that it leaves unused."""
+    return valid_messages(feed).select("transaction_id", "ingest_seq", "transaction_date", *columns)
 
-    def add(rows: DataFrame, label: str) -> None:
-        rows = rows.withColumn("txn_date", txn_date())
-        increments = rows.groupBy(*key).agg(*sums)
-        so_far = matching(table.read(), rows, key).select(*increments.columns)
-        added = [F.sum(name).alias(name) for name in increments.columns if name not in key]
-        _upsert(table, derive(increments.union(so_far).groupBy(*key).agg(*added)), key, label)
 
-    return add
+def _plus_stored(increments: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """A batch's sums added to the stored ones of the same keys."""
+    so_far = matching(table.read(), increments, key).select(*increments.columns)
+    return increments.union(so_far).groupBy(*key).agg(*added_up(increments, *key))
 
 
 def _upsert(table: Table, rows: DataFrame, key: Sequence[str], label: str) -> None:
     table.upsert(rows, key, label)
-    if len(table.current_versions()) >= COMPACT_AFTER:
+    if table.is_fragmented():
         table.compact()
 
 
