@@ -35,6 +35,14 @@ _ISO_TIMESTAMP = rf"\A *((?!0000)\d{{4}}-\d\d-\d\d(?:{_TIME})?)(?:{_ZONE_AFTER_T
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
+def parsed_once(value: Column) -> Column:
+    """The value, as a generator of one row, for a column that is filtered on next.
+
+    The optimizer would copy a plain expression into each condition on it, and run it again there.
+    """
+    return F.explode(F.array(value))
+
+
 def null_if_missing(cell: Column) -> Column:
     """The cell unchanged, or null if it is one of the missing-value markers."""
     return F.when(~cell.isin(*MISSING_MARKERS), cell)

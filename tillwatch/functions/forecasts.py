@@ -45,11 +45,6 @@ def flat_mape(actuals: Column, forecast: Column) -> Column:
     return mape(actuals, F.array_repeat(forecast, F.size(actuals)))
 
 
-def mae(actuals: Column, forecasts: Column) -> Column:
-    """The mean absolute error."""
-    return array_mean(F.zip_with(actuals, forecasts, lambda actual, guess: F.abs(actual - guess)))
-
-
 def improvement_pct(baseline_error: Column, model_error: Column) -> Column:
     """By how many percent the model beats the baseline; null if the baseline has no error."""
     return F.try_divide(100 * (baseline_error - model_error), baseline_error)

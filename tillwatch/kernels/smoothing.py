@@ -1,16 +1,21 @@
 """Additive Holt-Winters smoothing (Winters, Management Science, 1960) of many series at once.
 
-``values`` is a (time, series) array in which shorter series end in NaN. ``settings`` has one row
-of alpha, beta and gamma per setting. A state is [level, trend, seasonals in order of use].
+``values`` is a (time, series) array, longest series first, in which shorter ones end in NaN.
+``settings`` has one row of alpha, beta and gamma per setting. The components of a state are the
+level, the trend and the seasonals in order of use.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 
 # Squared errors this close, relatively, are a tie, which the earlier setting wins.
 _TIE = 1e-9
 
+# A fit holds the errors of this many steps at a time, however long the series.
+_STEPS_AT_ONCE = 32
+
 
 def starting_state(values: np.ndarray, period: int) -> np.ndarray:
     """The classical (component, series) start: read off the first two seasons."""
@@ -18,37 +23,21 @@ def starting_state(values: np.ndarray, period: int) -> np.ndarray:
     return np.vstack([level, (next_level - level) / period, values[:period] - level])
 
 
-def one_step_errors(
-    values: np.ndarray, state: np.ndarray, settings: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Yield the (series, setting) errors of each step, updating ``state`` in place.
+def advance(state: Sequence[float], values: Sequence[float], setting: Sequence[float]) -> list:
+    """The state of a single series after further values."""
+    (level, trend, *seasonals), (alpha, beta, gamma) = state, setting
+    for value in values:
+        error = value - (level + trend + seasonals[0])
+        level, trend = level + (trend + alpha * error), trend + alpha * beta * error
+        seasonals.append(seasonals.pop(0) + gamma * error)
+    return [level, trend, *seasonals]
 
-    ``state`` is (component, series, setting). Its seasonals keep their slots as time moves on.
-    """
-    alpha, beta, gamma = np.moveaxis(settings, -1, 0)
-    level, trend, *seasonals = state
-    trend_gain = alpha * beta
-    for time, value in enumerate(values[:, :, None]):
-        seasonal, ended = seasonals[time % len(seasonals)], np.isnan(value[:, 0])
-        np.add(level, trend, out=level, where=~ended[:, None])
-        error = value - (level + seasonal)
-        error[ended] = 0.0
-        level += alpha * error
-        trend += trend_gain * error
-        seasonal += gamma * error
-        yield error
 
-
-def advance(
-    values: np.ndarray, start: np.ndarray, settings: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (series, setting, component) states after all values, and the sums of squared errors."""
-    state = _per_setting(start, settings)
-    sse = sum(error**2 for error in one_step_errors(values, state, settings))
-    period, lengths = len(start) - 2, np.isfinite(values).sum(axis=0)
-    due = (lengths + np.arange(period)[:, None]) % period
-    state[2:] = np.take_along_axis(state[2:], due[:, :, None], axis=0)
-    return np.moveaxis(state, 0, -1), sse
+def final_states(values: np.ndarray, settings: np.ndarray, period: int) -> np.ndarray:
+    """The (series, setting, component) states after all values, from the classical start."""
+    state = _per_setting(starting_state(values, period), settings)
+    _run_through(values, state, settings)
+    return np.moveaxis(state, 0, -1)
 
 
 def rolling_forecasts(
@@ -56,7 +45,7 @@ def rolling_forecasts(
 ) -> np.ndarray:
     """Each value's forecast as made at the last multiple of ``horizon`` values before it."""
     state = _per_setting(starting_state(values, period), setting[None])
-    updates = one_step_errors(values, state, setting[None])
+    updates = _one_step_errors(values, state, setting[None])
     forecasts = np.empty_like(values)
     for time in range(len(values)):
         if time % horizon == 0:
@@ -66,48 +55,77 @@ def rolling_forecasts(
     return forecasts
 
 
-def fit(values: np.ndarray, settings: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' setting and (component, series) initial state with the least squared error.
+def fit(values: np.ndarray, settings: np.ndarray, period: int) -> tuple[np.ndarray, ...]:
+    """Per series: the setting, initial state, final state and squared error of the best model."""
+    # Some settings are unstable, and on a very long series overflow and lose.
+    with np.errstate(over="ignore", invalid="ignore"):
+        start = _best_starts(values, settings, period)
+        end = start.copy()
+        sse = _run_through(values, end, settings)
+        tied = np.nanmin(sse, axis=1) * (1 + _TIE) + np.nansum((_TIE * values) ** 2, axis=0)
+    series, best = np.arange(len(sse)), np.argmax(sse <= tied[:, None], axis=1)
+    return settings[best], start[:, series, best].T, end[:, series, best].T, sse[series, best]
+
+
+def _best_starts(values: np.ndarray, settings: np.ndarray, period: int) -> np.ndarray:
+    """The (component, series, setting) initial states with the least squared error.
 
     For a given setting the errors are linear in the initial state, with slopes that do not depend
-    on the data. So the best state is a linear least-squares problem, and all series of one length
-    share its matrix.
+    on the data. So this is linear least squares, and all series of one length share its matrix.
     """
-    start = starting_state(values, period)
+    start = _per_setting(starting_state(values, period), settings)
     # Adding to all seasonals equals adding to the level, so the last seasonal need not move.
-    unit_moves = np.eye(period + 2, period + 1)
+    free = period + 1
+    unit_moves = _per_setting(np.eye(free + 1, free), settings)
+    all_slopes = _one_step_errors(np.zeros((len(values), free)), unit_moves, settings)
+    all_errors = _one_step_errors(values, start.copy(), settings)
     lengths = np.isfinite(values).sum(axis=0)
-    dust = np.nansum((_TIE * values) ** 2, axis=0)
-    best = np.zeros(len(lengths), int)
-    # Some settings are unstable, and on a very long series overflow and lose.
-    with np.errstate(over="ignore", invalid="ignore"):
-        errors = _error_history(values, start, settings)
-        slopes = _error_history(np.zeros((len(values), period + 1)), unit_moves, settings)
-        for length in np.unique(lengths):
-            series = np.flatnonzero(lengths == length)
-            moves, sse = _least_squares(slopes[:, :length], errors[:, :length].take(series, axis=2))
-            best[series] = np.argmax(sse <= np.nanmin(sse, axis=0) * (1 + _TIE) + dust[series], 0)
-            start[:-1, series] += moves[best[series], :, np.arange(len(series))].T
-    return settings[best], start
+    gram, pull = (np.zeros((len(settings), free, width)) for width in (free, len(lengths)))
+    # A trace of ridge keeps the matrix of an unstable setting invertible.
+    ridge = 1 + 1e-14 * np.eye(free)
+    for begin, end in pairwise(np.union1d(lengths, range(0, len(values), _STEPS_AT_ONCE))):
+        slopes, errors = (_next_steps(steps, end - begin) for steps in (all_slopes, all_errors))
+        gram += slopes.mT @ slopes
+        pull[:, :, : errors.shape[2]] += slopes.mT @ errors
+        if (ending := lengths == end).any():
+            moves = np.linalg.solve(gram * ridge, -pull[:, :, ending])
+            start[:free, ending] += moves.transpose(1, 2, 0)
+    return start
+
+
+def _one_step_errors(
+    values: np.ndarray, state: np.ndarray, settings: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Yield each step's (series, setting) errors of the series that have not ended.
+
+    ``state`` is (component, series, setting) and changes in place. Seasonals keep their slots.
+    """
+    alpha, beta, gamma = np.ascontiguousarray(settings.T)
+    trend_gain, period = alpha * beta, len(state) - 2
+    for time, live in enumerate(np.isfinite(values).sum(axis=1)):
+        level, trend, seasonal = state[0, :live], state[1, :live], state[2 + time % period, :live]
+        error = values[time, :live, None] - (level + trend + seasonal)
+        level += trend + alpha * error
+        trend += trend_gain * error
+        seasonal += gamma * error
+        yield error
 
 
-def _per_setting(start: np.ndarray, settings: np.ndarray) -> np.ndarray:
-    return np.repeat(start[:, :, None], settings.shape[-2], axis=2)
+def _run_through(values: np.ndarray, state: np.ndarray, settings: np.ndarray) -> np.ndarray:
+    """Bring ``state`` to the end of each series, and return the sums of squared errors."""
+    sse = np.zeros(state.shape[1:])
+    for error in _one_step_errors(values, state, settings):
+        sse[: len(error)] += error * error
+    period, lengths = len(state) - 2, np.isfinite(values).sum(axis=0)
+    due = (lengths + np.arange(period)[:, None]) % period
+    state[2:] = np.take_along_axis(state[2:], due[:, :, None], axis=0)
+    return sse
 
 
-def _error_history(values: np.ndarray, start: np.ndarray, settings: np.ndarray) -> np.ndarray:
-    """All one-step errors, as (setting, time, series)."""
-    history = np.empty((len(settings), *values.shape))
-    for time, error in enumerate(one_step_errors(values, _per_setting(start, settings), settings)):
-        history[:, time] = error.T
-    return history
+def _per_setting(start: np.ndarray, settings: np.ndarray) -> np.ndarray:
+    return np.repeat(start[:, :, None], len(settings), axis=2)
 
 
-def _least_squares(slopes: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The moves that minimize errors + slopes @ moves, and the squared error they really leave."""
-    gram = slopes.mT @ slopes
-    # A trace of ridge keeps the matrix of an unstable setting invertible.
-    gram *= 1 + 1e-14 * np.eye(gram.shape[-1])
-    moves = -np.linalg.solve(gram, slopes.mT @ errors)
-    residuals = errors + slopes @ moves
-    return moves, np.einsum("ktn,ktn->kn", residuals, residuals)
+def _next_steps(errors: Iterator[np.ndarray], count: int) -> np.ndarray:
+    """The errors of the next steps as (setting, time, series)."""
+    return np.ascontiguousarray(np.array(list(islice(errors, count))).transpose(2, 0, 1))

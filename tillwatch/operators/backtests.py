@@ -5,15 +5,17 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.forecasts import (
     flat_mape,
+    forecast_at,
     forecasts_for,
     improvement_pct,
-    mae,
     mape,
+    percentage_error,
     recent_mean,
 )
 from tillwatch.operators.holt_winters import (
@@ -60,6 +62,26 @@ def model_backtest(
     )
 
 
+def held_out_forecasts(
+    series: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE, period: int = WEEK
+) -> DataFrame:
+    """What ``model_backtest`` sums up: each test date's ``actual`` beside both forecasts of it."""
+    step = F.col("index") + 1
+    return (
+        _with_baseline(_split(series, train_share))
+        .withColumn("model", fitted_model(F.col("train"), period))
+        .select("*", F.posexplode("test").alias("index", "actual"))
+        .select(
+            *keys,
+            F.element_at("dates", F.size("train") + step).alias("date"),
+            step.alias("step"),
+            "actual",
+            "baseline_forecast",
+            forecast_at(F.col("model.final_state"), step).alias("model_forecast"),
+        )
+    )
+
+
 def rolling_origin_backtest(
     series: DataFrame,
     keys: Sequence[str],
@@ -89,33 +111,35 @@ def rolling_origin_backtest(
 
 def compare_settings(
     series: DataFrame,
+    keys: Sequence[str],
     settings: Sequence[Smoothing],
     train_share: float = TRAIN_SHARE,
     period: int = WEEK,
 ) -> DataFrame:
     """For each setting, the median MAPE and the mean absolute error over all series."""
-    test = F.col("test")
+    actual, forecast = F.col("actual"), forecast_at(F.col("state"), F.col("index") + 1)
     errors = materialize(
         long_enough(_split(series, train_share), period, "train")
         .withColumn("states", final_states(F.col("train"), settings, period))
-        .select(test, F.posexplode("states").alias("setting", "state"))
-        .withColumn("forecasts", forecasts_for(F.col("state"), test))
-        .select(
-            "setting",
-            mape(test, F.col("forecasts")).alias("mape"),
-            mae(test, F.col("forecasts")).alias("mae"),
-        ),
+        .select("*", F.posexplode("states").alias("setting", "state"))
+        .select("*", F.posexplode("test").alias("index", "actual"))
+        .groupBy(*keys, "setting")
+        .agg(
+            F.avg(percentage_error(actual, forecast)).alias("mape"),
+            F.avg(F.abs(actual - forecast)).alias("mae"),
+        )
+        .drop(*keys),
         "errors",
     )
     means = errors.groupBy("setting").agg(F.count("*").alias("n"), F.avg("mae").alias("mean_mae"))
-    listed = F.lit([[float(parameter) for parameter in setting] for setting in settings])
+    listed = series.sparkSession.createDataFrame(
+        pa.Table.from_pylist([{"setting": i, **one._asdict()} for i, one in enumerate(settings)])
+    )
     return (
-        series.sparkSession.tvf.posexplode(listed)
-        .toDF("setting", "parameters")
-        .join(means, "setting", "left")
+        listed.join(means, "setting", "left")
         .join(exact_median(errors, ["setting"], "mape"), "setting", "left")
         .select(
-            *(F.col("parameters")[index].alias(name) for index, name in enumerate(Smoothing._fields)),
+            *Smoothing._fields,
             F.zeroifnull("n").alias("n_series"),
             F.col("median").alias("median_mape"),
             "mean_mae",

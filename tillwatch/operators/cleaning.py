@@ -10,7 +10,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.cells import null_if_missing, parse_label, parse_number, parse_timestamp
+from tillwatch.functions.cells import (
+    null_if_missing,
+    parse_label,
+    parse_number,
+    parse_timestamp,
+    parsed_once,
+)
 from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.schema import DETAIL_COLUMNS, ESSENTIAL_COLUMNS, TRANSACTION_COLUMNS
 
@@ -34,8 +40,8 @@ class DuplicateIdError(ValueError):
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Trim and lower-case the column names. Of names that then coincide, the first stays."""
     names = [name.strip().lower() for name in rows.columns]
-    numbered = rows.toDF(*(f"c{index}" for index in range(len(names))))
-    return numbered.select([numbered[names.index(name)].alias(name) for name in dict.fromkeys(names)])
+    firsts = [name if names.index(name) == index else "_repeat" for index, name in enumerate(names)]
+    return rows.toDF(*firsts).drop("_repeat")
 
 
 def require_columns(rows: DataFrame, required: Iterable[str] = TRANSACTION_COLUMNS) -> DataFrame:
@@ -49,7 +55,9 @@ def require_columns(rows: DataFrame, required: Iterable[str] = TRANSACTION_COLUM
 def type_cells(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the ten columns. Missing and unreadable cells become null, or 0 for the label."""
     typed = _typed_cells(date_format)
-    return raw.withColumns({**typed, "is_anomaly": F.coalesce(typed["is_anomaly"], F.lit(0))})
+    for name in ("transaction_date", "amount"):
+        raw = raw.withColumn(name, parsed_once(typed.pop(name)))
+    return raw.withColumns({**typed, "is_anomaly": F.zeroifnull(typed["is_anomaly"])})
 
 
 def is_valid() -> Column:
@@ -99,8 +107,8 @@ def rejected_rows(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """The rows that ``clean`` drops, untouched, with the ``reason`` and their id's ``kept_seq``."""
     raw = require_columns(normalize_columns(raw), [*TRANSACTION_COLUMNS, "ingest_seq"])
     typed = _typed_cells(date_format)
-    fault = F.coalesce(*(F.when(typed[name].isNull(), why) for name, why in _REJECT_REASONS.items()))
-    judged = raw.withColumn("reason", fault).withColumn(
+    faults = [F.when(typed[name].isNull(), reason) for name, reason in _REJECT_REASONS.items()]
+    judged = raw.withColumn("reason", F.coalesce(*faults)).withColumn(
         "kept_seq", F.when(F.col("reason").isNull(), F.col("ingest_seq"))
     )
     per_id = SlicedWindow(["transaction_id"], ["ingest_seq"], [Total("kept_seq", aggregate=F.min)])
@@ -157,7 +165,8 @@ def id_conflicts(raw: DataFrame, date_format: str | None = None) -> DataFrame:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of the names whose condition is true."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = [F.when(conditions[name], name) for name in sorted(conditions)]
+    return F.array_compact(F.array(*names))
 
 
 def _text(name: str) -> Column:

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.cells import null_if_missing
+from tillwatch.functions.cells import null_if_missing, parsed_once
 from tillwatch.functions.csv_text import header_names, split_fields, unquote
 from tillwatch.operators.cleaning import MissingColumnsError, is_valid, type_cells
 from tillwatch.operators.joins import lookup
@@ -31,6 +31,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     """
     required, names = F.lit(list(TRANSACTION_COLUMNS)), F.col("names")
     missing = F.sort_array(F.array_except(required, names))
+    places = F.transform(required, lambda name: F.array_position(names, name).cast("int") - 1)
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line"),
         header_names(F.min_by("line_text", "line_no")).alias("names"),
@@ -44,7 +45,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         "data_lines",
         "header_line",
         F.size(names).alias("width"),
-        F.transform(required, lambda name: F.array_position(names, name).cast("int")).alias("places"),
+        places.alias("places"),
     )
     return materialize(headers, "headers")
 
@@ -69,14 +70,14 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layout = headers.select("file_name", "accepted", "header_line", "width", "places")
     fields = F.col("fields")
     cells = [
-        null_if_missing(unquote(F.get(fields, F.col("places")[index] - 1))).alias(name)
+        null_if_missing(unquote(F.get(fields, F.col("places")[index]))).alias(name)
         for index, name in enumerate(TRANSACTION_COLUMNS)
     ]
     is_record = F.col("accepted") & fields.isNotNull() & (F.size(fields) <= F.col("width"))
     return (
         lookup(lines, layout, ["file_name"])
         .where(F.col("line_no") > F.col("header_line"))
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("fields", parsed_once(split_fields(F.col("line_text"))))
         .select(*FILE_ORDER, is_record.alias("is_record"), *cells)
     )
 

@@ -43,7 +43,11 @@ ROLLING_ROWS = 10
 _MEAN_OFFSET = 1e-6
 
 # Each of these counts covers the account's rows that share the named column's value.
-COUNTS_BY_COLUMN = {"txn_per_day": "txn_date", "merchant_freq": "merchant", "category_freq": "category"}
+COUNTS_BY_COLUMN = {
+    "txn_per_day": "txn_date",
+    "merchant_freq": "merchant",
+    "category_freq": "category",
+}
 
 
 @dataclass(frozen=True)

@@ -43,13 +43,13 @@ def reconcile(feed: DataFrame, stored: DataFrame) -> DataFrame:
     sent = corrections(feed)
     known = matching(stored, sent, ID).select(*ID, F.struct(*DETAIL_COLUMNS).alias("stored"))
     before = F.col("stored")
-    changed = {name: before.isNotNull() & ~before[name].eqNullSafe(sent[name]) for name in DETAIL_COLUMNS}
-    status = (
-        F.when(before.isNull(), "new").when(F.size("changed_columns") > 0, "changed").otherwise("same")
-    )
+    differs = {name: ~before[name].eqNullSafe(sent[name]) for name in DETAIL_COLUMNS}
+    changed = F.when(before.isNull(), F.array()).otherwise(names_where(differs))
+    is_changed = F.size("changed_columns") > 0
+    status = F.when(before.isNull(), "new").when(is_changed, "changed").otherwise("same")
     return (
         sent.join(known, ID, "left")
-        .withColumn("changed_columns", names_where(changed))
+        .withColumn("changed_columns", changed)
         .select(
             *ID,
             status.alias("status"),

@@ -38,13 +38,13 @@ def _settings_to_try() -> list[Smoothing]:
     percents = {(a, b, g) for a in tenths for b in tenths for g in tenths if b <= a <= 100 - g}
     percents |= {(alpha, 0, 0) for alpha in range(0, 100, 4)}
     percents |= {(alpha, alpha, 0) for alpha in range(2, 10, 2)}
-    return [Smoothing(a / 100, b / 100, g / 100) for a, b, g in sorted(percents)]
+    return [Smoothing(a / 100, b / 100, min(g / 100, 1 - a / 100)) for a, b, g in sorted(percents)]
 
 
 FIT_SETTINGS = _settings_to_try()
 
-# Caps the time × series × setting cells, of 8 bytes each, that a task works on at once.
-_MAX_CELLS = 4_000_000
+# A block of series has at most this many states, to stay in the CPU's cache, and this many values.
+_BLOCK_STATES, _BLOCK_VALUES = 12_000, 2_000_000
 
 _DOUBLES = pa.list_(pa.float64())
 _MODEL = pa.struct(
@@ -62,15 +62,14 @@ def fitted_model(
 ) -> Column:
     """The least-squares model of a series, or null if the series is too short.
 
-    It is a struct of ``alpha``, ``beta``, ``gamma``, ``initial_state``, ``final_state`` and ``sse``.
-    A state is [level, trend, seasonals in order of use].
+    It is a struct of ``alpha``, ``beta``, ``gamma``, ``initial_state``, ``final_state`` and
+    ``sse``. A state is [level, trend, seasonals in order of use].
     """
     grid = np.array(settings, float)
 
     def fit(block: np.ndarray) -> Iterable[tuple]:
-        chosen, start = smoothing.fit(block, grid, period)
-        final, sse = smoothing.advance(block, start, chosen[:, None])
-        return zip(*chosen.T, start.T, final[:, 0], sse[:, 0])
+        chosen, *model = smoothing.fit(block, grid, period)
+        return zip(*chosen.T, *model)
 
     return _per_series(values, fit, _MODEL, period, len(grid))
 
@@ -80,8 +79,7 @@ def final_states(values: Column, settings: Sequence[Smoothing], period: int = WE
     grid = np.array(settings, float)
 
     def smooth(block: np.ndarray) -> Iterable[list]:
-        states, _ = smoothing.advance(block, smoothing.starting_state(block, period), grid)
-        return states.tolist()
+        return smoothing.final_states(block, grid, period).tolist()
 
     return _per_series(values, smooth, pa.list_(_DOUBLES), period, len(grid))
 
@@ -112,7 +110,7 @@ def smooth_series(
     setting: Smoothing = DEFAULT_SMOOTHING,
     period: int = WEEK,
 ) -> DataFrame:
-    """The ``last_date`` and ``final_state`` at a given setting of each series that is long enough."""
+    """The ``last_date`` and ``final_state``, at a given setting, of each long enough series."""
     state = final_states(F.col("values"), [setting], period)[0]
     return long_enough(series, period).select(*keys, _last_date(), state.alias("final_state"))
 
@@ -133,15 +131,12 @@ def error_alerts(
 ) -> DataFrame:
     """Each ``date`` and ``value`` with its ``expected`` one, flagged if they are far apart."""
     squared_errors = F.zip_with("values", "forecasts", lambda value, guess: (value - guess) ** 2)
+    each_day = F.inline(F.arrays_zip("dates", "values", "forecasts"))
     days = (
         long_enough(series, period)
         .withColumn("forecasts", rolling_forecasts(F.col("values"), 1, setting, period))
         .withColumn("rms_error", F.sqrt(array_mean(squared_errors)))
-        .select(
-            *keys,
-            F.inline(F.arrays_zip("dates", "values", "forecasts")).alias("date", "value", "expected"),
-            "rms_error",
-        )
+        .select(*keys, each_day.alias("date", "value", "expected"), "rms_error")
     )
     limit = F.greatest(rms_multiple * F.col("rms_error"), F.lit(least_error))
     return days.withColumn("is_alert", F.abs(F.col("value") - F.col("expected")) > limit)
@@ -167,7 +162,7 @@ def _per_series(
 
     def apply(batch: pa.Array) -> pa.Array:
         results = [None] * len(batch)
-        for members, block in _blocks(batch, 2 * period, _MAX_CELLS // setting_count):
+        for members, block in _blocks(batch, 2 * period, _BLOCK_STATES // setting_count):
             for member, result in zip(members, compute(block)):
                 results[member] = result
         return pa.array(results, result_type)
@@ -176,16 +171,16 @@ def _per_series(
 
 
 def _blocks(
-    batch: pa.ListArray, min_length: int, max_values: int
+    batch: pa.ListArray, min_length: int, max_series: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and NaN-padded values of the long enough series, in blocks of similar length."""
+    """Positions and NaN-padded values of the long enough series, in blocks, longest first."""
     lengths = batch.value_lengths().fill_null(0).to_numpy()
     flat, starts = batch.flatten().to_numpy(), np.cumsum(lengths) - lengths
     waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths >= min_length)]
     while len(waiting):
         longest = lengths[waiting[0]]
-        similar = np.count_nonzero(3 * lengths[waiting] > longest)
-        members, waiting = np.split(waiting, [min(similar, max(max_values // longest, 1))])
+        size = max(min(max_series, _BLOCK_VALUES // longest), 1)
+        members, waiting = waiting[:size], waiting[size:]
         time = np.arange(longest)[:, None]
         values = flat.take(starts[members] + time, mode="clip")
         yield members, np.where(time < lengths[members], values, np.nan)

@@ -38,7 +38,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ()) -> DataF
         right = F.broadcast(table)
     elif not rows.isStreaming and (layout := plan_layout(rows, keys)).hot_groups:
         salts = F.when(layout.is_hot(), layout.tasks).otherwise(1)
-        left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        left = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         right = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         join_keys.append("_salt")

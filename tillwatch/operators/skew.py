@@ -19,6 +19,9 @@ _SAMPLES_PER_SLICE = 32
 # Bounds the sample and the list of cuts, whatever the size of the table.
 _MAX_SLICES = 32_768
 
+# By default Spark writes only milliseconds.
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -51,7 +54,7 @@ class Layout:
 
         def is_beyond(index: Column, stride: int) -> Column:
             candidates = ",".join(self.cuts[stride - 1 :: 2 * stride])
-            cuts = F.from_json(F.lit(f"[{candidates}]"), cuts_type)
+            cuts = F.from_json(F.lit(f"[{candidates}]"), cuts_type, _JSON_OPTIONS)
             return F.col("_position") > F.get(cuts, F.shiftright(index, stride.bit_length()))
 
         return binary_search(rows, name, len(self.cuts), is_beyond).drop("_position")
@@ -67,24 +70,27 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 
 def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Layout:
-    """Count the rows and sample their key and order columns. Without keys they are one group."""
+    """Count the rows and sample their key and order columns.
+
+    Without keys the rows are one group, which is cut however small it is.
+    """
     spark, row_count = rows.sparkSession, rows.count()
-    tasks = task_count(spark, row_count)
-    if tasks == 1:
+    tasks = max(task_count(spark, row_count), 1 if keys else 2)
+    if tasks == 1 or row_count == 0:
         return Layout(keys, order, tasks)
 
     slice_rows = row_count / min(_SLICES_PER_TASK * tasks, _MAX_SLICES, row_count)
     spacing = min(_SAMPLES_PER_SLICE, int(slice_rows))
     fraction = spacing / slice_rows
-    hot_rows = max(slice_rows * _SLICES_PER_TASK / 2, min_task_rows(spark))
-    spaced = F.filter("sample", lambda _, index: (index + 1) % spacing == 0)
+    hot_rows = max(slice_rows * _SLICES_PER_TASK / 2, min_task_rows(spark)) if keys else 0
+    spaced = F.array_distinct(F.filter("sample", lambda _, index: (index + 1) % spacing == 0))
     hot_groups = sorted(
         rows.select(_position(keys, order).alias("position"))
         .sample(fraction, seed=0)
         .groupBy("position._group")
         .agg(F.sort_array(F.collect_list("position")).alias("sample"))
         .where(F.size("sample") > hot_rows * fraction)
-        .select("_group", F.transform(F.array_distinct(spaced), lambda cut: F.to_json(cut)))
+        .select("_group", F.transform(spaced, lambda cut: F.to_json(cut, _JSON_OPTIONS)))
         .collect()
     )
     cuts = [cut for _, group_cuts in hot_groups for cut in group_cuts]

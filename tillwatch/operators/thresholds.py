@@ -25,7 +25,8 @@ from tillwatch.operators.ranking import (
 from tillwatch.operators.search import binary_search
 from tillwatch.sources.scratch import materialize
 
-DECISION_COLUMNS = ("threshold", "threshold_type", *CONFUSION_COLUMNS, *RATE_COLUMNS)
+OUTCOME_COLUMNS = (*CONFUSION_COLUMNS, *RATE_COLUMNS)
+DECISION_COLUMNS = ("threshold", "threshold_type", *OUTCOME_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def threshold_sweep(
         .withColumn("step", F.explode(F.sequence("first_step", F.col("points_reached") - 1)))
         .withColumn("threshold", _grid_point(F.col("step"), steps))
     )
-    return _with_outcome(sweep).select(*keys, "step", "threshold", *CONFUSION_COLUMNS, *RATE_COLUMNS)
+    return _with_outcome(sweep).select(*keys, "step", "threshold", *OUTCOME_COLUMNS)
 
 
 def best_f1_threshold(

@@ -14,11 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import matching
 from tillwatch.operators.skew import Layout, group_hash, plan_layout
 
 Aggregate = Callable[[Column | str], Column]
 
 _TASK, _GROUP, _SLICE, _IS_INPUT = "_task", "_group", "_slice", "_is_input"
+_SCOPE = "_scope"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -69,13 +71,11 @@ class SlicedWindow:
         if layout.hot_groups:
             sliced = self._with_carried_rows(sliced, layout)
         places = {_TASK: layout.task_of(F.col(_SLICE)), _GROUP: group_hash([*self.keys, _SLICE])}
-        return (
-            sliced.withColumns(places)
-            .repartitionById(layout.tasks, _TASK)
-            .withColumns(self._aggregates_over_slices())
-            .where(_IS_INPUT)
-            .drop(_TASK, _GROUP, _SLICE, _IS_INPUT)
-        )
+        sliced = sliced.withColumns(places)
+        if layout.tasks > 1:
+            sliced = sliced.repartitionById(layout.tasks, _TASK)
+        aggregated = sliced.withColumns(self._aggregates_over_slices())
+        return aggregated.where(_IS_INPUT).drop(_TASK, _GROUP, _SLICE, _IS_INPUT)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         """A few rows per group that have the same effect as ``rows`` on all rows after them.
@@ -87,6 +87,22 @@ class SlicedWindow:
             parts.append(self._last_rows(rows, self.keys, self.trailing.rows - 1))
         return _stack(parts)
 
+    def relevant(self, summaries: DataFrame, rows: DataFrame) -> DataFrame:
+        """The summaries that have an effect on ``rows``. Their number follows that of the rows.
+
+        Spark's hash passes over nulls, so a summary hashes like just the columns it is a total by.
+        """
+        scopes = dict.fromkeys([(), *(total.within for total in self.totals)])
+        touched = F.array(*(self._subject(within) for within in scopes))
+        return matching(
+            summaries.withColumn("_subject", self._subject(self._within_columns())),
+            rows.select(F.explode(touched).alias("_subject")),
+            ["_subject"],
+        ).drop("_subject")
+
+    def _subject(self, within: Sequence[str]) -> Column:
+        return group_hash([*self.keys, *sorted(within)])
+
     def _aggregates_over_slices(self) -> dict[str, Column]:
         # The hash comes first because Spark sorts by a prefix of the first column.
         one_slice = [_GROUP, _TASK, _SLICE, *self.keys]
@@ -125,14 +141,15 @@ class SlicedWindow:
         )
 
     def _carry_totals(self, hot: DataFrame) -> DataFrame:
-        across_slices = Window.partitionBy(*self.keys, *self._within_columns()).orderBy(_SLICE)
+        same_total = [*self.keys, _SCOPE, *self._within_columns()]
+        across_slices = Window.partitionBy(*same_total).orderBy(_SLICE)
         carried = {
             total.column: total.aggregate(total.column).over(
                 across_slices.rowsBetween(_FIRST, -1 if total.running else _LAST)
             )
             for total in self.totals
         }
-        return self._subtotals(hot, [*self.keys, _SLICE]).withColumns(carried)
+        return self._subtotals(hot, [*self.keys, _SLICE, _SCOPE]).withColumns(carried).drop(_SCOPE)
 
     def _carry_last_rows(self, hot: DataFrame, count: int) -> DataFrame:
         across_slices = Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -148,7 +165,7 @@ class SlicedWindow:
     def _subtotals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each total by ``keys`` and its own ``within`` columns, all in one aggregation."""
         scopes = list(dict.fromkeys(total.within for total in self.totals))
-        scope = F.col("_scope")
+        scope = F.col(_SCOPE)
 
         def where_used(name: str) -> Column:
             using = [index for index, within in enumerate(scopes) if name in within]
@@ -159,7 +176,7 @@ class SlicedWindow:
             return total.aggregate(value).alias(total.column)
 
         return (
-            rows.withColumn("_scope", F.explode(F.lit(list(range(len(scopes))))))
+            rows.withColumn(_SCOPE, F.explode(F.lit(list(range(len(scopes))))))
             .groupBy(*keys, *map(where_used, self._within_columns()))
             .agg(*map(subtotal, self.totals))
         )

@@ -18,8 +18,9 @@ from tillwatch.operators.injection import inject_anomalies
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import ranking_metrics
 from tillwatch.operators.series import TRAIN_SHARE, training_size
+from tillwatch.operators.thresholds import Tuning
 from tillwatch.plans.models import AnomalyModel, Detector
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.tables import Table, read_table
 
 
@@ -38,7 +39,9 @@ class Detection:
     def report_by(self, column: str) -> DataFrame:
         """Confusion counts, rates and curve areas for each value of a column of the flags."""
         outcomes = with_rates(confusion_matrix(self.flags, [column]))
-        return lookup(outcomes, materialize(ranking_metrics(self.flags, [column]), "areas"), [column])
+        areas = ranking_metrics(self.flags, [column]).withColumnRenamed(column, "_value")
+        same_value = F.col(column).eqNullSafe(F.col("_value"))
+        return outcomes.join(areas, same_value, "left").drop("_value")
 
 
 def detect(
@@ -47,6 +50,7 @@ def detect(
     keys: Sequence[str] = (),
     carry: Sequence[str | Column] = (),
     settings: ForestSettings = ForestSettings(),
+    tuning: Tuning = Tuning(),
 ) -> Detection:
     """Fit, score, tune and flag the same transactions, with a detector for each value of the keys.
 
@@ -55,7 +59,7 @@ def detect(
     features = materialize(feature_matrix(transactions, [*keys, *carry, "is_anomaly"]), "features")
     model = AnomalyModel.fit(features, model_folder, keys, settings)
     scores = materialize(model.score(features).drop("mean_path_length"), "scores")
-    detector = Detector.tune(model, scores)
+    detector = Detector.tune(model, scores, tuning)
     return Detection(detector, detector.flag(scores))
 
 
@@ -65,10 +69,12 @@ def run_detection(
     output: str,
     keys: Sequence[str] = (),
     settings: ForestSettings = ForestSettings(),
+    tuning: Tuning = Tuning(),
 ) -> Detection:
-    """The detection job: store ``scaler``, ``forest``, ``report`` and ``flags`` under ``output``."""
-    detection = detect(read_table(spark, table), output, keys, settings=settings)
-    return Detection(detection.detector, Table(spark, f"{output}/flags").replace(detection.flags))
+    """The detection job. Its tables under ``output`` are the detector's, and the ``flags``."""
+    with scratch_scope(spark):
+        found = detect(read_table(spark, table), output, keys, settings=settings, tuning=tuning)
+        return Detection(found.detector, Table(spark, f"{output}/flags").replace(found.flags))
 
 
 def score_feed(feed: DataFrame, stored: DataFrame, model_folder: str) -> DataFrame:
@@ -84,6 +90,7 @@ def detect_with_holdout(
     model_folder: str | None = None,
     train_share: float = TRAIN_SHARE,
     settings: ForestSettings = ForestSettings(),
+    tuning: Tuning = Tuning(),
 ) -> Detection:
     """Fit and tune on the earlier dates only, and flag all rows; none if no date is left to train.
 
@@ -100,7 +107,7 @@ def detect_with_holdout(
     is_training = F.col("role") == "train"
     model = AnomalyModel.fit(features.where(is_training), model_folder, settings=settings)
     scores = materialize(model.score(features).drop("mean_path_length"), "scores")
-    detector = Detector.tune(model, scores.where(is_training))
+    detector = Detector.tune(model, scores.where(is_training), tuning)
     return Detection(detector, detector.flag(scores))
 
 
@@ -108,10 +115,11 @@ def detect_planted(
     transactions: DataFrame,
     model_folder: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    tuning: Tuning = Tuning(),
 ) -> Detection:
     """Plant anomalies, then tune and judge the detector on those in place of the stored labels."""
     planted = inject_anomalies(transactions).withColumn("is_anomaly", F.col("is_planted"))
-    return detect(planted, model_folder, carry=["factor", "is_planted"], settings=settings)
+    return detect(planted, model_folder, (), ["factor", "is_planted"], settings, tuning)
 
 
 def walk_forward(
@@ -159,4 +167,5 @@ def compare_forest_sizes(
     )
     areas = ranking_metrics(scores, ["n_trees"]).select("n_trees", "roc_auc", "average_precision")
     sizes = transactions.sparkSession.tvf.explode(F.lit(tree_counts)).toDF("n_trees")
-    return sizes.join(gaps, "n_trees", "left").join(areas, "n_trees", "left").fillna({"n_scored": 0})
+    compared = sizes.join(gaps, "n_trees", "left").join(areas, "n_trees", "left")
+    return compared.fillna({"n_scored": 0})

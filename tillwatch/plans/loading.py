@@ -19,6 +19,20 @@ from tillwatch.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """How the load job reads its files."""
+
+    strict: bool = False
+    """Whether a file that lacks a column fails the whole load, leaving the table as it was."""
+
+    multiline: bool = False
+    """Whether quoted fields may hold line breaks. If not, a broken quote costs only its line."""
+
+    date_format: str | None = None
+    """A Spark datetime pattern for dates that are not ISO 8601."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """The records that a load read, the transactions it kept, and the files it refused."""
@@ -43,24 +57,20 @@ def create_transactions_table(spark: SparkSession, table: str) -> Table:
 
 
 def run_etl(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    strict: bool = False,
-    date_format: str | None = None,
+    spark: SparkSession, source: str, table: str, options: CsvOptions = CsvOptions()
 ) -> LoadReport:
     """The load job: replace the table's rows by the cleaned records of a folder of CSV files.
 
-    A file that lacks a required column is refused while the others load. If ``strict``, it fails
-    the whole load instead and the table stays as it was.
+    Each file is read under its own header. One that lacks a required column is refused, with a
+    warning that names the columns, while the others load.
     """
-    lines = read_lines(spark, source)
+    lines = read_lines(spark, source, options.multiline)
     headers = check_headers(lines)
-    refused = refused_files(headers, strict)
+    refused = refused_files(headers, options.strict)
     # Unlike a count, a maximum is not inflated when Spark repeats a task.
     numbering = Observation()
     records = extract_records(lines, headers).observe(numbering, F.max("ingest_seq").alias("last"))
-    stored = Table(spark, table).replace(clean(records, date_format=date_format))
+    stored = Table(spark, table).replace(clean(records, date_format=options.date_format))
     report = LoadReport(numbering.get.get("last") or 0, stored.count(), refused)
     logger.info("Extracted %d records and loaded %d", report.extracted_rows, report.loaded_rows)
     return report

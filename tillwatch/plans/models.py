@@ -57,8 +57,8 @@ class AnomalyModel:
     def load(cls, spark: SparkSession, folder: str, fit_id: str | None = None) -> Self:
         """Load the given fit, or else the latest complete one."""
         fit_id = fit_id or Table(spark, f"{folder}/forest").latest_label()
-        parts = (Table(spark, f"{folder}/{name}").read_labelled(fit_id) for name in ("scaler", "forest"))
-        return cls(folder, fit_id, *parts)
+        tables = (Table(spark, f"{folder}/{name}") for name in ("scaler", "forest"))
+        return cls(folder, fit_id, *(table.read_labelled(fit_id) for table in tables))
 
     @property
     def keys(self) -> list[str]:

@@ -1,5 +1,7 @@
 """The nightly run: load, KPIs, detection and forecast backtest, in that order."""
 
+import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,34 +10,43 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.kpis import daily_kpis
 from tillwatch.plans.detection import detect
-from tillwatch.plans.loading import create_transactions_table, run_etl
+from tillwatch.plans.loading import CsvOptions, create_transactions_table, run_etl
 from tillwatch.plans.reporting import run_backtest
+from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.tables import Table
 
+logger = logging.getLogger(__name__)
 
-def run_nightly(spark: SparkSession, source: str, store: str, run_id: str) -> DataFrame:
+
+def run_nightly(
+    spark: SparkSession, source: str, store: str, run_id: str, options: CsvOptions = CsvOptions()
+) -> DataFrame:
     """Run all stages from the CSV files in ``source`` into tables under ``store``; summarize them.
 
     Results are written with ``run_id``, such as the date, as their label. A stage is finished once
     its last table has that label, so a run that is started again skips what it has done.
     """
     transactions = create_transactions_table(spark, f"{store}/transactions")
-    load = Table(spark, f"{store}/load_report")
-    kpis = Table(spark, f"{store}/daily_kpis")
-    flags = Table(spark, f"{store}/flags")
-    backtest = Table(spark, f"{store}/backtest_report")
-
-    if not load.has_label(run_id):
-        loaded = run_etl(spark, source, transactions.path)
-        Table(spark, f"{store}/refused_files").replace(loaded.refused_files)
-        load.replace(loaded.counts(), run_id)
-    if not kpis.has_label(run_id):
-        kpis.replace(daily_kpis(transactions.read()), run_id)
-    if not flags.has_label(run_id):
-        flags.replace(detect(transactions.read(), model_folder=store).flags, run_id)
-    if not backtest.has_label(run_id):
-        backtest.replace(run_backtest(spark, transactions.path), run_id)
-    return _summary(*(table.read_labelled(run_id) for table in (load, kpis, flags, backtest)))
+
+    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        result = Table(spark, f"{store}/{name}")
+        if result.has_label(run_id):
+            logger.info("Run %s has already written %s", run_id, name)
+            return result.read_labelled(run_id)
+        with scratch_scope(spark):
+            return result.replace(compute(), run_id)
+
+    def load() -> DataFrame:
+        report = run_etl(spark, source, transactions.path, options)
+        Table(spark, f"{store}/refused_files").replace(report.refused_files)
+        return report.counts()
+
+    return _summary(
+        stage("load_report", load),
+        stage("daily_kpis", lambda: daily_kpis(transactions.read())),
+        stage("flags", lambda: detect(transactions.read(), model_folder=store).flags),
+        stage("backtest_report", lambda: run_backtest(spark, transactions.path)),
+    )
 
 
 def _summary(load: DataFrame, kpis: DataFrame, flags: DataFrame, backtest: DataFrame) -> DataFrame:

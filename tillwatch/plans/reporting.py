@@ -12,6 +12,8 @@ from tillwatch.operators.profiling import profile
 from tillwatch.operators.series import as_arrays, fill_calendar
 from tillwatch.sources.tables import Table, list_tables, read_table
 
+FORECAST_DAYS = 28
+
 
 def run_kpi_report(spark: SparkSession, table: str, output: str, days: int = 5) -> DataFrame:
     """The KPI job: store the KPIs of all dates at ``output``; return the totals and first days."""
@@ -33,8 +35,10 @@ def run_backtest(
     return model_backtest(as_arrays(daily, keys, "txn_date", "net_cash_flow"), keys)
 
 
-def forecast_kpis(transactions: DataFrame, keys: Sequence[str] = (), days: int = 28) -> DataFrame:
-    """Fit each group's revenue, expense and net cash flow, and forecast the days after the table."""
+def forecast_kpis(
+    transactions: DataFrame, keys: Sequence[str] = (), days: int = FORECAST_DAYS
+) -> DataFrame:
+    """Fit each group's revenue, expense and net cash flow; forecast the days after the table."""
     series_keys = [*keys, "kpi"]
     daily = fill_calendar(daily_flows(transactions, keys), series_keys, "txn_date")
     models = fit_models(as_arrays(daily, series_keys, "txn_date", "kpi_value"), series_keys)
@@ -52,4 +56,5 @@ def forecast_kpis(transactions: DataFrame, keys: Sequence[str] = (), days: int =
 def profile_store(spark: SparkSession, store: str, only: Collection[str] = ()) -> DataFrame:
     """The columns, types and row count of every table in a folder, or of ``only`` those named."""
     tables = list_tables(spark, store)
-    return profile({name: read_table(spark, tables[name]) for name in tables if name in (only or tables)})
+    wanted = [name for name in tables if not only or name in only]
+    return profile({name: read_table(spark, tables[name]) for name in wanted})

@@ -23,7 +23,8 @@ def _sweep_sql(scores: str) -> str:
         SELECT detector, step, threshold, {sql.CONFUSION}
         FROM {scores} JOIN (
             SELECT detector, step,
-                CASE WHEN step = 999 THEN high ELSE low + step * ((high - low) / 999) END AS threshold
+                CASE WHEN step = 999 THEN high ELSE low + step * ((high - low) / 999) END
+                    AS threshold
             FROM (
                 SELECT detector, min(anomaly_score) AS low, max(anomaly_score) AS high,
                     unnest(range(1000))::INTEGER AS step
@@ -64,7 +65,8 @@ def _final_threshold_sql(scores: str) -> str:
         FROM {scores} JOIN (
             SELECT detector,
                 CASE WHEN b.recall > a.recall THEN b.threshold ELSE a.threshold END AS threshold,
-                CASE WHEN b.recall > a.recall THEN 'precision_target' ELSE 'f1' END AS threshold_type
+                CASE WHEN b.recall > a.recall THEN 'precision_target' ELSE 'f1' END
+                    AS threshold_type
             FROM ({_best_f1_sql(scores)}) a
             JOIN ({_precision_target_sql(scores)}) b USING (detector)) USING (detector)
         GROUP BY 1, 2, 3)"""

@@ -62,7 +62,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CHANGED = ", ".join(
-    f"CASE WHEN l.transaction_id IS NOT NULL AND f.{name} IS DISTINCT FROM l.{name} THEN '{name}' END"
+    f"if(l.transaction_id IS NOT NULL AND f.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)"
     for name in sorted(DETAIL_COLUMNS)
 )
 FEED_RECONCILIATION_SQL = f"""
@@ -97,7 +97,7 @@ FROM (SELECT transaction_date::DATE AS txn_date, {sql.KPIS} FROM {sql.CORRECTED_
 
 
 def account_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rewritten part of the stored feature table: all rows of accounts with new transactions."""
+    """The rewritten part of the feature table: all rows of accounts with new transactions."""
     features, stored = scratch_table(spark, "features"), ledger(spark, data_dir)
     refresh.build_features(features, stored)
     return refresh.refresh_features(features, stored, read(spark, data_dir, "txn_feed"))

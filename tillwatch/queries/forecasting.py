@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import backtests, holt_winters, series
 from tillwatch.operators.holt_winters import Smoothing
-from tillwatch.plans.reporting import forecast_kpis, run_backtest
+from tillwatch.operators.kpis import daily_net_cash_flow
+from tillwatch.plans.reporting import FORECAST_DAYS, forecast_kpis, run_backtest
 from tillwatch.queries.datasets import ledger, path_of, read, scratch_table
 
 BRANCH = ["series_key"]
-HORIZON = 28
 
 # The shared settings that the grid search compares.
 ALPHAS, BETAS, GAMMAS = (0.1, 0.3, 0.5, 0.7), (0.0, 0.05, 0.1), (0.0, 0.1, 0.2, 0.3)
@@ -18,7 +18,8 @@ SHARED_SETTINGS = [Smoothing(*setting) for setting in product(ALPHAS, BETAS, GAM
 
 
 def _branch_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.daily_totals(read(spark, data_dir, "cash_series"), BRANCH, "flow_date", "net_flow")
+    postings = read(spark, data_dir, "cash_series")
+    return series.daily_totals(postings, BRANCH, "flow_date", "net_flow")
 
 
 def _branch_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ DEFAULT_SMOOTHING_SQL = smoothing_sql([holt_winters.DEFAULT_SMOOTHING])
 
 
 def _mape_sql(forecast: str) -> str:
-    actual, guess = (f"CASE WHEN abs({x}) < 1e-6 THEN 0 ELSE {x} END" for x in ("net_flow", forecast))
+    actual, guess = (f"if(abs({x}) < 1e-6, 0, {x})" for x in ("net_flow", forecast))
     return f"avg(abs({actual} - {guess}) / greatest(abs({actual}), pow(2, -52)))"
 
 
@@ -96,14 +97,14 @@ WHERE t > n_train GROUP BY series_key, n_train, baseline_forecast
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch's forecast 28 steps ahead, at the default smoothing."""
     states = holt_winters.smooth_series(_branch_series(spark, data_dir), BRANCH)
-    forecasts = holt_winters.forecast_ahead(states, HORIZON)
+    forecasts = holt_winters.forecast_ahead(states, FORECAST_DAYS)
     return forecasts.select(*BRANCH, "step", "last_date", "forecast")
 
 
 HOLT_WINTERS_FORECAST_SQL = f"""{DEFAULT_SMOOTHING_SQL}
 SELECT series_key, step, flow_date AS last_date, {_forecast_sql("step")} AS forecast
 FROM (
-    SELECT *, unnest(generate_series(1, {HORIZON}))::INTEGER AS step
+    SELECT *, unnest(generate_series(1, {FORECAST_DAYS}))::INTEGER AS step
     FROM states JOIN observations USING (series_key, t) WHERE t = n_obs)
 """
 
@@ -136,7 +137,8 @@ origins AS (
         avg(net_flow) OVER (PARTITION BY series_key ORDER BY t ROWS 6 PRECEDING) AS baseline
     FROM states JOIN observations USING (series_key, t)
     QUALIFY t % 7 = 0 AND t BETWEEN 14 AND n_obs - 7)
-SELECT s.series_key, origin::BIGINT AS origin, origin_date, {_mape_sql("baseline")} AS baseline_mape,
+SELECT s.series_key, origin::BIGINT AS origin, origin_date,
+    {_mape_sql("baseline")} AS baseline_mape,
     {_mape_sql(_forecast_sql("t - origin"))} AS model_mape
 FROM origins s JOIN observations o ON o.series_key = s.series_key AND (t - 1) // 7 * 7 = origin
 GROUP BY 1, 2, 3
@@ -145,7 +147,7 @@ GROUP BY 1, 2, 3
 
 def holt_winters_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of 48 smoothing settings across all branches, to choose one for all."""
-    return backtests.compare_settings(_branch_series(spark, data_dir), SHARED_SETTINGS)
+    return backtests.compare_settings(_branch_series(spark, data_dir), BRANCH, SHARED_SETTINGS)
 
 
 HOLT_WINTERS_GRID_SEARCH_SQL = f"""{smoothing_sql(SHARED_SETTINGS)},
@@ -177,11 +179,18 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_backtest(spark, path_of(data_dir, "txn_ledger"))
 
 
+def held_out_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days behind that report: each test day's net cash flow beside both forecasts of it."""
+    daily = daily_net_cash_flow(ledger(spark, data_dir))
+    whole_ledger = series.as_arrays(daily, [], "txn_date", "net_cash_flow")
+    return backtests.held_out_forecasts(whole_ledger, []).withColumnRenamed("date", "txn_date")
+
+
 def account_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That backtest on every account's own daily net cash flow."""
+    """The forecast backtest on every account's own daily net cash flow."""
     return run_backtest(spark, path_of(data_dir, "txn_ledger"), ["account_id"])
 
 
 def regional_kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's revenue, expense and net cash flow for the next four weeks."""
-    return forecast_kpis(ledger(spark, data_dir), ["region"], HORIZON)
+    return forecast_kpis(ledger(spark, data_dir), ["region"])

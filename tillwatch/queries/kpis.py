@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.money import CREDIT
 from tillwatch.operators import kpis
 from tillwatch.plans.reporting import run_kpi_report
 from tillwatch.queries import sql_parts as sql
@@ -9,6 +10,17 @@ from tillwatch.queries.datasets import ledger, path_of
 from tillwatch.sources.scratch import scratch_path
 
 
+def credit_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, time and amount of each transaction that counts as revenue."""
+    money_in = kpis.filter_by_type(ledger(spark, data_dir), CREDIT)
+    return money_in.select("transaction_id", "transaction_date", "amount")
+
+
+CREDIT_TRANSACTIONS_SQL = """
+SELECT transaction_id, transaction_date, amount FROM txn_ledger WHERE transaction_type = 'credit'
+"""
+
+
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, expense and net cash flow of the whole ledger."""
     return kpis.kpi_totals(ledger(spark, data_dir))

@@ -133,6 +133,24 @@ GROUP BY file_name, data_lines, accepted
 """
 
 
+def coerce_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the raw extract typed, with null where a cell is missing or unreadable."""
+    return cleaning.type_cells(read(spark, data_dir, "txn_extract"))
+
+
+COERCE_CELLS_SQL = f"SELECT * FROM {sql.typed('txn_extract')}"
+
+
+def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows that have an id, a date, an account and an amount, resends included."""
+    return cleaning.valid_rows(read(spark, data_dir, "txn_extract"))
+
+
+DROP_INVALID_SQL = f"""
+SELECT {sql.TEN_COLUMNS}, ingest_seq FROM {sql.typed("txn_extract")} WHERE {sql.IS_VALID}
+"""
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract typed, without invalid rows, and with the first valid row of each id."""
     return cleaning.clean(read(spark, data_dir, "txn_extract"))
@@ -143,7 +161,8 @@ CLEAN_TRANSACTIONS_SQL = f"SELECT {sql.TEN_COLUMNS}, ingest_seq FROM {sql.cleane
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that cleaning drops, with the reason, read back from the quarantine table."""
-    rejects = loading.quarantine(read(spark, data_dir, "txn_extract"), scratch_path(spark, "rejects"))
+    raw = read(spark, data_dir, "txn_extract")
+    rejects = loading.quarantine(raw, scratch_path(spark, "rejects"))
     return rejects.select("ingest_seq", "reason", "kept_seq", *ESSENTIAL_COLUMNS)
 
 

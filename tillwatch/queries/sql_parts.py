@@ -40,7 +40,7 @@ def _number(cell: str) -> str:
 
 # The typed value of each raw cell; null where it is missing or unreadable.
 TYPED_CELLS = {
-    **{name: f"CASE WHEN {name} NOT IN ({MARKERS}) THEN {name} END" for name in TRANSACTION_COLUMNS},
+    **{name: f"if({name} IN ({MARKERS}), NULL, {name})" for name in TRANSACTION_COLUMNS},
     "transaction_date": rf"""CASE
         WHEN regexp_full_match(transaction_date, ' *\d{{4}}-\d\d-\d\d({_TIME}{_ZONE}?)? *')
             AND trim(transaction_date) NOT LIKE '0000%'

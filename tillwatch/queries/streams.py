@@ -62,7 +62,8 @@ def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DAY_CLOSE_SQL = f"""
 SELECT txn_date,
-    count(*) FILTER (NOT late) AS on_time_rows, coalesce(sum(net) FILTER (NOT late), 0) AS closed_net,
+    count(*) FILTER (NOT late) AS on_time_rows,
+    coalesce(sum(net) FILTER (NOT late), 0) AS closed_net,
     count(*) FILTER (late) AS late_rows, coalesce(sum(net) FILTER (late), 0) AS late_net
 FROM (
     SELECT transaction_date::DATE AS txn_date, received_at::DATE - txn_date >= 2 AS late,
@@ -89,7 +90,8 @@ def _streamed_features(spark: SparkSession, data_dir: str, features: AccountFeat
     feed, stored = read_stream(spark, data_dir, "txn_feed"), ledger(spark, data_dir)
     history, output = scratch_table(spark, "history"), scratch_table(spark, "features")
     run = _fresh_run(spark)
-    accounts.append_account_features(feed, stored, history, output, run, features).awaitTermination()
+    stream = accounts.append_account_features(feed, stored, history, output, run, features)
+    stream.awaitTermination()
     return output.read()
 
 
@@ -134,8 +136,9 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tuned detector's daily confusion counts and rates over its streamed scores."""
     thresholds = tune_thresholds(read(spark, data_dir, "detector_scores"), DETECTOR)
-    scores, metrics = read_stream(spark, data_dir, "detector_scores"), scratch_table(spark, "metrics")
-    totals.maintain_detector_metrics(scores, thresholds, metrics, _fresh_run(spark)).awaitTermination()
+    scores = read_stream(spark, data_dir, "detector_scores")
+    metrics, run = scratch_table(spark, "metrics"), _fresh_run(spark)
+    totals.maintain_detector_metrics(scores, thresholds, metrics, run).awaitTermination()
     return metrics.read()
 
 

@@ -48,7 +48,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
-    """The tasks for this many rows: the cluster's worth, unless they would be too small or large."""
+    """The tasks for this many rows: the cluster's worth, unless too small or too large."""
     worthwhile = min(parallelism(spark), row_count // min_task_rows(spark))
     return max(worthwhile, row_count // _limit(spark, MAX_TASK_ROWS) + 1)
 

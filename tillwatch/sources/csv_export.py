@@ -35,8 +35,8 @@ def write_export(transactions: DataFrame, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of the latest complete export. Empty text comes back as null."""
-    latest = next((v for v in list_versions(spark, folder) if v.is_finished(spark)), None)
-    if latest is None:
+    exports = list_versions(spark, folder)
+    if not exports:
         raise FileNotFoundError(f"No export in {folder}")
     reader = spark.read.schema(TRANSACTIONS).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(latest.path)
+    return reader.csv(exports[-1].path)

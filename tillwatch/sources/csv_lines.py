@@ -4,41 +4,55 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.sources.filesystem import enclosing_folder
 from tillwatch.sources.scratch import materialize
 
+# A line ends in LF or CR LF. A CR anywhere else is text.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files below a folder."""
-    text = spark.read.text(source, recursiveFileLookup=True)
-    return number_lines(_with_split(text), source)
+# A quote that stays open for this many lines is taken for a stray one.
+MAX_LINES_PER_RECORD = 10_000
+
+
+def read_lines(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files below a folder.
+
+    With ``multiline``, a line break inside quotes does not end a line. A stray quote then fails the
+    job, since it would swallow the records after it.
+    """
+    text = spark.read.options(**_TEXT_OPTIONS).text(source)
+    return number_lines(_with_split(text), source, multiline)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that land below a folder. Each batch is ready for ``number_lines``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _with_split(spark.readStream.options(**limit).text(folder, recursiveFileLookup=True))
+    return _with_split(spark.readStream.options(**_TEXT_OPTIONS, **limit).text(folder))
 
 
-def number_lines(scanned: DataFrame, source: str) -> DataFrame:
+def number_lines(scanned: DataFrame, source: str, multiline: bool = False) -> DataFrame:
     """Number scanned lines from 1 in each file, named relative to ``source``.
 
     A task reads a split from start to end, so a line's number is its place in the split plus the
     lines of the file's earlier splits. Only one row per split is shuffled. The places are written
     down first, because another scan might cut the files differently.
     """
-    lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()), "lines")
+    placed = materialize(scanned.withColumn("place", F.monotonically_increasing_id()), "lines")
     split = ["file_path", "split_start"]
-    spans = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    spans = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = spans.select(
         *split,
         _relative_name(enclosing_folder(scanned.sparkSession, source)).alias("file_name"),
         (lines_so_far - F.col("last")).alias("shift"),
     )
-    return lookup(lines, materialize(shifts, "splits"), split).select(
+    lines = lookup(placed, materialize(shifts, "splits"), split).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
+    text = F.col("line_text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return (_join_quoted(lines) if multiline else lines).withColumn("line_text", without_return)
 
 
 def _with_split(text: DataFrame) -> DataFrame:
@@ -55,3 +69,30 @@ def _relative_name(folder: str) -> Column:
     path = F.regexp_replace(path, r"\A(\w+):///", "$1:/")
     prefix = folder.rstrip("/") + "/"
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+
+
+def _join_quoted(lines: DataFrame) -> DataFrame:
+    """Join each line that follows an odd number of its file's quotes to the line before it.
+
+    Spark's own multi-line reader cannot split a file; a running count of quotes can be.
+    """
+
+    def running(rows: DataFrame, total: Total) -> DataFrame:
+        return SlicedWindow(["file_name"], ["line_no"], [total]).apply(rows)
+
+    own_quotes = F.regexp_count("line_text", F.lit('"'))
+    counted = running(lines.withColumn("quotes", own_quotes), Total("quotes", running=True))
+    edges = {"opens": (F.col("quotes") - own_quotes) % 2 == 0, "closes": F.col("quotes") % 2 == 0}
+    marked = materialize(counted.withColumns(edges), "quoted")
+    is_whole = F.col("opens") & F.col("closes")
+
+    pieces = marked.where(~is_whole).withColumn("first", F.when(F.col("opens"), F.col("line_no")))
+    pieces = running(pieces, Total("first", running=True, aggregate=F.max))
+    stray = F.raise_error(F.format_string("Unclosed quote in %s, line %d", "file_name", "first"))
+    in_reach = F.col("line_no") - F.col("first") < MAX_LINES_PER_RECORD
+    piece = F.when(in_reach, F.struct("line_no", "line_text")).otherwise(stray)
+    text = F.array_join(F.sort_array(F.collect_list(piece))["line_text"], "\n")
+    joined = pieces.groupBy("file_name", "first").agg(
+        F.when(F.bool_or("closes"), text).otherwise(stray)
+    )
+    return marked.where(is_whole).select(*lines.columns).union(joined)

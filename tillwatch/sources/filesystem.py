@@ -11,12 +11,6 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return filesystem, filesystem.makeQualified(location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    filesystem, location = resolve(spark, path)
-    return filesystem.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     filesystem, location = resolve(spark, path)
@@ -36,3 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def list_finished(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the sub-folders in which Spark has finished a write."""
+    filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
+    markers = filesystem.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)

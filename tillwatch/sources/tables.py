@@ -35,7 +35,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(version.is_finished(self.spark) for version in self._versions())
+        return bool(self._versions())
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -92,8 +92,9 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """The sub-folders from before the last full load, for a retention policy to expire."""
-        first = self._require_versions()[0]
-        return [version.path for version in self._versions() if version.number < first.number]
+        first = self._require_versions()[0].path
+        paths = (f"{self.path}/{name}" for name in list_names(self.spark, self.path))
+        return [path for path in paths if path < first]
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -117,13 +118,9 @@ class Table:
 
     def current_versions(self) -> list[Version]:
         """The writes that make up the table, oldest first."""
-        current = []
-        for version in self._versions():
-            if version.is_finished(self.spark):
-                current.append(version)
-                if version.kind == _FULL:
-                    break
-        return current[::-1]
+        versions = self._versions()
+        loads = [index for index, version in enumerate(versions) if version.kind == _FULL]
+        return versions[max(loads, default=0) :]
 
     def _versions(self) -> list[Version]:
         return list_versions(self.spark, self.path)
@@ -142,8 +139,7 @@ class Table:
         return rows.select(*stored.columns)
 
     def _path_of(self, label: str) -> str | None:
-        attempts = (version for version in self._versions() if version.label == label)
-        return next((version.path for version in attempts if version.is_finished(self.spark)), None)
+        return next((version.path for version in self._versions() if version.label == label), None)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         path = self._path_of(label) if label else None

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tillwatch.sources.filesystem import exists, list_names
+from tillwatch.sources.filesystem import list_finished, list_names
 
 NUMBER_WIDTH = 10
 
@@ -25,14 +25,10 @@ class Version:
     kind: str
     label: str | None
 
-    def is_finished(self, spark: SparkSession) -> bool:
-        """Whether the write ran to its end."""
-        return exists(spark, f"{self.path}/_SUCCESS")
-
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """All writes to a folder, finished or not, newest first."""
-    matches = (_FOLDER_NAME.fullmatch(name) for name in reversed(list_names(spark, folder)))
+    """The finished writes to a folder, oldest first."""
+    matches = (_FOLDER_NAME.fullmatch(name) for name in list_finished(spark, folder))
     return [Version(f"{folder}/{m[0]}", int(m[1]), m[2], m[3]) for m in matches if m]
 
 

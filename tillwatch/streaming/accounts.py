@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.features import AccountFeatures, select_features
 from tillwatch.operators.feeds import valid_messages
-from tillwatch.operators.joins import matching, unseen
+from tillwatch.operators.joins import unseen
 from tillwatch.plans.models import Detector
 from tillwatch.schema import ID
 from tillwatch.sources.scratch import materialize
@@ -77,9 +77,10 @@ def _follow_accounts(
 
     def describe(batch: Batch) -> None:
         era = F.lit(history.current_versions()[-1].number)
-        new = unseen(batch.rows, stored, ID).withColumns({"era": era, "is_new": F.lit(True)})
-        earlier = matching(history.read(), batch.rows, ["account_id"])
-        rows = features.contributions(new).unionByName(earlier, allowMissingColumns=True)
+        arrived = features.contributions(batch.rows)
+        new = unseen(arrived, stored, ID).withColumns({"era": era, "is_new": F.lit(True)})
+        earlier = features.window.relevant(history.read(), arrived)
+        rows = new.unionByName(earlier, allowMissingColumns=True)
         rows = materialize(_with_counts_first(rows), "accounts")
         described = features.from_contributions(rows).where("is_new").drop("is_new", "era")
         sink(replace(batch, rows=described))

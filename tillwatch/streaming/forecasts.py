@@ -1,7 +1,10 @@
 """A stream that keeps each series' Holt-Winters state and next forecast current."""
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial, reduce
+from dataclasses import astuple, dataclass, field
+from datetime import date
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -24,11 +27,9 @@ _OUTPUT = (
     "next_forecast double, late_flow double"
 )
 
-# ``smoothed`` is the state after ``n_smoothed`` values. ``pending`` holds the values after those:
-# the last date, which may still get postings, or all values until there are enough to start.
+# The fields of ``_Series``.
 _STATE = (
-    "n_smoothed bigint, smoothed array<double>, pending array<double>, last_date date, "
-    "late_flow double"
+    "n_obs bigint, last_date date, smoothed array<double>, pending array<double>, late_flow double"
 )
 
 _BATCHES_SUMMED_TOGETHER = 100
@@ -47,22 +48,46 @@ def maintain_forecasts(
     ``late_flow``, as a sign that the series should be recomputed in batch.
     """
     usable = usable_postings(postings.select(*CASH_POSTINGS.names), "flow_date", "net_flow")
-    updates = (
-        usable.mapInArrow(_sum_within_task, CASH_POSTINGS)
-        .groupBy("series_key")
-        .applyInPandasWithState(
-            partial(_update, np.array([setting], float), period),
-            _OUTPUT,
-            _STATE,
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+    by_series = usable.mapInArrow(_sum_within_task, CASH_POSTINGS).groupBy("series_key")
+    updates = by_series.applyInPandasWithState(
+        partial(_update, setting, period), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     return mirror(updates, states, ["series_key"], run)
 
 
+@dataclass
+class _Series:
+    """What the state store keeps of a series. Its size does not grow with the series."""
+
+    n_obs: int = 0
+    last_date: date | None = None
+
+    smoothed: list[float] | None = None
+    """The model's state before the pending values."""
+
+    pending: list[float] = field(default_factory=list)
+    """The last date's value, which may still grow; or all values, until the model can start."""
+
+    late_flow: float = 0.0
+
+    def post(self, day: date, flow: float) -> None:
+        if self.last_date is None or day > self.last_date:
+            self.n_obs, self.last_date = self.n_obs + 1, day
+            self.pending.append(flow)
+        elif day == self.last_date:
+            self.pending[-1] += flow
+        else:
+            self.late_flow += flow
+
+    def smooth(self, setting: Smoothing, period: int) -> list[float]:
+        """Settle all values but the last, and return the state as it is after that one too."""
+        start = self.smoothed or starting_state(np.vstack(self.pending), period).ravel().tolist()
+        self.smoothed, self.pending = advance(start, self.pending[:-1], setting), self.pending[-1:]
+        return advance(self.smoothed, self.pending, setting)
+
+
 def _sum_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink a busy series before the shuffle; Spark allows no aggregation ahead of custom state."""
+    """Shrink a busy series before the shuffle; Spark allows no aggregate ahead of custom state."""
     for chunk in batched(batches, _BATCHES_SUMMED_TOGETHER):
         days = pa.Table.from_batches(chunk).group_by(["series_key", "flow_date"], use_threads=False)
         sums = days.aggregate([("net_flow", "sum")]).rename_columns({"net_flow_sum": "net_flow"})
@@ -70,30 +95,26 @@ def _sum_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _update(
-    settings: np.ndarray, period: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    setting: Smoothing, period: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    by_date = (chunk.groupby("flow_date")["net_flow"].sum() for chunk in chunks)
-    days = reduce(lambda total, more: total.add(more, fill_value=0), by_date).sort_index()
-    n_smoothed, smoothed, pending, late_flow = 0, None, [], 0.0
-    if state.exists:
-        n_smoothed, smoothed, pending, last_date, late_flow = state.get
-        late_flow += float(days[days.index < last_date].sum())
-        pending[-1] += float(days.get(last_date, 0.0))
-        days = days[days.index > last_date]
-    if len(days):
-        pending, last_date = [*pending, *days.tolist()], days.index[-1]
-
-    def after(values: list[float]) -> list[float]:
-        column = np.array(values)[:, None]
-        start = np.array(smoothed)[:, None] if smoothed else starting_state(column, period)
-        return advance(column, start, settings)[0][0, 0].tolist()
-
-    n_obs = n_smoothed + len(pending)
-    if n_obs > 2 * period:
-        n_smoothed, smoothed, pending = n_obs - 1, after(pending[:-1]), pending[-1:]
-    state.update((n_smoothed, smoothed, pending, last_date, late_flow))
-    if n_obs >= 2 * period:
-        level, trend, seasonal, *_ = after(pending)
-        row = {"series_key": key[0], "n_obs": n_obs, "last_date": last_date, "late_flow": late_flow}
-        outlook = {"level": level, "trend": trend, "next_forecast": level + trend + seasonal}
-        yield pd.DataFrame([row | outlook])
+    flows = defaultdict(float)
+    for chunk in chunks:
+        for day, flow in zip(chunk["flow_date"], chunk["net_flow"]):
+            flows[day] += flow
+    series = _Series(*state.get) if state.exists else _Series()
+    for day in sorted(flows):
+        series.post(day, flows[day])
+    if series.n_obs >= 2 * period:
+        level, trend, seasonal, *_ = series.smooth(setting, period)
+        yield pd.DataFrame(
+            {
+                "series_key": list(key),
+                "n_obs": series.n_obs,
+                "last_date": series.last_date,
+                "level": level,
+                "trend": trend,
+                "next_forecast": level + trend + seasonal,
+                "late_flow": series.late_flow,
+            }
+        )
+    state.update(astuple(series))
