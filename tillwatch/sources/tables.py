@@ -174,9 +174,13 @@ def _reconcile(base: DataFrame, changes: list[Version]) -> DataFrame:
     key = changes[0].kind.removeprefix(_UPSERT_BY).split("+")
     schema = StructType([*base.schema, StructField(_DELETED, BooleanType())])
     changed = base.sparkSession.read.schema(schema).parquet(*(version.path for version in changes))
-    number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, NUMBER_WIDTH)
-    details = [name for name in schema.names if name not in key]
-    latest = changed.groupBy(*key).agg(F.max_by(F.struct(*details), number).alias("latest"))
-    standing = latest.select(*key, "latest.*").where(F.col(_DELETED).isNull()).drop(_DELETED)
+    latest = changed if len(changes) == 1 else _latest_per_key(changed, key)
+    standing = latest.where(F.col(_DELETED).isNull()).drop(_DELETED)
     same_key = [base[name].eqNullSafe(changed[name]) for name in key]
     return base.join(changed, same_key, "left_anti").unionByName(standing)
+
+
+def _latest_per_key(changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, NUMBER_WIDTH)
+    latest = F.max_by(F.struct(*changed.drop(*key).columns), number)
+    return changed.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
