@@ -11,13 +11,24 @@ from tillwatch.queries.datasets import read
 from tillwatch.session import MAX_BROADCAST_BYTES, MIN_TASK_ROWS, get_session
 from tillwatch.sources.tables import Table
 
+SHORT_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xmn400m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = get_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Tests run many tiny jobs, which neither fill large pages nor repay deep compilation.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -13,7 +13,7 @@ from tillwatch.operators import cleaning
 
 def assert_maps(spark, function, expected: dict) -> None:
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
-    assert dict(texts.select("text", function(F.col("text"))).collect()) == expected
+    assert dict(texts.select("text", F.expr(function("text"))).collect()) == expected
 
 
 def test_missing_markers_match_exactly(spark):
@@ -61,13 +61,14 @@ def test_fields_follow_strict_quoting(spark):
     readable = {
         "a, b,": ["a", " b", ""],
         '"a,""b""",,""': ['a,"b"', "", ""],
+        '"""",""",""",",",': ['"', '","', ",", ""],
         'x\\,"y\\"': ["x\\", "y\\"],
         '"' + 'long""' * 20_000 + '",1': ['long"' * 20_000, "1"],
     }
     malformed = dict.fromkeys(["", '"open', 'a"b', '"a"b', ' "a"', '"a","b'])
 
     def fields(line):
-        return F.transform(csv_text.split_fields(line), csv_text.unquote)
+        return f"transform({csv_text.split_fields(line)}, field -> {csv_text.field_text('field')})"
 
     assert_maps(spark, fields, readable | malformed)
 

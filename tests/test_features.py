@@ -6,7 +6,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import frame, transaction
-from tillwatch.operators.features import AccountFeatures, point_in_time_matrix, row_features
+from tillwatch.functions.sql import formulas
+from tillwatch.operators.features import ROW_FEATURES, AccountFeatures, point_in_time_matrix
 from tillwatch.operators.scaling import standardize
 
 
@@ -36,7 +37,7 @@ def test_undefined_features_are_null(spark):
 def test_weeks_start_on_monday_and_hours_know_no_zone(spark):
     sunday = transaction(1, transaction_date=datetime(2024, 3, 10, 2, 30), amount=-1.0)
     monday = transaction(2, transaction_date=datetime(2024, 3, 11, 6, 59), amount=0.0)
-    described = frame(spark, [sunday, monday]).withColumns(row_features())
+    described = frame(spark, [sunday, monday]).withColumns(formulas(**ROW_FEATURES))
     assert_same_rows(
         described.select("day_of_week", "hour_of_day", "hour_sin", "log_amount"),
         [(6, 2, 0.5, None), (0, 6, 1.0, 0.0)],

@@ -14,19 +14,18 @@ WINDOW = SlicedWindow(
     ["key"],
     ["time", "id"],
     [
-        Total("whole"),
-        Total("so_far", running=True),
-        Total("tag_low", within=("tag",), aggregate=F.min),
-        Total("tag_so_far", within=("tag",), running=True),
+        Total("whole", "value"),
+        Total("so_far", "value", running=True),
+        Total("tag_low", "value", within=("tag",), aggregate="min"),
+        Total("tag_so_far", "value", within=("tag",), running=True),
     ],
-    Trailing("value", 10, {"recent": F.sum}),
+    Trailing("value", 10, {"recent": "sum"}),
 )
 
 
-@pytest.fixture
-def rows(spark):
+def skewed_rows(spark, size: int):
     """A third of the rows have one key and a sixth have none; times tie in hundreds."""
-    return spark.range(3000).selectExpr(
+    return spark.range(size).selectExpr(
         "id",
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 != 1 THEN concat('k', id % 101) END AS key",
         "timestamp_ntz'2024-03-10 02:30' + pmod(hash(id), 9) * INTERVAL 1 MICROSECOND AS time",
@@ -35,8 +34,9 @@ def rows(spark):
     )
 
 
-def with_contributions(rows):
-    return rows.withColumns({total.column: F.col("value") for total in WINDOW.totals})
+@pytest.fixture
+def rows(spark):
+    return skewed_rows(spark, 3000)
 
 
 def largest_share(rows) -> float:
@@ -44,10 +44,10 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("size", [60, 3000])
+@pytest.mark.parametrize("size", [60, 3000, 60_000])
 @pytest.mark.usefixtures("either_size")
-def test_sliced_windows_equal_plain_ones(rows, size):
-    rows = rows.where(F.col("id") < size)
+def test_sliced_windows_equal_plain_ones(spark, size):
+    rows = skewed_rows(spark, size)
     by_key, by_tag = Window.partitionBy("key"), Window.partitionBy("key", "tag")
     plain = rows.select(
         "*",
@@ -57,13 +57,13 @@ def test_sliced_windows_equal_plain_ones(rows, size):
         F.sum("value").over(by_tag.orderBy("time", "id")),
         F.sum("value").over(by_key.orderBy("time", "id").rowsBetween(-9, 0)),
     )
-    assert_same_rows(WINDOW.apply(with_contributions(rows)), plain)
+    assert_same_rows(WINDOW.apply(rows), plain)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_no_task_gets_a_whole_hot_group(rows):
-    assert largest_share(WINDOW.apply(with_contributions(rows))) < 0.2
-    whole_table = SlicedWindow([], ["id"], [Total("value", running=True)])
+    assert largest_share(WINDOW.apply(rows)) < 0.2
+    whole_table = SlicedWindow([], ["id"], [Total("so_far", "value", running=True)])
     assert largest_share(whole_table.apply(rows)) < 0.2
 
 
@@ -78,7 +78,7 @@ def test_tasks_grow_with_the_table(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 7, 8, 1000])
 def test_binary_search_counts_the_boundaries_reached(spark, count):
-    placed = binary_search(spark.range(-3, 2010), "n", count, lambda i, _: F.col("id") >= 2 * i)
+    placed = binary_search(spark.range(-3, 2010), "n", count, lambda i, _: f"id >= 2 * {i}")
     assert_same_rows(placed, [(x, min(max(x // 2 + 1, 0), count)) for x in range(-3, 2010)])
 
 

@@ -1 +1 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""The formulas that operators share, written in Spark SQL with built-in functions only."""

@@ -1,9 +1,6 @@
 """Typing of raw text cells. A cell that cannot be read becomes null; nothing raises."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillwatch.functions.numeric import is_finite
+from tillwatch.functions.sql import Sql, literal
 
 # What spreadsheets, databases and pandas write for "no value". They match exactly.
 MISSING_MARKERS = (
@@ -35,36 +32,37 @@ _ISO_TIMESTAMP = rf"\A *((?!0000)\d{{4}}-\d\d-\d\d(?:{_TIME})?)(?:{_ZONE_AFTER_T
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def parsed_once(value: Column) -> Column:
+def parsed_once(value: Sql) -> Sql:
     """The value, as a generator of one row, for a column that is filtered on next.
 
     The optimizer would copy a plain expression into each condition on it, and run it again there.
     """
-    return F.explode(F.array(value))
+    return f"explode(array({value}))"
 
 
-def null_if_missing(cell: Column) -> Column:
+def null_if_missing(cell: Sql) -> Sql:
     """The cell unchanged, or null if it is one of the missing-value markers."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return f"IF({cell} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {cell})"
 
 
-def parse_timestamp(cell: Column, date_format: str | None = None) -> Column:
+def parse_timestamp(cell: Sql, date_format: str | None = None) -> Sql:
     """The wall-clock time in an ISO 8601 cell; a zone is ignored, not applied.
 
     ``date_format``, a Spark datetime pattern, reads another layout instead.
     """
     if date_format is None:
-        return F.regexp_extract(cell, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
-    text, pattern = F.trim(cell), F.lit(date_format)
-    return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+        without_zone = f"nullif(regexp_extract({cell}, {literal(_ISO_TIMESTAMP)}, 1), '')"
+        return f"try_cast({without_zone} AS TIMESTAMP_NTZ)"
+    arguments = f"trim({cell}), {literal(date_format)}"
+    return f"IF(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments}))"
 
 
-def parse_number(cell: Column) -> Column:
+def parse_number(cell: Sql) -> Sql:
     """The finite decimal number in a cell; sign, point and exponent are optional."""
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(_DECIMAL) & is_finite(number), number)
+    number = f"try_cast(IF({cell} RLIKE {literal(_DECIMAL)}, {cell}, NULL) AS DOUBLE)"
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
 
 
-def parse_label(cell: Column) -> Column:
+def parse_label(cell: Sql) -> Sql:
     """The number in a cell, truncated toward zero; null if that does not fit 32 bits."""
-    return parse_number(cell).try_cast("int")
+    return f"try_cast({parse_number(cell)} AS INT)"

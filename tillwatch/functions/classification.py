@@ -1,30 +1,18 @@
-"""Expressions that judge flags against labels."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Formulas that judge flags against labels."""
 
 from tillwatch.functions.numeric import ratio_or_zero
 
-CONFUSION_COLUMNS = ("tn", "fp", "fn", "tp")
-RATE_COLUMNS = ("precision", "recall", "f1")
-
-
-def confusion_counts() -> list[Column]:
-    """Aggregates ``tn``, ``fp``, ``fn``, ``tp`` of ``is_anomaly`` against ``predicted_anomaly``."""
-    label, flag = F.col("is_anomaly"), F.col("predicted_anomaly")
-    return [
-        F.count_if((label == 0) & (flag == 0)).alias("tn"),
-        F.count_if((label == 0) & (flag == 1)).alias("fp"),
-        F.count_if((label == 1) & (flag == 0)).alias("fn"),
-        F.count_if((label == 1) & (flag == 1)).alias("tp"),
-    ]
-
+# Aggregates over rows that have a label and a flag.
+CONFUSION_COUNTS = {
+    "tn": "count_if(is_anomaly = 0 AND predicted_anomaly = 0)",
+    "fp": "count_if(is_anomaly = 0 AND predicted_anomaly = 1)",
+    "fn": "count_if(is_anomaly = 1 AND predicted_anomaly = 0)",
+    "tp": "count_if(is_anomaly = 1 AND predicted_anomaly = 1)",
+}
 
-def rates() -> dict[str, Column]:
-    """Precision, recall and F1 from the confusion counts; each is 0 where it is undefined."""
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return {
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-    }
+# The rates that follow from those counts. Each is 0 where it is undefined.
+RATES = {
+    "precision": ratio_or_zero("tp", "tp + fp"),
+    "recall": ratio_or_zero("tp", "tp + fn"),
+    "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
+}

@@ -4,36 +4,36 @@ Spark's CSV reader applies one header to all files and repairs broken quoting si
 needs each file's own header and must know which lines were broken, so it splits lines with these.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillwatch.functions.sql import Sql, literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_UNQUOTED = r'[^",]*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_BYTE_ORDER_MARK = "\\A\ufeff"
+_FIELD_AFTER_COMMA = rf',"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?+'
+
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _PADDING = r"(?U)\A\s+|\s+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if the line is empty or wrongly quoted."""
-    return (
-        F.when(line == "", None)
-        .when(~line.contains('"'), F.split(line, ","))
-        .when(
-            line.rlike(_RECORD),
-            F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")),
-        )
-    )
+def split_fields(line: Sql) -> Sql:
+    """The fields of a line without their outer quotes; null if it is empty or wrongly quoted."""
+    return f"""CASE
+        WHEN {line} = '' THEN NULL
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE {literal(_RECORD)}
+            THEN regexp_extract_all(',' || {line}, {literal(_FIELD_AFTER_COMMA)})
+        END"""
 
 
-def unquote(field: Column) -> Column:
-    """The text that one field stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: Sql) -> Sql:
+    """The text that one of those fields stands for, in which a doubled quote is a single one."""
+    return f"""replace({field}, '""', '"')"""
 
 
-def header_names(line: Column) -> Column:
+def header_names(line: Sql) -> Sql:
     """The trimmed, lower-cased names in a header line; none if the line is malformed."""
-    fields = split_fields(F.regexp_replace(line, _BYTE_ORDER_MARK, ""))
-    names = F.transform(fields, lambda name: F.lower(F.regexp_replace(unquote(name), _PADDING, "")))
-    return F.coalesce(names, F.array())
+    fields = split_fields(f"regexp_replace({line}, {literal(_BYTE_ORDER_MARK)}, '')")
+    name = f"lower(regexp_replace({field_text('field')}, {literal(_PADDING)}, ''))"
+    return f"coalesce(transform({fields}, field -> {name}), array())"

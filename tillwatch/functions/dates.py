@@ -1,22 +1,25 @@
-"""Calendar expressions on wall-clock timestamps; the session's time zone plays no part."""
-
-import math
+"""Calendar formulas on wall-clock timestamps; the session's time zone plays no part."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import Sql, literal, quoted
+
+# The calendar date of a transaction.
+TXN_DATE = "CAST(transaction_date AS DATE)"
+
 
 def txn_date() -> Column:
-    """The calendar date of a transaction, named ``txn_date``."""
-    return F.col("transaction_date").cast("date").alias("txn_date")
+    """The column ``txn_date``, to group or carry transactions by."""
+    return F.expr(f"{TXN_DATE} AS txn_date")
 
 
 def period_start(unit: str, timestamp: str = "transaction_date") -> Column:
-    """The first day of the timestamp's month, quarter or year, named after that unit."""
-    return F.trunc(F.col(timestamp).cast("date"), unit).alias(unit)
+    """The first day of the timestamp's month, quarter or year, in a column named after the unit."""
+    return F.expr(f"trunc(CAST({quoted(timestamp)} AS DATE), {literal(unit)}) AS {quoted(unit)}")
 
 
-def on_circle(name: str, position: Column, cycle: int) -> dict[str, Column]:
+def on_circle(name: str, position: Sql, cycle: int) -> dict[str, Sql]:
     """Sine and cosine of a position in a cycle, so that its end lies next to its start."""
-    angle = 2 * math.pi * position / cycle
-    return {f"{name}_sin": F.sin(angle), f"{name}_cos": F.cos(angle)}
+    angle = f"2 * pi() * {position} / {cycle}"
+    return {f"{name}_sin": f"sin({angle})", f"{name}_cos": f"cos({angle})"}

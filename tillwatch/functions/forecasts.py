@@ -1,9 +1,7 @@
-"""Forecasts and their errors, as expressions over arrays that each hold one series."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Forecasts and their errors, as formulas over arrays that each hold one series."""
 
 from tillwatch.functions.numeric import array_mean
+from tillwatch.functions.sql import Sql, literal
 
 # Sums of money that cancel leave floating-point dust; anything smaller than this counts as 0.
 NEGLIGIBLE = 1e-6
@@ -12,39 +10,39 @@ NEGLIGIBLE = 1e-6
 SMALLEST_DIVISOR = 2.0**-52
 
 
-def forecast_at(state: Column, step: Column) -> Column:
+def forecast_at(state: Sql, step: Sql) -> Sql:
     """The forecast ``step`` observations ahead of a state [level, trend, next seasonal, ...]."""
-    seasonal = F.get(state, 2 + (step - 1) % (F.size(state) - 2))
-    return state[0] + step * state[1] + seasonal
+    seasonal = f"get({state}, 2 + ({step} - 1) % (size({state}) - 2))"
+    return f"({state}[0] + ({step}) * {state}[1] + {seasonal})"
 
 
-def forecasts_for(state: Column, actuals: Column) -> Column:
+def forecasts_for(state: Sql, actuals: Sql) -> Sql:
     """One forecast for each of the actuals that follow a state."""
-    return F.transform(actuals, lambda _, index: forecast_at(state, index + 1))
+    return f"transform({actuals}, (_, i) -> {forecast_at(state, 'i + 1')})"
 
 
-def recent_mean(values: Column, end: Column, count: int) -> Column:
+def recent_mean(values: Sql, end: Sql, count: int) -> Sql:
     """The mean of up to ``count`` values that end at position ``end``; null if ``end`` is 0."""
-    length = F.least(end, F.lit(count))
-    return array_mean(F.slice(values, end - length + 1, length))
+    length = f"least({end}, {count})"
+    return array_mean(f"slice({values}, {end} - {length} + 1, {length})")
 
 
-def percentage_error(actual: Column, forecast: Column) -> Column:
+def percentage_error(actual: Sql, forecast: Sql) -> Sql:
     """The absolute error as a fraction of the actual."""
-    actual, forecast = (F.when(F.abs(x) < NEGLIGIBLE, 0.0).otherwise(x) for x in (actual, forecast))
-    return F.abs(actual - forecast) / F.greatest(F.abs(actual), F.lit(SMALLEST_DIVISOR))
+    actual, forecast = (f"IF(abs({x}) < {literal(NEGLIGIBLE)}, 0, {x})" for x in (actual, forecast))
+    return f"(abs({actual} - {forecast}) / greatest(abs({actual}), {literal(SMALLEST_DIVISOR)}))"
 
 
-def mape(actuals: Column, forecasts: Column) -> Column:
+def mape(actuals: Sql, forecasts: Sql) -> Sql:
     """The mean absolute percentage error, as a fraction; null if a forecast is null."""
-    return array_mean(F.zip_with(actuals, forecasts, percentage_error))
+    return array_mean(f"zip_with({actuals}, {forecasts}, (a, f) -> {percentage_error('a', 'f')})")
 
 
-def flat_mape(actuals: Column, forecast: Column) -> Column:
+def flat_mape(actuals: Sql, forecast: Sql) -> Sql:
     """The MAPE of one forecast repeated for all the actuals."""
-    return mape(actuals, F.array_repeat(forecast, F.size(actuals)))
+    return mape(actuals, f"array_repeat({forecast}, size({actuals}))")
 
 
-def improvement_pct(baseline_error: Column, model_error: Column) -> Column:
+def improvement_pct(baseline_error: Sql, model_error: Sql) -> Sql:
     """By how many percent the model beats the baseline; null if the baseline has no error."""
-    return F.try_divide(100 * (baseline_error - model_error), baseline_error)
+    return f"try_divide(100 * ({baseline_error} - {model_error}), {baseline_error})"

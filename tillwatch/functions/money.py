@@ -1,35 +1,22 @@
 """Aggregates of transaction amounts. The type, not the sign, gives the direction of the money."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillwatch.functions.sql import Sql, literal
 
 # The transaction types of money coming in and going out. They match exactly.
 CREDIT = "credit"
 DEBIT = "debit"
 
 
-def has_type(transaction_type: str) -> Column:
-    """True for transactions of exactly this type."""
-    return F.col("transaction_type") == transaction_type
+def has_type(*transaction_types: str) -> Sql:
+    """True for transactions of exactly one of these types."""
+    return f"transaction_type IN ({', '.join(map(literal, transaction_types))})"
 
 
-def amount_where(condition: Column) -> Column:
+def amount_where(condition: Sql) -> Sql:
     """The sum of the amounts that meet a condition, 0 if none does."""
-    return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0.0))
+    return f"zeroifnull(sum(amount) FILTER (WHERE {condition}))"
 
 
-def revenue() -> Column:
-    """The sum of the credits."""
-    return amount_where(has_type(CREDIT))
-
-
-def expense() -> Column:
-    """The sum of the debits."""
-    return amount_where(has_type(DEBIT))
-
-
-def net_cash_flow(among: Column | None = None) -> Column:
-    """Credits minus debits, over all rows or just those ``among``."""
-    if among is None:
-        return revenue() - expense()
-    return amount_where(among & has_type(CREDIT)) - amount_where(among & has_type(DEBIT))
+REVENUE = amount_where(has_type(CREDIT))
+EXPENSE = amount_where(has_type(DEBIT))
+NET_CASH_FLOW = f"({REVENUE} - {EXPENSE})"

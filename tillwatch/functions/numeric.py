@@ -1,32 +1,31 @@
-"""General numeric expressions."""
+"""General numeric formulas."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillwatch.functions.sql import Sql
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: Sql) -> Sql:
     """False for the infinities and for NaN, which Spark sorts above them; null for null."""
-    return F.abs(value) < float("inf")
+    return f"abs({value}) < double('inf')"
 
 
-def finite_or_zero(value: Column) -> Column:
+def finite_or_zero(value: Sql) -> Sql:
     """The value, or 0 if it is null, NaN or infinite."""
-    return F.when(is_finite(value), value).otherwise(0.0)
+    return f"IF({is_finite(value)}, {value}, 0)"
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+def ratio_or_zero(numerator: Sql, denominator: Sql) -> Sql:
     """The quotient, or 0 where it is undefined."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return f"zeroifnull(try_divide({numerator}, {denominator}))"
 
 
-def hashed_uniform(*parts: Column | str) -> Column:
+def hashed_uniform(*parts: Sql) -> Sql:
     """A number in [0, 1) that looks random but depends only on ``parts``.
 
     Unlike ``rand()``, it is the same after a task retry or a change of partitioning.
     """
-    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(2**53)
+    return f"(shiftrightunsigned(xxhash64({', '.join(parts)}), 11) / pow(2, 53))"
 
 
-def array_mean(values: Column) -> Column:
+def array_mean(values: Sql) -> Sql:
     """The mean of an array of doubles, or null if it is empty."""
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.size(values))
+    return f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"

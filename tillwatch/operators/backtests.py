@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.forecasts import (
     flat_mape,
@@ -18,6 +17,7 @@ from tillwatch.functions.forecasts import (
     percentage_error,
     recent_mean,
 )
+from tillwatch.functions.sql import formulas, named
 from tillwatch.operators.holt_winters import (
     DEFAULT_SMOOTHING,
     WEEK,
@@ -45,20 +45,15 @@ def model_backtest(
     series: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE, period: int = WEEK
 ) -> DataFrame:
     """Fit on the training values, forecast all test values, and compare with the baseline."""
-    model, test = F.col("model"), F.col("test")
+    model_mape = mape("test", forecasts_for("model.final_state", "test"))
+    errors = ["baseline_mape", "model_mape", "improvement_pct"]
+    model = [f"model.{name}" for name in (*Smoothing._fields, "initial_state")]
     return (
         _with_baseline(_split(series, train_share))
-        .withColumn("model", fitted_model(F.col("train"), period))
-        .withColumn("model_mape", mape(test, forecasts_for(model["final_state"], test)))
-        .select(
-            *keys,
-            "n_train",
-            "n_test",
-            "baseline_mape",
-            "model_mape",
-            improvement_pct(F.col("baseline_mape"), F.col("model_mape")).alias("improvement_pct"),
-            *(model[name].alias(name) for name in (*Smoothing._fields, "initial_state")),
-        )
+        .withColumn("model", fitted_model("train", period))
+        .withColumns(formulas(model_mape=model_mape))
+        .withColumns(formulas(improvement_pct=improvement_pct("baseline_mape", "model_mape")))
+        .select(*keys, "n_train", "n_test", *errors, *model)
     )
 
 
@@ -66,19 +61,18 @@ def held_out_forecasts(
     series: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE, period: int = WEEK
 ) -> DataFrame:
     """What ``model_backtest`` sums up: each test date's ``actual`` beside both forecasts of it."""
-    step = F.col("index") + 1
+    each_day = named(
+        date="dates[size(train) + index]",
+        step="index + 1",
+        actual="actual",
+        baseline_forecast="baseline_forecast",
+        model_forecast=forecast_at("model.final_state", "index + 1"),
+    )
     return (
         _with_baseline(_split(series, train_share))
-        .withColumn("model", fitted_model(F.col("train"), period))
-        .select("*", F.posexplode("test").alias("index", "actual"))
-        .select(
-            *keys,
-            F.element_at("dates", F.size("train") + step).alias("date"),
-            step.alias("step"),
-            "actual",
-            "baseline_forecast",
-            forecast_at(F.col("model.final_state"), step).alias("model_forecast"),
-        )
+        .withColumn("model", fitted_model("train", period))
+        .selectExpr("*", "posexplode(test) AS (index, actual)")
+        .select(*keys, *each_day)
     )
 
 
@@ -92,20 +86,19 @@ def rolling_origin_backtest(
 
     One pass over a series serves all its origins.
     """
-    values, origin = F.col("values"), F.col("origin")
-    actuals = F.slice(values, origin + 1, period)
-    origins = F.sequence(F.lit(2 * period), F.size(values) - period, F.lit(period))
+    origins = f"sequence({2 * period}, size(values) - {period}, {period})"
+    actuals, forecasts = (f"slice({of}, origin + 1, {period})" for of in ("values", "forecasts"))
+    errors = named(
+        origin="bigint(origin)",
+        origin_date="element_at(dates, origin)",
+        baseline_mape=flat_mape(actuals, recent_mean("values", "origin", BASELINE_DAYS)),
+        model_mape=mape(actuals, forecasts),
+    )
     return (
-        series.where(F.size(values) >= 3 * period)
-        .withColumn("forecasts", rolling_forecasts(values, period, setting, period))
-        .withColumn("origin", F.explode(origins))
-        .select(
-            *keys,
-            origin.cast("long"),
-            F.element_at("dates", origin).alias("origin_date"),
-            flat_mape(actuals, recent_mean(values, origin, BASELINE_DAYS)).alias("baseline_mape"),
-            mape(actuals, F.slice("forecasts", origin + 1, period)).alias("model_mape"),
-        )
+        series.where(f"size(values) >= {3 * period}")
+        .withColumn("forecasts", rolling_forecasts("values", period, setting, period))
+        .withColumns(formulas(origin=f"explode({origins})"))
+        .select(*keys, *errors)
     )
 
 
@@ -117,51 +110,47 @@ def compare_settings(
     period: int = WEEK,
 ) -> DataFrame:
     """For each setting, the median MAPE and the mean absolute error over all series."""
-    actual, forecast = F.col("actual"), forecast_at(F.col("state"), F.col("index") + 1)
+    forecast = forecast_at("state", "index + 1")
     errors = materialize(
         long_enough(_split(series, train_share), period, "train")
-        .withColumn("states", final_states(F.col("train"), settings, period))
-        .select("*", F.posexplode("states").alias("setting", "state"))
-        .select("*", F.posexplode("test").alias("index", "actual"))
+        .withColumn("states", final_states("train", settings, period))
+        .selectExpr("*", "posexplode(states) AS (setting, state)")
+        .selectExpr("*", "posexplode(test) AS (index, actual)")
         .groupBy(*keys, "setting")
         .agg(
-            F.avg(percentage_error(actual, forecast)).alias("mape"),
-            F.avg(F.abs(actual - forecast)).alias("mae"),
+            *named(
+                mape=f"avg({percentage_error('actual', forecast)})",
+                mae=f"avg(abs(actual - {forecast}))",
+            )
         )
         .drop(*keys),
         "errors",
     )
-    means = errors.groupBy("setting").agg(F.count("*").alias("n"), F.avg("mae").alias("mean_mae"))
+    means = errors.groupBy("setting").agg(*named(n="count(*)", mean_mae="avg(mae)"))
     listed = series.sparkSession.createDataFrame(
         pa.Table.from_pylist([{"setting": i, **one._asdict()} for i, one in enumerate(settings)])
     )
+    figures = ["zeroifnull(n) AS n_series", "median AS median_mape", "mean_mae"]
     return (
         listed.join(means, "setting", "left")
         .join(exact_median(errors, ["setting"], "mape"), "setting", "left")
-        .select(
-            *Smoothing._fields,
-            F.zeroifnull("n").alias("n_series"),
-            F.col("median").alias("median_mape"),
-            "mean_mae",
-        )
+        .selectExpr(*Smoothing._fields, *figures)
     )
 
 
 def _split(series: DataFrame, train_share: float) -> DataFrame:
-    n_train = training_size(F.size("values"), train_share)
-    n_test = F.size("values") - n_train
-    return series.withColumns(
-        {
-            "n_train": n_train.cast("long"),
-            "n_test": n_test.cast("long"),
-            "train": F.slice("values", 1, n_train),
-            "test": F.slice("values", n_train + 1, n_test),
-        }
+    sized = series.withColumns(formulas(n_train=training_size("size(values)", train_share)))
+    return sized.withColumns(
+        formulas(
+            n_train="bigint(n_train)",
+            n_test="bigint(size(values) - n_train)",
+            train="slice(values, 1, n_train)",
+            test="slice(values, n_train + 1, size(values) - n_train)",
+        )
     )
 
 
 def _with_baseline(split: DataFrame) -> DataFrame:
-    forecast = recent_mean(F.col("train"), F.size("train"), BASELINE_DAYS)
-    return split.withColumn("baseline_forecast", forecast).withColumn(
-        "baseline_mape", flat_mape(F.col("test"), F.col("baseline_forecast"))
-    )
+    forecast = formulas(baseline_forecast=recent_mean("train", "size(train)", BASELINE_DAYS))
+    error = formulas(baseline_mape=flat_mape("test", "baseline_forecast"))
+    return split.withColumns(forecast).withColumns(error)

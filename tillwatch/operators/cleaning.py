@@ -3,12 +3,9 @@
 ``raw`` is always a table of the ten transaction columns as text, with an ``ingest_seq``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillwatch.functions.cells import (
     null_if_missing,
@@ -17,8 +14,21 @@ from tillwatch.functions.cells import (
     parse_timestamp,
     parsed_once,
 )
+from tillwatch.functions.sql import (
+    Sql,
+    array,
+    formulas,
+    listed,
+    literal,
+    named,
+    names_where,
+    struct,
+)
 from tillwatch.operators.windows import SlicedWindow, Total
-from tillwatch.schema import DETAIL_COLUMNS, ESSENTIAL_COLUMNS, TRANSACTION_COLUMNS
+from tillwatch.schema import DETAIL_COLUMNS, ESSENTIAL_COLUMNS, ID, TRANSACTION_COLUMNS
+
+# True for a typed row that has an id, a date, an account and an amount.
+IS_VALID = " AND ".join(f"{name} IS NOT NULL" for name in ESSENTIAL_COLUMNS)
 
 # Why a row is rejected when it lacks each essential value, in the order they are checked.
 _REJECT_REASONS = {
@@ -55,14 +65,10 @@ def require_columns(rows: DataFrame, required: Iterable[str] = TRANSACTION_COLUM
 def type_cells(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the ten columns. Missing and unreadable cells become null, or 0 for the label."""
     typed = _typed_cells(date_format)
+    typed["is_anomaly"] = f"zeroifnull({typed['is_anomaly']})"
     for name in ("transaction_date", "amount"):
-        raw = raw.withColumn(name, parsed_once(typed.pop(name)))
-    return raw.withColumns({**typed, "is_anomaly": F.zeroifnull(typed["is_anomaly"])})
-
-
-def is_valid() -> Column:
-    """True for a typed row that has an id, a date, an account and an amount."""
-    return reduce(and_, (F.col(name).isNotNull() for name in ESSENTIAL_COLUMNS))
+        raw = raw.withColumns(formulas(**{name: parsed_once(typed.pop(name))}))
+    return raw.withColumns(formulas(**typed))
 
 
 def valid_rows(
@@ -71,20 +77,29 @@ def valid_rows(
     """The typed, valid rows, repeated ids included, with their ``order`` columns."""
     columns = [*TRANSACTION_COLUMNS, *order]
     checked = require_columns(normalize_columns(raw), columns).select(*columns)
-    return type_cells(checked, date_format).where(is_valid())
+    return type_cells(checked, date_format).where(IS_VALID)
 
 
 def first_versions(rows: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
-    """The first row of each transaction id.
-
-    As an aggregate, this shrinks a much-repeated id to one row per task before the shuffle.
-    """
-    return _one_per_id(rows, F.min_by(_without_id(rows), F.struct(*order)))
+    """The first row of each transaction id."""
+    return one_per_id(rows, "min_by", f"struct({listed(order)})")
 
 
 def latest_versions(rows: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
     """The last row of each transaction id."""
-    return _one_per_id(rows, F.max_by(_without_id(rows), F.struct(*order)))
+    return one_per_id(rows, "max_by", f"struct({listed(order)})")
+
+
+def one_per_id(rows: DataFrame, pick: str, by: Sql, having: Sql = "true") -> DataFrame:
+    """The row that ``pick``, min_by or max_by, selects for each id whose rows meet ``having``.
+
+    As an aggregate, this shrinks a much-repeated id to one row per task before the shuffle.
+    """
+    others = listed(name for name in rows.columns if name not in ID)
+    aggregates = named(version=f"{pick}(struct({others}), {by})", is_wanted=having)
+    # The aggregate sorts by a prefix of its first key, and ids tend to start alike.
+    ids = rows.groupBy(*named(id_hash="xxhash64(transaction_id)"), *ID).agg(*aggregates)
+    return ids.where("is_wanted").select(*ID, "version.*")
 
 
 def clean(
@@ -96,8 +111,8 @@ def clean(
 
 def require_unique_ids(rows: DataFrame) -> DataFrame:
     """Return the rows, or raise if they repeat a transaction id."""
-    repeated = rows.groupBy("transaction_id").count().where(F.col("count") > 1)
-    [(id_count, example)] = repeated.agg(F.count("*"), F.min("transaction_id")).collect()
+    repeated = rows.groupBy(*ID).count().where("count > 1")
+    [(id_count, example)] = repeated.selectExpr("count(*)", "min(transaction_id)").collect()
     if id_count:
         raise DuplicateIdError(f"{id_count} transaction id(s) are repeated, such as {example!r}")
     return rows
@@ -107,14 +122,13 @@ def rejected_rows(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """The rows that ``clean`` drops, untouched, with the ``reason`` and their id's ``kept_seq``."""
     raw = require_columns(normalize_columns(raw), [*TRANSACTION_COLUMNS, "ingest_seq"])
     typed = _typed_cells(date_format)
-    faults = [F.when(typed[name].isNull(), reason) for name, reason in _REJECT_REASONS.items()]
-    judged = raw.withColumn("reason", F.coalesce(*faults)).withColumn(
-        "kept_seq", F.when(F.col("reason").isNull(), F.col("ingest_seq"))
-    )
-    per_id = SlicedWindow(["transaction_id"], ["ingest_seq"], [Total("kept_seq", aggregate=F.min)])
+    faults = [f"WHEN {typed[name]} IS NULL THEN '{why}'" for name, why in _REJECT_REASONS.items()]
+    judged = raw.withColumns(formulas(reason=f"CASE {' '.join(faults)} END"))
+    kept_seq = Total("kept_seq", "IF(reason IS NULL, ingest_seq, NULL)", aggregate="min")
     return (
-        per_id.apply(judged)
-        .where(~F.col("ingest_seq").eqNullSafe(F.col("kept_seq")))
+        SlicedWindow(ID, ["ingest_seq"], [kept_seq])
+        .apply(judged)
+        .where("ingest_seq IS DISTINCT FROM kept_seq")
         .fillna({"reason": "duplicate"})
     )
 
@@ -123,69 +137,48 @@ def column_quality(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """For each of the ten columns, how many cells are missing, unreadable and usable."""
     raw = require_columns(normalize_columns(raw))
 
-    def counts(name: str, typed: Column) -> Column:
-        present, usable = F.count(null_if_missing(_text(name))), F.count(typed)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - present).alias("missing_cells"),
-            (present - usable).alias("unreadable_cells"),
-            usable.alias("usable_cells"),
+    def counts(name: str, typed: Sql) -> Sql:
+        present, usable = f"count({null_if_missing(_text(name))})", f"count({typed})"
+        return struct(
+            column_name=literal(name),
+            row_count="count(*)",
+            missing_cells=f"count(*) - {present}",
+            unreadable_cells=f"{present} - {usable}",
+            usable_cells=usable,
         )
 
-    columns = [counts(name, typed) for name, typed in _typed_cells(date_format).items()]
-    return raw.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    columns = array(counts(name, typed) for name, typed in _typed_cells(date_format).items())
+    return raw.selectExpr(f"{columns} AS columns").selectExpr("inline(columns)")
 
 
 def id_conflicts(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """For each id with several valid rows: how many versions it has, and where they differ."""
-    versions = (
-        valid_rows(raw, date_format=date_format)
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("ingest_seq").alias("first_seq"),
-            F.max("ingest_seq").alias("last_seq"),
-        )
-    )
-
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
-
-    per_id = versions.groupBy("transaction_id").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-        F.min("first_seq").alias("kept_seq"),
-        F.max("last_seq").alias("last_seq"),
-        names_where({name: varies(name) for name in DETAIL_COLUMNS}).alias("differing_columns"),
+    per_version = named(copies="count(*)", first_seq="min(ingest_seq)", last_seq="max(ingest_seq)")
+    valid = valid_rows(raw, date_format=date_format)
+    versions = valid.groupBy(*TRANSACTION_COLUMNS).agg(*per_version)
+
+    def varies(name: str) -> Sql:
+        partly_null = f"count({name}) > 0 AND count({name}) < count(*)"
+        return f"({partly_null}) OR min({name}) != max({name})"
+
+    per_id = named(
+        n_rows="sum(copies)",
+        n_versions="count(*)",
+        kept_seq="min(first_seq)",
+        last_seq="max(last_seq)",
+        differing_columns=names_where(**{name: varies(name) for name in DETAIL_COLUMNS}),
     )
-    return per_id.where(F.col("n_rows") > 1)
-
+    return versions.groupBy(*ID).agg(*per_id).where("n_rows > 1")
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The sorted array of the names whose condition is true."""
-    names = [F.when(conditions[name], name) for name in sorted(conditions)]
-    return F.array_compact(F.array(*names))
 
+def _text(name: str) -> Sql:
+    return f"string({name})"
 
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")
 
-
-def _typed_cells(date_format: str | None) -> dict[str, Column]:
+def _typed_cells(date_format: str | None) -> dict[str, Sql]:
     return {
         **{name: null_if_missing(_text(name)) for name in TRANSACTION_COLUMNS},
         "transaction_date": parse_timestamp(_text("transaction_date"), date_format),
         "amount": parse_number(_text("amount")),
         "is_anomaly": parse_label(_text("is_anomaly")),
     }
-
-
-def _without_id(rows: DataFrame) -> Column:
-    return F.struct(*(name for name in rows.columns if name != "transaction_id"))
-
-
-def _one_per_id(rows: DataFrame, choice: Column) -> DataFrame:
-    chosen = rows.groupBy("transaction_id").agg(choice.alias("chosen"))
-    return chosen.select("transaction_id", "chosen.*")

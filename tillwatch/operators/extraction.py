@@ -6,12 +6,13 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.cells import null_if_missing, parsed_once
-from tillwatch.functions.csv_text import header_names, split_fields, unquote
-from tillwatch.operators.cleaning import MissingColumnsError, is_valid, type_cells
+from tillwatch.functions.csv_text import field_text, header_names, split_fields
+from tillwatch.functions.sql import array, formulas, literal, named
+from tillwatch.operators.cleaning import IS_VALID, MissingColumnsError, type_cells
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import plan_layout
 from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.sources.scratch import materialize
@@ -29,30 +30,26 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
     The other functions here take this table as ``headers``, so it is computed only once.
     """
-    required, names = F.lit(list(TRANSACTION_COLUMNS)), F.col("names")
-    missing = F.sort_array(F.array_except(required, names))
-    places = F.transform(required, lambda name: F.array_position(names, name).cast("int") - 1)
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"),
-        header_names(F.min_by("line_text", "line_no")).alias("names"),
-        (F.count("*") - 1).alias("data_lines"),
+    required = array(map(literal, TRANSACTION_COLUMNS))
+    first_line = named(
+        header_line="min(line_no)",
+        names=header_names("min_by(line_text, line_no)"),
+        data_lines="count(*) - 1",
     )
-    headers = first_lines.select(
-        "file_name",
-        (F.size(missing) == 0).alias("accepted"),
-        missing.alias("missing_columns"),
-        F.sort_array(F.array_except(names, required)).alias("extra_columns"),
-        "data_lines",
-        "header_line",
-        F.size(names).alias("width"),
-        places.alias("places"),
+    verdict = formulas(
+        accepted=f"size(array_except({required}, names)) = 0",
+        missing_columns=f"sort_array(array_except({required}, names))",
+        extra_columns=f"sort_array(array_except(names, {required}))",
+        width="size(names)",
+        places=f"transform({required}, name -> int(array_position(names, name)) - 1)",
     )
+    headers = lines.groupBy("file_name").agg(*first_line).withColumns(verdict).drop("names")
     return materialize(headers, "headers")
 
 
 def refused_files(headers: DataFrame, strict: bool = False) -> DataFrame:
     """The files that lack columns, and which. A warning names them, or an error if ``strict``."""
-    refused = headers.where(~F.col("accepted")).select("file_name", "missing_columns")
+    refused = headers.where("NOT accepted").select("file_name", "missing_columns")
     first = refused.orderBy("file_name").take(_FILES_PER_MESSAGE)
     message = "; ".join(f"{name} has no {', '.join(missing)}" for name, missing in first)
     if message and strict:
@@ -63,61 +60,67 @@ def refused_files(headers: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The ten text cells of every line after a header, and whether the line ``is_record``.
-
-    It is not if its file was refused, or if it is empty, wrongly quoted or wider than its header.
-    """
+    """Every line after a header with its ``fields``, and its ``fault`` if it is not a record."""
     layout = headers.select("file_name", "accepted", "header_line", "width", "places")
-    fields = F.col("fields")
-    cells = [
-        null_if_missing(unquote(F.get(fields, F.col("places")[index]))).alias(name)
-        for index, name in enumerate(TRANSACTION_COLUMNS)
-    ]
-    is_record = F.col("accepted") & fields.isNotNull() & (F.size(fields) <= F.col("width"))
+    fault = """CASE
+        WHEN NOT accepted THEN 'refused_file'
+        WHEN line_text = '' THEN 'empty_line'
+        WHEN fields IS NULL THEN 'broken_quoting'
+        WHEN size(fields) > width THEN 'too_many_fields' END"""
     return (
         lookup(lines, layout, ["file_name"])
-        .where(F.col("line_no") > F.col("header_line"))
-        .withColumn("fields", parsed_once(split_fields(F.col("line_text"))))
-        .select(*FILE_ORDER, is_record.alias("is_record"), *cells)
+        .where("line_no > header_line")
+        .withColumns(formulas(fields=parsed_once(split_fields("line_text"))))
+        .withColumns(formulas(fault=fault))
     )
 
 
+def unread_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that a load passes over, untouched and with their ``fault``, to be repaired."""
+    faulty = split_lines(lines, headers).where("fault IS NOT NULL")
+    return faulty.select(*FILE_ORDER, "fault", "line_text")
+
+
 def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The file, line and ten text cells of every record in the accepted files."""
-    return split_lines(lines, headers).where("is_record").drop("is_record")
+    # No missing-value marker holds a quote, so markers are known before quotes are undoubled.
+    cells = {
+        name: field_text(null_if_missing(f"get(fields, get(places, {index}))"))
+        for index, name in enumerate(TRANSACTION_COLUMNS)
+    }
+    return split_lines(lines, headers).where("fault IS NULL").select(*FILE_ORDER, *named(**cells))
 
 
 def extract_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The records, with an ``ingest_seq`` that numbers them from 1 by file name, then line."""
-    records = read_records(lines, headers).withColumn("ingest_seq", F.lit(1))
-    numbering = SlicedWindow([], FILE_ORDER, [Total("ingest_seq", running=True)])
-    return numbering.apply(records, lines).select(*FILE_ORDER, "ingest_seq", *TRANSACTION_COLUMNS)
+    numbering = SlicedWindow([], FILE_ORDER, [Total("ingest_seq", "1", running=True)])
+    records = numbering.apply(read_records(lines, headers), plan_layout(lines, [], FILE_ORDER))
+    return records.select(*FILE_ORDER, "ingest_seq", *TRANSACTION_COLUMNS)
 
 
 def account_for_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file, how many lines a load refuses, skips, finds invalid, finds repeated and loads."""
     typed = type_cells(read_records(lines, headers))
-    valid_id = F.when(is_valid(), F.col("transaction_id")).alias("valid_id")
-    records = materialize(typed.select("file_name", valid_id), "records")
+    valid_id = named(valid_id=f"IF({IS_VALID}, transaction_id, NULL)")
+    records = materialize(typed.select("file_name", *valid_id), "records")
     extracted = records.groupBy("file_name").agg(
-        F.count("*").alias("extracted_rows"), F.count("valid_id").alias("valid_rows")
+        *named(extracted_rows="count(*)", valid_rows="count(valid_id)")
     )
     loaded = (
         records.dropna(subset="valid_id")
         .groupBy("valid_id")
-        .agg(F.min("file_name").alias("file_name"))
+        .agg(*named(file_name="min(file_name)"))
         .groupBy("file_name")
-        .agg(F.count("*").alias("loaded_rows"))
+        .agg(*named(loaded_rows="count(*)"))
     )
     counts = headers.join(extracted, "file_name", "left").join(loaded, "file_name", "left")
-    unread = F.col("data_lines") - F.col("extracted_rows")
-    return counts.fillna(0).select(
+    return counts.fillna(0).selectExpr(
         "file_name",
         "data_lines",
-        F.when(F.col("accepted"), 0).otherwise(unread).alias("refused_lines"),
-        F.when(F.col("accepted"), unread).otherwise(0).alias("skipped_lines"),
+        "IF(accepted, 0, data_lines) AS refused_lines",
+        "IF(accepted, data_lines - extracted_rows, 0) AS skipped_lines",
         "extracted_rows",
-        (F.col("extracted_rows") - F.col("valid_rows")).alias("invalid_rows"),
-        (F.col("valid_rows") - F.col("loaded_rows")).alias("duplicate_rows"),
+        "extracted_rows - valid_rows AS invalid_rows",
+        "valid_rows - loaded_rows AS duplicate_rows",
         "loaded_rows",
     )

@@ -2,44 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillwatch.functions.sql import Sql, array, formulas, literal, named, quoted, struct
 from tillwatch.operators.ranking import ranking_metrics
 from tillwatch.operators.scaling import describe_scaler, fit_scaler, standardize
 
-# Values are ranked at six decimals, so that equal angles tie whatever their last bits.
-_RANKING_SCALE = 1e6
-
 
 def feature_separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its mean for each label, and the ROC AUC of ranking by it alone."""
     values = rows.unpivot("is_anomaly", list(features), "feature", "value")
-    scores = values.withColumn("anomaly_score", F.rint(F.col("value") * _RANKING_SCALE))
+    # Values are ranked at six decimals, so that equal angles tie whatever their last bits.
+    scores = values.withColumns(formulas(anomaly_score="rint(value * 1e6)"))
     areas = ranking_metrics(scores, ["feature"]).select("feature", "roc_auc")
 
-    def by_label(name: str) -> Column:
-        positive, negative = (F.when(F.col("is_anomaly") == label, F.col(name)) for label in (1, 0))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(positive).alias("n_positive"),
-            F.count(negative).alias("n_negative"),
-            F.avg(positive).alias("mean_positive"),
-            F.avg(negative).alias("mean_negative"),
+    def by_label(name: str) -> Sql:
+        positive, negative = (f"IF(is_anomaly = {label}, {quoted(name)}, NULL)" for label in (1, 0))
+        return struct(
+            feature=literal(name),
+            n_positive=f"count({positive})",
+            n_negative=f"count({negative})",
+            mean_positive=f"avg({positive})",
+            mean_negative=f"avg({negative})",
         )
 
-    means = rows.agg(F.array(*map(by_label, features)).alias("all")).select(F.inline("all"))
+    means = rows.agg(*named(features=array(map(by_label, features)))).selectExpr("inline(features)")
     return means.join(areas, "feature", "left")
 
 
 def feature_drift(rows: DataFrame, features: Sequence[str], period: str) -> DataFrame:
     """Per period and feature: mean and deviation on the scale of the whole table."""
     by_period = fit_scaler(standardize(rows, features), features, [period])
-    return describe_scaler(by_period, [period, "n_rows"]).select(
-        period,
-        "feature",
-        "n_values",
-        (F.col("n_rows") - F.col("n_values")).alias("n_null"),
-        F.col("mean").alias("scaled_mean"),
-        F.col("std").alias("scaled_std"),
-    )
+    figures = named(n_null="n_rows - n_values", scaled_mean="mean", scaled_std="std")
+    described = describe_scaler(by_period, [period, "n_rows"])
+    return described.select(period, "feature", "n_values", *figures)

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import on_circle, txn_date
+from tillwatch.functions.dates import TXN_DATE, on_circle, txn_date
 from tillwatch.functions.numeric import ratio_or_zero
+from tillwatch.functions.sql import formulas, named
 from tillwatch.operators.joins import matching
 from tillwatch.operators.windows import SlicedWindow, Total, Trailing
 from tillwatch.schema import TRANSACTIONS
@@ -39,8 +39,15 @@ TIME_ORDER = ("transaction_date", "transaction_id")
 # How many of an account's latest transactions make up the rolling frame.
 ROLLING_ROWS = 10
 
-# Added to an account's mean amount before dividing by it.
-_MEAN_OFFSET = 1e-6
+# The features that depend on no other row. Monday is day 0.
+ROW_FEATURES = {
+    "log_amount": "log1p(amount)",
+    "txn_date": TXN_DATE,
+    "hour_of_day": "hour(transaction_date)",
+    "day_of_week": "weekday(transaction_date)",
+    **on_circle("hour", "hour(transaction_date)", 24),
+    **on_circle("day_of_week", "weekday(transaction_date)", 7),
+}
 
 # Each of these counts covers the account's rows that share the named column's value.
 COUNTS_BY_COLUMN = {
@@ -49,6 +56,13 @@ COUNTS_BY_COLUMN = {
     "category_freq": "category",
 }
 
+# The offset keeps the ratio defined for an account whose amounts average 0.
+_FROM_HABITS = {
+    "mean_account_amount": "account_amount / txn_count",
+    "amount_ratio": "try_divide(amount, account_amount / txn_count + 1e-6)",
+}
+_FROM_ROLLING_FRAME = {"rolling_zscore": ratio_or_zero("amount - rolling_mean", "rolling_std")}
+
 
 @dataclass(frozen=True)
 class AccountFeatures:
@@ -73,55 +87,39 @@ class AccountFeatures:
         """Add what each transaction contributes to the totals of ``window``."""
         if not self.habits:
             return transactions
-        counts = {name: F.when(F.col(by).isNotNull(), 1) for name, by in COUNTS_BY_COLUMN.items()}
-        return transactions.withColumn("txn_date", txn_date()).withColumns(
-            {"txn_count": F.lit(1), "account_amount": F.col("amount"), **counts}
-        )
+        return self.window.contributions(transactions.withColumn("txn_date", txn_date()))
 
     def from_contributions(self, rows: DataFrame) -> DataFrame:
         """Turn contributions, which may be led by a summary of earlier ones, into features."""
-        rows = self.window.apply(rows)
-        amount, derived = F.col("amount"), {}
-        if self.habits:
-            mean = F.col("account_amount") / F.col("txn_count")
-            derived["mean_account_amount"] = mean
-            derived["amount_ratio"] = F.try_divide(amount, mean + _MEAN_OFFSET)
-        if self.rolling_rows:
-            gap = amount - F.col("rolling_mean")
-            derived["rolling_zscore"] = ratio_or_zero(gap, F.col("rolling_std"))
-        return rows.withColumns(derived).drop("account_amount")
+        derived = {
+            **(_FROM_HABITS if self.habits else {}),
+            **(_FROM_ROLLING_FRAME if self.rolling_rows else {}),
+        }
+        return self.window.combine(rows).withColumns(formulas(**derived)).drop("account_amount")
 
     @property
     def window(self) -> SlicedWindow:
         """The aggregates over an account's history from which the features follow."""
         totals, trailing = [], None
         if self.habits:
-            totals += [Total(name, (), self.past_only) for name in ("txn_count", "account_amount")]
-            totals += [Total(name, (by,), self.past_only) for name, by in COUNTS_BY_COLUMN.items()]
+            totals = [
+                Total("txn_count", "1", running=self.past_only),
+                Total("account_amount", "amount", running=self.past_only),
+                *(
+                    Total(name, f"IF({by} IS NULL, NULL, 1)", within=(by,), running=self.past_only)
+                    for name, by in COUNTS_BY_COLUMN.items()
+                ),
+            ]
         if self.rolling_rows:
-            aggregates = {"rolling_mean": F.avg, "rolling_std": F.stddev_samp}
+            aggregates = {"rolling_mean": "avg", "rolling_std": "stddev_samp"}
             trailing = Trailing("amount", self.rolling_rows, aggregates)
         return SlicedWindow(["account_id"], self.order, totals, trailing)
 
 
-def row_features() -> dict[str, Column]:
-    """The features that depend on no other row. Monday is day 0."""
-    hour, weekday = F.hour("transaction_date"), F.weekday("transaction_date")
-    return {
-        "log_amount": F.log1p("amount"),
-        "txn_date": txn_date(),
-        "hour_of_day": hour,
-        "day_of_week": weekday,
-        **on_circle("hour", hour, 24),
-        **on_circle("day_of_week", weekday, 7),
-    }
-
-
 def select_features(with_account_features: DataFrame, carry: Sequence[str | Column]) -> DataFrame:
     """The id, the ``carry`` columns and the eleven model features as doubles."""
-    return with_account_features.withColumns(row_features()).select(
-        "transaction_id", *carry, *(F.col(name).cast("double") for name in FEATURES)
-    )
+    features = {name: f"double({ROW_FEATURES.get(name, name)})" for name in FEATURES}
+    return with_account_features.select("transaction_id", *carry, *named(**features))
 
 
 def feature_matrix(
@@ -144,8 +142,8 @@ def refreshed_features(stored: DataFrame, new: DataFrame, carry: Sequence[str] =
     An account's new rows follow its stored ones, whatever their ``ingest_seq``.
     """
     earlier = matching(stored, new, ["account_id"])
-    history = earlier.select(*TRANSACTIONS.names, F.lit(False).alias("is_new")).union(
-        new.select(*TRANSACTIONS.names, F.lit(True))
+    history = earlier.selectExpr(*TRANSACTIONS.names, "false AS is_new").union(
+        new.selectExpr(*TRANSACTIONS.names, "true AS is_new")
     )
     columns = list(dict.fromkeys(["account_id", "is_new", *carry]))
     return feature_matrix(history, columns, ["is_new", *LOAD_ORDER])

@@ -1,16 +1,10 @@
 """Typed but unchecked feeds of transactions, and how they relate to the stored table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import is_finite
-from tillwatch.operators.cleaning import (
-    first_versions,
-    is_valid,
-    latest_versions,
-    names_where,
-    require_columns,
-)
+from tillwatch.functions.sql import formulas, listed, named, names_where
+from tillwatch.operators.cleaning import IS_VALID, first_versions, latest_versions, require_columns
 from tillwatch.operators.joins import matching, unseen
 from tillwatch.schema import DETAIL_COLUMNS, ID, TRANSACTIONS
 from tillwatch.sources.scratch import materialize
@@ -20,40 +14,37 @@ def valid_messages(feed: DataFrame, *extra_columns: str) -> DataFrame:
     """The messages that describe a transaction, with a missing label read as 0."""
     columns = [*TRANSACTIONS.names, *extra_columns]
     messages = require_columns(feed, columns).select(*columns)
-    return messages.where(is_valid() & is_finite(F.col("amount"))).fillna({"is_anomaly": 0})
+    return messages.where(f"{IS_VALID} AND {is_finite('amount')}").fillna({"is_anomaly": 0})
 
 
 def originals(feed: DataFrame) -> DataFrame:
     """The first valid version of each transaction in a feed."""
-    return materialize(first_versions(valid_messages(feed)), "originals")
+    return first_versions(valid_messages(feed))
 
 
 def corrections(feed: DataFrame) -> DataFrame:
     """The latest valid version of each transaction in a feed."""
-    return materialize(latest_versions(valid_messages(feed)), "corrections")
+    return latest_versions(valid_messages(feed))
 
 
 def new_transactions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The first valid version of each transaction that is not stored yet."""
-    return unseen(originals(feed), stored, ID)
+    return unseen(materialize(originals(feed), "originals"), stored, ID)
 
 
 def reconcile(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether each transaction of a feed is ``new``, the ``same`` or ``changed``, and in what."""
-    sent = corrections(feed)
-    known = matching(stored, sent, ID).select(*ID, F.struct(*DETAIL_COLUMNS).alias("stored"))
-    before = F.col("stored")
-    differs = {name: ~before[name].eqNullSafe(sent[name]) for name in DETAIL_COLUMNS}
-    changed = F.when(before.isNull(), F.array()).otherwise(names_where(differs))
-    is_changed = F.size("changed_columns") > 0
-    status = F.when(before.isNull(), "new").when(is_changed, "changed").otherwise("same")
+    sent = materialize(corrections(feed), "corrections")
+    as_stored = named(stored=f"struct({listed(DETAIL_COLUMNS)})")
+    known = matching(stored, sent, ID).select(*ID, *as_stored)
+    differs = {name: f"{name} IS DISTINCT FROM stored.{name}" for name in DETAIL_COLUMNS}
+    changed = formulas(changed_columns=f"IF(stored IS NULL, array(), {names_where(**differs)})")
+    status = """CASE
+        WHEN stored IS NULL THEN 'new'
+        WHEN size(changed_columns) = 0 THEN 'same'
+        ELSE 'changed' END AS status"""
     return (
         sent.join(known, ID, "left")
-        .withColumn("changed_columns", changed)
-        .select(
-            *ID,
-            status.alias("status"),
-            "changed_columns",
-            (F.col("amount") - before["amount"]).alias("amount_change"),
-        )
+        .withColumns(changed)
+        .selectExpr(*ID, status, "changed_columns", "amount - stored.amount AS amount_change")
     )

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.functions.classification import CONFUSION_COLUMNS, confusion_counts, rates
+from tillwatch.functions.classification import CONFUSION_COUNTS, RATES
+from tillwatch.functions.sql import formulas, named
 from tillwatch.operators.joins import lookup
 
 
@@ -16,18 +16,18 @@ def apply_threshold(
 
     ``predicted_anomaly`` is null where the score is null or NaN, or the key has no threshold.
     """
-    flag = F.nanvl("anomaly_score", F.lit(None)) >= F.col("threshold")
-    return lookup(scores, thresholds, keys).withColumn("predicted_anomaly", flag.cast("int"))
+    flag = formulas(predicted_anomaly="int(nanvl(anomaly_score, NULL) >= threshold)")
+    return lookup(scores, thresholds, keys).withColumns(flag)
 
 
 def confusion_matrix(flagged: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
     """The counts ``tn``, ``fp``, ``fn`` and ``tp`` of labels against flags."""
-    return flagged.groupBy(*keys).agg(*confusion_counts())
+    return flagged.groupBy(*keys).agg(*named(**CONFUSION_COUNTS))
 
 
 def with_rates(confusion: DataFrame) -> DataFrame:
     """Add ``precision``, ``recall`` and ``f1`` to confusion counts."""
-    return confusion.withColumns(rates())
+    return confusion.withColumns(formulas(**RATES))
 
 
 def segment_confusion(
@@ -39,5 +39,5 @@ def segment_confusion(
     """
     per_id = confusion_matrix(flagged, [*keys, "transaction_id"])
     placed = per_id.join(transactions.select("transaction_id", *segments), "transaction_id", "left")
-    counts = [F.sum(name).alias(name) for name in CONFUSION_COLUMNS]
+    counts = named(**{name: f"sum({name})" for name in CONFUSION_COUNTS})
     return with_rates(placed.groupBy(*keys, *segments).agg(*counts))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwatch.functions.forecasts import forecast_at
 from tillwatch.functions.numeric import array_mean
+from tillwatch.functions.sql import formulas, literal
 from tillwatch.kernels import smoothing
 
 
@@ -58,7 +59,7 @@ _MODEL = pa.struct(
 
 
 def fitted_model(
-    values: Column, period: int = WEEK, settings: Sequence[Smoothing] = FIT_SETTINGS
+    values: str, period: int = WEEK, settings: Sequence[Smoothing] = FIT_SETTINGS
 ) -> Column:
     """The least-squares model of a series, or null if the series is too short.
 
@@ -74,7 +75,7 @@ def fitted_model(
     return _per_series(values, fit, _MODEL, period, len(grid))
 
 
-def final_states(values: Column, settings: Sequence[Smoothing], period: int = WEEK) -> Column:
+def final_states(values: str, settings: Sequence[Smoothing], period: int = WEEK) -> Column:
     """A series' last state under each setting, from the classical start; null if too short."""
     grid = np.array(settings, float)
 
@@ -85,7 +86,7 @@ def final_states(values: Column, settings: Sequence[Smoothing], period: int = WE
 
 
 def rolling_forecasts(
-    values: Column, horizon: int, setting: Smoothing = DEFAULT_SMOOTHING, period: int = WEEK
+    values: str, horizon: int, setting: Smoothing = DEFAULT_SMOOTHING, period: int = WEEK
 ) -> Column:
     """Each value's forecast, renewed after every ``horizon`` values; null if too short."""
     parameters = np.array(setting, float)
@@ -99,7 +100,7 @@ def rolling_forecasts(
 
 def fit_models(series: DataFrame, keys: Sequence[str], period: int = WEEK) -> DataFrame:
     """One row per series with ``n_obs``, ``last_date`` and its fitted model, null if too short."""
-    return series.withColumn("model", fitted_model(F.col("values"), period)).select(
+    return series.withColumn("model", fitted_model("values", period)).select(
         *keys, F.size("values").cast("long").alias("n_obs"), _last_date(), "model.*"
     )
 
@@ -111,14 +112,14 @@ def smooth_series(
     period: int = WEEK,
 ) -> DataFrame:
     """The ``last_date`` and ``final_state``, at a given setting, of each long enough series."""
-    state = final_states(F.col("values"), [setting], period)[0]
+    state = final_states("values", [setting], period)[0]
     return long_enough(series, period).select(*keys, _last_date(), state.alias("final_state"))
 
 
 def forecast_ahead(models: DataFrame, horizon: int) -> DataFrame:
     """Expand each row with a ``final_state`` to its ``forecast`` at each ``step`` from 1."""
-    steps = models.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    return steps.withColumn("forecast", forecast_at(F.col("final_state"), F.col("step")))
+    steps = models.withColumns(formulas(step=f"explode(sequence(1, {horizon:d}))"))
+    return steps.withColumns(formulas(forecast=forecast_at("final_state", "step")))
 
 
 def error_alerts(
@@ -130,16 +131,16 @@ def error_alerts(
     least_error: float = 0.01,
 ) -> DataFrame:
     """Each ``date`` and ``value`` with its ``expected`` one, flagged if they are far apart."""
-    squared_errors = F.zip_with("values", "forecasts", lambda value, guess: (value - guess) ** 2)
-    each_day = F.inline(F.arrays_zip("dates", "values", "forecasts"))
-    days = (
+    squared_errors = "zip_with(values, forecasts, (value, expected) -> pow(value - expected, 2))"
+    each_day = F.expr("inline(arrays_zip(dates, values, forecasts)) AS (date, value, expected)")
+    limit = f"greatest({literal(rms_multiple)} * rms_error, {literal(least_error)})"
+    return (
         long_enough(series, period)
-        .withColumn("forecasts", rolling_forecasts(F.col("values"), 1, setting, period))
-        .withColumn("rms_error", F.sqrt(array_mean(squared_errors)))
-        .select(*keys, each_day.alias("date", "value", "expected"), "rms_error")
+        .withColumn("forecasts", rolling_forecasts("values", 1, setting, period))
+        .withColumns(formulas(rms_error=f"sqrt({array_mean(squared_errors)})"))
+        .select(*keys, each_day, "rms_error")
+        .withColumns(formulas(is_alert=f"abs(value - expected) > {limit}"))
     )
-    limit = F.greatest(rms_multiple * F.col("rms_error"), F.lit(least_error))
-    return days.withColumn("is_alert", F.abs(F.col("value") - F.col("expected")) > limit)
 
 
 def long_enough(series: DataFrame, period: int = WEEK, values: str = "values") -> DataFrame:
@@ -152,7 +153,7 @@ def _last_date() -> Column:
 
 
 def _per_series(
-    values: Column,
+    values: str,
     compute: Callable[[np.ndarray], Iterable],
     result_type: pa.DataType,
     period: int,

@@ -1,9 +1,9 @@
 """Planted anomalies, for tuning and testing a detector where real labels are lacking."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import hashed_uniform
+from tillwatch.functions.sql import formulas, literal
 
 
 def inject_anomalies(
@@ -18,16 +18,16 @@ def inject_anomalies(
     Pick and factor depend only on the seed and the transaction id, so they hold across reruns and
     as the table grows. Adds ``original_amount``, ``factor`` and ``is_planted``.
     """
-    picked = hashed_uniform(F.lit(seed), F.lit("pick"), "transaction_id") < rate
-    draw = hashed_uniform(F.lit(seed), F.lit("factor"), "transaction_id")
-    drawn_factor = min_factor + (draw * (max_factor - min_factor + 1)).cast("int")
-    factor = F.when(picked, drawn_factor).otherwise(1)
+    pick_draw = hashed_uniform(f"{seed:d}", "'pick'", "transaction_id")
+    factor_draw = hashed_uniform(f"{seed:d}", "'factor'", "transaction_id")
+    picked = f"{pick_draw} < {literal(rate)}"
+    factor = f"IF({picked}, {min_factor:d} + int({factor_draw} * {max_factor - min_factor + 1}), 1)"
     return transactions.withColumns(
-        {
-            "original_amount": F.col("amount"),
-            "factor": factor,
-            "is_planted": picked.cast("int"),
-            "amount": F.col("amount") * factor,
-            "is_anomaly": F.when(picked, 1).otherwise(F.col("is_anomaly")),
-        }
+        formulas(
+            original_amount="amount",
+            factor=factor,
+            is_planted=f"int({picked})",
+            amount=f"amount * {factor}",
+            is_anomaly=f"IF({picked}, 1, is_anomaly)",
+        )
     )

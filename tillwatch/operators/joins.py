@@ -5,20 +5,21 @@ The measured side is read twice, so it should be a stored or materialized table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tillwatch.operators.skew import plan_layout
+from tillwatch.functions.sql import Sql, formulas, listed, quoted
+from tillwatch.operators.skew import Layout, plan_layout
 from tillwatch.session import max_broadcast_bytes
 
-_WORD_BYTES = 8
+_WORD_BYTES = "8L"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor."""
-    row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
-    [(total_bytes,)] = table.agg(F.sum(F.lit(_WORD_BYTES) + row_bytes)).collect()
+    field_bytes = [_bytes(quoted(field.name), field.dataType) for field in table.schema]
+    [(total_bytes,)] = table.selectExpr(f"sum({' + '.join([_WORD_BYTES, *field_bytes])})").collect()
     return (total_bytes or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
@@ -28,37 +29,39 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ()) -> DataF
     Null keys match each other. Without keys, the table has at most one row. If the table is too
     large to broadcast, the rows of hot keys are salted and their table rows copied to every salt.
     """
-    added = [name for name in table.columns if name not in keys]
+    own, added = rows.columns, [name for name in table.columns if name not in keys]
     if not keys:
-        only_row = table.select(F.struct(*added)).scalar()
-        return rows.withColumn("_found", only_row).select(*rows.columns, "_found.*")
+        only_row = table.selectExpr(f"struct({listed(added)})").scalar()
+        return rows.withColumn("_found", only_row).selectExpr(*map(quoted, own), "_found.*")
 
-    left, right, join_keys = rows, table, list(keys)
     if fits_broadcast(table):
-        right = F.broadcast(table)
+        table = F.broadcast(table)
     elif not rows.isStreaming and (layout := plan_layout(rows, keys)).hot_groups:
-        salts = F.when(layout.is_hot(), layout.tasks).otherwise(1)
-        left = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-        right = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        join_keys.append("_salt")
-    same_key = [F.col(f"l.{name}").eqNullSafe(F.col(f"r.{name}")) for name in join_keys]
-    return (
-        left.alias("l")
-        .join(right.alias("r"), same_key, "left")
-        .select(*(f"l.{name}" for name in rows.columns), *(f"r.{name}" for name in added))
+        rows, table = _salted(rows, table, layout)
+        keys = [*keys, "_salt"]
+    same_key = " AND ".join(f"l.{quoted(name)} <=> r.{quoted(name)}" for name in keys)
+    joined = rows.alias("l").join(table.alias("r"), F.expr(same_key), "left")
+    return joined.selectExpr(
+        *(f"l.{quoted(name)}" for name in own), *(f"r.{quoted(name)}" for name in added)
     )
 
 
 def key_set(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of a batch for a semi- or anti-join; if they fit, the other side stays in place."""
-    listed = batch.select(*keys)
-    return F.broadcast(listed) if fits_broadcast(listed) else listed.distinct()
+    batch_keys = batch.select(*keys)
+    return F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys.distinct()
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a batch."""
-    return stored.join(key_set(batch, keys), list(keys), "left_semi").select(*stored.columns)
+    """The rows of a large table whose keys occur in a batch. Hot keys are treated as in lookups."""
+    columns, batch_keys = stored.columns, batch.select(*keys)
+    if fits_broadcast(batch_keys):
+        batch_keys = F.broadcast(batch_keys)
+    else:
+        batch_keys = batch_keys.distinct()
+        if (layout := plan_layout(stored, keys)).hot_groups:
+            stored, batch_keys = _salted(stored, batch_keys, layout)
+    return stored.join(batch_keys, batch_keys.columns, "left_semi").select(*columns)
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,18 +70,33 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     Spark cannot broadcast the left side of an anti-join, so a small batch first narrows the table
     to the keys they share. The table is then scanned but not shuffled.
     """
-    listed, taken = batch.select(*keys), stored.select(*keys)
-    if fits_broadcast(listed):
-        taken = F.broadcast(taken.join(F.broadcast(listed), list(keys), "left_semi"))
+    batch_keys, taken = batch.select(*keys), stored.select(*keys)
+    if fits_broadcast(batch_keys):
+        taken = F.broadcast(taken.join(F.broadcast(batch_keys), list(keys), "left_semi"))
     return batch.join(taken, list(keys), "left_anti").select(*batch.columns)
 
 
-def _bytes(value: Column, kind: DataType) -> Column | int:
+def _salted(rows: DataFrame, table: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` to both sides that spreads the rows of each hot key over all tasks."""
+    salts = f"IF({layout.is_hot}, {layout.tasks}, 1)"
+    # Hot keys are known by their hash, which depends on their type.
+    types = dict(rows.dtypes)
+    same_types = formulas(**{key: f"CAST({quoted(key)} AS {types[key]})" for key in layout.keys})
+    every_salt = F.expr(f"explode(sequence(0, {salts} - 1))")
+    return (
+        rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}")),
+        table.withColumns(same_types).withColumn("_salt", every_salt),
+    )
+
+
+def _bytes(value: Sql, kind: DataType) -> Sql:
+    """The size of a value in memory: a word, and its content if that does not fit the word."""
+    content = []
     if isinstance(kind, StringType):
-        return _WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, StructType):
-        return _WORD_BYTES + sum(_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda size, x: size + _bytes(x, kind.elementType))
-        return _WORD_BYTES + F.coalesce(content, F.lit(0))
-    return _WORD_BYTES
+        content = [f"zeroifnull(octet_length({value}))"]
+    elif isinstance(kind, StructType):
+        content = [_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        element = _bytes("element", kind.elementType)
+        content = [f"zeroifnull(aggregate({value}, 0L, (size, element) -> size + {element}))"]
+    return " + ".join([_WORD_BYTES, *content])

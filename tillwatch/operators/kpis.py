@@ -4,22 +4,34 @@ Each starts with a partial aggregation, so only one row per group and task is sh
 over daily rows, whose number is bounded by the calendar and not by the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import period_start, txn_date
-from tillwatch.functions.money import amount_where, expense, has_type, net_cash_flow, revenue
+from tillwatch.functions.money import EXPENSE, NET_CASH_FLOW, REVENUE, amount_where, has_type
+from tillwatch.functions.sql import array, formulas, literal, named, quoted
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.series import fill_calendar
 
 KPI_COLUMNS = ("total_revenue", "total_expense", "avg_transaction_value", "anomaly_count")
 
+# The aggregates behind the KPIs. They add up across groups and across batches.
+KPI_SUMS = {
+    "txn_count": "count(*)",
+    "total_revenue": REVENUE,
+    "total_expense": EXPENSE,
+    "total_amount": "sum(amount)",
+    "anomaly_count": "sum(is_anomaly)",
+}
+
 # The transaction types that get a column of their own in the daily pivot.
 PIVOT_TYPES = ("credit", "debit", "refund", "reversal", "fee")
 
+_FLOWS = {"revenue": REVENUE, "expense": EXPENSE, "net_cash_flow": NET_CASH_FLOW}
+
 # A daily KPI that varies by less than this is constant up to floating-point error.
 _LEAST_DEVIATION = 1e-4
 
@@ -27,29 +39,18 @@ _LEAST_DEVIATION = 1e-4
 _SKETCH_BITS = 14
 
 
-def kpi_sums() -> list[Column]:
-    """The aggregates behind the KPIs. They add up across groups and across batches."""
-    return [
-        F.count("*").alias("txn_count"),
-        revenue().alias("total_revenue"),
-        expense().alias("total_expense"),
-        F.sum("amount").alias("total_amount"),
-        F.sum("is_anomaly").alias("anomaly_count"),
-    ]
-
-
-def added_up(sums: DataFrame, *keys: str) -> list[Column]:
-    """Aggregates that add up all columns of a table of sums but its keys."""
-    return [F.sum(name).alias(name) for name in sums.columns if name not in keys]
+def added_up(sums: Iterable[str]) -> list[Column]:
+    """Aggregates that add up the named columns of sums, under the same names."""
+    return named(**{name: f"sum({quoted(name)})" for name in sums})
 
 
 def kpis_from_sums(sums: DataFrame) -> DataFrame:
-    """Add ``avg_transaction_value`` and ``net_cash_flow`` to rows of ``kpi_sums``."""
+    """Add ``avg_transaction_value`` and ``net_cash_flow`` to rows of ``KPI_SUMS``."""
     return sums.withColumns(
-        {
-            "avg_transaction_value": F.col("total_amount") / F.col("txn_count"),
-            "net_cash_flow": F.col("total_revenue") - F.col("total_expense"),
-        }
+        formulas(
+            avg_transaction_value="total_amount / txn_count",
+            net_cash_flow="total_revenue - total_expense",
+        )
     )
 
 
@@ -60,12 +61,12 @@ def filter_by_type(transactions: DataFrame, transaction_type: str) -> DataFrame:
 
 def kpi_totals(transactions: DataFrame) -> DataFrame:
     """One row with the ``revenue``, ``expense`` and ``net_cash_flow`` of the whole table."""
-    return transactions.agg(*_flows())
+    return transactions.agg(*named(**_FLOWS))
 
 
 def daily_kpis(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue, expense, mean amount and anomaly count per date; the last two cover all types."""
-    sums = transactions.groupBy(*keys, txn_date()).agg(*kpi_sums())
+    sums = transactions.groupBy(*keys, txn_date()).agg(*named(**KPI_SUMS))
     return kpis_from_sums(sums).select(*keys, "txn_date", *KPI_COLUMNS)
 
 
@@ -76,52 +77,49 @@ def first_days(daily: DataFrame, days: int = 5) -> DataFrame:
 
 def kpi_summary(daily: DataFrame, days: int = 5) -> DataFrame:
     """The first days of a stored daily KPI table, each beside the totals over all days."""
-    money_in, money_out = F.sum("total_revenue"), F.sum("total_expense")
-    totals = daily.agg(
-        money_in.alias("overall_revenue"),
-        money_out.alias("overall_expense"),
-        (money_in - money_out).alias("overall_net_cash_flow"),
+    totals = daily.selectExpr(
+        "sum(total_revenue) AS overall_revenue",
+        "sum(total_expense) AS overall_expense",
+        "sum(total_revenue) - sum(total_expense) AS overall_net_cash_flow",
     )
     return lookup(first_days(daily, days), totals)
 
 
 def daily_type_pivot(transactions: DataFrame, types: Sequence[str] = PIVOT_TYPES) -> DataFrame:
     """Daily sums with a column per listed type and one for the rest. Untyped rows are left out."""
-    return _typed(transactions).groupBy(txn_date()).agg(
-        *(amount_where(has_type(name)).alias(name) for name in types),
-        amount_where(~F.col("transaction_type").isin(*types)).alias("other_types"),
-    )
+    sums = {name: amount_where(has_type(name)) for name in types}
+    columns = named(**sums, other_types=amount_where(f"NOT {has_type(*types)}"))
+    return _typed(transactions).groupBy(txn_date()).agg(*columns)
 
 
 def daily_net_cash_flow(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Credits minus debits on each date that has a typed transaction."""
-    daily = _typed(transactions).groupBy(*keys, txn_date())
-    return daily.agg(net_cash_flow().alias("net_cash_flow"))
+    return _typed(transactions).groupBy(*keys, txn_date()).agg(*named(net_cash_flow=NET_CASH_FLOW))
 
 
 def daily_flows(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Three rows per date: the ``kpi_value`` of ``revenue``, ``expense`` and ``net_cash_flow``."""
-    daily = transactions.groupBy(*keys, txn_date()).agg(*_flows())
+    daily = transactions.groupBy(*keys, txn_date()).agg(*named(**_FLOWS))
     flows = daily.unpivot([*keys, "txn_date"], None, "kpi", "kpi_value")
     return flows.select(*keys, "kpi", "txn_date", "kpi_value")
 
 
 def account_daily_counts(transactions: DataFrame) -> DataFrame:
     """The number of transactions of each account on each of its dates."""
-    return transactions.groupBy("account_id", txn_date()).agg(F.count("*").alias("txn_per_day"))
+    return transactions.groupBy("account_id", txn_date()).agg(*named(txn_per_day="count(*)"))
 
 
 def account_kpis(transactions: DataFrame) -> DataFrame:
     """The KPIs and the span of activity of each account."""
-    daily = transactions.groupBy("account_id", txn_date()).agg(*kpi_sums())
-    sums = daily.groupBy("account_id").agg(
-        F.count("*").alias("active_days"),
-        F.min("txn_date").alias("first_date"),
-        F.max("txn_date").alias("last_date"),
-        *added_up(daily, "account_id", "txn_date"),
-    )
-    activity = ["txn_count", "active_days", "first_date", "last_date"]
-    return kpis_from_sums(sums).select("account_id", *activity, *KPI_COLUMNS, "net_cash_flow")
+    activity = {
+        "active_days": "count(*)",
+        "first_date": "min(txn_date)",
+        "last_date": "max(txn_date)",
+    }
+    daily = transactions.groupBy("account_id", txn_date()).agg(*named(**KPI_SUMS))
+    sums = daily.groupBy("account_id").agg(*named(**activity), *added_up(KPI_SUMS))
+    columns = ["account_id", "txn_count", *activity, *KPI_COLUMNS, "net_cash_flow"]
+    return kpis_from_sums(sums).select(*columns)
 
 
 def monthly_cube(
@@ -132,14 +130,14 @@ def monthly_cube(
     The bits of ``rolled_up`` mark the dimensions left out, the last one lowest. Subtotals are
     built from the finest cells, so no transaction is copied once per subset.
     """
-    cells = transactions.groupBy(period_start("month"), *dimensions).agg(*kpi_sums())
+    cells = transactions.groupBy(period_start("month"), *dimensions).agg(*named(**KPI_SUMS))
     subsets = [
         ["month", *subset]
         for size in range(len(dimensions) + 1)
         for subset in combinations(dimensions, size)
     ]
     sums = cells.groupingSets(subsets, "month", *dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *added_up(cells, "month", *dimensions)
+        *named(rolled_up="int(grouping_id())"), *added_up(KPI_SUMS)
     )
     return kpis_from_sums(sums).select(
         "month", "rolled_up", *dimensions, "txn_count", *KPI_COLUMNS, "net_cash_flow"
@@ -148,21 +146,22 @@ def monthly_cube(
 
 def cash_position(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's net cash flow on every day of the table's calendar, with its running total."""
-    daily = transactions.groupBy(*keys, txn_date()).agg(
-        F.count("*").alias("txn_count"), net_cash_flow().alias("net_cash_flow")
-    )
+    figures = named(txn_count="count(*)", net_cash_flow=NET_CASH_FLOW)
+    daily = fill_calendar(transactions.groupBy(*keys, txn_date()).agg(*figures), keys, "txn_date")
     so_far = Window.partitionBy(*keys).orderBy("txn_date")
-    filled = fill_calendar(daily, keys, "txn_date")
-    return filled.withColumn("cumulative_net", F.sum("net_cash_flow").over(so_far))
+    return daily.withColumn("cumulative_net", F.sum("net_cash_flow").over(so_far))
 
 
 def daily_kpi_zscores(transactions: DataFrame, days: int = 10) -> DataFrame:
     """Each day's revenue, expense and net cash flow against the last ``days`` active days."""
     frame = Window.partitionBy("kpi").orderBy("txn_date").rowsBetween(1 - days, Window.currentRow)
-    value, mean, deviation = F.col("kpi_value"), F.col("rolling_mean"), F.col("rolling_std")
-    zscore = F.when(deviation >= _LEAST_DEVIATION, (value - mean) / deviation).otherwise(0.0)
-    rolling = {"rolling_mean": F.avg(value).over(frame), "rolling_std": F.stddev(value).over(frame)}
-    return daily_flows(transactions).withColumns(rolling).withColumn("zscore", zscore)
+    rolling = {
+        "rolling_mean": F.avg("kpi_value").over(frame),
+        "rolling_std": F.stddev_samp("kpi_value").over(frame),
+    }
+    varies = f"rolling_std >= {literal(_LEAST_DEVIATION)}"
+    zscore = formulas(zscore=f"IF({varies}, (kpi_value - rolling_mean) / rolling_std, 0)")
+    return daily_flows(transactions).withColumns(rolling).withColumns(zscore)
 
 
 def monthly_amount_quantiles(
@@ -172,11 +171,11 @@ def monthly_amount_quantiles(
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Sketched percentiles of the amount per group and month, within 1/accuracy in rank."""
-    quantiles = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
-    return transactions.groupBy(*keys, period_start("month")).agg(
-        F.count("*").alias("txn_count"),
-        *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-    )
+    shares = array(literal(percent / 100) for percent in percents)
+    sketched = f"percentile_approx(amount, {shares}, {accuracy:d})"
+    quantiles = {f"p{percent}": f"{sketched}[{index}]" for index, percent in enumerate(percents)}
+    months = transactions.groupBy(*keys, period_start("month"))
+    return months.agg(*named(txn_count="count(*)", **quantiles))
 
 
 def active_accounts(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -185,31 +184,20 @@ def active_accounts(transactions: DataFrame, spans: Sequence[int] = (1, 7, 30))
     Transactions are sketched once per day; longer spans merge the daily sketches.
     """
     # The sketch skips empty strings, so it is given the hash of the id.
-    daily = transactions.groupBy(txn_date()).agg(
-        F.count("*").alias("rows"),
-        F.hll_sketch_agg(F.xxhash64("account_id"), _SKETCH_BITS).alias("accounts"),
-    )
-    age = F.col("age")
-
-    def accounts_in(span: int) -> Column:
-        merged = F.hll_union_agg(F.when(age < span, F.col("accounts")))
-        return F.hll_sketch_estimate(merged).alias(f"accounts_{span}d")
-
+    sketch = f"hll_sketch_agg(xxhash64(account_id), {_SKETCH_BITS})"
+    daily = transactions.groupBy(txn_date()).agg(*named(day_rows="count(*)", accounts=sketch))
+    estimates = {
+        f"accounts_{span}d": f"hll_sketch_estimate(hll_union_agg(IF(age < {span}, accounts, NULL)))"
+        for span in spans
+    }
     return (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-        .groupBy(F.date_add("txn_date", age).alias("txn_date"))
-        .agg(F.sum(F.when(age == 0, F.col("rows"))).alias("txn_count"), *map(accounts_in, spans))
-        .where(F.col("txn_count").isNotNull())
+        daily.withColumns(formulas(age=f"explode(sequence(0, {max(spans) - 1}))"))
+        .withColumns(formulas(txn_date="date_add(txn_date, age)"))
+        .groupBy("txn_date")
+        .agg(*named(txn_count="sum(day_rows) FILTER (WHERE age = 0)", **estimates))
+        .where("txn_count IS NOT NULL")
     )
 
 
-def _flows() -> list[Column]:
-    return [
-        revenue().alias("revenue"),
-        expense().alias("expense"),
-        net_cash_flow().alias("net_cash_flow"),
-    ]
-
-
 def _typed(transactions: DataFrame) -> DataFrame:
-    return transactions.where(F.col("transaction_type").isNotNull())
+    return transactions.where("transaction_type IS NOT NULL")

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tillwatch.functions.sql import array, literal, struct
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -15,14 +16,9 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile_one(table_name: str, rows: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(data_type).alias("data_type"),
-        )
+    columns = array(
+        struct(column_name=literal(name), position=str(position), data_type=literal(data_type))
         for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.count("*").alias("row_count")).select(
-        F.lit(table_name).alias("table_name"), F.inline(F.array(*columns)), "row_count"
     )
+    counted = rows.selectExpr(f"{literal(table_name)} AS table_name", "count(*) AS row_count")
+    return counted.selectExpr("table_name", f"inline({columns})", "row_count")

@@ -6,98 +6,79 @@ is judged alone, on its rows with a finite score and a label of 0 or 1.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import is_finite, ratio_or_zero
+from tillwatch.functions.sql import named
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.search import binary_search
 from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.sources.scratch import materialize
 
+# True on the rows that can be judged, and the aggregates that count them.
+IS_LABELLED = f"{is_finite('anomaly_score')} AND is_anomaly IN (0, 1)"
+LABEL_COUNTS = {"positives": "count_if(is_anomaly = 1)", "negatives": "count_if(is_anomaly = 0)"}
 
-def is_labelled() -> Column:
-    """True on the rows that can be judged."""
-    return is_finite(F.col("anomaly_score")) & F.col("is_anomaly").isin(0, 1)
+# Precision and recall at a point of the curve.
+CURVE_RATES = {"precision": "try_divide(tp, tp + fp)", "recall": ratio_or_zero("tp", "n_positive")}
 
+# Aggregates over points of the curve. They add up over any parts of it.
+CURVE_SUMS = {
+    "positives": "zeroifnull(sum(positives))",
+    "negatives": "zeroifnull(sum(negatives))",
+    "precision_sum": f"sum(positives * {CURVE_RATES['precision']})",
+    "ordered_pairs": "sum(negatives * (tp - positives / 2))",
+}
 
-def labelled(scores: DataFrame) -> DataFrame:
-    """The rows that can be judged."""
-    return scores.where(is_labelled())
+# Both areas from those sums over a whole curve. Each is null where it is undefined.
+AREAS = {
+    "average_precision": "try_divide(precision_sum, positives)",
+    "roc_auc": "try_divide(ordered_pairs, double(positives) * negatives)",
+}
 
+_CURVE_TOTALS = (
+    Total("tp", "positives", running=True),
+    Total("fp", "negatives", running=True),
+    Total("n_positive", "positives"),
+    Total("low", "score", aggregate="min"),
+    Total("high", "score", aggregate="max"),
+)
 
-def label_counts() -> list[Column]:
-    """The aggregates ``positives`` and ``negatives``."""
-    label = F.col("is_anomaly")
-    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
 
+def labelled(scores: DataFrame) -> DataFrame:
+    """The rows that can be judged."""
+    return scores.where(IS_LABELLED)
 
-def score_curve(
-    scores: DataFrame, keys: Sequence[str] = (), probes: DataFrame | None = None
-) -> DataFrame:
+
+def score_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``score``, with the counts that all exact metrics follow from.
 
-    ``positives`` and ``negatives`` have exactly that score, ``tp`` and ``fp`` at least that score,
-    and ``n_positive`` covers the whole group. Ties merge before the shuffle, and a large group is
-    ranked in parallel slices.
+    ``positives`` and ``negatives`` have exactly that score, ``tp`` and ``fp`` at least that score.
+    ``n_positive`` and the ``low`` and ``high`` score cover the whole group. Rows that cannot be
+    judged count as nothing, at a point whose score is null.
 
-    ``probes`` are further keys and scores, without labels, at which the curve is wanted. They count
-    as nothing, and their points are marked ``is_probe``.
+    The scores are read once. Ties merge before the shuffle, and a large group is ranked in slices.
     """
-    # The highest score ranks first. Subtracting from 0.0, unlike negating, never gives -0.0.
-    rank = (0.0 - F.col("anomaly_score")).alias("rank")
-    rows = judged = labelled(scores).select(*keys, rank, "is_anomaly")
-    if probes is not None:
-        rows = judged.unionByName(probes.select(*keys, rank), allowMissingColumns=True)
-    points = rows.groupBy(*keys, "rank").agg(
-        *label_counts(), F.bool_or(F.isnull("is_anomaly")).alias("is_probe")
+    # The highest score ranks first. Subtracting from 0, unlike negating, never gives -0.0.
+    judged = named(
+        rank=f"IF({IS_LABELLED}, 0D - anomaly_score, NULL)",
+        is_anomaly=f"IF({IS_LABELLED}, is_anomaly, NULL)",
     )
-    own_counts = {"tp": points.positives, "fp": points.negatives, "n_positive": points.positives}
-    totals = [Total("tp", running=True), Total("fp", running=True), Total("n_positive")]
-    curve = SlicedWindow(keys, ["rank"], totals).apply(points.withColumns(own_counts), judged)
-    return curve.withColumn("score", 0.0 - F.col("rank")).drop("rank")
-
-
-def curve_precision() -> Column:
-    """The precision at a point of the curve; null at a probe above all scores."""
-    return F.try_divide("tp", F.col("tp") + F.col("fp"))
-
-
-def curve_sums() -> list[Column]:
-    """Aggregates over points of the curve: the label counts, and the sums behind both areas."""
-    positives, negatives = F.col("positives"), F.col("negatives")
-    return [
-        F.zeroifnull(F.sum(positives)).alias("n_positive"),
-        F.zeroifnull(F.sum(negatives)).alias("n_negative"),
-        F.sum(positives * curve_precision()).alias("precision_sum"),
-        F.sum(negatives * (F.col("tp") - positives / 2)).alias("ordered_pairs"),
-    ]
-
-
-def areas() -> list[Column]:
-    """``average_precision`` and ``roc_auc`` from a group's ``curve_sums``; null if undefined."""
-    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
-    return [
-        F.try_divide("precision_sum", "n_positive").alias("average_precision"),
-        F.try_divide("ordered_pairs", pairs).alias("roc_auc"),
-    ]
+    points = scores.select(*keys, *judged).groupBy(*keys, "rank").agg(*named(**LABEL_COUNTS))
+    points = materialize(points, "points").withColumn("score", F.expr("0D - rank"))
+    return SlicedWindow(keys, ["rank"], _CURVE_TOTALS).apply(points).drop("rank")
 
 
 def pr_curve(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Precision and recall with each distinct score as the threshold."""
-    return score_curve(scores, keys).select(
-        *keys,
-        F.col("score").alias("threshold"),
-        "tp",
-        "fp",
-        curve_precision().alias("precision"),
-        ratio_or_zero(F.col("tp"), F.col("n_positive")).alias("recall"),
-    )
+    curve = score_curve(labelled(scores), keys)
+    return curve.select(*keys, *named(threshold="score"), "tp", "fp", *named(**CURVE_RATES))
 
 
 def ranking_metrics(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact average precision, as a step sum, and ROC AUC, in which ties count half."""
-    return _areas_under(score_curve(scores, keys), keys)
+    return _areas_under(score_curve(labelled(scores), keys), keys)
 
 
 def approx_ranking_metrics(
@@ -109,19 +90,19 @@ def approx_ranking_metrics(
     that hides any order holds about 1/K of the positives. Whatever the range, skew or ties, ROC AUC
     is then off by under 1/K and average precision by under 3(ln K + 1)/K.
     """
-    rows, score = labelled(scores), F.col("anomaly_score")
-    shares = F.lit(str([index / (cut_count - 1) for index in range(cut_count)]))
-    quantiles = F.percentile_approx(score, F.from_json(shares, "array<double>"), 4 * cut_count)
-    cuts = rows.where(F.col("is_anomaly") == 1).groupBy(*keys).agg(quantiles.alias("cuts"))
+    rows = labelled(scores).select(*keys, "anomaly_score", "is_anomaly")
+    share_list = str([index / (cut_count - 1) for index in range(cut_count)])
+    shares = F.from_json(F.lit(share_list), "array<double>")
+    quantiles = F.percentile_approx("anomaly_score", shares, 4 * cut_count).alias("cuts")
+    cuts = materialize(rows.where("is_anomaly = 1").groupBy(*keys).agg(quantiles), "cuts")
     placed = binary_search(
-        lookup(rows, materialize(cuts, "cuts"), keys),
+        lookup(rows, cuts, keys),
         "passed",
         cut_count,
-        lambda index, _: score >= F.get("cuts", index),
+        lambda index, _: f"anomaly_score >= get(cuts, {index})",
     )
-    on_a_cut = score.eqNullSafe(F.get("cuts", F.col("passed") - 1))
-    bin_number = 2 * F.col("passed") - on_a_cut.cast("int")
-    bins = placed.groupBy(*keys, bin_number.alias("bin")).agg(*label_counts())
+    bin_number = named(bin="2 * passed - int(anomaly_score <=> get(cuts, passed - 1))")
+    bins = placed.groupBy(*keys, *bin_number).agg(*named(**LABEL_COUNTS))
     return _areas_under(with_counts_above(bins, keys, "bin"), keys)
 
 
@@ -129,16 +110,17 @@ def with_counts_above(bins: DataFrame, keys: Sequence[str], order: str) -> DataF
     """Add ``tp``, ``fp``, ``n_positive`` and ``n_negative`` to a histogram of bounded size."""
     above = Window.partitionBy(*keys).orderBy(F.desc(order))
     whole = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positives, negatives = F.sum("positives"), F.sum("negatives")
     return bins.withColumns(
         {
-            "tp": F.sum("positives").over(above),
-            "fp": F.sum("negatives").over(above),
-            "n_positive": F.sum("positives").over(whole),
-            "n_negative": F.sum("negatives").over(whole),
+            "tp": positives.over(above),
+            "fp": negatives.over(above),
+            "n_positive": positives.over(whole),
+            "n_negative": negatives.over(whole),
         }
     )
 
 
 def _areas_under(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = curve.groupBy(*keys).agg(*curve_sums())
-    return sums.select(*keys, "n_positive", "n_negative", *areas())
+    sums = curve.groupBy(*keys).agg(*named(**CURVE_SUMS))
+    return sums.select(*keys, *named(n_positive="positives", n_negative="negatives", **AREAS))

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillwatch.functions.sql import Sql, formulas, literal, named, quoted, struct
 from tillwatch.operators.joins import lookup
 
 # A feature whose deviation is below this is constant, and is centred but not divided.
@@ -14,17 +14,17 @@ _LEAST_DEVIATION = 1e-9
 def fit_scaler(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group: its ``n_rows`` and, per feature, a struct of statistics without nulls."""
 
-    def statistics(name: str) -> Column:
-        deviation = F.stddev_pop(name)
-        return F.struct(
-            F.count(name).alias("n_values"),
-            F.avg(name).alias("mean"),
-            deviation.alias("std"),
-            F.when(deviation >= _LEAST_DEVIATION, deviation).otherwise(1.0).alias("divisor"),
-        ).alias(name)
+    def statistics(feature: Sql) -> Sql:
+        deviation = f"stddev_pop({feature})"
+        return struct(
+            n_values=f"count({feature})",
+            mean=f"avg({feature})",
+            std=deviation,
+            divisor=f"IF({deviation} >= {literal(_LEAST_DEVIATION)}, {deviation}, 1)",
+        )
 
-    scale = F.struct(*map(statistics, features))
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), scale.alias("scale"))
+    scale = struct(**{name: statistics(quoted(name)) for name in features})
+    return rows.groupBy(*keys).agg(*named(n_rows="count(*)", scale=scale))
 
 
 def scaled_features(scaler: DataFrame) -> list[str]:
@@ -34,12 +34,12 @@ def scaled_features(scaler: DataFrame) -> list[str]:
 
 def apply_scaler(rows: DataFrame, scaler: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Scale the features in place and add the scaler's other columns. Nulls stay null."""
-    scale = F.col("scale")
-    scaled = {
-        name: (F.col(name) - scale[name]["mean"]) / scale[name]["divisor"]
-        for name in scaled_features(scaler)
-    }
-    return lookup(rows, scaler, keys).withColumns(scaled).drop("scale")
+
+    def scaled(feature: Sql) -> Sql:
+        return f"({feature} - scale.{feature}.mean) / scale.{feature}.divisor"
+
+    features = {name: scaled(quoted(name)) for name in scaled_features(scaler)}
+    return lookup(rows, scaler, keys).withColumns(formulas(**features)).drop("scale")
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:

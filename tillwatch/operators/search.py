@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import Sql, quoted
+
 
 def binary_search(
-    rows: DataFrame, name: str, count: int, reaches: Callable[[Column, int], Column]
+    rows: DataFrame, name: str, count: int, reaches: Callable[[Sql, int], Sql]
 ) -> DataFrame:
     """Add a column that tells how many of ``count`` rising boundaries each row reaches.
 
@@ -15,11 +17,11 @@ def binary_search(
     multiple of ``stride``. Each halving is a projection of its own and so stays in generated code,
     which is several times faster than a loop in a higher-order function.
     """
-    found = F.col(name)
+    found = quoted(name)
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(count.bit_length())):
         stride = 2**power
-        index = found + (stride - 1)
-        advances = (index < count) & reaches(index, stride)
-        rows = rows.withColumn(name, F.when(advances, found + stride).otherwise(found))
+        index = f"({found} + {stride - 1})"
+        advances = f"{index} < {count} AND {reaches(index, stride)}"
+        rows = rows.withColumn(name, F.expr(f"IF({advances}, {found} + {stride}, {found})"))
     return rows

@@ -6,10 +6,11 @@ postings or transactions are behind it, so one series may safely sit in one wind
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import is_finite
+from tillwatch.functions.sql import Sql, formulas, literal, quoted
 from tillwatch.operators.joins import lookup
 from tillwatch.session import parallelism
 from tillwatch.sources.scratch import materialize
@@ -23,7 +24,7 @@ BASELINE_DAYS = 7
 
 def usable_postings(postings: DataFrame, date: str, value: str) -> DataFrame:
     """The postings that have a date and a finite value."""
-    return postings.where(F.col(date).isNotNull() & is_finite(F.col(value)))
+    return postings.where(f"{quoted(date)} IS NOT NULL AND {is_finite(quoted(value))}")
 
 
 def daily_totals(postings: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
@@ -58,9 +59,9 @@ def as_arrays(daily: DataFrame, keys: Sequence[str], date: str, value: str) -> D
     )
 
 
-def training_size(count: Column, train_share: float = TRAIN_SHARE) -> Column:
+def training_size(count: Sql, train_share: float = TRAIN_SHARE) -> Sql:
     """How many of ``count`` observations train. Decimal arithmetic keeps 0.7 of 90 at 63."""
-    return F.floor(count * F.lit(train_share).cast("decimal(10,9)")).cast("int")
+    return f"int(floor({count} * CAST({literal(train_share)} AS DECIMAL(10, 9))))"
 
 
 def chronological_split(
@@ -73,12 +74,14 @@ def chronological_split(
     """Add each observation's ``position``, its ``role`` and whether it is ``in_baseline``."""
     in_order = Window.partitionBy(*keys).orderBy(date)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.row_number().over(in_order).cast("long")
-    n_train = training_size(F.count("*").over(whole), train_share)
-    return daily.withColumns(
-        {
-            "position": position,
-            "role": F.when(position <= n_train, "train").otherwise("test"),
-            "in_baseline": position.between(n_train - baseline_days + 1, n_train),
-        }
+    counts = {"position": F.row_number().over(in_order).cast("long"), "n": F.count("*").over(whole)}
+    roles = formulas(
+        role="IF(position <= n_train, 'train', 'test')",
+        in_baseline=f"position BETWEEN n_train - {baseline_days - 1} AND n_train",
+    )
+    return (
+        daily.withColumns(counts)
+        .withColumns(formulas(n_train=training_size("n", train_share)))
+        .withColumns(roles)
+        .drop("n", "n_train")
     )

@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and where to cut them.
+"""Finding the groups that are too large for one task, and cutting them into slices.
 
 A sample decides only how the work is divided. Results are the same wherever the cuts fall.
 """
@@ -6,21 +6,27 @@ A sample decides only how the work is divided. Results are the same wherever the
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tillwatch.functions.sql import Sql, formulas, literal, named, quoted, struct
 from tillwatch.operators.search import binary_search
 from tillwatch.session import min_task_rows, task_count
 
+# The columns that ``Layout.sliced`` adds: a row's slice, and false where the row is only a copy.
+SLICE, IS_OWN = "_slice", "_is_own"
+
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
+# Where slices overlap, about one row in this many is copied.
+_ROWS_PER_COPY = 16
+
 # Bounds the sample and the list of cuts, whatever the size of the table.
 _MAX_SLICES = 32_768
 
 # By default Spark writes only milliseconds.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = f"""map('timestampNTZFormat', {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")})"""
 
 
 @dataclass(frozen=True)
@@ -39,40 +45,66 @@ class Layout:
     """The hashes of the hot groups' keys."""
 
     cuts: Sequence[str] = ()
-    """The last position of each slice as JSON, sorted by group and then along its order."""
-
-    def is_hot(self) -> Column:
-        """True on the rows of hot groups."""
-        return group_hash(self.keys).isin(*self.hot_groups)
-
-    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's slice. It never falls along a hot group's order, and is 0 elsewhere."""
-        if not self.hot_groups:
-            return rows.withColumn(name, F.lit(0))
-        rows = rows.withColumn("_position", F.when(self.is_hot(), _position(self.keys, self.order)))
-        cuts_type = ArrayType(rows.schema["_position"].dataType)
-
-        def is_beyond(index: Column, stride: int) -> Column:
-            candidates = ",".join(self.cuts[stride - 1 :: 2 * stride])
-            cuts = F.from_json(F.lit(f"[{candidates}]"), cuts_type, _JSON_OPTIONS)
-            return F.col("_position") > F.get(cuts, F.shiftright(index, stride.bit_length()))
+    """The position of each slice's last row as JSON, sorted by group and then along its order."""
 
-        return binary_search(rows, name, len(self.cuts), is_beyond).drop("_position")
+    overlaps: bool = False
+    """Whether each of those cuts follows another, after which rows are copied to the next slice."""
 
-    def task_of(self, slice_number: Column) -> Column:
-        """A row's task. The slices of a group go to the tasks in turn."""
-        return ((F.pmod(group_hash(self.keys), self.tasks) + slice_number) % self.tasks).cast("int")
+    @property
+    def is_hot(self) -> Sql:
+        """True on the rows of hot groups."""
+        return f"{group_hash(self.keys)} IN ({', '.join(f'{one}L' for one in self.hot_groups)})"
 
+    @property
+    def task(self) -> Sql:
+        """The task of a sliced row. The slices of a group go to the tasks in turn."""
+        return f"int((pmod({group_hash(self.keys)}, {self.tasks}) + {SLICE}) % {self.tasks})"
 
-def group_hash(keys: Sequence[str]) -> Column:
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, which never falls along a hot group's order, and ``IS_OWN``."""
+        if not self.hot_groups:
+            return rows.withColumns(formulas(**{SLICE: "0", IS_OWN: "true"}))
+        rows = self._with_cuts_passed(rows)
+        if not self.overlaps:
+            return rows.withColumnRenamed("_passed", SLICE).withColumn(IS_OWN, F.lit(True))
+        with_copy = "explode(IF(_passed % 2 = 1, array(true, false), array(true)))"
+        return (
+            rows.withColumn(IS_OWN, F.expr(with_copy))
+            .withColumn(SLICE, F.expr(f"int(_passed DIV 2) + IF({IS_OWN}, 0, 1)"))
+            .drop("_passed")
+        )
+
+    def _with_cuts_passed(self, rows: DataFrame) -> DataFrame:
+        types = dict(rows.dtypes)
+        fields = ["_group BIGINT", *(f"{quoted(name)} {types[name]}" for name in self.order)]
+        position_type = f"STRUCT<{', '.join(fields)}>"
+        position = f"CAST({_position(self.keys, self.order)} AS {position_type})"
+
+        def is_beyond(index: Sql, stride: int) -> Sql:
+            # Each halving gets only the cuts that it can test, so the plan holds every cut once.
+            text = "[" + ",".join(self.cuts[stride - 1 :: 2 * stride]) + "]"
+            cuts_type = literal(f"ARRAY<{position_type}>")
+            cuts = f"from_json({literal(text)}, {cuts_type}, {_JSON_OPTIONS})"
+            return f"_position > get({cuts}, int({index} DIV {2 * stride}))"
+
+        placed = rows.withColumn("_position", F.expr(f"IF({self.is_hot}, {position}, NULL)"))
+        return binary_search(placed, "_passed", len(self.cuts), is_beyond).drop("_position")
+
+
+def group_hash(keys: Sequence[str]) -> Sql:
     """One number per group, which is quicker to compare than the keys themselves."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    # Spark's hash passes over nulls, so it alone would not tell (x, null) from (null, x).
+    parts = ", ".join(f"{key}, {key} IS NULL" for key in map(quoted, keys))
+    return f"xxhash64({parts})" if keys else "0L"
 
 
-def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Layout:
-    """Count the rows and sample their key and order columns.
+def plan_layout(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), overlap: int = 0
+) -> Layout:
+    """Count the rows, sample their key and order columns, and cut at evenly spaced samples.
 
-    Without keys the rows are one group, which is cut however small it is.
+    With an ``overlap``, copying starts that many samples before each cut. Samples are rows, so at
+    least that many rows are copied. Without keys the rows are one group, cut however small it is.
     """
     spark, row_count = rows.sparkSession, rows.count()
     tasks = max(task_count(spark, row_count), 1 if keys else 2)
@@ -80,22 +112,34 @@ def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
         return Layout(keys, order, tasks)
 
     slice_rows = row_count / min(_SLICES_PER_TASK * tasks, _MAX_SLICES, row_count)
-    spacing = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    fraction = spacing / slice_rows
     hot_rows = max(slice_rows * _SLICES_PER_TASK / 2, min_task_rows(spark)) if keys else 0
-    spaced = F.array_distinct(F.filter("sample", lambda _, index: (index + 1) % spacing == 0))
-    hot_groups = sorted(
-        rows.select(_position(keys, order).alias("position"))
-        .sample(fraction, seed=0)
-        .groupBy("position._group")
-        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .where(F.size("sample") > hot_rows * fraction)
-        .select("_group", F.transform(spaced, lambda cut: F.to_json(cut, _JSON_OPTIONS)))
+    wanted_spacing = max(_SAMPLES_PER_SLICE, _ROWS_PER_COPY * overlap)
+    spacing = max(min(wanted_spacing, int(slice_rows)), overlap + 1)
+    fraction = min(spacing / slice_rows, 1.0)
+
+    cuts = sorted(
+        _ranked_sample(rows, keys, order, fraction)
+        .where(f"samples > {literal(hot_rows * fraction)}")
+        .where(f"rank <= samples - samples % {spacing}")
+        .where(f"rank % {spacing} IN (0, {spacing - overlap})")
+        .selectExpr("position._group", "rank", f"to_json(position, {_JSON_OPTIONS})")
         .collect()
     )
-    cuts = [cut for _, group_cuts in hot_groups for cut in group_cuts]
-    return Layout(keys, order, tasks, [group for group, _ in hot_groups], cuts)
+    hot_groups = sorted({group for group, _, _ in cuts})
+    return Layout(keys, order, tasks, hot_groups, [cut for _, _, cut in cuts], overlap > 0)
+
+
+def _ranked_sample(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: float
+) -> DataFrame:
+    """The ``position`` of each sampled row, and its ``rank`` among its group's ``samples``."""
+    in_order = "PARTITION BY position._group ORDER BY position"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    sample = rows.select(*keys, *order).sample(fraction, seed=0)
+    return sample.select(named(position=_position(keys, order))).withColumns(
+        formulas(rank=f"row_number() OVER ({in_order})", samples=f"count(*) OVER ({whole})")
+    )
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(group_hash(keys).alias("_group"), *order)
+def _position(keys: Sequence[str], order: Sequence[str]) -> Sql:
+    return struct(_group=group_hash(keys), **{name: quoted(name) for name in order})

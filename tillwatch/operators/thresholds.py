@@ -1,23 +1,25 @@
 """Choosing the score at which a transaction is flagged.
 
 ``scores`` and ``keys`` are as in ``operators.ranking``. A threshold flags scores at or above it.
+
+The *grid* is a number of evenly spaced thresholds from a group's lowest score to its highest. The
+scores that reach the same grid points form a *cell*, so one histogram serves all thresholds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwatch.functions.classification import CONFUSION_COLUMNS, RATE_COLUMNS, rates
-from tillwatch.functions.numeric import is_finite, ratio_or_zero
+from tillwatch.functions.classification import CONFUSION_COUNTS, RATES
+from tillwatch.functions.numeric import is_finite
+from tillwatch.functions.sql import Sql, array, formulas, listed, literal, named, struct
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import (
-    areas,
-    curve_precision,
-    curve_sums,
-    is_labelled,
-    label_counts,
+    AREAS,
+    CURVE_RATES,
+    CURVE_SUMS,
+    LABEL_COUNTS,
     labelled,
     score_curve,
     with_counts_above,
@@ -25,9 +27,12 @@ from tillwatch.operators.ranking import (
 from tillwatch.operators.search import binary_search
 from tillwatch.sources.scratch import materialize
 
-OUTCOME_COLUMNS = (*CONFUSION_COLUMNS, *RATE_COLUMNS)
+OUTCOME_COLUMNS = (*CONFUSION_COUNTS, *RATES)
 DECISION_COLUMNS = ("threshold", "threshold_type", *OUTCOME_COLUMNS)
 
+# Orders cells by F1, and on a tie prefers the lower threshold.
+_F1_THEN_LOWEST = "struct(f1, -first_step)"
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -47,55 +52,33 @@ class Tuning:
 def threshold_sweep(
     scores: DataFrame, keys: Sequence[str] = (), steps: int = Tuning.steps
 ) -> DataFrame:
-    """Confusion counts and rates at evenly spaced thresholds from the lowest score to the highest.
-
-    One histogram serves all thresholds, so the scores are scanned twice and never sorted. A score
-    is placed by searching the grid points themselves. Dividing by their distance would misplace
-    scores that lie on a grid point, or a floating-point error away from it.
-    """
-    rows = labelled(scores).select(*keys, "anomaly_score", "is_anomaly")
-    placed = binary_search(
-        lookup(rows, materialize(rows.groupBy(*keys).agg(*_score_range()), "ranges"), keys),
-        "points_reached",
-        steps,
-        lambda step, _: F.col("anomaly_score") >= _grid_point(step, steps),
+    """Confusion counts and rates at every grid point. Scores are scanned twice and never sorted."""
+    return (
+        _histogram(scores, keys, steps)
+        .withColumns(formulas(step="explode(sequence(first_step, points_reached - 1))"))
+        .select(*keys, "step", *named(threshold=_grid_point("step", steps)), *OUTCOME_COLUMNS)
     )
-    group = [*keys, "low", "high"]
-    cells = placed.groupBy(*group, "points_reached").agg(*label_counts())
-
-    # A cell stands for all the steps that it reaches and the cell below it does not.
-    downward = Window.partitionBy(*group).orderBy(F.desc("points_reached"))
-    sweep = (
-        with_counts_above(cells, group, "points_reached")
-        .withColumn("first_step", F.lead("points_reached", default=0).over(downward))
-        .withColumn("step", F.explode(F.sequence("first_step", F.col("points_reached") - 1)))
-        .withColumn("threshold", _grid_point(F.col("step"), steps))
-    )
-    return _with_outcome(sweep).select(*keys, "step", "threshold", *OUTCOME_COLUMNS)
 
 
 def best_f1_threshold(
     scores: DataFrame, keys: Sequence[str] = (), steps: int = Tuning.steps
 ) -> DataFrame:
-    """The lowest threshold of the sweep with the highest F1, or 0 if every F1 is 0."""
-    threshold = F.when(F.col("f1") > 0, F.col("threshold")).otherwise(0.0).alias("threshold")
-    best = F.max_by(F.struct(threshold, *RATE_COLUMNS), F.struct("f1", -F.col("step")))
-    sweep = threshold_sweep(scores, keys, steps)
-    return sweep.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    """The lowest grid point with the highest F1, or 0 if every F1 is 0."""
+    outcome = f"struct(IF(f1 > 0, threshold, 0) AS threshold, {listed(RATES)})"
+    best = named(best=f"max_by({outcome}, {_F1_THEN_LOWEST})")
+    return _histogram(scores, keys, steps).groupBy(*keys).agg(*best).select(*keys, "best.*")
 
 
 def precision_target_threshold(
     scores: DataFrame, keys: Sequence[str] = (), target: float = Tuning.target_precision
 ) -> DataFrame:
     """The lowest score whose precision meets the target, which is the one with the most recall."""
-    lowest = score_curve(scores, keys).groupBy(*keys).agg(*curve_sums(), *_on_target(target))
-    return lowest.select(
-        *keys,
-        F.col("threshold").isNotNull().alias("target_met"),
-        F.zeroifnull("threshold").alias("threshold"),
-        curve_precision().alias("precision"),
-        ratio_or_zero(F.col("tp"), F.col("n_positive")).alias("recall"),
+    curve = score_curve(labelled(scores), keys)
+    lowest = curve.groupBy(*keys).agg(*named(n_positive="sum(positives)", **_on_target(target)))
+    outcome = named(
+        target_met="target_score IS NOT NULL", threshold="zeroifnull(target_score)", **CURVE_RATES
     )
+    return lowest.withColumnsRenamed({"target_tp": "tp", "target_fp": "fp"}).select(*keys, *outcome)
 
 
 def threshold_report(
@@ -104,34 +87,35 @@ def threshold_report(
     """Choose the final threshold and report its counts and rates, with both curve areas.
 
     The best-F1 threshold stands unless the precision-target threshold has strictly more recall.
-    A group without positives, or without any label, gets the threshold 0. The grid points are
-    ranked along with the scores, so everything comes from one pass over the curve.
+    A group without positives, or without any label, gets the threshold 0. Everything comes from
+    one pass over the curve.
     """
-    curve = score_curve(scores, keys, _grid(scores, keys, tuning.steps))
-
-    # First reduce the curve by fixed-width aggregates, which need no sort, to a row per probe.
-    probe = {"probe": "score", "probe_tp": "tp", "probe_fp": "fp", "all_positives": "n_positive"}
-    probe_keys = [F.when(F.col("is_probe"), F.col(of)).alias(name) for name, of in probe.items()]
-    parts = curve.groupBy(*keys, *probe_keys).agg(
-        *curve_sums(), *_on_target(tuning.target_precision)
+    per_cell = {
+        **CURVE_SUMS,
+        **_on_target(tuning.target_precision),
+        "fp_at_zero": "sum(negatives) FILTER (WHERE score >= 0)",
+    }
+    cells = _cells(score_curve(scores, keys), keys, tuning.steps, per_cell)
+    on_target = _choice("precision_target", "target_score", "target_tp", "target_fp")
+    candidates = named(
+        best_f1=f"max_by({_choice('f1', 'threshold', 'tp', 'fp')}, {_F1_THEN_LOWEST})",
+        on_target=f"min_by({on_target}, target_score)",
+        at_zero=_choice("f1", "0D", "0L", "zeroifnull(sum(fp_at_zero))"),
+        **{name: f"zeroifnull(sum({name}))" for name in CURVE_SUMS},
     )
-
-    hits, flagged = F.col("probe_tp"), F.col("probe_tp") + F.col("probe_fp")
-    f1 = ratio_or_zero(2 * hits, flagged + F.col("all_positives"))
-    best_f1 = F.max_by(_choice("f1", "probe", "probe_tp", "probe_fp"), F.struct(f1, -parts.probe))
-    most_recall = F.min_by(_choice("precision_target", "threshold", "tp", "fp"), "threshold")
-    sums = ("n_positive", "n_negative", "precision_sum", "ordered_pairs")
-    decided = parts.groupBy(*keys).agg(
-        F.when(most_recall["tp"] > best_f1["tp"], most_recall).otherwise(best_f1).alias("chosen"),
-        *(F.sum(name).alias(name) for name in sums),
-    )
-    return _with_outcome(decided.select("*", "chosen.*")).select(
-        *keys,
-        (F.col("n_positive") + F.col("n_negative")).alias("n_labelled"),
-        "n_positive",
-        *DECISION_COLUMNS,
-        *areas(),
+    decision = named(
+        chosen="""CASE
+            WHEN positives = 0 THEN at_zero
+            WHEN on_target.tp > best_f1.tp THEN on_target
+            ELSE best_f1 END""",
+        n_labelled="positives + negatives",
+        n_positive="positives",
+        n_negative="negatives",
+        **AREAS,
     )
+    decided = cells.groupBy(*keys).agg(*candidates).select(*keys, *decision).select("*", "chosen.*")
+    columns = [*keys, "n_labelled", "n_positive", *DECISION_COLUMNS, *AREAS]
+    return _with_outcome(decided).select(*columns)
 
 
 def tune_thresholds(
@@ -149,68 +133,71 @@ def alert_cutoffs(
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Without labels: the score that about each percentage of rows reach, and how many do."""
-    score = F.col("anomaly_score")
-    rows = scores.where(is_finite(score)).select(*keys, score)
-    quantiles = F.percentile_approx(score, [1 - percent / 100 for percent in percents], accuracy)
-    cutoffs = materialize(rows.groupBy(*keys).agg(quantiles.alias("cutoffs")), "cutoffs")
-
-    def outcome(index: int, percent: int) -> Column:
-        cutoff = F.col("cutoffs")[index]
-        return F.struct(
-            F.lit(percent).alias("alert_percent"),
-            F.count("*").alias("n_scores"),
-            F.max(cutoff).alias("cutoff"),
-            F.count_if(score >= cutoff).alias("n_flagged"),
+    rows = scores.where(is_finite("anomaly_score")).select(*keys, "anomaly_score")
+    shares = array(literal(1 - percent / 100) for percent in percents)
+    quantiles = named(cutoffs=f"percentile_approx(anomaly_score, {shares}, {accuracy:d})")
+    cutoffs = materialize(rows.groupBy(*keys).agg(*quantiles), "cutoffs")
+    outcomes = array(
+        struct(
+            alert_percent=f"{percent:d}",
+            n_scores="count(*)",
+            cutoff=f"max(cutoffs[{index}])",
+            n_flagged=f"count_if(anomaly_score >= cutoffs[{index}])",
         )
+        for index, percent in enumerate(percents)
+    )
+    counted = lookup(rows, cutoffs, keys).groupBy(*keys).agg(*named(outcomes=outcomes))
+    return counted.selectExpr("*", "inline(outcomes)").drop("outcomes")
 
-    outcomes = F.array(*(outcome(index, percent) for index, percent in enumerate(percents)))
-    counted = lookup(rows, cutoffs, keys).groupBy(*keys).agg(outcomes.alias("outcomes"))
-    return counted.select(*keys, F.inline("outcomes"))
-
-
-def _score_range() -> list[Column]:
-    return [F.min("anomaly_score").alias("low"), F.max("anomaly_score").alias("high")]
 
+def _histogram(scores: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+    """The cells, straight from the scores."""
+    rows = labelled(scores).select(*keys, *named(score="anomaly_score"), "is_anomaly")
+    ranges = rows.groupBy(*keys).agg(*named(low="min(score)", high="max(score)"))
+    return _cells(lookup(rows, materialize(ranges, "ranges"), keys), keys, steps, LABEL_COUNTS)
 
-def _grid_point(step: Column, steps: int) -> Column:
-    low, high, last = F.col("low"), F.col("high"), steps - 1
-    return F.when(step == last, high).otherwise(low + step * ((high - low) / last))
 
+def _cells(
+    rows: DataFrame, keys: Sequence[str], steps: int, aggregates: Mapping[str, Sql]
+) -> DataFrame:
+    """Aggregate rows by cell, and add the outcome of flagging that cell and all above it.
 
-def _grid(scores: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
-    """The thresholds that each group tries for the best F1: its grid, or just 0."""
-    score = F.when(is_labelled(), F.col("anomaly_score"))
-    has_positives = F.bool_or(F.isnotnull("anomaly_score") & (F.col("is_anomaly") == 1))
-    ranges = (
-        scores.withColumn("anomaly_score", score)
-        .groupBy(*keys)
-        .agg(*_score_range(), has_positives.alias("has_positives"))
+    This is the outcome of every step from the cell's ``first_step``, whose grid point is its
+    ``threshold``, to the last one that it reaches. A score is placed by searching the grid points
+    themselves. Dividing by their distance would misplace scores that lie on or next to one.
+    """
+    placed = binary_search(
+        rows, "points_reached", steps, lambda step, _: f"score >= {_grid_point(step, steps)}"
     )
-    points = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda i: _grid_point(i, steps))
-    tried = F.when(F.col("has_positives"), points).otherwise(F.lit([0.0]))
-    return ranges.select(*keys, F.explode(tried).alias("anomaly_score"))
-
-
-def _on_target(target: float) -> list[Column]:
-    """Aggregates ``threshold``, ``tp`` and ``fp`` of the lowest score that is precise enough."""
-    is_score = F.col("positives") + F.col("negatives") > 0
-    meets = is_score & (curve_precision() >= target)
-    return [
-        F.min(F.when(meets, F.col("score"))).alias("threshold"),
-        F.max(F.when(meets, F.col("tp"))).alias("tp"),
-        F.max(F.when(meets, F.col("fp"))).alias("fp"),
-    ]
-
-
-def _choice(threshold_type: str, threshold: str, tp: str, fp: str) -> Column:
-    return F.struct(
-        F.col(threshold).alias("threshold"),
-        F.lit(threshold_type).alias("threshold_type"),
-        F.col(tp).alias("tp"),
-        F.col(fp).alias("fp"),
+    group = [*keys, "low", "high"]
+    cells = placed.groupBy(*group, "points_reached").agg(*named(**aggregates))
+    downward = f"PARTITION BY {listed(group)} ORDER BY points_reached DESC"
+    return _with_outcome(
+        with_counts_above(cells, group, "points_reached")
+        .withColumns(formulas(first_step=f"lead(points_reached, 1, 0) OVER ({downward})"))
+        .withColumns(formulas(threshold=_grid_point("first_step", steps)))
     )
 
 
+def _grid_point(step: Sql, steps: int) -> Sql:
+    last = steps - 1
+    return f"IF({step} = {last}, high, low + {step} * ((high - low) / {last}))"
+
+
+def _on_target(target: float) -> dict[str, Sql]:
+    """Aggregates over the curve: the lowest score that is precise enough, and its counts."""
+    meets = f"FILTER (WHERE score IS NOT NULL AND {CURVE_RATES['precision']} >= {literal(target)})"
+    return {
+        "target_score": f"min(score) {meets}",
+        "target_tp": f"max(tp) {meets}",
+        "target_fp": f"max(fp) {meets}",
+    }
+
+
+def _choice(threshold_type: str, threshold: Sql, tp: Sql, fp: Sql) -> Sql:
+    return struct(threshold=threshold, threshold_type=literal(threshold_type), tp=tp, fp=fp)
+
+
 def _with_outcome(flag_counts: DataFrame) -> DataFrame:
-    unflagged = {"tn": F.col("n_negative") - F.col("fp"), "fn": F.col("n_positive") - F.col("tp")}
-    return flag_counts.withColumns(unflagged).withColumns(rates())
+    unflagged = formulas(tn="n_negative - fp", fn="n_positive - tp")
+    return flag_counts.withColumns(unflagged).withColumns(formulas(**RATES))

@@ -2,49 +2,59 @@
 
 A plain Spark window sends a whole group to one task, which fails for a clearing account with a
 third of all transactions, or for a ranking of the whole table. Here such a group is cut into
-slices of consecutive rows. Each slice gets a few *carried* rows that stand for the rest of its
-group: their totals, and the last values before the slice. Ordinary windows over the slices then
-give the same result as over the whole group, and the table is still shuffled only once.
+slices of consecutive rows, and each slice gets extra rows that stand for the rest of its group:
+
+    slice 1:                           own rows ........ x y z
+    slice 2:   total of slice 1        x y z    own rows ........ u v w
+    slice 3:   total of slices 1, 2             u v w    own rows ........
+
+Ordinary windows over the slices then give the same result as over the whole group. The extra rows
+are dropped afterwards, and the table is still shuffled only once.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwatch.operators.joins import matching
-from tillwatch.operators.skew import Layout, group_hash, plan_layout
+from tillwatch.functions.sql import Sql, formulas, listed, named, quoted
+from tillwatch.operators.skew import IS_OWN, SLICE, Layout, group_hash, plan_layout
+from tillwatch.sources.scratch import materialize
 
-Aggregate = Callable[[Column | str], Column]
-
-_TASK, _GROUP, _SLICE, _IS_INPUT = "_task", "_group", "_slice", "_is_input"
-_SCOPE = "_scope"
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class Total:
-    """Replace ``column`` by its aggregate over the group's rows that agree on ``within``.
+    """The column ``name``: an aggregate of ``value`` over the group's rows."""
 
-    A running total covers only the rows up to the current one. The aggregate must ignore nulls
-    and be able to combine its own results, as ``sum``, ``min`` and ``max`` do.
-    """
+    name: str
+    value: Sql
 
-    column: str
     within: tuple[str, ...] = ()
+    """Columns in which a row must agree with the current one to count."""
+
     running: bool = False
-    aggregate: Aggregate = F.sum
+    """Whether only the rows up to the current one count."""
+
+    aggregate: str = "sum"
+    """A function that ignores nulls and can combine its own results: sum, min or max."""
+
+    @property
+    def combined(self) -> Sql:
+        """The aggregate of the contributions or subtotals in the column ``name``."""
+        return f"{self.aggregate}({quoted(self.name)})"
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """Add named aggregates of ``column`` over the last ``rows`` rows, the current one included."""
+    """Columns that each apply a function to ``column`` in the last ``rows`` rows, this one too."""
 
     column: str
     rows: int
-    aggregates: Mapping[str, Aggregate]
+    aggregates: Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -59,153 +69,96 @@ class SlicedWindow:
     totals: Sequence[Total] = ()
     trailing: Trailing | None = None
 
-    def apply(self, rows: DataFrame, distributed_like: DataFrame | None = None) -> DataFrame:
-        """Compute the aggregates for every row.
+    def apply(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Add the aggregates to every row.
 
-        The key and order columns are sampled first. If ``rows`` are costly to compute,
-        ``distributed_like`` names a cheaper table to sample in their place.
+        The rows are counted and sampled first, so they should be cheap to read. If they are not,
+        pass the ``layout`` of a cheaper table with the same keys and order.
         """
-        sampled = rows if distributed_like is None else distributed_like
-        layout = plan_layout(sampled, self.keys, self.order)
-        sliced = layout.with_slice(rows, _SLICE).withColumn(_IS_INPUT, F.lit(True))
-        if layout.hot_groups:
-            sliced = self._with_carried_rows(sliced, layout)
-        places = {_TASK: layout.task_of(F.col(_SLICE)), _GROUP: group_hash([*self.keys, _SLICE])}
-        sliced = sliced.withColumns(places)
+        return self.combine(self.contributions(rows), layout)
+
+    def contributions(self, rows: DataFrame) -> DataFrame:
+        """Add what each row contributes to each total, under the total's name."""
+        return rows.withColumns(formulas(**{total.name: total.value for total in self.totals}))
+
+    def combine(self, contributions: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Turn contributions, which may be led by subtotals of earlier ones, into aggregates."""
+        overlap = self.trailing.rows - 1 if self.trailing else 0
+        layout = layout or plan_layout(contributions, self.keys, self.order, overlap)
+        rows = layout.sliced(contributions)
+        if layout.hot_groups and self.totals:
+            rows = self._with_totals_of_other_slices(rows, layout)
+        rows = rows.withColumns(formulas(_task=layout.task, _hash=group_hash([*self.keys, SLICE])))
         if layout.tasks > 1:
-            sliced = sliced.repartitionById(layout.tasks, _TASK)
-        aggregated = sliced.withColumns(self._aggregates_over_slices())
-        return aggregated.where(_IS_INPUT).drop(_TASK, _GROUP, _SLICE, _IS_INPUT)
+            rows = rows.repartitionById(layout.tasks, "_task")
+        aggregated = rows.withColumns(formulas(**self._aggregates_over_slices()))
+        return aggregated.where(IS_OWN).drop("_task", "_hash", SLICE, IS_OWN)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """A few rows per group that have the same effect as ``rows`` on all rows after them.
+    def subtotals(self, contributions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each total by ``keys`` and its own ``within`` columns, all in one aggregation.
 
-        Those that hold totals have null order columns. Summaries can be summarized again.
+        A row holds the totals of one ``_scope``. Other totals and ``within`` columns are null.
         """
-        parts = [self._subtotals(rows, self.keys)] if self.totals else []
-        if self.trailing:
-            parts.append(self._last_rows(rows, self.keys, self.trailing.rows - 1))
-        return _stack(parts)
+        columns = [*keys, *self.within_columns]
 
-    def relevant(self, summaries: DataFrame, rows: DataFrame) -> DataFrame:
-        """The summaries that have an effect on ``rows``. Their number follows that of the rows.
+        def subtotal(total: Total) -> Sql:
+            left_out = "".join("0" if name in (*keys, *total.within) else "1" for name in columns)
+            return f"IF(grouping_id() = {int(left_out, 2)}, {total.combined}, NULL)"
 
-        Spark's hash passes over nulls, so a summary hashes like just the columns it is a total by.
-        """
-        scopes = dict.fromkeys([(), *(total.within for total in self.totals)])
-        touched = F.array(*(self._subject(within) for within in scopes))
-        return matching(
-            summaries.withColumn("_subject", self._subject(self._within_columns())),
-            rows.select(F.explode(touched).alias("_subject")),
-            ["_subject"],
-        ).drop("_subject")
-
-    def _subject(self, within: Sequence[str]) -> Column:
-        return group_hash([*self.keys, *sorted(within)])
-
-    def _aggregates_over_slices(self) -> dict[str, Column]:
+        grouped = contributions.groupingSets([[*keys, *within] for within in self.scopes], *columns)
+        totals = {total.name: subtotal(total) for total in self.totals}
+        return grouped.agg(*named(_scope="grouping_id()", **totals))
+
+    @property
+    def scopes(self) -> list[tuple[str, ...]]:
+        """The distinct ``within`` of the totals."""
+        return list(dict.fromkeys(total.within for total in self.totals))
+
+    @property
+    def within_columns(self) -> list[str]:
+        """The columns that occur in any of the scopes, sorted."""
+        return sorted({name for within in self.scopes for name in within})
+
+    def _aggregates_over_slices(self) -> dict[str, Sql]:
         # The hash comes first because Spark sorts by a prefix of the first column.
-        one_slice = [_GROUP, _TASK, _SLICE, *self.keys]
+        one_slice = ["_hash", "_task", SLICE, *self.keys]
+        in_order = f"ORDER BY {listed(self.order)}"
         aggregates = {}
         for total in self.totals:
-            window = Window.partitionBy(*one_slice, *total.within)
+            window = f"PARTITION BY {listed([*one_slice, *total.within])}"
             # Windows over whole slices all get the same order, so that they share one sort.
             if total.running or not total.within:
-                end = Window.currentRow if total.running else _LAST
-                window = window.orderBy(_IS_INPUT, *self.order).rowsBetween(_FIRST, end)
-            aggregates[total.column] = total.aggregate(total.column).over(window)
+                window += f" {in_order} {_SO_FAR if total.running else _WHOLE}"
+            aggregates[total.name] = f"{total.combined} OVER ({window})"
         if self.trailing:
-            frame = (
-                Window.partitionBy(*one_slice)
-                .orderBy(_IS_INPUT, *self.order)
-                .rowsBetween(1 - self.trailing.rows, Window.currentRow)
-            )
-            for name, aggregate in self.trailing.aggregates.items():
-                aggregates[name] = aggregate(self.trailing.column).over(frame)
+            frame = f"ROWS BETWEEN {self.trailing.rows - 1} PRECEDING AND CURRENT ROW"
+            window = f"PARTITION BY {listed(one_slice)} {in_order} {frame}"
+            for name, function in self.trailing.aggregates.items():
+                aggregates[name] = f"{function}({quoted(self.trailing.column)}) OVER ({window})"
         return aggregates
 
-    def _with_carried_rows(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        is_hot = layout.is_hot()
-        hot = rows.where(is_hot)
-        carried = [self._carry_totals(hot)] if self.totals else []
-        if self.trailing and self.trailing.rows > 1:
-            carried.append(self._carry_last_rows(hot, self.trailing.rows - 1))
-        # A carried total of the whole group already includes the slice's own rows.
-        counted_once = {
-            total.column: F.when(~is_hot, F.col(total.column))
-            for total in self.totals
-            if not total.running
-        }
-        return _stack(
-            [rows.withColumns(counted_once), _stack(carried).withColumn(_IS_INPUT, F.lit(False))]
-        )
-
-    def _carry_totals(self, hot: DataFrame) -> DataFrame:
-        same_total = [*self.keys, _SCOPE, *self._within_columns()]
-        across_slices = Window.partitionBy(*same_total).orderBy(_SLICE)
-        carried = {
-            total.column: total.aggregate(total.column).over(
-                across_slices.rowsBetween(_FIRST, -1 if total.running else _LAST)
-            )
-            for total in self.totals
-        }
-        return self._subtotals(hot, [*self.keys, _SLICE, _SCOPE]).withColumns(carried).drop(_SCOPE)
-
-    def _carry_last_rows(self, hot: DataFrame, count: int) -> DataFrame:
-        across_slices = Window.partitionBy(*self.keys).orderBy(*self.order)
-        row = F.struct(*self.order, self.trailing.column)
-        return (
-            self._last_rows(hot, [*self.keys, _SLICE], count)
-            .withColumn("_before", F.collect_list(row).over(across_slices.rowsBetween(-count, -1)))
-            .withColumn("_previous_slice", F.lag(_SLICE).over(across_slices))
-            .where(F.col("_previous_slice") != F.col(_SLICE))
-            .select(*self.keys, _SLICE, F.inline("_before"))
-        )
-
-    def _subtotals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each total by ``keys`` and its own ``within`` columns, all in one aggregation."""
-        scopes = list(dict.fromkeys(total.within for total in self.totals))
-        scope = F.col(_SCOPE)
-
-        def where_used(name: str) -> Column:
-            using = [index for index, within in enumerate(scopes) if name in within]
-            return F.when(scope.isin(*using), F.col(name)).alias(name)
-
-        def subtotal(total: Total) -> Column:
-            value = F.when(scope == scopes.index(total.within), F.col(total.column))
-            return total.aggregate(value).alias(total.column)
-
-        return (
-            rows.withColumn(_SCOPE, F.explode(F.lit(list(range(len(scopes))))))
-            .groupBy(*keys, *map(where_used, self._within_columns()))
-            .agg(*map(subtotal, self.totals))
-        )
-
-    def _last_rows(self, rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-        """Spark applies this rank limit before the shuffle too, so large groups do no harm."""
-        latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, self.order))
-        return (
-            rows.where(F.col(self.trailing.column).isNotNull())
-            .withColumn("_rank", F.row_number().over(latest_first))
-            .where(F.col("_rank") <= count)
-            .select(*keys, *self.order, self.trailing.column)
-        )
-
-    def _within_columns(self) -> list[str]:
-        return list(dict.fromkeys(name for total in self.totals for name in total.within))
+    def _with_totals_of_other_slices(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Add rows with those totals. Their order columns are null, so they lead their slice."""
+        same_total = listed([*self.keys, "_scope", *self.within_columns])
+        across_slices = f"PARTITION BY {same_total} ORDER BY {SLICE}"
+        carried, counted_once = {}, {}
+        for total in self.totals:
+            frame = _BEFORE if total.running else _WHOLE
+            carried[total.name] = f"{total.combined} OVER ({across_slices} {frame})"
+            # Copies are part of any carried total, and own rows of one over the whole group.
+            is_carried = f"NOT {IS_OWN}" if total.running else layout.is_hot
+            counted_once[total.name] = f"IF({is_carried}, NULL, {quoted(total.name)})"
+
+        by_slice = self.subtotals(rows.where(f"{layout.is_hot} AND {IS_OWN}"), [*self.keys, SLICE])
+        extra_rows = by_slice.withColumns(formulas(**carried, **{IS_OWN: "false"})).drop("_scope")
+        own_rows = rows.withColumns(formulas(**counted_once))
+        return own_rows.unionByName(extra_rows, allowMissingColumns=True)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The ``median`` of a column in each group, without holding a group's values in one task."""
-    values = rows.where(F.col(column).isNotNull())
-    counts = values.groupBy(*keys, column).agg(F.count("*").alias("tied"))
-    ranked = SlicedWindow(keys, [column], [Total("up_to", running=True), Total("size")]).apply(
-        counts.withColumns({"up_to": F.col("tied"), "size": F.col("tied")}), values
-    )
-    half = F.col("size") / 2
-    middle = ranked.where(half.between(F.col("up_to") - F.col("tied"), F.col("up_to")))
-    return middle.groupBy(*keys).agg(F.avg(column).alias("median"))
-
-
-def _stack(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+    counts = materialize(rows.dropna(subset=column).groupBy(*keys, column).count(), "values")
+    totals = [Total("up_to", "count", running=True), Total("size", "count")]
+    ranked = SlicedWindow(keys, [column], totals).apply(counts)
+    middle = ranked.where("size / 2 BETWEEN up_to - count AND up_to")
+    return middle.groupBy(*keys).agg(*named(median=f"avg({quoted(column)})"))

@@ -4,21 +4,22 @@ Features and scores are each computed once and written down, since later steps r
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import period_start, txn_date
+from tillwatch.functions.dates import TXN_DATE, period_start
+from tillwatch.functions.sql import formulas, named, quoted
 from tillwatch.operators.features import feature_matrix, point_in_time_matrix, refreshed_features
 from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.flags import confusion_matrix, with_rates
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.injection import inject_anomalies
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.ranking import ranking_metrics
+from tillwatch.operators.ranking import AREAS, ranking_metrics
 from tillwatch.operators.series import TRAIN_SHARE, training_size
-from tillwatch.operators.thresholds import Tuning
+from tillwatch.operators.thresholds import Tuning, threshold_report
 from tillwatch.plans.models import AnomalyModel, Detector
 from tillwatch.sources.scratch import materialize, scratch_scope
 from tillwatch.sources.tables import Table, read_table
@@ -26,22 +27,13 @@ from tillwatch.sources.tables import Table, read_table
 
 @dataclass(frozen=True)
 class Detection:
-    """A tuned detector and the transactions that it scored and flagged."""
+    """A tuned detector, the transactions that it scored and flagged, and how well it did."""
 
     detector: Detector
     flags: DataFrame
 
-    @property
-    def report(self) -> DataFrame:
-        """Threshold, confusion counts, rates and curve areas on the rows used for tuning."""
-        return self.detector.report
-
-    def report_by(self, column: str) -> DataFrame:
-        """Confusion counts, rates and curve areas for each value of a column of the flags."""
-        outcomes = with_rates(confusion_matrix(self.flags, [column]))
-        areas = ranking_metrics(self.flags, [column]).withColumnRenamed(column, "_value")
-        same_value = F.col(column).eqNullSafe(F.col("_value"))
-        return outcomes.join(areas, same_value, "left").drop("_value")
+    report: DataFrame
+    """The stored confusion counts, rates and curve areas of the flags."""
 
 
 def detect(
@@ -60,7 +52,7 @@ def detect(
     model = AnomalyModel.fit(features, model_folder, keys, settings)
     scores = materialize(model.score(features).drop("mean_path_length"), "scores")
     detector = Detector.tune(model, scores, tuning)
-    return Detection(detector, detector.flag(scores))
+    return Detection(detector, detector.flag(scores), detector.report)
 
 
 def run_detection(
@@ -74,7 +66,7 @@ def run_detection(
     """The detection job. Its tables under ``output`` are the detector's, and the ``flags``."""
     with scratch_scope(spark):
         found = detect(read_table(spark, table), output, keys, settings=settings, tuning=tuning)
-        return Detection(found.detector, Table(spark, f"{output}/flags").replace(found.flags))
+        return replace(found, flags=Table(spark, f"{output}/flags").replace(found.flags))
 
 
 def score_feed(feed: DataFrame, stored: DataFrame, model_folder: str) -> DataFrame:
@@ -95,20 +87,27 @@ def detect_with_holdout(
     """Fit and tune on the earlier dates only, and flag all rows; none if no date is left to train.
 
     Features use past rows only, so nothing of the test dates reaches the detector. Each flag has
-    its ``role``, and ``report_by("role")`` compares training with test.
+    its ``role``, train or test. The report has a row for each, and is stored as ``holdout_report``.
     """
-    dates = F.sort_array(F.collect_set(txn_date()))
-    last_training_date = F.get(dates, training_size(F.size(dates), train_share) - 1)
-    [(cutoff,)] = transactions.agg(last_training_date).collect()
-    role = F.when(txn_date() <= F.lit(cutoff).cast("date"), "train").otherwise("test").alias("role")
+    dates = f"sort_array(collect_set({TXN_DATE}))"
+    last_training_date = f"get({dates}, {training_size(f'size({dates})', train_share)} - 1)"
+    [(cutoff,)] = transactions.selectExpr(last_training_date).collect()
+    is_training = F.expr(TXN_DATE) <= F.lit(cutoff).cast("date")
+    role = F.when(is_training, "train").otherwise("test").alias("role")
     usable = transactions.where(F.lit(cutoff is not None))
     features = materialize(point_in_time_matrix(usable, [role, "is_anomaly"]), "features")
 
-    is_training = F.col("role") == "train"
-    model = AnomalyModel.fit(features.where(is_training), model_folder, settings=settings)
+    model = AnomalyModel.fit(features.where("role = 'train'"), model_folder, settings=settings)
     scores = materialize(model.score(features).drop("mean_path_length"), "scores")
-    detector = Detector.tune(model, scores.where(is_training), tuning)
-    return Detection(detector, detector.flag(scores))
+    # One ranking gives both roles' curve areas. Only the training rows' threshold is used.
+    ranked = materialize(threshold_report(scores, ["role"], tuning), "ranked")
+    detector = Detector.store(model, ranked.where("role = 'train'").drop("role"))
+
+    flags = detector.flag(scores)
+    outcomes = with_rates(confusion_matrix(flags, ["role"]))
+    report = outcomes.join(ranked.select("role", *AREAS), "role")
+    stored = Table(transactions.sparkSession, f"{model.folder}/holdout_report")
+    return Detection(detector, flags, stored.replace(report, model.fit_id))
 
 
 def detect_planted(
@@ -135,7 +134,7 @@ def walk_forward(
     training = (
         lookup(features.withColumnRenamed(unit, "own_period"), periods)
         .withColumn(unit, F.explode("periods"))
-        .where(F.col("own_period") < F.col(unit))
+        .where(f"own_period < {quoted(unit)}")
     )
     model = AnomalyModel.fit(training, keys=[unit], settings=settings)
     sizes = model.scaler.select(unit, F.col("n_rows").alias("n_train"))
@@ -152,19 +151,14 @@ def compare_forest_sizes(
     tree_counts = sorted(tree_counts)
     features = materialize(feature_matrix(transactions, ["is_anomaly"]), "features")
     model = AnomalyModel.fit(features, settings=ForestSettings(trees=tree_counts[-1]))
-    score, by_size = F.col("anomaly_score"), F.col("scores.anomaly_score")
-    scores = materialize(
-        model.score_by_size(features, tree_counts).select(
-            "is_anomaly",
-            F.element_at(by_size, -1).alias("full_score"),
-            F.inline(F.arrays_zip(F.lit(tree_counts), by_size)).alias("n_trees", "anomaly_score"),
-        ),
-        "scores",
-    )
-    gaps = scores.groupBy("n_trees").agg(
-        F.count("*").alias("n_scored"),
-        F.avg(F.abs(score - F.col("full_score"))).alias("mean_score_gap"),
+    scored = model.score_by_size(features, tree_counts)
+    scores = (
+        materialize(scored.selectExpr("is_anomaly", "scores.anomaly_score AS by_size"), "scores")
+        .withColumn("sizes", F.lit(tree_counts))
+        .selectExpr("*", "inline(arrays_zip(sizes, by_size)) AS (n_trees, anomaly_score)")
+        .withColumns(formulas(gap="abs(anomaly_score - element_at(by_size, -1))"))
     )
+    gaps = scores.groupBy("n_trees").agg(*named(n_scored="count(*)", mean_score_gap="avg(gap)"))
     areas = ranking_metrics(scores, ["n_trees"]).select("n_trees", "roc_auc", "average_precision")
     sizes = transactions.sparkSession.tvf.explode(F.lit(tree_counts)).toDF("n_trees")
     compared = sizes.join(gaps, "n_trees", "left").join(areas, "n_trees", "left")

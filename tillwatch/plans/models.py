@@ -70,7 +70,7 @@ class AnomalyModel:
 
         Scores lie in (0, 1] and higher is more anomalous. They are null for keys without a model.
         """
-        scored = self.score_by_size(rows, None).withColumn("scores", F.col("scores")[0])
+        scored = self.score_by_size(rows, None).withColumn("scores", F.expr("scores[0]"))
         return scored.select("*", "scores.*").drop("scores")
 
     def score_by_size(self, rows: DataFrame, tree_counts: Sequence[int] | None) -> DataFrame:
@@ -92,9 +92,13 @@ class Detector:
 
     @classmethod
     def tune(cls, model: AnomalyModel, scores: DataFrame, tuning: Tuning = Tuning()) -> Self:
-        """Choose the thresholds on stored or materialized scores with an ``is_anomaly`` label."""
-        report = threshold_report(scores, model.keys, tuning)
-        table = Table(scores.sparkSession, f"{model.folder}/detection_report")
+        """Choose and store the thresholds, from scores with an ``is_anomaly`` label."""
+        return cls.store(model, threshold_report(scores, model.keys, tuning))
+
+    @classmethod
+    def store(cls, model: AnomalyModel, report: DataFrame) -> Self:
+        """Make the thresholds of a ``threshold_report`` those of the model."""
+        table = Table(report.sparkSession, f"{model.folder}/detection_report")
         return cls(model, table.replace(report, model.fit_id))
 
     @classmethod

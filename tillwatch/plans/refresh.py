@@ -30,7 +30,7 @@ def refresh_daily_kpis(kpis: Table, stored: DataFrame, feed: DataFrame) -> None:
     Dates left without transactions are removed. Nothing is added to a stored figure, so a rerun
     counts nothing twice.
     """
-    changes = corrections(feed)
+    changes = materialize(corrections(feed), "corrections")
     changed_ids = key_set(changes, ID)
     replaced = stored.join(changed_ids, ID, "left_semi")
     dates = replaced.select(txn_date()).union(changes.select(txn_date())).distinct()

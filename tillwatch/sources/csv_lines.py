@@ -1,8 +1,9 @@
 """Text files as a table of numbered lines. Large files are read in parallel splits."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import Sql, formulas, literal, named
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.sources.filesystem import enclosing_folder
@@ -10,6 +11,10 @@ from tillwatch.sources.scratch import materialize
 
 # A line ends in LF or CR LF. A CR anywhere else is text.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_NO_RETURN = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+
+# Scans spell a local path "file:///a", and folder listings "file:/a".
+_EMPTY_AUTHORITY = r"\A(\w+):///"
 
 # A quote that stays open for this many lines is taken for a stray one.
 MAX_LINES_PER_RECORD = 10_000
@@ -40,35 +45,32 @@ def number_lines(scanned: DataFrame, source: str, multiline: bool = False) -> Da
     """
     placed = materialize(scanned.withColumn("place", F.monotonically_increasing_id()), "lines")
     split = ["file_path", "split_start"]
-    spans = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = spans.select(
-        *split,
-        _relative_name(enclosing_folder(scanned.sparkSession, source)).alias("file_name"),
-        (lines_so_far - F.col("last")).alias("shift"),
+    spans = placed.groupBy(*split).agg(*named(size="count(*)", last_place="max(place)"))
+    per_split = named(
+        file_name=_relative_name(enclosing_folder(scanned.sparkSession, source)),
+        shift="sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - last_place",
     )
-    lines = lookup(placed, materialize(shifts, "splits"), split).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+    shifts = materialize(spans.select(*split, *per_split), "splits")
+    lines = lookup(placed, shifts, split).selectExpr(
+        "file_name", "place + shift AS line_no", "line_text"
     )
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return (_join_quoted(lines) if multiline else lines).withColumn("line_text", without_return)
+    return (_join_quoted(lines) if multiline else lines).withColumns(formulas(line_text=_NO_RETURN))
 
 
 def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    return text.selectExpr(
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
     )
 
 
-def _relative_name(folder: str) -> Column:
+def _relative_name(folder: str) -> Sql:
     # The path is a URI, in which "+" is itself and not a space.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(path, r"\A(\w+):///", "$1:/")
-    prefix = folder.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    decoded = "url_decode(replace(file_path, '+', '%2B'))"
+    path = f"regexp_replace({decoded}, {literal(_EMPTY_AUTHORITY)}, '$1:/')"
+    prefix = literal(folder.rstrip("/") + "/")
+    return f"IF(startswith({path}, {prefix}), substr({path}, length({prefix}) + 1), {path})"
 
 
 def _join_quoted(lines: DataFrame) -> DataFrame:
@@ -77,22 +79,20 @@ def _join_quoted(lines: DataFrame) -> DataFrame:
     Spark's own multi-line reader cannot split a file; a running count of quotes can be.
     """
 
-    def running(rows: DataFrame, total: Total) -> DataFrame:
+    def with_running(rows: DataFrame, name: str, value: Sql, aggregate: str) -> DataFrame:
+        total = Total(name, value, running=True, aggregate=aggregate)
         return SlicedWindow(["file_name"], ["line_no"], [total]).apply(rows)
 
-    own_quotes = F.regexp_count("line_text", F.lit('"'))
-    counted = running(lines.withColumn("quotes", own_quotes), Total("quotes", running=True))
-    edges = {"opens": (F.col("quotes") - own_quotes) % 2 == 0, "closes": F.col("quotes") % 2 == 0}
+    own_quotes = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
+    edges = formulas(opens=f"(quotes - ({own_quotes})) % 2 = 0", closes="quotes % 2 = 0")
+    counted = with_running(lines, "quotes", own_quotes, "sum")
     marked = materialize(counted.withColumns(edges), "quoted")
-    is_whole = F.col("opens") & F.col("closes")
-
-    pieces = marked.where(~is_whole).withColumn("first", F.when(F.col("opens"), F.col("line_no")))
-    pieces = running(pieces, Total("first", running=True, aggregate=F.max))
-    stray = F.raise_error(F.format_string("Unclosed quote in %s, line %d", "file_name", "first"))
-    in_reach = F.col("line_no") - F.col("first") < MAX_LINES_PER_RECORD
-    piece = F.when(in_reach, F.struct("line_no", "line_text")).otherwise(stray)
-    text = F.array_join(F.sort_array(F.collect_list(piece))["line_text"], "\n")
-    joined = pieces.groupBy("file_name", "first").agg(
-        F.when(F.bool_or("closes"), text).otherwise(stray)
-    )
-    return marked.where(is_whole).select(*lines.columns).union(joined)
+
+    pieces = marked.where("NOT (opens AND closes)")
+    pieces = with_running(pieces, "first_line", "IF(opens, line_no, NULL)", "max")
+    stray = "raise_error(format_string('Unclosed quote in %s, line %d', file_name, first_line))"
+    in_reach = f"line_no - first_line < {MAX_LINES_PER_RECORD}"
+    in_order = f"sort_array(collect_list(IF({in_reach}, struct(line_no, line_text), {stray})))"
+    text = f"IF(bool_or(closes), array_join({in_order}.line_text, chr(10)), {stray})"
+    joined = pieces.groupBy("file_name", "first_line").agg(*named(line_text=text))
+    return marked.where("opens AND closes").select(*lines.columns).union(joined)

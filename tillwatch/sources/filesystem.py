@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its fully qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(location)
 

@@ -1,15 +1,13 @@
 """Streams that judge each arriving transaction against its account's history so far.
 
-The history is a table of summaries: per account its counts and its last few amounts. It starts from
-the stored transactions, and every batch adds its own summary. A batch is computed like any table,
-so even an account with a third of the stream is spread over many tasks, which state keyed by
-account could not do.
+The history starts from the stored transactions; see ``streaming.history``. A batch is computed like
+any table, so even an account with a third of the stream is spread over many tasks, which state
+keyed by account could not do.
 """
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.features import AccountFeatures, select_features
@@ -20,11 +18,9 @@ from tillwatch.schema import ID
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.deduplication import follow_originals
+from tillwatch.streaming.history import AccountHistory
 from tillwatch.streaming.runner import Batch, Run, Sink
 
-# Stored transactions are era 0, and each batch has a higher era than those before it.
-_ARRIVAL_ORDER = ("era", "ingest_seq", "transaction_id")
-
 
 def append_account_features(
     feed: DataFrame,
@@ -39,7 +35,7 @@ def append_account_features(
     def append(batch: Batch) -> None:
         output.append(batch.rows, batch.label)
 
-    return _follow_accounts(feed, stored, history, run, features, append)
+    return _follow_accounts(feed, stored, AccountHistory(history, features), run, append)
 
 
 def raise_alerts(
@@ -57,42 +53,21 @@ def raise_alerts(
     def score(batch: Batch) -> None:
         scored = detector.model.score(select_features(batch.rows, carry))
         flags = scores.append(detector.flag(scored), batch.label)
-        alerts.append(flags.where(F.col("predicted_anomaly") == 1), batch.label)
+        alerts.append(flags.where("predicted_anomaly = 1"), batch.label)
 
-    return _follow_accounts(feed, stored, history, run, AccountFeatures(), score)
+    return _follow_accounts(feed, stored, AccountHistory(history, AccountFeatures()), run, score)
 
 
 def _follow_accounts(
-    feed: DataFrame,
-    stored: DataFrame,
-    history: Table,
-    run: Run,
-    features: AccountFeatures,
-    sink: Sink,
+    feed: DataFrame, stored: DataFrame, history: AccountHistory, run: Run, sink: Sink
 ) -> StreamingQuery:
-    features = replace(features, order=_ARRIVAL_ORDER, past_only=True)
-    messages, summarize = valid_messages(feed), features.window.summarize
-    if not history.exists():
-        history.replace(summarize(features.contributions(stored.withColumn("era", F.lit(0)))))
+    messages = valid_messages(feed)
+    history.start_from(stored)
 
     def describe(batch: Batch) -> None:
-        era = F.lit(history.current_versions()[-1].number)
-        arrived = features.contributions(batch.rows)
-        new = unseen(arrived, stored, ID).withColumns({"era": era, "is_new": F.lit(True)})
-        earlier = features.window.relevant(history.read(), arrived)
-        rows = new.unionByName(earlier, allowMissingColumns=True)
-        rows = materialize(_with_counts_first(rows), "accounts")
-        described = features.from_contributions(rows).where("is_new").drop("is_new", "era")
-        sink(replace(batch, rows=described))
+        new = materialize(unseen(batch.rows, stored, ID), "new")
+        sink(replace(batch, rows=history.describe(new)))
         # The history moves on last, so a replayed batch never finds itself in it too early.
-        history.append(summarize(rows.where("is_new")), batch.label)
-        if history.is_fragmented():
-            history.replace(summarize(history.read()))
+        history.add(new, batch.label)
 
     return follow_originals(messages, run, describe)
-
-
-def _with_counts_first(rows: DataFrame) -> DataFrame:
-    """Put the summaries of counts first, in an arbitrary order along which they can be sliced."""
-    any_order = F.coalesce("ingest_seq", F.xxhash64(*rows.columns))
-    return rows.fillna({"era": -1}).withColumn("ingest_seq", any_order)

@@ -6,40 +6,39 @@ batch sets its own rows against it. Both steps are aggregates, which shrink a mu
 before the shuffle, and neither reads a stored table: a batch costs the same however long the past.
 """
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.sql import Sql, named
+from tillwatch.operators.cleaning import one_per_id
+from tillwatch.schema import ID
 from tillwatch.streaming.runner import Run, Sink
 
 
 def follow_originals(rows: DataFrame, run: Run, sink: Sink) -> StreamingQuery:
-    """Pass on each id once: its lowest ``ingest_seq`` in the batch in which it first comes."""
-    all_in_this_batch = F.count("ingest_seq") == F.max("_remembered")
-    return _follow(rows, run, sink, F.count("ingest_seq"), F.min_by, all_in_this_batch)
+    """Pass on each id once: its lowest ``ingest_seq`` in the batch in which it first comes.
+
+    That is the batch that holds as many rows of the id as the whole stream so far.
+    """
+    return _follow(rows, run, sink, "count(ingest_seq)", "min_by")
 
 
 def follow_corrections(rows: DataFrame, run: Run, sink: Sink) -> StreamingQuery:
     """Pass on a batch's latest row of each id, unless a higher ``ingest_seq`` came before it."""
-    highest_so_far = F.max("ingest_seq") == F.max("_remembered")
-    return _follow(rows, run, sink, F.max("ingest_seq"), F.max_by, highest_so_far)
-
-
-def _follow(
-    rows: DataFrame,
-    run: Run,
-    sink: Sink,
-    remember: Column,
-    pick: Callable[[Column, str], Column],
-    passes: Column,
-) -> StreamingQuery:
-    state = rows.groupBy("transaction_id").agg(remember.alias("_remembered"))
-    version = pick(F.struct(*rows.drop("transaction_id").columns), "ingest_seq")
-
-    def passing_versions(batch: DataFrame) -> DataFrame:
-        ids = batch.groupBy("transaction_id").agg(version.alias("version"), passes.alias("passes"))
-        return ids.where("passes").select("transaction_id", "version.*")
-
-    return run.start(rows.unionByName(state, allowMissingColumns=True), sink, passing_versions)
+    return _follow(rows, run, sink, "max(ingest_seq)", "max_by")
+
+
+def _follow(rows: DataFrame, run: Run, sink: Sink, figure: Sql, pick: str) -> StreamingQuery:
+    """Pass on a row of each id whose ``figure`` is the same in the batch as in the whole stream.
+
+    Each batch holds its own rows and, for each of their ids, one more with the stream's figure.
+    """
+    remembered = rows.groupBy(*ID).agg(*named(_so_far=figure))
+    with_state = rows.unionByName(remembered, allowMissingColumns=True)
+    return run.start(with_state, sink, prepare=partial(_passing, figure=figure, pick=pick))
+
+
+def _passing(batch: DataFrame, figure: Sql, pick: str) -> DataFrame:
+    return one_per_id(batch, pick, "ingest_seq", having=f"{figure} = max(_so_far)").drop("_so_far")

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import txn_date
-from tillwatch.functions.money import net_cash_flow
+from tillwatch.functions.dates import TXN_DATE, txn_date
+from tillwatch.functions.money import NET_CASH_FLOW
+from tillwatch.functions.sql import named
 from tillwatch.operators.feeds import valid_messages
 from tillwatch.operators.flags import apply_threshold, confusion_matrix, with_rates
 from tillwatch.operators.joins import matching
-from tillwatch.operators.kpis import account_daily_counts, added_up, kpi_sums, kpis_from_sums
+from tillwatch.operators.kpis import KPI_SUMS, account_daily_counts, added_up, kpis_from_sums
 from tillwatch.operators.ranking import labelled
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.deduplication import follow_originals
@@ -25,7 +25,7 @@ def maintain_daily_kpis(feed: DataFrame, kpis: Table, run: Run) -> StreamingQuer
     messages = _narrowed(feed, "transaction_type", "amount", "is_anomaly")
 
     def daily_sums(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(txn_date()).agg(*kpi_sums())
+        return rows.groupBy(txn_date()).agg(*named(**KPI_SUMS))
 
     def add(batch: Batch) -> None:
         totals = _plus_stored(daily_sums(batch.rows), kpis, _DATE)
@@ -55,11 +55,11 @@ def close_days(
     Lateness follows from a row's own ``received_at``, so a replay closes the same figures.
     """
     messages = valid_messages(feed, "received_at")
-    is_late = F.datediff(F.col("received_at").cast("date"), txn_date()) > grace_days
+    is_late = f"datediff(CAST(received_at AS DATE), {TXN_DATE}) > {grace_days:d}"
 
     def on_time(rows: DataFrame) -> DataFrame:
-        days = rows.where(~is_late).groupBy(txn_date())
-        return days.agg(*_rows_and_net("on_time_rows", "closed_net"))
+        days = rows.where(f"NOT {is_late}").groupBy(txn_date())
+        return days.agg(*named(on_time_rows="count(*)", closed_net=NET_CASH_FLOW))
 
     def sort_out(batch: Batch) -> None:
         late.append(batch.rows.where(is_late), batch.label)
@@ -72,7 +72,8 @@ def close_days(
 
 def day_close_report(closed: Table, late: Table) -> DataFrame:
     """Each date's closed figures beside what came too late for them."""
-    missed = late.read().groupBy(txn_date()).agg(*_rows_and_net("late_rows", "late_net"))
+    figures = named(late_rows="count(*)", late_net=NET_CASH_FLOW)
+    missed = late.read().groupBy(txn_date()).agg(*figures)
     return closed.read().join(missed, _DATE, "full").fillna(0)
 
 
@@ -81,8 +82,8 @@ def maintain_detector_metrics(
 ) -> StreamingQuery:
     """Keep each detector's daily confusion counts and rates current, at fixed thresholds."""
     flagged = apply_threshold(labelled(scores), thresholds, ["detector"])
-    score_date = F.col("scored_at").cast("date").alias("score_date")
-    daily = with_rates(confusion_matrix(flagged, ["detector", score_date]))
+    score_date = named(score_date="CAST(scored_at AS DATE)")
+    daily = with_rates(confusion_matrix(flagged, ["detector", *score_date]))
     return mirror(daily, metrics, ["detector", "score_date"], run)
 
 
@@ -100,14 +101,11 @@ def _narrowed(feed: DataFrame, *columns: str) -> DataFrame:
 def _plus_stored(increments: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     """A batch's sums added to the stored ones of the same keys."""
     so_far = matching(table.read(), increments, key).select(*increments.columns)
-    return increments.union(so_far).groupBy(*key).agg(*added_up(increments, *key))
+    sums = [name for name in increments.columns if name not in key]
+    return increments.union(so_far).groupBy(*key).agg(*added_up(sums))
 
 
 def _upsert(table: Table, rows: DataFrame, key: Sequence[str], label: str) -> None:
     table.upsert(rows, key, label)
     if table.is_fragmented():
         table.compact()
-
-
-def _rows_and_net(rows_name: str, net_name: str) -> list[Column]:
-    return [F.count("*").alias(rows_name), net_cash_flow().alias(net_name)]
