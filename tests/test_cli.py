@@ -1,9 +1,11 @@
 """The commands work on each other's results. The transactions are made up for the tests."""
 
+import shlex
 from datetime import datetime, timedelta
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.samples import HEADER, csv_line, frame, transaction
 from tillwatch.cli import main
 from tillwatch.schema import FEED
@@ -21,7 +23,7 @@ def command(spark, tmp_path, capsys):
     frame(spark, messages, FEED).write.parquet(f"{tmp_path}/feed")
 
     def run(line: str) -> str:
-        main([word.replace("~", str(tmp_path)) for word in line.split()])
+        main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
         return capsys.readouterr().out
 
     return run
@@ -29,20 +31,41 @@ def command(spark, tmp_path, capsys):
 
 def test_table_upkeep(command, table_at):
     command("create-table ~/store/transactions")
+    assert "a.csv" in command("audit ~/incoming ~/audit")
     assert "|40 " in command("load ~/incoming ~/store/transactions --strict")
-    assert "T50" in command("merge ~/feed ~/store/transactions")
-    command("correct ~/feed ~/store/transactions")
+    assert "|changed|1 " in command("reconcile ~/feed ~/store/transactions ~/differences")
+
+    command("features ~/store/transactions ~/store/features")
+    assert "T50" in command("merge ~/feed ~/store/transactions --feature-table ~/store/features")
+    assert table_at("store/features").read().count() == 41
+    assert "2240.0" in command("kpis ~/store/transactions ~/store/kpis")
+    command("correct ~/feed ~/store/transactions --kpi-table ~/store/kpis")
+    assert "2241.0" in command("sql ~/store 'SELECT sum(total_revenue) FROM kpis'")
+
     assert len(command("compact ~/store/transactions").split()) == 4
     assert "2241.0" in command("kpis ~/store/transactions ~/store/kpis")
     assert "transactions\tamount\t5\tdouble\t41" in command("profile ~/store")
     export = command("export ~/store/transactions ~/export")
     command(f"watch-folder {export} ~/watched")
     assert table_at("watched/transactions").read().count() == 41
+    assert "rolling_zscore" in command("features ~/watched/transactions ~/watched/features")
+
+
+def test_feed_streams(command, table_at):
+    command("watch-corrections ~/feed ~/live")
+    command("watch-kpis ~/feed ~/live")
+    assert table_at("live/transactions").read().count() == 2
+    assert table_at("live/feed_kpis").read().first().total_revenue == 961
 
 
 def test_models(command, table_at):
     assert "flagged_rows" in command("run-nightly ~/incoming ~/store monday")
     assert "roc_auc" in command("detect ~/store/transactions ~/model --by region --trees 50")
+    assert "|test " in command("holdout ~/store/transactions ~/holdout --trees 50")
+    command("queue ~/store/transactions ~/model ~/queue")
+    assert table_at("queue").read().count() == 40 * 3
+    command("evaluate ~/model/flags ~/evaluation --by region")
+    assert_same_rows(table_at("evaluation").read(), table_at("model/detection_report").read())
     assert "T50" in command("score ~/feed ~/store/transactions ~/model ~/scores")
     command("watch-feed ~/feed ~/store/transactions ~/model ~/live")
     assert table_at("live/scores").read().first().transaction_id == "T50"

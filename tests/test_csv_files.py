@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, csv_line, frame, transaction
 from tillwatch.operators.cleaning import MissingColumnsError
+from tillwatch.plans.audit import audit_files
 from tillwatch.plans.loading import CsvOptions, run_etl
 from tillwatch.schema import TRANSACTION_COLUMNS, TRANSACTIONS
 from tillwatch.sources.csv_export import read_export, write_export
@@ -93,6 +94,31 @@ def test_load_job_counts_records_when_none_is_valid(spark, source, table_at, lin
     assert (report.extracted_rows, report.loaded_rows) == (len(lines), 0)
 
 
+def test_an_audit_places_every_line_that_a_load_drops(spark, source, tmp_path):
+    rows = [transaction(1), transaction(2, amount="void"), transaction(1, amount=99.0)]
+    lines = [HEADER, *map(csv_line, rows), "", '"cut', csv_line(transaction(3)) + ",more"]
+    (source / "1.csv").write_text("\n".join(lines))
+    (source / "2.csv").write_text("id,sum\nT4,5")
+    found = audit_files(spark, str(source), f"{tmp_path}/audit")
+    assert_same_rows(
+        found["rejected_rows"].select("file_name", "line_no", "reason", "amount"),
+        [("1.csv", 3, "bad_amount", "void"), ("1.csv", 4, "duplicate", "99.0")],
+    )
+    assert_same_rows(
+        found["unread_lines"],
+        [
+            ("1.csv", 5, "empty_line", ""),
+            ("1.csv", 6, "broken_quoting", '"cut'),
+            ("1.csv", 7, "too_many_fields", lines[-1]),
+            ("2.csv", 2, "refused_file", "T4,5"),
+        ],
+    )
+    assert_same_rows(
+        found["file_counts"], [("1.csv", 6, 0, 3, 3, 1, 1, 1), ("2.csv", 1, 1, 0, 0, 0, 0, 0)]
+    )
+    assert_same_rows(found["id_conflicts"], [("T1", 2, 2, 1, 3, ["amount"])])
+
+
 def test_export_reads_back_without_loss(spark, tmp_path):
     rows = [transaction(n, transaction_id=text, channel=text) for n, text in enumerate(HARD_TEXTS)]
     rows += [

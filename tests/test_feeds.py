@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from tests.samples import frame, transaction
 from tillwatch.operators.cleaning import DuplicateIdError
 from tillwatch.operators.features import feature_matrix
+from tillwatch.operators.kpis import daily_kpis
 from tillwatch.plans import loading, refresh
 
 
@@ -44,12 +45,13 @@ def test_a_moved_transaction_refreshes_both_its_dates(spark, table_at):
     days = [transaction(day, transaction_date=datetime(2024, 1, day)) for day in (1, 2, 3)]
     moved = frame(spark, [transaction(1, transaction_date=datetime(2024, 1, 2), amount=5.0)])
     kpis, stored = table_at("kpis"), frame(spark, days)
-    refresh.build_daily_kpis(kpis, stored)
+    kpis.replace(daily_kpis(stored))
     for _ in range(2):
-        refresh.refresh_daily_kpis(kpis, stored, moved)
+        written = refresh.refresh_daily_kpis(kpis, stored, moved)
+        assert_same_rows(written.select("txn_date"), [(date(2024, 1, 2),)])
         assert_same_rows(
-            kpis.read().select("txn_date", "total_revenue", "refreshed"),
-            [(date(2024, 1, 2), 15.0, True), (date(2024, 1, 3), 10.0, False)],
+            kpis.read().select("txn_date", "total_revenue"),
+            [(date(2024, 1, 2), 15.0), (date(2024, 1, 3), 10.0)],
         )
 
 

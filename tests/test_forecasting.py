@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tillwatch.operators.backtests import model_backtest
-from tillwatch.operators.holt_winters import fit_models
+from tillwatch.operators.holt_winters import fit_models, forecast_ahead, with_intervals
 from tillwatch.operators.series import as_arrays
 from tillwatch.plans.reporting import run_backtest
 from tillwatch.queries import forecasting
@@ -117,6 +117,28 @@ def test_regional_forecasts_follow_the_calendar(spark, awkward_dir):
     assert_same_rows([row[:4] for row in forecasts], expected)
 
 
+def test_intervals_follow_from_the_effect_of_one_error(spark, awkward_dir):
+    expected = []
+    for model in forecasting.holt_winters_fit(spark, awkward_dir).where("n_obs >= 14").collect():
+        _, moved = brute_force.smooth([1.0], np.zeros(9), model.alpha, model.beta, model.gamma)
+        growth = np.cumsum(np.square([1, *brute_force.forecast(moved, 27)]))
+        margins = 1.959963984540054 * np.sqrt(model.sse / (model.n_obs - 11) * growth)
+        ahead = np.array(brute_force.forecast(model.final_state, 28))
+        bounds = zip(range(1, 29), ahead, ahead - margins, ahead + margins)
+        expected += [(model.series_key, *point) for point in bounds]
+    assert_same_rows(forecasting.forecast_intervals(spark, awkward_dir).drop("last_date"), expected)
+
+
+def test_intervals_cover_held_out_values(spark):
+    noise = np.random.default_rng(2).normal(size=(300, 414))
+    values = noise + 0.4 * noise.cumsum(axis=1) + 5 * (np.arange(414) % 7)
+    known = [(key, [date(2024, 1, 1)], row[:400].tolist()) for key, row in enumerate(values)]
+    series = spark.createDataFrame(known, "key int, dates array<date>, values array<double>")
+    forecasts = with_intervals(forecast_ahead(fit_models(series, ["key"]), 14)).collect()
+    covered = [row.lower <= values[row.key, 399 + row.step] <= row.upper for row in forecasts]
+    assert np.mean(covered) == pytest.approx(0.95, abs=0.02)
+
+
 def test_gaps_can_be_filled(spark, awkward_dir):
     dates = [day for day, _ in run_sql(awkward_dir, DAILY_NET_CASH_FLOW_SQL)[1]]
     [report] = run_backtest(spark, f"{awkward_dir}/txn_ledger.parquet", fill_gaps=True).collect()

@@ -111,6 +111,28 @@ def test_scores_equal_a_walk_down_the_trees(spark, awkward_dir, trees, points):
     assert_same_rows(detection.anomaly_scores(spark, awkward_dir), expected)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_reasons_equal_a_walk_down_the_trees(spark, awkward_dir, features, trees, points):
+    values, changes = points.to_numpy(), np.zeros(points.shape)
+    for tree in trees:
+        inner = [node for node in tree.values() if node.feature]
+        parents = {child: node for node in inner for child in (node.left_id, node.right_id)}
+        for node, _, arrived in walk(tree, values, np.arange(len(points))):
+            if parent := parents.get(node.node_id):
+                change = 1 + usual_path_length(node.n_samples) - usual_path_length(parent.n_samples)
+                changes[arrived, FEATURES.index(parent.feature)] += change / len(trees)
+    factors = pd.DataFrame(2 ** (-changes / usual_path_length(256)), points.index, FEATURES)
+    unscaled = {row.transaction_id: row for row in features.collect()}
+
+    expected = []
+    for alert in detection.daily_alert_queue(spark, awkward_dir).drop("day_rows").collect():
+        own = factors.loc[alert.transaction_id]
+        assert alert.anomaly_score == pytest.approx(0.5 * own.prod())
+        for rank, (name, factor) in enumerate(own.nlargest(3).items(), start=1):
+            expected.append((*alert, rank, name, unscaled[alert.transaction_id][name], factor))
+    assert_same_rows(detection.alert_reasons(spark, awkward_dir), expected)
+
+
 def test_scores_depend_on_the_seed_but_not_on_the_partitioning(features):
     def scores(rows, seed):
         model = AnomalyModel.fit(rows, settings=ForestSettings(trees=30, seed=seed))

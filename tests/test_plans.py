@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from tillwatch.operators.joins import unseen
 from tillwatch.queries import evaluation, features, forecasting, kpis, loading
 from tillwatch.schema import ID
+from tillwatch.skew.joins import unseen
 
 
 @pytest.fixture

@@ -5,10 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillwatch.operators.joins import fits_broadcast, lookup, matching, unseen
-from tillwatch.operators.search import binary_search
-from tillwatch.operators.windows import SlicedWindow, Total, Trailing, exact_median
 from tillwatch.session import MAX_TASK_ROWS, task_count
+from tillwatch.skew.joins import fits_broadcast, lookup, matching, unseen
+from tillwatch.skew.search import binary_search
+from tillwatch.skew.windows import SlicedWindow, Total, Trailing, exact_median
 
 WINDOW = SlicedWindow(
     ["key"],

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillwatch.sources.scratch import materialize, scratch_scope, shared_folder
+from tillwatch.scratch import materialize, scratch_scope, shared_folder
 from tillwatch.sources.tables import Table, read_table
 
 

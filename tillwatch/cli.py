@@ -1,79 +1,120 @@
-"""The command line: one sub-command per job. Each prints the first rows of its result."""
+"""The command line: one sub-command per job. Each prints the first rows of its result.
+
+A command's arguments are the parameters of its function, as described in ``_ARGUMENTS``.
+"""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators import feeds
 from tillwatch.operators.forest import ForestSettings
-from tillwatch.operators.thresholds import Tuning
-from tillwatch.plans import detection, loading, nightly, reporting
+from tillwatch.operators.thresholds import Tuning, threshold_report
+from tillwatch.plans import detection, loading, nightly, refresh, reporting
+from tillwatch.plans.audit import audit_files
+from tillwatch.plans.loading import CsvOptions
 from tillwatch.plans.models import Detector
 from tillwatch.schema import FEED
 from tillwatch.session import get_session
 from tillwatch.sources.csv_export import write_export
-from tillwatch.sources.tables import Table, read_table, stream_parquet
+from tillwatch.sources.tables import Table, create_views, read_table, stream_parquet
 from tillwatch.streaming.accounts import raise_alerts
-from tillwatch.streaming.loading import load_csv_folder
+from tillwatch.streaming.loading import load_csv_folder, upsert_feed
 from tillwatch.streaming.runner import Run
+from tillwatch.streaming.totals import maintain_daily_kpis
 
 _ARGUMENTS = {
     "source": {"help": "a CSV file or a folder of them"},
     "table": {"help": "the transactions table"},
     "feed": {"help": "Parquet files of typed transactions"},
+    "scores": {"help": "a table with anomaly_score and is_anomaly"},
     "store": {"help": "a folder of tables"},
     "model": {"help": "the output folder of an earlier 'detect'"},
     "output": {"help": "where the result is stored"},
     "run_id": {"help": "names the run, so that it can be resumed; the date will do"},
-    "--by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "one model per group"},
+    "statement": {"help": "a Spark SQL query"},
+    "--by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "treat each group alone"},
     "--strict": {"action": "store_true", "help": "fail if any file lacks a column"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quotes"},
     "--date-format": {"help": "a Spark datetime pattern to use in place of ISO 8601"},
-    "--trees": {"type": int, "default": ForestSettings.trees},
-    "--seed": {"type": int, "default": ForestSettings.seed},
-    "--target-precision": {"type": float, "default": Tuning.target_precision},
+    "--kpi-table": {"help": "the output of an earlier 'kpis', to bring up to date too"},
+    "--feature-table": {"help": "the output of an earlier 'features', to bring up to date too"},
+    "--trees": {"type": int, "default": ForestSettings.trees, "help": "the size of the forest"},
+    "--seed": {"type": int, "default": ForestSettings.seed, "help": "fixes all random draws"},
+    "--precision": {"type": float, "default": Tuning.target_precision, "help": "the one to aim at"},
     "--fill-gaps": {"action": "store_true", "help": "count dates without transactions as 0"},
     "--days": {"type": int, "default": reporting.FORECAST_DAYS, "help": "how far to look ahead"},
     "--every": {"help": "keep running, and look for input this often, such as '1 minute'"},
 }
 
-_COMMANDS: dict[Callable[..., DataFrame | None], Sequence[str]] = {}
+_ROWS_SHOWN = 100
 
+_COMMANDS: list[Callable[..., DataFrame | None]] = []
 
-def _command(*arguments: str) -> Callable:
-    def register(job: Callable) -> Callable:
-        _COMMANDS[job] = arguments
-        return job
 
-    return register
+def _command(job: Callable) -> Callable:
+    _COMMANDS.append(job)
+    return job
 
 
-@_command("table")
+@_command
 def create_table(spark: SparkSession, table: str) -> None:
     """Create the transactions table, unless it exists."""
     loading.create_transactions_table(spark, table)
 
 
-@_command("source", "table", "--strict", "--multiline", "--date-format")
-def load(spark: SparkSession, source: str, table: str, **options: object) -> DataFrame:
+@_command
+def audit(
+    spark: SparkSession, source: str, output: str, multiline: bool, date_format: str | None
+) -> DataFrame:
+    """Store what a load of CSV files would drop and why, without loading them."""
+    options = CsvOptions(multiline=multiline, date_format=date_format)
+    return audit_files(spark, source, output, options)["file_counts"]
+
+
+@_command
+def load(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    strict: bool,
+    multiline: bool,
+    date_format: str | None,
+) -> DataFrame:
     """Replace the table's rows by the cleaned records of CSV files."""
-    return loading.run_etl(spark, source, table, loading.CsvOptions(**options)).counts()
+    options = CsvOptions(strict, multiline, date_format)
+    return loading.run_etl(spark, source, table, options).counts()
+
 
+@_command
+def reconcile(spark: SparkSession, feed: str, table: str, output: str) -> DataFrame:
+    """Store which of a feed's transactions are new, the same or changed, and count each kind."""
+    compared = feeds.reconcile(read_table(spark, feed), read_table(spark, table))
+    return Table(spark, output).replace(compared).groupBy("status").count()
 
-@_command("feed", "table")
-def merge(spark: SparkSession, feed: str, table: str) -> DataFrame:
+
+@_command
+def merge(spark: SparkSession, feed: str, table: str, feature_table: str | None) -> DataFrame:
     """Add a feed's unseen transactions to the table."""
-    return loading.merge_new(Table(spark, table), read_table(spark, feed))
+    messages, stored = read_table(spark, feed), Table(spark, table)
+    if feature_table:
+        refresh.refresh_features(Table(spark, feature_table), stored.read(), messages)
+    return loading.merge_new(stored, messages)
 
 
-@_command("feed", "table")
-def correct(spark: SparkSession, feed: str, table: str) -> DataFrame:
+@_command
+def correct(spark: SparkSession, feed: str, table: str, kpi_table: str | None) -> DataFrame:
     """Make a feed's latest version of each transaction the stored one."""
-    return loading.apply_corrections(Table(spark, table), read_table(spark, feed))
+    messages, stored = read_table(spark, feed), Table(spark, table)
+    if kpi_table:
+        refresh.refresh_daily_kpis(Table(spark, kpi_table), stored.read(), messages)
+    return loading.apply_corrections(stored, messages)
 
 
-@_command("table")
+@_command
 def compact(spark: SparkSession, table: str) -> None:
     """Fold a table's writes into one, and list the folders that it no longer reads."""
     stored = Table(spark, table)
@@ -81,70 +122,130 @@ def compact(spark: SparkSession, table: str) -> None:
     print(*stored.superseded_paths(), sep="\n")
 
 
-@_command("table", "output")
+@_command
 def export(spark: SparkSession, table: str, output: str) -> None:
     """Write the table as CSV files, and print their folder."""
     print(write_export(read_table(spark, table), output))
 
 
-@_command("store")
+@_command
 def profile(spark: SparkSession, store: str) -> None:
     """List every table with its columns, types and row count."""
     for row in reporting.profile_store(spark, store).collect():
         print(*row, sep="\t")
 
 
-@_command("table", "output")
+@_command
+def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
+    """Query the tables of a folder by their names."""
+    create_views(spark, store)
+    return spark.sql(statement)
+
+
+@_command
 def kpis(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the daily KPIs, and report the totals and the first days."""
     return reporting.run_kpi_report(spark, table, output)
 
 
-@_command("table", "output", "--by", "--trees", "--seed", "--target-precision")
+@_command
+def features(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Store the eleven model features of every transaction."""
+    return refresh.build_features(Table(spark, output), read_table(spark, table))
+
+
+@_command
 def detect(
-    spark: SparkSession, table: str, output: str, by: list, target_precision: float, **forest: int
+    spark: SparkSession, table: str, output: str, by: list, trees: int, seed: int, precision: float
 ) -> DataFrame:
     """Fit and tune a detector, and store it with every transaction's score and flag."""
-    settings, tuning = ForestSettings(**forest), Tuning(target_precision=target_precision)
+    settings, tuning = ForestSettings(trees=trees, seed=seed), Tuning(target_precision=precision)
     return detection.run_detection(spark, table, output, by, settings, tuning).report
 
 
-@_command("feed", "table", "model", "output")
+@_command
+def holdout(
+    spark: SparkSession, table: str, output: str, trees: int, seed: int, precision: float
+) -> DataFrame:
+    """Fit and tune a detector on the earlier dates, and report how it does on the later ones."""
+    settings, tuning = ForestSettings(trees=trees, seed=seed), Tuning(target_precision=precision)
+    stored = read_table(spark, table)
+    return detection.detect_with_holdout(stored, output, settings=settings, tuning=tuning).report
+
+
+@_command
 def score(spark: SparkSession, feed: str, table: str, model: str, output: str) -> DataFrame:
     """Score and flag a feed's unseen transactions with a stored detector."""
     flags = detection.score_feed(read_table(spark, feed), read_table(spark, table), model)
     return Table(spark, output).replace(flags)
 
 
-@_command("table", "output", "--by", "--fill-gaps")
+@_command
+def queue(spark: SparkSession, table: str, model: str, output: str) -> DataFrame:
+    """Store each day's ten most anomalous transactions, with the main reasons for their scores."""
+    alerts = detection.explained_queue(read_table(spark, table), Detector.load(spark, model).model)
+    return Table(spark, output).replace(alerts)
+
+
+@_command
+def evaluate(
+    spark: SparkSession, scores: str, output: str, by: list, precision: float
+) -> DataFrame:
+    """Choose a threshold for any detector's labelled scores, and store how well it does."""
+    report = threshold_report(read_table(spark, scores), by, Tuning(target_precision=precision))
+    return Table(spark, output).replace(report)
+
+
+@_command
 def backtest(spark: SparkSession, table: str, output: str, by: list, fill_gaps: bool) -> DataFrame:
     """Compare Holt-Winters with the naive forecast on the last fifth of the days."""
     return Table(spark, output).replace(reporting.run_backtest(spark, table, by, fill_gaps))
 
 
-@_command("table", "output", "--by", "--days")
+@_command
 def forecast(spark: SparkSession, table: str, output: str, by: list, days: int) -> DataFrame:
     """Forecast revenue, expense and net cash flow for the days after the table."""
     return Table(spark, output).replace(reporting.forecast_kpis(read_table(spark, table), by, days))
 
 
-@_command("source", "store", "run_id", "--strict", "--multiline", "--date-format")
+@_command
 def run_nightly(
-    spark: SparkSession, source: str, store: str, run_id: str, **options: object
+    spark: SparkSession,
+    source: str,
+    store: str,
+    run_id: str,
+    strict: bool,
+    multiline: bool,
+    date_format: str | None,
 ) -> DataFrame:
     """Run load, KPIs, detection and backtest, skipping the stages that this run has finished."""
-    return nightly.run_nightly(spark, source, store, run_id, loading.CsvOptions(**options))
+    options = CsvOptions(strict, multiline, date_format)
+    return nightly.run_nightly(spark, source, store, run_id, options)
 
 
-@_command("source", "store", "--every")
+@_command
 def watch_folder(spark: SparkSession, source: str, store: str, every: str | None) -> None:
-    """Load each CSV file that lands in a folder once."""
+    """Load each CSV file that lands in a folder into the store's transactions, once."""
     table, refused = Table(spark, f"{store}/transactions"), Table(spark, f"{store}/refused_files")
     run = Run(f"{store}/_progress/folder", every)
     load_csv_folder(spark, source, table, refused, run).awaitTermination()
 
 
-@_command("feed", "table", "model", "store", "--every")
+@_command
+def watch_corrections(spark: SparkSession, feed: str, store: str, every: str | None) -> None:
+    """Apply a feed to the store's transactions as its files land."""
+    table, run = Table(spark, f"{store}/transactions"), Run(f"{store}/_progress/corrections", every)
+    upsert_feed(stream_parquet(spark, feed, FEED), table, run).awaitTermination()
+
+
+@_command
+def watch_kpis(spark: SparkSession, feed: str, store: str, every: str | None) -> None:
+    """Keep the daily KPIs of a feed current as its files land."""
+    table, run = Table(spark, f"{store}/feed_kpis"), Run(f"{store}/_progress/kpis", every)
+    maintain_daily_kpis(stream_parquet(spark, feed, FEED), table, run).awaitTermination()
+
+
+@_command
 def watch_feed(
     spark: SparkSession, feed: str, table: str, model: str, store: str, every: str | None
 ) -> None:
@@ -157,18 +258,22 @@ def watch_feed(
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
+    options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    result = options.pop("job")(SparkSession.getActiveSession() or get_session(), **options)
+    if result is not None:
+        result.show(_ROWS_SHOWN, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Transaction analytics on Spark")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job, arguments in _COMMANDS.items():
+    for job in _COMMANDS:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for argument in arguments:
+        for parameter in list(inspect.signature(job).parameters)[1:]:
+            argument = parameter if parameter in _ARGUMENTS else "--" + parameter.replace("_", "-")
             command.add_argument(argument, **_ARGUMENTS[argument])
-    options = vars(parser.parse_args(argv))
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.pop("job")(SparkSession.getActiveSession() or get_session(), **options)
-    if result is not None:
-        result.show(truncate=False)
+    return parser

@@ -1,5 +1,7 @@
 """Folder listings on any file system that Spark can read."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,17 +25,13 @@ def enclosing_folder(spark: SparkSession, path: str) -> str:
     return (location.getParent() if filesystem.isFile(location) else location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, less those that Spark hides; none if it does not exist."""
-    filesystem, location = resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
-
+def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder, less those that Spark hides; none if it does not exist.
 
-def list_finished(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the sub-folders in which Spark has finished a write."""
-    filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
-    markers = filesystem.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    They come from the JVM one by one, so a caller that stops early does not pay for a long list.
+    """
+    filesystem, location = resolve(spark, f"{folder}/{pattern}")
+    for status in reversed(filesystem.globStatus(location) or []):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name

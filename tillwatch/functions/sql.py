@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # ``quoted``, ``listed`` and ``literal``.
 Sql = str
 
+# The brace is escaped because Spark replaces ${name} by a setting, even inside quotes.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "{": "\\{"})
+
 
 def quoted(name: str) -> Sql:
     """A column name, whatever characters it has."""
@@ -27,7 +30,7 @@ def listed(names: Iterable[str]) -> Sql:
 def literal(value: str | float) -> Sql:
     """A constant: text as a string, and a number as a double."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return f"{float(value)!r}D"
 
 

@@ -1,8 +1,12 @@
 """Work queues for the analysts who look into suspect transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import array, literal, quoted, struct
+
 
 def daily_queue(scores: DataFrame, size: int = 10) -> DataFrame:
     """The highest-scoring rows of each ``txn_date``, with ``alert_rank`` and the ``day_rows``.
@@ -13,3 +17,27 @@ def daily_queue(scores: DataFrame, size: int = 10) -> DataFrame:
     ranked = scores.withColumn("alert_rank", F.row_number().over(by_score))
     day_sizes = scores.groupBy("txn_date").agg(F.count("*").alias("day_rows"))
     return ranked.where(F.col("alert_rank") <= size).join(day_sizes, "txn_date")
+
+
+def main_reasons(explained: DataFrame, features: Sequence[str], count: int = 3) -> DataFrame:
+    """Expand each row to the ``count`` features whose ``factors`` raise its score the most.
+
+    ``feature_values`` holds the row's unscaled features, in the order of ``factors``.
+    """
+    reasons = array(
+        struct(
+            score_factor=f"factors[{index}]",
+            feature=literal(name),
+            feature_value=f"feature_values[{index}]",
+        )
+        for index, name in enumerate(features)
+    )
+    strongest = f"slice(sort_array({reasons}, false), 1, {count:d})"
+    carried = map(quoted, explained.drop("factors", "feature_values").columns)
+    return explained.selectExpr("*", f"posexplode({strongest}) AS (place, reason)").selectExpr(
+        *carried,
+        "place + 1 AS reason_rank",
+        "reason.feature",
+        "reason.feature_value",
+        "reason.score_factor",
+    )

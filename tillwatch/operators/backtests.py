@@ -28,8 +28,8 @@ from tillwatch.operators.holt_winters import (
     rolling_forecasts,
 )
 from tillwatch.operators.series import BASELINE_DAYS, TRAIN_SHARE, training_size
-from tillwatch.operators.windows import exact_median
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.windows import exact_median
 
 
 def baseline_backtest(

@@ -24,8 +24,8 @@ from tillwatch.functions.sql import (
     names_where,
     struct,
 )
-from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.schema import DETAIL_COLUMNS, ESSENTIAL_COLUMNS, ID, TRANSACTION_COLUMNS
+from tillwatch.skew.windows import SlicedWindow, Total
 
 # True for a typed row that has an id, a date, an account and an amount.
 IS_VALID = " AND ".join(f"{name} IS NOT NULL" for name in ESSENTIAL_COLUMNS)

@@ -11,16 +11,19 @@ from tillwatch.functions.cells import null_if_missing, parsed_once
 from tillwatch.functions.csv_text import field_text, header_names, split_fields
 from tillwatch.functions.sql import array, formulas, literal, named
 from tillwatch.operators.cleaning import IS_VALID, MissingColumnsError, type_cells
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.skew import plan_layout
-from tillwatch.operators.windows import SlicedWindow, Total
 from tillwatch.schema import TRANSACTION_COLUMNS
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import lookup
+from tillwatch.skew.layout import plan_layout
+from tillwatch.skew.windows import SlicedWindow, Total
 
 logger = logging.getLogger(__name__)
 
 FILE_ORDER = ("file_name", "line_no")
 
+# The columns of ``check_headers`` that are meant for people.
+HEADER_VERDICT = ("accepted", "missing_columns", "extra_columns", "data_lines")
+
 # How many refused files a message spells out. The returned table lists them all.
 _FILES_PER_MESSAGE = 20
 
@@ -98,9 +101,11 @@ def extract_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return records.select(*FILE_ORDER, "ingest_seq", *TRANSACTION_COLUMNS)
 
 
-def account_for_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def account_for_lines(
+    lines: DataFrame, headers: DataFrame, date_format: str | None = None
+) -> DataFrame:
     """Per file, how many lines a load refuses, skips, finds invalid, finds repeated and loads."""
-    typed = type_cells(read_records(lines, headers))
+    typed = type_cells(read_records(lines, headers), date_format)
     valid_id = named(valid_id=f"IF({IS_VALID}, transaction_id, NULL)")
     records = materialize(typed.select("file_name", *valid_id), "records")
     extracted = records.groupBy("file_name").agg(

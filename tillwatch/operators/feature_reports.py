@@ -4,17 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.sql import Sql, array, formulas, literal, named, quoted, struct
+from tillwatch.functions.sql import Sql, array, literal, named, quoted, struct
 from tillwatch.operators.ranking import ranking_metrics
 from tillwatch.operators.scaling import describe_scaler, fit_scaler, standardize
 
 
 def feature_separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its mean for each label, and the ROC AUC of ranking by it alone."""
-    values = rows.unpivot("is_anomaly", list(features), "feature", "value")
     # Values are ranked at six decimals, so that equal angles tie whatever their last bits.
-    scores = values.withColumns(formulas(anomaly_score="rint(value * 1e6)"))
-    areas = ranking_metrics(scores, ["feature"]).select("feature", "roc_auc")
+    rounded = array(f"rint({quoted(name)} * 1e6)" for name in features)
+    scores = rows.selectExpr("is_anomaly", f"posexplode({rounded}) AS (index, anomaly_score)")
+    areas = ranking_metrics(scores, ["index"]).selectExpr(
+        f"{array(map(literal, features))}[index] AS feature", "roc_auc"
+    )
 
     def by_label(name: str) -> Sql:
         positive, negative = (f"IF(is_anomaly = {label}, {quoted(name)}, NULL)" for label in (1, 0))

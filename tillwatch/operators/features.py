@@ -1,7 +1,7 @@
 """The behavioural and time features that describe a transaction to the anomaly model.
 
 All account features share one shuffle on the account. An account that is too large for one task is
-cut into slices and still gets exact values; see ``operators.windows``.
+cut into slices and still gets exact values; see ``skew.windows``.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from tillwatch.functions.dates import TXN_DATE, on_circle, txn_date
 from tillwatch.functions.numeric import ratio_or_zero
 from tillwatch.functions.sql import formulas, named
-from tillwatch.operators.joins import matching
-from tillwatch.operators.windows import SlicedWindow, Total, Trailing
 from tillwatch.schema import TRANSACTIONS
+from tillwatch.skew.joins import matching
+from tillwatch.skew.windows import SlicedWindow, Total, Trailing
 
 # The inputs of the anomaly model, in order.
 FEATURES = (

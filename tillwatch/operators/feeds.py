@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.numeric import is_finite
 from tillwatch.functions.sql import formulas, listed, named, names_where
 from tillwatch.operators.cleaning import IS_VALID, first_versions, latest_versions, require_columns
-from tillwatch.operators.joins import matching, unseen
 from tillwatch.schema import DETAIL_COLUMNS, ID, TRANSACTIONS
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import matching, unseen
 
 
 def valid_messages(feed: DataFrame, *extra_columns: str) -> DataFrame:

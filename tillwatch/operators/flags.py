@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillwatch.functions.classification import CONFUSION_COUNTS, RATES
 from tillwatch.functions.sql import formulas, named
-from tillwatch.operators.joins import lookup
+from tillwatch.skew.joins import lookup
 
 
 def apply_threshold(

@@ -5,6 +5,7 @@ cluster; inside a task, the recurrence runs on a whole Arrow batch of series at
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -122,6 +123,22 @@ def forecast_ahead(models: DataFrame, horizon: int) -> DataFrame:
     return steps.withColumns(formulas(forecast=forecast_at("final_state", "step")))
 
 
+def with_intervals(forecasts: DataFrame, coverage: float = 0.95, period: int = WEEK) -> DataFrame:
+    """Add ``lower`` and ``upper`` bounds to the forecasts of fitted models.
+
+    Each future error moves the state, and with it all later values, so the variance grows with the
+    step (Hyndman, Koehler, Ord and Snyder, "Forecasting with Exponential Smoothing", 2008, ch. 6).
+    The bounds assume normal errors and a known model, so they are too narrow for short series.
+    """
+    # Three parameters, the level, the trend and all but one seasonal are estimated.
+    one_step = f"sse / (n_obs - {period + 4})"
+    effect = f"IF(age = 0, 1, alpha * (1 + beta * age) + IF(age % {period} = 0, gamma, 0))"
+    growth = f"aggregate(sequence(0, step - 1), 0D, (total, age) -> total + pow({effect}, 2))"
+    margin = f"{literal(NormalDist().inv_cdf((1 + coverage) / 2))} * sqrt({one_step} * {growth})"
+    bounds = formulas(lower="forecast - margin", upper="forecast + margin")
+    return forecasts.withColumns(formulas(margin=margin)).withColumns(bounds).drop("margin")
+
+
 def error_alerts(
     series: DataFrame,
     keys: Sequence[str],

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import period_start, txn_date
 from tillwatch.functions.money import EXPENSE, NET_CASH_FLOW, REVENUE, amount_where, has_type
 from tillwatch.functions.sql import array, formulas, literal, named, quoted
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.series import fill_calendar
+from tillwatch.skew.joins import lookup
 
 KPI_COLUMNS = ("total_revenue", "total_expense", "avg_transaction_value", "anomaly_count")
 

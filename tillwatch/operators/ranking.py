@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import is_finite, ratio_or_zero
 from tillwatch.functions.sql import named
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.search import binary_search
-from tillwatch.operators.windows import SlicedWindow, Total
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import lookup
+from tillwatch.skew.search import binary_search
+from tillwatch.skew.windows import SlicedWindow, Total
 
 # True on the rows that can be judged, and the aggregates that count them.
 IS_LABELLED = f"{is_finite('anomaly_score')} AND is_anomaly IN (0, 1)"

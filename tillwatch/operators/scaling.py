@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import Sql, formulas, literal, named, quoted, struct
-from tillwatch.operators.joins import lookup
+from tillwatch.skew.joins import lookup
 
 # A feature whose deviation is below this is constant, and is centred but not divided.
 _LEAST_DEVIATION = 1e-9

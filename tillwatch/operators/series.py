@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import is_finite
 from tillwatch.functions.sql import Sql, formulas, literal, quoted
-from tillwatch.operators.joins import lookup
+from tillwatch.scratch import materialize
 from tillwatch.session import parallelism
-from tillwatch.sources.scratch import materialize
+from tillwatch.skew.joins import lookup
 
 # The share of a series that trains a model; the rest tests it.
 TRAIN_SHARE = 0.8

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.classification import CONFUSION_COUNTS, RATES
 from tillwatch.functions.numeric import is_finite
 from tillwatch.functions.sql import Sql, array, formulas, listed, literal, named, struct
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import (
     AREAS,
     CURVE_RATES,
@@ -24,8 +23,9 @@ from tillwatch.operators.ranking import (
     score_curve,
     with_counts_above,
 )
-from tillwatch.operators.search import binary_search
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import lookup
+from tillwatch.skew.search import binary_search
 
 OUTCOME_COLUMNS = (*CONFUSION_COUNTS, *RATES)
 DECISION_COLUMNS = ("threshold", "threshold_type", *OUTCOME_COLUMNS)

@@ -9,19 +9,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import TXN_DATE, period_start
+from tillwatch.functions.dates import TXN_DATE, period_start, txn_date
 from tillwatch.functions.sql import formulas, named, quoted
+from tillwatch.operators.alerts import daily_queue, main_reasons
 from tillwatch.operators.features import feature_matrix, point_in_time_matrix, refreshed_features
 from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.flags import confusion_matrix, with_rates
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.injection import inject_anomalies
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import AREAS, ranking_metrics
 from tillwatch.operators.series import TRAIN_SHARE, training_size
 from tillwatch.operators.thresholds import Tuning, threshold_report
 from tillwatch.plans.models import AnomalyModel, Detector
-from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.scratch import materialize, scratch_scope
+from tillwatch.skew.joins import lookup
 from tillwatch.sources.tables import Table, read_table
 
 
@@ -77,6 +78,24 @@ def score_feed(feed: DataFrame, stored: DataFrame, model_folder: str) -> DataFra
     return detector.flag(detector.model.score(features))
 
 
+def explained_queue(
+    transactions: DataFrame, model: AnomalyModel | None = None, size: int = 10, reasons: int = 3
+) -> DataFrame:
+    """Each day's most anomalous transactions, with a row for each of their main reasons.
+
+    Without a ``model``, one is fitted on the transactions. Only the queue's rows are explained.
+    """
+    carry = dict.fromkeys(["account_id", "amount", *(model.keys if model else ())])
+    features = materialize(feature_matrix(transactions, [txn_date(), *carry]), "features")
+    model = model or AnomalyModel.fit(features)
+    scores = model.score(features.withColumn("inputs", F.struct(*model.features)))
+    queue = materialize(daily_queue(scores, size), "queue")
+    alerts = queue.select(
+        "txn_date", "alert_rank", "transaction_id", *carry, "anomaly_score", "inputs.*"
+    )
+    return main_reasons(model.explain(alerts), model.features, reasons)
+
+
 def detect_with_holdout(
     transactions: DataFrame,
     model_folder: str | None = None,

@@ -15,7 +15,7 @@ from tillwatch.operators.forest import ForestSettings, fit_forest
 from tillwatch.operators.scaling import apply_scaler, fit_scaler, scaled_features
 from tillwatch.operators.scoring import ForestScorer
 from tillwatch.operators.thresholds import Tuning, threshold_report
-from tillwatch.sources.scratch import scratch_path
+from tillwatch.scratch import scratch_path
 from tillwatch.sources.tables import Table
 
 _SCALER_COLUMNS = ("model_id", "n_rows", "scale")
@@ -65,22 +65,33 @@ class AnomalyModel:
         """The columns that pick a row's scaler and forest."""
         return [name for name in self.scaler.columns if name not in _SCALER_COLUMNS]
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model was fitted on, in order."""
+        return scaled_features(self.scaler)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the features by ``mean_path_length`` and ``anomaly_score``.
 
         Scores lie in (0, 1] and higher is more anomalous. They are null for keys without a model.
         """
-        scored = self.score_by_size(rows, None).withColumn("scores", F.expr("scores[0]"))
-        return scored.select("*", "scores.*").drop("scores")
+        return self._scorer.score(self._scaled(rows))
 
-    def score_by_size(self, rows: DataFrame, tree_counts: Sequence[int] | None) -> DataFrame:
+    def score_by_size(self, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
         """Replace the features by an array of ``scores``, one for each number of first trees."""
-        points = apply_scaler(rows, self.scaler.drop("n_rows"), self.keys)
-        return self._scorer.score(points, tree_counts).drop("model_id")
+        return self._scorer.score_by_size(self._scaled(rows), tree_counts)
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Replace the features by arrays of ``feature_values`` and of their score ``factors``."""
+        with_values = rows.withColumn("feature_values", F.array(*self.features))
+        return self._scorer.explain(self._scaled(with_values))
+
+    def _scaled(self, rows: DataFrame) -> DataFrame:
+        return apply_scaler(rows, self.scaler.drop("n_rows"), self.keys)
 
     @cached_property
     def _scorer(self) -> ForestScorer:
-        return ForestScorer(self.forest, scaled_features(self.scaler))
+        return ForestScorer(self.forest, self.features)
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.kpis import daily_kpis
 from tillwatch.plans.detection import detect
 from tillwatch.plans.loading import CsvOptions, create_transactions_table, run_etl
 from tillwatch.plans.reporting import run_backtest
-from tillwatch.sources.scratch import scratch_scope
+from tillwatch.scratch import scratch_scope
+from tillwatch.skew.joins import lookup
 from tillwatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)

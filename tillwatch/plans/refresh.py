@@ -10,22 +10,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import txn_date
 from tillwatch.operators.features import feature_matrix, refreshed_features
 from tillwatch.operators.feeds import corrections, new_transactions
-from tillwatch.operators.joins import key_set, matching
 from tillwatch.operators.kpis import daily_kpis
 from tillwatch.schema import ID
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import key_set, matching
 from tillwatch.sources.tables import Table
 
 _DATE = ["txn_date"]
 
 
-def build_daily_kpis(kpis: Table, stored: DataFrame) -> None:
-    """Write the KPIs of all dates, none of them marked as ``refreshed``."""
-    kpis.replace(daily_kpis(stored).withColumn("refreshed", F.lit(False)))
-
-
-def refresh_daily_kpis(kpis: Table, stored: DataFrame, feed: DataFrame) -> None:
-    """Recompute the dates that new and corrected transactions arrive on or move away from.
+def refresh_daily_kpis(kpis: Table, stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Recompute the dates that a feed's transactions arrive on or move away from; return them.
 
     Dates left without transactions are removed. Nothing is added to a stored figure, so a rerun
     counts nothing twice.
@@ -40,12 +35,12 @@ def refresh_daily_kpis(kpis: Table, stored: DataFrame, feed: DataFrame) -> None:
     unchanged = on_those_dates.join(changed_ids, ID, "left_anti").select(*changes.columns)
     fresh = materialize(daily_kpis(unchanged.union(changes)), "kpis")
     emptied = dates.join(fresh, _DATE, "left_anti")
-    kpis.upsert(fresh.withColumn("refreshed", F.lit(True)), _DATE, delete=emptied)
+    return kpis.upsert(fresh, _DATE, delete=emptied)
 
 
-def build_features(features: Table, stored: DataFrame) -> None:
+def build_features(features: Table, stored: DataFrame) -> DataFrame:
     """Write the feature matrix of all transactions, none of them marked ``is_new``."""
-    features.replace(feature_matrix(stored, ["account_id", F.lit(False).alias("is_new")]))
+    return features.replace(feature_matrix(stored, ["account_id", F.lit(False).alias("is_new")]))
 
 
 def refresh_features(features: Table, stored: DataFrame, feed: DataFrame) -> DataFrame:

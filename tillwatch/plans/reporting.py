@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.backtests import model_backtest
-from tillwatch.operators.holt_winters import fit_models, forecast_ahead
+from tillwatch.operators.holt_winters import fit_models, forecast_ahead, with_intervals
 from tillwatch.operators.kpis import daily_flows, daily_kpis, daily_net_cash_flow, kpi_summary
 from tillwatch.operators.profiling import profile
 from tillwatch.operators.series import as_arrays, fill_calendar
@@ -38,14 +38,19 @@ def run_backtest(
 def forecast_kpis(
     transactions: DataFrame, keys: Sequence[str] = (), days: int = FORECAST_DAYS
 ) -> DataFrame:
-    """Fit each group's revenue, expense and net cash flow; forecast the days after the table."""
+    """Fit each group's revenue, expense and net cash flow; forecast the days after the table.
+
+    ``lower`` and ``upper`` bound a 95% prediction interval.
+    """
     series_keys = [*keys, "kpi"]
     daily = fill_calendar(daily_flows(transactions, keys), series_keys, "txn_date")
     models = fit_models(as_arrays(daily, series_keys, "txn_date", "kpi_value"), series_keys)
-    return forecast_ahead(models, days).select(
+    return with_intervals(forecast_ahead(models, days)).select(
         *series_keys,
         F.date_add("last_date", F.col("step")).alias("forecast_date"),
         "forecast",
+        "lower",
+        "upper",
         "alpha",
         "beta",
         "gamma",

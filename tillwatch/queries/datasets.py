@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schema
-from tillwatch.sources.scratch import scratch_path
+from tillwatch.scratch import scratch_path
 from tillwatch.sources.tables import Table, stream_parquet
 
 SCHEMAS = {

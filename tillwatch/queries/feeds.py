@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import feeds
 from tillwatch.operators.features import FEATURES
-from tillwatch.operators.joins import lookup, matching
+from tillwatch.operators.kpis import daily_kpis
 from tillwatch.plans import loading, refresh
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, ledger_copy, read, scratch_table
 from tillwatch.schema import DETAIL_COLUMNS, ID
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import lookup, matching
 
 
 def overwrite_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,10 @@ FROM (
 def daily_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily KPIs after the dates that the feed touches were ``refreshed``."""
     kpis, stored = scratch_table(spark, "kpis"), ledger(spark, data_dir)
-    refresh.build_daily_kpis(kpis, stored)
-    refresh.refresh_daily_kpis(kpis, stored, read(spark, data_dir, "txn_feed"))
-    return kpis.read()
+    kpis.replace(daily_kpis(stored))
+    written = refresh.refresh_daily_kpis(kpis, stored, read(spark, data_dir, "txn_feed"))
+    marks = written.select("txn_date", F.lit(True).alias("refreshed"))
+    return kpis.read().join(marks, "txn_date", "left").fillna({"refreshed": False})
 
 
 DAILY_KPI_REFRESH_SQL = f"""

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import backtests, holt_winters, series
-from tillwatch.operators.holt_winters import Smoothing
+from tillwatch.operators.holt_winters import Smoothing, long_enough
 from tillwatch.operators.kpis import daily_net_cash_flow
 from tillwatch.plans.reporting import FORECAST_DAYS, forecast_kpis, run_backtest
 from tillwatch.queries.datasets import ledger, path_of, read, scratch_table
@@ -169,6 +169,13 @@ def holt_winters_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_table(spark, "models").replace(models).drop("last_date")
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every branch's fitted forecast 28 steps ahead with its 95% range, to size a cash reserve."""
+    models = holt_winters.fit_models(long_enough(_branch_series(spark, data_dir)), BRANCH)
+    forecasts = holt_winters.with_intervals(holt_winters.forecast_ahead(models, FORECAST_DAYS))
+    return forecasts.select(*BRANCH, "step", "last_date", "forecast", "lower", "upper")
+
+
 def series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted Holt-Winters against the naive baseline, for every branch."""
     return backtests.model_backtest(_branch_series(spark, data_dir), BRANCH)
@@ -193,4 +200,4 @@ def account_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's revenue, expense and net cash flow for the next four weeks."""
-    return forecast_kpis(ledger(spark, data_dir), ["region"])
+    return forecast_kpis(ledger(spark, data_dir), ["region"]).drop("lower", "upper")

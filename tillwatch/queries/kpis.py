@@ -7,7 +7,7 @@ from tillwatch.operators import kpis
 from tillwatch.plans.reporting import run_kpi_report
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, path_of
-from tillwatch.sources.scratch import scratch_path
+from tillwatch.scratch import scratch_path
 
 
 def credit_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from tillwatch.plans import loading, reporting
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import SCHEMAS, ledger, read
 from tillwatch.schema import DETAIL_COLUMNS, ESSENTIAL_COLUMNS, TRANSACTION_COLUMNS
+from tillwatch.scratch import scratch_path
 from tillwatch.sources.csv_export import read_export, write_export
-from tillwatch.sources.scratch import scratch_path
 
 
 def create_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ FROM ({PROFILE_TABLES_SQL}) WHERE table_name = 'txn_ledger'
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV file's header has the ten columns, and what is missing or extra."""
     headers = extraction.check_headers(read(spark, data_dir, "txn_csv_lines"))
-    return headers.select("file_name", "accepted", "missing_columns", "extra_columns", "data_lines")
+    return headers.select("file_name", *extraction.HEADER_VERDICT)
 
 
 def _fields(line: str) -> str:
@@ -109,6 +109,24 @@ WHERE accepted AND line_no > header_line AND len(cells) <= len(names)
 LOADED_FILES_SQL = f"SELECT * FROM {sql.cleaned(f'({CSV_EXTRACT_SQL})')}"
 
 
+def unread_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that never becomes a record, untouched and with its fault, to be repaired."""
+    lines = read(spark, data_dir, "txn_csv_lines")
+    return extraction.unread_lines(lines, extraction.check_headers(lines))
+
+
+UNREAD_CSV_LINES_SQL = f"""
+SELECT file_name, line_no,
+    CASE WHEN NOT accepted THEN 'refused_file' WHEN line_text = '' THEN 'empty_line'
+        WHEN {_fields("line_text")} IS NULL THEN 'broken_quoting'
+        ELSE 'too_many_fields' END AS fault,
+    line_text
+FROM txn_csv_lines JOIN {_HEADERS} USING (file_name)
+ANTI JOIN ({CSV_EXTRACT_SQL}) USING (file_name, line_no)
+WHERE line_no > header_line
+"""
+
+
 def etl_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each file's lines in a load: refused, skipped, invalid, repeated, loaded."""
     lines = read(spark, data_dir, "txn_csv_lines")

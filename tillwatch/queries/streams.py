@@ -11,7 +11,7 @@ from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, ledger_copy, read, read_stream, scratch_table
 from tillwatch.queries.evaluation import DETECTOR, TUNED_SCORES
 from tillwatch.queries.forecasting import DEFAULT_SMOOTHING_SQL
-from tillwatch.sources.scratch import scratch_path
+from tillwatch.scratch import scratch_path
 from tillwatch.streaming import accounts, forecasts, loading, totals
 from tillwatch.streaming.runner import Run
 

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.filesystem import resolve
+from tillwatch.filesystem import resolve
 
 _PROCESS_FOLDER = f"tillwatch-{uuid.uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)

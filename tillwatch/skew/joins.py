@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillwatch.functions.sql import Sql, formulas, listed, quoted
-from tillwatch.operators.skew import Layout, plan_layout
 from tillwatch.session import max_broadcast_bytes
+from tillwatch.skew.layout import Layout, plan_layout
 
 _WORD_BYTES = "8L"
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import Sql, formulas, literal, named, quoted, struct
-from tillwatch.operators.search import binary_search
 from tillwatch.session import min_task_rows, task_count
+from tillwatch.skew.search import binary_search
 
 # The columns that ``Layout.sliced`` adds: a row's slice, and false where the row is only a copy.
 SLICE, IS_OWN = "_slice", "_is_own"

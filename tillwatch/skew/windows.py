@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import Sql, formulas, listed, named, quoted
-from tillwatch.operators.skew import IS_OWN, SLICE, Layout, group_hash, plan_layout
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.layout import IS_OWN, SLICE, Layout, group_hash, plan_layout
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

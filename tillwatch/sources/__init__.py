@@ -1 +1 @@
-"""Reading and writing: CSV files, stored tables and intermediate results."""
+"""Reading and writing: CSV files and stored tables."""

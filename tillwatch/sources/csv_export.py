@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.schema import TRANSACTIONS
-from tillwatch.sources.versions import list_versions, write_version
+from tillwatch.sources.versions import latest_version, write_version
 
 # RFC 4180 quoting, with padding and microseconds kept.
 _DIALECT = {
@@ -35,8 +35,8 @@ def write_export(transactions: DataFrame, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of the latest complete export. Empty text comes back as null."""
-    exports = list_versions(spark, folder)
-    if not exports:
+    export = latest_version(spark, folder)
+    if export is None:
         raise FileNotFoundError(f"No export in {folder}")
     reader = spark.read.schema(TRANSACTIONS).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(exports[-1].path)
+    return reader.csv(export.path)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.filesystem import enclosing_folder
 from tillwatch.functions.sql import Sql, formulas, literal, named
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.windows import SlicedWindow, Total
-from tillwatch.sources.filesystem import enclosing_folder
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import lookup
+from tillwatch.skew.windows import SlicedWindow, Total
 
 # A line ends in LF or CR LF. A CR anywhere else is text.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}

@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tillwatch.sources.filesystem import is_file, list_names
-from tillwatch.sources.versions import NUMBER_WIDTH, Version, list_versions, write_version
+from tillwatch.filesystem import is_file, names_descending
+from tillwatch.functions.sql import quoted
+from tillwatch.sources.versions import (
+    NUMBER_WIDTH,
+    Version,
+    latest_version,
+    newest_versions,
+    write_version,
+)
 
 _EMPTY, _FULL, _APPEND, _UPSERT_BY = "empty", "full", "append", "upsert-by-"
 _DELETED = "_deleted"
@@ -35,7 +42,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions())
+        return latest_version(self.spark, self.path) is not None
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -93,8 +100,8 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """The sub-folders from before the last full load, for a retention policy to expire."""
         first = self._require_versions()[0].path
-        paths = (f"{self.path}/{name}" for name in list_names(self.spark, self.path))
-        return [path for path in paths if path < first]
+        paths = (f"{self.path}/{name}" for name in names_descending(self.spark, self.path))
+        return sorted(path for path in paths if path < first)
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -118,12 +125,12 @@ class Table:
 
     def current_versions(self) -> list[Version]:
         """The writes that make up the table, oldest first."""
-        versions = self._versions()
-        loads = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        return versions[max(loads, default=0) :]
-
-    def _versions(self) -> list[Version]:
-        return list_versions(self.spark, self.path)
+        versions = []
+        for version in newest_versions(self.spark, self.path):
+            versions.insert(0, version)
+            if version.kind == _FULL:
+                break
+        return versions
 
     def _require_versions(self) -> list[Version]:
         versions = self.current_versions()
@@ -139,7 +146,8 @@ class Table:
         return rows.select(*stored.columns)
 
     def _path_of(self, label: str) -> str | None:
-        return next((version.path for version in self._versions() if version.label == label), None)
+        version = latest_version(self.spark, self.path, label)
+        return version and version.path
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         path = self._path_of(label) if label else None
@@ -150,7 +158,8 @@ class Table:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``Table``, or any plain Parquet file or folder."""
-    return Table(spark, path).read() if list_versions(spark, path) else spark.read.parquet(path)
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
 
 
 def stream_parquet(
@@ -167,7 +176,14 @@ def stream_parquet(
 
 def list_tables(spark: SparkSession, store: str) -> dict[str, str]:
     """The name and path of each table in a folder of tables."""
-    return {name.removesuffix(".parquet"): f"{store}/{name}" for name in list_names(spark, store)}
+    names = sorted(names_descending(spark, store))
+    return {name.removesuffix(".parquet"): f"{store}/{name}" for name in names}
+
+
+def create_views(spark: SparkSession, store: str) -> None:
+    """Give SQL a temporary view of each table in a folder, as it stands now, under its name."""
+    for name, path in list_tables(spark, store).items():
+        read_table(spark, path).createOrReplaceTempView(quoted(name))
 
 
 def _reconcile(base: DataFrame, changes: list[Version]) -> DataFrame:

@@ -5,11 +5,12 @@ the next numbered sub-folder, and counts only once Spark has put its ``_SUCCESS`
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tillwatch.sources.filesystem import list_finished, list_names
+from tillwatch.filesystem import is_file, names_descending
 
 NUMBER_WIDTH = 10
 
@@ -26,21 +27,29 @@ class Version:
     label: str | None
 
 
-def list_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished writes to a folder, oldest first."""
-    matches = (_FOLDER_NAME.fullmatch(name) for name in list_finished(spark, folder))
-    return [Version(f"{folder}/{m[0]}", int(m[1]), m[2], m[3]) for m in matches if m]
+def newest_versions(
+    spark: SparkSession, folder: str, label: str | None = None
+) -> Iterator[Version]:
+    """The finished writes to a folder, or just those with a label, newest first."""
+    for name in names_descending(spark, folder, "[0-9]" * NUMBER_WIDTH + f".*{label or ''}"):
+        match, path = _FOLDER_NAME.fullmatch(name), f"{folder}/{name}"
+        if match and label in (None, match[3]) and is_file(spark, f"{path}/_SUCCESS"):
+            yield Version(path, int(match[1]), match[2], match[3])
+
+
+def latest_version(spark: SparkSession, folder: str, label: str | None = None) -> Version | None:
+    """The newest of those writes, if there is any."""
+    return next(newest_versions(spark, folder, label), None)
 
 
 def write_version(
     spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str, label: str | None = None
 ) -> str:
     """Save to the next sub-folder and return its path. A folder has one writer at a time."""
-    names = list_names(spark, folder)
-    foreign = [name for name in names if not _FOLDER_NAME.fullmatch(name)]
-    if foreign:
-        raise ValueError(f"Refusing to write to {folder}, which holds other data: {foreign[0]}")
-    number = int(names[-1][:NUMBER_WIDTH]) + 1 if names else 1
+    last = next(names_descending(spark, folder), None)
+    if last and not _FOLDER_NAME.fullmatch(last):
+        raise ValueError(f"Refusing to write to {folder}, which holds other data: {last}")
+    number = int(last[:NUMBER_WIDTH]) + 1 if last else 1
     name = f"{number:0{NUMBER_WIDTH}}.{kind}" + ("" if label is None else f".{label}")
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"Labels and keys may hold only letters, digits, '_' and '-': {name}")

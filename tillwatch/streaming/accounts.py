@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.features import AccountFeatures, select_features
 from tillwatch.operators.feeds import valid_messages
-from tillwatch.operators.joins import unseen
 from tillwatch.plans.models import Detector
 from tillwatch.schema import ID
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import unseen
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.deduplication import follow_originals
 from tillwatch.streaming.history import AccountHistory

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import Sql, array, formulas, listed
 from tillwatch.operators.features import AccountFeatures
-from tillwatch.operators.joins import matching
-from tillwatch.sources.scratch import materialize
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import matching
 from tillwatch.sources.tables import Table
 
 # Stored transactions are era 0, and each batch has a higher era than those before it.
@@ -37,10 +37,10 @@ class AccountHistory:
     def describe(self, new: DataFrame) -> DataFrame:
         """The new transactions with their features, each as of its own arrival."""
         arrived = self._contributions(new, self._next_era()).withColumn("is_new", F.lit(True))
-        rows = arrived.unionByName(self._summaries_for(arrived), allowMissingColumns=True)
         # Totals have no place in time. They go first, in any order along which they can be sliced.
         placed = formulas(era="coalesce(era, -1)", ingest_seq="coalesce(ingest_seq, xxhash64(*))")
-        rows = materialize(rows.withColumns(placed), "accounts")
+        earlier = materialize(self._summaries_for(arrived), "summaries")
+        rows = arrived.unionByName(earlier, allowMissingColumns=True).withColumns(placed)
         return self._features.from_contributions(rows).where("is_new").drop("is_new", "era")
 
     def add(self, new: DataFrame, label: str) -> None:

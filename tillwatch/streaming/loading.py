@@ -1,15 +1,16 @@
 """Streams that keep the stored transactions table current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.cleaning import clean, valid_rows
-from tillwatch.operators.extraction import FILE_ORDER, check_headers, read_records, refused_files
+from tillwatch.operators.extraction import FILE_ORDER, check_headers, extract_records, refused_files
 from tillwatch.operators.feeds import valid_messages
-from tillwatch.operators.joins import unseen
 from tillwatch.schema import FILED_TRANSACTIONS, ID, TRANSACTIONS
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import unseen
 from tillwatch.sources.csv_lines import number_lines, stream_text
-from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.deduplication import follow_corrections, follow_originals
 from tillwatch.streaming.runner import Batch, Run
@@ -42,14 +43,18 @@ def load_csv_folder(
     """Load each CSV file that lands in a folder once, noting the file and line of every row.
 
     Files that lack a column go to ``refused`` with the names they lack, and the stream goes on.
+    ``ingest_seq`` goes on from the stored rows, so the other jobs can work on the table.
     """
     table.create(FILED_TRANSACTIONS)
 
     def load(lines: Batch) -> None:
         headers = check_headers(lines.rows)
         refused.append(refused_files(headers), lines.label)
-        cleaned = materialize(clean(read_records(lines.rows, headers), FILE_ORDER), "cleaned")
-        table.append(unseen(cleaned, table.read(), ID), lines.label)
+        cleaned = clean(extract_records(lines.rows, headers), ["ingest_seq", *FILE_ORDER])
+        stored = table.read()
+        last_seq = stored.selectExpr("zeroifnull(max(ingest_seq))").scalar()
+        new = unseen(materialize(cleaned, "cleaned"), stored, ID)
+        table.append(new.withColumn("ingest_seq", F.col("ingest_seq") + last_seq), lines.label)
 
     text = stream_text(spark, source, files_per_batch)
     return run.start(text, load, prepare=lambda scanned: number_lines(scanned, source))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.sources.scratch import materialize, scratch_scope
+from tillwatch.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from tillwatch.functions.money import NET_CASH_FLOW
 from tillwatch.functions.sql import named
 from tillwatch.operators.feeds import valid_messages
 from tillwatch.operators.flags import apply_threshold, confusion_matrix, with_rates
-from tillwatch.operators.joins import matching
 from tillwatch.operators.kpis import KPI_SUMS, account_daily_counts, added_up, kpis_from_sums
 from tillwatch.operators.ranking import labelled
+from tillwatch.skew.joins import matching
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.deduplication import follow_originals
 from tillwatch.streaming.runner import Batch, Run
