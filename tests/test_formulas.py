@@ -1,4 +1,4 @@
-"""Names and values reach SQL formulas unchanged. The hostile texts are made up for the tests."""
+"""The building blocks of SQL formulas. The hostile texts are made up for the tests."""
 
 import math
 
@@ -6,11 +6,19 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import frame, transaction
+from tillwatch.functions.numeric import count_reached
 from tillwatch.functions.sql import literal
 from tillwatch.operators.kpis import daily_type_pivot
 from tillwatch.operators.thresholds import threshold_report
 
 
+@pytest.mark.parametrize("count", [0, 1, 7, 8, 1000])
+def test_binary_search_counts_the_boundaries_reached(spark, count):
+    reached = count_reached(count, lambda index: f"id >= 2 * {index}")
+    placed = spark.range(-3, 2010).selectExpr("id", reached)
+    assert_same_rows(placed, [(x, min(max(x // 2 + 1, 0), count)) for x in range(-3, 2010)])
+
+
 def test_literals_keep_their_value(spark):
     texts = ["", "it's", "back\\", "\\n", "a\nb", "\\%_", "' OR '1' = '1", "\0", "\U0001f9fe"]
     texts += ["${spark.master}", "${env:HOME}", "$1", "--", "/*"]

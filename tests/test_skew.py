@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillwatch.session import MAX_TASK_ROWS, task_count
 from tillwatch.skew.joins import fits_broadcast, lookup, matching, unseen
-from tillwatch.skew.search import binary_search
 from tillwatch.skew.windows import SlicedWindow, Total, Trailing, exact_median
 
 WINDOW = SlicedWindow(
@@ -76,12 +75,6 @@ def test_tasks_grow_with_the_table(spark):
         spark.conf.unset(MAX_TASK_ROWS)
 
 
-@pytest.mark.parametrize("count", [0, 1, 7, 8, 1000])
-def test_binary_search_counts_the_boundaries_reached(spark, count):
-    placed = binary_search(spark.range(-3, 2010), "n", count, lambda i, _: f"id >= 2 * {i}")
-    assert_same_rows(placed, [(x, min(max(x // 2 + 1, 0), count)) for x in range(-3, 2010)])
-
-
 @pytest.mark.usefixtures("either_size")
 def test_exact_median(rows):
     expected = rows.groupBy("key").agg(F.median("value"))
@@ -103,6 +96,20 @@ def test_matching_and_unseen(spark):
     assert_same_rows(unseen(batch, stored, ["id"]), [(10,), (11,)])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_joins_that_cannot_broadcast_spread_a_hot_key(spark):
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "IF(id % 9 = 0, id, 1) AS key")
+    keys = spark.range(10).toDF("key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        matched = matching(rows, keys, ["key"])
+        assert_same_rows(matched, rows.where("key < 10"))
+        assert largest_share(matched) < 0.6
+        assert largest_share(lookup(rows, keys.selectExpr("key", "-key AS value"), ["key"])) < 0.6
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_a_broadcast_is_judged_by_its_bytes(spark):
     assert fits_broadcast(spark.range(1000).select(F.repeat(F.lit("x"), 10).alias("text")))
     wide = F.array(F.struct(F.repeat(F.lit("x"), 100_000).alias("text"))).alias("nested")

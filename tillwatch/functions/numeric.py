@@ -1,6 +1,8 @@
 """General numeric formulas."""
 
-from tillwatch.functions.sql import Sql
+from collections.abc import Callable
+
+from tillwatch.functions.sql import Sql, array
 
 
 def is_finite(value: Sql) -> Sql:
@@ -29,3 +31,13 @@ def hashed_uniform(*parts: Sql) -> Sql:
 def array_mean(values: Sql) -> Sql:
     """The mean of an array of doubles, or null if it is empty."""
     return f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
+
+
+def count_reached(count: int, reaches: Callable[[Sql], Sql]) -> Sql:
+    """How many of ``count`` rising boundaries a row reaches, by binary search.
+
+    ``reaches(index)`` tests the boundary at an index from 0.
+    """
+    strides = array(str(2**power) for power in reversed(range(max(count.bit_length(), 1))))
+    advances = f"found + stride <= {count} AND {reaches('(found + stride - 1)')}"
+    return f"aggregate({strides}, 0, (found, stride) -> IF({advances}, found + stride, found))"

@@ -13,7 +13,6 @@ from tillwatch.functions.numeric import is_finite, ratio_or_zero
 from tillwatch.functions.sql import named
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import lookup
-from tillwatch.skew.search import binary_search
 from tillwatch.skew.windows import SlicedWindow, Total
 
 # True on the rows that can be judged, and the aggregates that count them.
@@ -95,12 +94,7 @@ def approx_ranking_metrics(
     shares = F.from_json(F.lit(share_list), "array<double>")
     quantiles = F.percentile_approx("anomaly_score", shares, 4 * cut_count).alias("cuts")
     cuts = materialize(rows.where("is_anomaly = 1").groupBy(*keys).agg(quantiles), "cuts")
-    placed = binary_search(
-        lookup(rows, cuts, keys),
-        "passed",
-        cut_count,
-        lambda index, _: f"anomaly_score >= get(cuts, {index})",
-    )
+    placed = _with_cuts_passed(lookup(rows, cuts, keys), cut_count)
     bin_number = named(bin="2 * passed - int(anomaly_score <=> get(cuts, passed - 1))")
     bins = placed.groupBy(*keys, *bin_number).agg(*named(**LABEL_COUNTS))
     return _areas_under(with_counts_above(bins, keys, "bin"), keys)
@@ -121,6 +115,15 @@ def with_counts_above(bins: DataFrame, keys: Sequence[str], order: str) -> DataF
     )
 
 
+def _with_cuts_passed(rows: DataFrame, cut_count: int) -> DataFrame:
+    """Search each row's ``cuts`` with one projection per halving, to stay in generated code."""
+    rows = rows.withColumn("passed", F.lit(0))
+    for stride in (2**power for power in reversed(range(cut_count.bit_length()))):
+        advances = f"anomaly_score >= get(cuts, passed + {stride - 1})"
+        rows = rows.withColumn("passed", F.expr(f"IF({advances}, passed + {stride}, passed)"))
+    return rows
+
+
 def _areas_under(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = curve.groupBy(*keys).agg(*named(**CURVE_SUMS))
     return sums.select(*keys, *named(n_positive="positives", n_negative="negatives", **AREAS))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.classification import CONFUSION_COUNTS, RATES
-from tillwatch.functions.numeric import is_finite
+from tillwatch.functions.numeric import count_reached, is_finite
 from tillwatch.functions.sql import Sql, array, formulas, listed, literal, named, struct
 from tillwatch.operators.ranking import (
     AREAS,
@@ -25,7 +25,6 @@ from tillwatch.operators.ranking import (
 )
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import lookup
-from tillwatch.skew.search import binary_search
 
 OUTCOME_COLUMNS = (*CONFUSION_COUNTS, *RATES)
 DECISION_COLUMNS = ("threshold", "threshold_type", *OUTCOME_COLUMNS)
@@ -163,12 +162,9 @@ def _cells(
     """Aggregate rows by cell, and add the outcome of flagging that cell and all above it.
 
     This is the outcome of every step from the cell's ``first_step``, whose grid point is its
-    ``threshold``, to the last one that it reaches. A score is placed by searching the grid points
-    themselves. Dividing by their distance would misplace scores that lie on or next to one.
+    ``threshold``, to the last one that it reaches.
     """
-    placed = binary_search(
-        rows, "points_reached", steps, lambda step, _: f"score >= {_grid_point(step, steps)}"
-    )
+    placed = rows.withColumns(formulas(points_reached=_points_reached(steps)))
     group = [*keys, "low", "high"]
     cells = placed.groupBy(*group, "points_reached").agg(*named(**aggregates))
     downward = f"PARTITION BY {listed(group)} ORDER BY points_reached DESC"
@@ -179,6 +175,23 @@ def _cells(
     )
 
 
+def _points_reached(steps: int) -> Sql:
+    """How many grid points lie at or below ``score``.
+
+    Dividing by their distance can misplace a score on or next to a point, so that guess is checked
+    against the points themselves, which are searched if it fails.
+    """
+
+    def reaches(step: Sql) -> Sql:
+        return f"score >= {_grid_point(step, steps)}"
+
+    guess = f"int(floor(try_divide(score - low, high - low) * {steps - 1}) + 1)"
+    return f"""CASE
+        WHEN score = high THEN {steps}
+        WHEN {reaches(f"({guess} - 1)")} AND NOT {reaches(guess)} THEN {guess}
+        ELSE {count_reached(steps, reaches)} END"""
+
+
 def _grid_point(step: Sql, steps: int) -> Sql:
     last = steps - 1
     return f"IF({step} = {last}, high, low + {step} * ((high - low) / {last}))"

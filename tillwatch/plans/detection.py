@@ -172,7 +172,7 @@ def compare_forest_sizes(
     model = AnomalyModel.fit(features, settings=ForestSettings(trees=tree_counts[-1]))
     scored = model.score_by_size(features, tree_counts)
     scores = (
-        materialize(scored.selectExpr("is_anomaly", "scores.anomaly_score AS by_size"), "scores")
+        materialize(scored.selectExpr("is_anomaly", "scores AS by_size"), "scores")
         .withColumn("sizes", F.lit(tree_counts))
         .selectExpr("*", "inline(arrays_zip(sizes, by_size)) AS (n_trees, anomaly_score)")
         .withColumns(formulas(gap="abs(anomaly_score - element_at(by_size, -1))"))

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numeric import count_reached
 from tillwatch.functions.sql import Sql, formulas, literal, named, quoted, struct
 from tillwatch.session import min_task_rows, task_count
-from tillwatch.skew.search import binary_search
 
 # The columns that ``Layout.sliced`` adds: a row's slice, and false where the row is only a copy.
 SLICE, IS_OWN = "_slice", "_is_own"
@@ -79,16 +79,14 @@ class Layout:
         fields = ["_group BIGINT", *(f"{quoted(name)} {types[name]}" for name in self.order)]
         position_type = f"STRUCT<{', '.join(fields)}>"
         position = f"CAST({_position(self.keys, self.order)} AS {position_type})"
-
-        def is_beyond(index: Sql, stride: int) -> Sql:
-            # Each halving gets only the cuts that it can test, so the plan holds every cut once.
-            text = "[" + ",".join(self.cuts[stride - 1 :: 2 * stride]) + "]"
-            cuts_type = literal(f"ARRAY<{position_type}>")
-            cuts = f"from_json({literal(text)}, {cuts_type}, {_JSON_OPTIONS})"
-            return f"_position > get({cuts}, int({index} DIV {2 * stride}))"
-
-        placed = rows.withColumn("_position", F.expr(f"IF({self.is_hot}, {position}, NULL)"))
-        return binary_search(placed, "_passed", len(self.cuts), is_beyond).drop("_position")
+        as_text, cuts_type = literal(f"[{','.join(self.cuts)}]"), literal(f"ARRAY<{position_type}>")
+        cuts = f"from_json({as_text}, {cuts_type}, {_JSON_OPTIONS})"
+        passed = count_reached(len(self.cuts), lambda index: f"_position > get({cuts}, {index})")
+        return (
+            rows.withColumns(formulas(_position=f"IF({self.is_hot}, {position}, NULL)"))
+            .withColumns(formulas(_passed=f"IF(_position IS NULL, 0, {passed})"))
+            .drop("_position")
+        )
 
 
 def group_hash(keys: Sequence[str]) -> Sql:

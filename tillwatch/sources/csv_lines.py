@@ -1,7 +1,6 @@
 """Text files as a table of numbered lines. Large files are read in parallel splits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.filesystem import enclosing_folder
 from tillwatch.functions.sql import Sql, formulas, literal, named
@@ -13,9 +12,6 @@ from tillwatch.skew.windows import SlicedWindow, Total
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _NO_RETURN = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
 
-# Scans spell a local path "file:///a", and folder listings "file:/a".
-_EMPTY_AUTHORITY = r"\A(\w+):///"
-
 # A quote that stays open for this many lines is taken for a stray one.
 MAX_LINES_PER_RECORD = 10_000
 
@@ -43,15 +39,20 @@ def number_lines(scanned: DataFrame, source: str, multiline: bool = False) -> Da
     lines of the file's earlier splits. Only one row per split is shuffled. The places are written
     down first, because another scan might cut the files differently.
     """
-    placed = materialize(scanned.withColumn("place", F.monotonically_increasing_id()), "lines")
-    split = ["file_path", "split_start"]
-    spans = placed.groupBy(*split).agg(*named(size="count(*)", last_place="max(place)"))
-    per_split = named(
+    places = named(
         file_name=_relative_name(enclosing_folder(scanned.sparkSession, source)),
-        shift="sum(size) OVER (PARTITION BY file_path ORDER BY split_start) - last_place",
+        task="spark_partition_id()",
+        split="xxhash64(file_path, split_start)",
+        place="monotonically_increasing_id()",
+    )
+    placed = materialize(scanned.select(*places, "split_start", "line_text"), "lines")
+    # Two numbers name a split, so that the shifts of a million splits can still be broadcast.
+    split = ["task", "split"]
+    spans = placed.groupBy(*split, "file_name", "split_start").agg(
+        *named(size="count(*)", last_place="max(place)")
     )
-    shifts = materialize(spans.select(*split, *per_split), "splits")
-    lines = lookup(placed, shifts, split).selectExpr(
+    shift = named(shift="sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_place")
+    lines = lookup(placed, materialize(spans.select(*split, *shift), "splits"), split).selectExpr(
         "file_name", "place + shift AS line_no", "line_text"
     )
     return (_join_quoted(lines) if multiline else lines).withColumns(formulas(line_text=_NO_RETURN))
@@ -66,11 +67,12 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 
 def _relative_name(folder: str) -> Sql:
-    # The path is a URI, in which "+" is itself and not a space.
-    decoded = "url_decode(replace(file_path, '+', '%2B'))"
-    path = f"regexp_replace({decoded}, {literal(_EMPTY_AUTHORITY)}, '$1:/')"
-    prefix = literal(folder.rstrip("/") + "/")
-    return f"IF(startswith({path}, {prefix}), substr({path}, length({prefix}) + 1), {path})"
+    """The part of ``file_path`` after the folder, or all of it if the source was a pattern."""
+    # The path is a URI, in which "+" is itself, and whose scheme may have one slash or three.
+    path = "IF(contains(file_path, '%'), url_decode(replace(file_path, '+', '%2B')), file_path)"
+    prefix = literal(folder.partition(":")[2].strip("/") + "/")
+    start = f"nullif(locate({prefix}, {path}), 0) + length({prefix})"
+    return f"substr({path}, coalesce({start}, 1))"
 
 
 def _join_quoted(lines: DataFrame) -> DataFrame:
