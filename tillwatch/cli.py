@@ -224,11 +224,19 @@ def run_nightly(
 
 
 @_command
-def watch_folder(spark: SparkSession, source: str, store: str, every: str | None) -> None:
+def watch_folder(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    every: str | None,
+    multiline: bool,
+    date_format: str | None,
+) -> None:
     """Load each CSV file that lands in a folder into the store's transactions, once."""
     table, refused = Table(spark, f"{store}/transactions"), Table(spark, f"{store}/refused_files")
     run = Run(f"{store}/_progress/folder", every)
-    load_csv_folder(spark, source, table, refused, run).awaitTermination()
+    options = CsvOptions(multiline=multiline, date_format=date_format)
+    load_csv_folder(spark, source, table, refused, run, options).awaitTermination()
 
 
 @_command

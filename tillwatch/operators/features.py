@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from tillwatch.functions.dates import TXN_DATE, on_circle, txn_date
 from tillwatch.functions.numeric import ratio_or_zero
 from tillwatch.functions.sql import formulas, named
-from tillwatch.schema import TRANSACTIONS
+from tillwatch.scratch import materialize
 from tillwatch.skew.joins import matching
 from tillwatch.skew.windows import SlicedWindow, Total, Trailing
 
@@ -36,6 +36,9 @@ HABIT_COLUMNS = ("txn_count", "txn_per_day", "merchant_freq", "category_freq", "
 LOAD_ORDER = ("ingest_seq", "transaction_id")
 TIME_ORDER = ("transaction_date", "transaction_id")
 
+# The columns of a transaction that its features depend on.
+_INPUT_COLUMNS = (*LOAD_ORDER, "transaction_date", "account_id", "amount", "merchant", "category")
+
 # How many of an account's latest transactions make up the rolling frame.
 ROLLING_ROWS = 10
 
@@ -141,9 +144,10 @@ def refreshed_features(stored: DataFrame, new: DataFrame, carry: Sequence[str] =
 
     An account's new rows follow its stored ones, whatever their ``ingest_seq``.
     """
-    earlier = matching(stored, new, ["account_id"])
-    history = earlier.selectExpr(*TRANSACTIONS.names, "false AS is_new").union(
-        new.selectExpr(*TRANSACTIONS.names, "true AS is_new")
+    inputs = list(dict.fromkeys([*_INPUT_COLUMNS, *carry]))
+    earlier = matching(stored.select(*inputs), new, ["account_id"])
+    history = earlier.selectExpr("*", "false AS is_new").union(
+        new.select(*inputs).selectExpr("*", "true AS is_new")
     )
     columns = list(dict.fromkeys(["account_id", "is_new", *carry]))
-    return feature_matrix(history, columns, ["is_new", *LOAD_ORDER])
+    return feature_matrix(materialize(history, "history"), columns, ["is_new", *LOAD_ORDER])

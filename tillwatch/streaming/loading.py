@@ -1,5 +1,7 @@
 """Streams that keep the stored transactions table current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.operators.cleaning import clean, valid_rows
 from tillwatch.operators.extraction import FILE_ORDER, check_headers, extract_records, refused_files
 from tillwatch.operators.feeds import valid_messages
+from tillwatch.plans.loading import CsvOptions
 from tillwatch.schema import FILED_TRANSACTIONS, ID, TRANSACTIONS
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import unseen
@@ -38,6 +41,7 @@ def load_csv_folder(
     table: Table,
     refused: Table,
     run: Run,
+    options: CsvOptions = CsvOptions(),
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Load each CSV file that lands in a folder once, noting the file and line of every row.
@@ -49,15 +53,16 @@ def load_csv_folder(
 
     def load(lines: Batch) -> None:
         headers = check_headers(lines.rows)
-        refused.append(refused_files(headers), lines.label)
-        cleaned = clean(extract_records(lines.rows, headers), ["ingest_seq", *FILE_ORDER])
+        refused.append(refused_files(headers, options.strict), lines.label)
+        records = extract_records(lines.rows, headers)
+        cleaned = clean(records, ["ingest_seq", *FILE_ORDER], options.date_format)
         stored = table.read()
         last_seq = stored.selectExpr("zeroifnull(max(ingest_seq))").scalar()
         new = unseen(materialize(cleaned, "cleaned"), stored, ID)
         table.append(new.withColumn("ingest_seq", F.col("ingest_seq") + last_seq), lines.label)
 
-    text = stream_text(spark, source, files_per_batch)
-    return run.start(text, load, prepare=lambda scanned: number_lines(scanned, source))
+    as_lines = partial(number_lines, source=source, multiline=options.multiline)
+    return run.start(stream_text(spark, source, files_per_batch), load, prepare=as_lines)
 
 
 def upsert_feed(feed: DataFrame, table: Table, run: Run) -> StreamingQuery:
