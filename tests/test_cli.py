@@ -51,6 +51,11 @@ def test_table_upkeep(command, table_at):
     assert "rolling_zscore" in command("features ~/watched/transactions ~/watched/features")
 
 
+def test_a_missing_table_is_reported_without_a_traceback(command):
+    with pytest.raises(SystemExit, match="No table at"):
+        command("merge ~/feed ~/absent")
+
+
 def test_feed_streams(command, table_at):
     command("watch-corrections ~/feed ~/live")
     command("watch-kpis ~/feed ~/live")

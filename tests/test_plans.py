@@ -1,9 +1,13 @@
 """The physical plans keep the shapes on which their speed at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
+from tillwatch.functions.dates import around_dates
 from tillwatch.queries import evaluation, features, forecasting, kpis, loading
 from tillwatch.schema import ID
 from tillwatch.skew.joins import unseen
@@ -33,6 +37,16 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(transaction_type,credit)" in plan and "merchant" not in plan
 
 
+def test_ranges_around_dates_reach_the_scan_and_miss_no_row(ledger, plan_of):
+    dates = [date(2024, 3, 10), date(2024, 3, 13), date(2024, 6, 1), date(2024, 6, 2)]
+    nearby = ledger.where(around_dates(dates, max_ranges=2))
+    day = F.to_date("transaction_date")
+    assert_same_rows(nearby, ledger.where(day.between(*dates[:2]) | day.between(*dates[2:])))
+    assert "LessThanOrEqual(transaction_date,2024-03-13T23:59:59.999999)" in plan_of(nearby)
+    assert ledger.where(around_dates([date.min, date.max], 1)).count() == ledger.count()
+    assert ledger.where(around_dates([])).isEmpty()
+
+
 def test_cells_are_parsed_once_and_ids_merged_before_the_shuffle(spark, small_dir, plan_of):
     plan = plan_of(loading.clean_transactions(spark, small_dir))
     assert plan.count("regexp_extract(") == count("Exchange", plan) == 1

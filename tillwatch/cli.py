@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import feeds
+from tillwatch.operators.cleaning import MissingColumnsError
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.thresholds import Tuning, threshold_report
 from tillwatch.plans import detection, loading, nightly, refresh, reporting
@@ -267,9 +268,13 @@ def watch_feed(
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(_parser().parse_args(argv))
+    job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = options.pop("job")(SparkSession.getActiveSession() or get_session(), **options)
+    try:
+        result = job(SparkSession.getActiveSession() or get_session(), **options)
+    except (MissingColumnsError, FileNotFoundError) as error:
+        raise SystemExit(f"tillwatch: {error}") from error
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)
 

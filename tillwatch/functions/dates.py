@@ -1,5 +1,9 @@
 """Calendar formulas on wall-clock timestamps; the session's time zone plays no part."""
 
+from collections.abc import Iterable
+from datetime import date
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +23,21 @@ def period_start(unit: str, timestamp: str = "transaction_date") -> Column:
     return F.expr(f"trunc(CAST({quoted(timestamp)} AS DATE), {literal(unit)}) AS {quoted(unit)}")
 
 
+def around_dates(dates: Iterable[date], max_ranges: int = 32) -> Sql:
+    """True at least for the transactions on these dates, in a form that reaches a Parquet scan.
+
+    The dates are covered by ranges of time that leave out the widest gaps between them.
+    """
+    dates = sorted(dates)
+    gaps = [(before, after) for before, after in pairwise(dates) if (after - before).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[1] - gap[0], reverse=True)[: max_ranges - 1]
+    ranges = [
+        f"transaction_date BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last} 23:59:59.999999'"
+        for first, last in batched(chain(dates[:1], *sorted(widest), dates[-1:]), 2)
+    ]
+    return " OR ".join(ranges) or "false"
+
+
 def on_circle(name: str, position: Sql, cycle: int) -> dict[str, Sql]:
     """Sine and cosine of a position in a cycle, so that its end lies next to its start."""
     angle = f"2 * pi() * {position} / {cycle}"

@@ -165,8 +165,8 @@ def _cells(
     ``threshold``, to the last one that it reaches.
     """
     placed = rows.withColumns(formulas(points_reached=_points_reached(steps)))
-    group = [*keys, "low", "high"]
-    cells = placed.groupBy(*group, "points_reached").agg(*named(**aggregates))
+    cells = placed.groupBy(*keys, "low", "high", "points_reached").agg(*named(**aggregates))
+    group = list(keys) or ["low", "high"]
     downward = f"PARTITION BY {listed(group)} ORDER BY points_reached DESC"
     return _with_outcome(
         with_counts_above(cells, group, "points_reached")

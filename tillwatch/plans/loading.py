@@ -70,7 +70,8 @@ def run_etl(
     # Unlike a count, a maximum is not inflated when Spark repeats a task.
     numbering = Observation()
     records = extract_records(lines, headers).observe(numbering, F.max("ingest_seq").alias("last"))
-    stored = Table(spark, table).replace(clean(records, date_format=options.date_format))
+    cleaned = clean(records, date_format=options.date_format)
+    stored = Table(spark, table).replace(_in_date_order(cleaned))
     report = LoadReport(numbering.get.get("last") or 0, stored.count(), refused)
     logger.info("Extracted %d records and loaded %d", report.extracted_rows, report.loaded_rows)
     return report
@@ -84,7 +85,7 @@ def quarantine(raw: DataFrame, table: str) -> DataFrame:
 def reload_table(table: Table, transactions: DataFrame) -> None:
     """Replace all rows by typed transactions. A load that repeats an id changes nothing."""
     rows = require_columns(transactions, TRANSACTIONS.names).to(TRANSACTIONS)
-    table.replace(require_unique_ids(rows))
+    table.replace(_in_date_order(require_unique_ids(rows)))
 
 
 def merge_new(table: Table, feed: DataFrame) -> DataFrame:
@@ -95,3 +96,8 @@ def merge_new(table: Table, feed: DataFrame) -> DataFrame:
 def apply_corrections(table: Table, feed: DataFrame) -> DataFrame:
     """Make the feed's latest valid version of each transaction the stored one, and return those."""
     return table.upsert(corrections(feed), ID)
+
+
+def _in_date_order(transactions: DataFrame) -> DataFrame:
+    """Sort each file by date, which needs no shuffle and lets scans skip unwanted dates."""
+    return transactions.sortWithinPartitions("transaction_date")

@@ -7,7 +7,7 @@ apply the feed to the transactions last. After a stop at any point, the same ste
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import txn_date
+from tillwatch.functions.dates import around_dates, txn_date
 from tillwatch.operators.features import feature_matrix, refreshed_features
 from tillwatch.operators.feeds import corrections, new_transactions
 from tillwatch.operators.kpis import daily_kpis
@@ -31,7 +31,9 @@ def refresh_daily_kpis(kpis: Table, stored: DataFrame, feed: DataFrame) -> DataF
     dates = replaced.select(txn_date()).union(changes.select(txn_date())).distinct()
     dates = materialize(dates, "dates")
 
-    on_those_dates = matching(stored.withColumn("txn_date", txn_date()), dates, _DATE)
+    # The list of dates is bounded by the calendar, and lets the scan skip the other dates.
+    nearby = stored.where(around_dates(day for (day,) in dates.collect()))
+    on_those_dates = matching(nearby.withColumn("txn_date", txn_date()), dates, _DATE)
     unchanged = on_those_dates.join(changed_ids, ID, "left_anti").select(*changes.columns)
     fresh = materialize(daily_kpis(unchanged.union(changes)), "kpis")
     emptied = dates.join(fresh, _DATE, "left_anti")
