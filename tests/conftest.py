@@ -24,7 +24,8 @@ SHORT_JOB_OPTIONS = (
 def spark() -> SparkSession:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
             # Tests run many tiny jobs, which neither fill large pages nor repay deep compilation.
             "spark.buffer.pageSize": "1m",

@@ -67,6 +67,7 @@ class Layout:
         rows = self._with_cuts_passed(rows)
         if not self.overlaps:
             return rows.withColumnRenamed("_passed", SLICE).withColumn(IS_OWN, F.lit(True))
+        # Cuts come in pairs, so a row that has passed an odd number lies in an overlap.
         with_copy = "explode(IF(_passed % 2 = 1, array(true, false), array(true)))"
         return (
             rows.withColumn(IS_OWN, F.expr(with_copy))
@@ -111,15 +112,16 @@ def plan_layout(
 
     slice_rows = row_count / min(_SLICES_PER_TASK * tasks, _MAX_SLICES, row_count)
     hot_rows = max(slice_rows * _SLICES_PER_TASK / 2, min_task_rows(spark)) if keys else 0
+    # A slice spans ``spacing`` samples, which must be more than those in its overlap.
     wanted_spacing = max(_SAMPLES_PER_SLICE, _ROWS_PER_COPY * overlap)
     spacing = max(min(wanted_spacing, int(slice_rows)), overlap + 1)
     fraction = min(spacing / slice_rows, 1.0)
 
+    ends_slice_or_starts_overlap = f"rank % {spacing} IN (0, {spacing - overlap})"
     cuts = sorted(
         _ranked_sample(rows, keys, order, fraction)
         .where(f"samples > {literal(hot_rows * fraction)}")
-        .where(f"rank <= samples - samples % {spacing}")
-        .where(f"rank % {spacing} IN (0, {spacing - overlap})")
+        .where(f"{ends_slice_or_starts_overlap} AND rank <= samples - samples % {spacing}")
         .selectExpr("position._group", "rank", f"to_json(position, {_JSON_OPTIONS})")
         .collect()
     )
