@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillwatch.functions.dates import around_dates
+from tillwatch.operators.backtests import setting_errors
+from tillwatch.operators.series import as_arrays
 from tillwatch.queries import evaluation, features, forecasting, kpis, loading
 from tillwatch.schema import ID
 from tillwatch.skew.joins import unseen
@@ -53,8 +55,24 @@ def test_cells_are_parsed_once_and_ids_merged_before_the_shuffle(spark, small_di
     assert "partial_min_by" in plan
 
 
-def test_a_series_is_fitted_once(spark, small_dir, plan_of):
-    plan = plan_of(forecasting.series_backtest(spark, small_dir))
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasting.series_backtest,
+        forecasting.holt_winters_forecast,
+        forecasting.forecast_intervals,
+        forecasting.forecast_error_alerts,
+        forecasting.rolling_origin_backtest,
+    ],
+)
+def test_a_series_is_modelled_once(spark, small_dir, plan_of, query):
+    plan = plan_of(query(spark, small_dir))
+    assert count("ArrowEvalPython", plan) == plan.count("apply(") == 1
+
+
+def test_all_settings_share_one_pass_over_a_series(ledger, plan_of):
+    series = as_arrays(ledger, ["account_id"], "ingest_seq", "amount")
+    plan = plan_of(setting_errors(series, ["account_id"], forecasting.SHARED_SETTINGS))
     assert count("ArrowEvalPython", plan) == plan.count("apply(") == 1
 
 

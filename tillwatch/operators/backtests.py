@@ -102,30 +102,39 @@ def rolling_origin_backtest(
     )
 
 
-def compare_settings(
+def setting_errors(
     series: DataFrame,
     keys: Sequence[str],
     settings: Sequence[Smoothing],
     train_share: float = TRAIN_SHARE,
     period: int = WEEK,
 ) -> DataFrame:
-    """For each setting, the median MAPE and the mean absolute error over all series."""
+    """The held-out ``mape`` and ``mae`` of each long enough series, by index of ``setting``."""
     forecast = forecast_at("state", "index + 1")
-    errors = materialize(
+    errors = named(
+        mape=f"avg({percentage_error('actual', forecast)})", mae=f"avg(abs(actual - {forecast}))"
+    )
+    return (
         long_enough(_split(series, train_share), period, "train")
         .withColumn("states", final_states("train", settings, period))
-        .selectExpr("*", "posexplode(states) AS (setting, state)")
+        # For a plain posexplode, Spark would compute the states twice: first to see if any exist.
+        .selectExpr("*", "posexplode_outer(states) AS (setting, state)")
         .selectExpr("*", "posexplode(test) AS (index, actual)")
         .groupBy(*keys, "setting")
-        .agg(
-            *named(
-                mape=f"avg({percentage_error('actual', forecast)})",
-                mae=f"avg(abs(actual - {forecast}))",
-            )
-        )
-        .drop(*keys),
-        "errors",
+        .agg(*errors)
     )
+
+
+def compare_settings(
+    series: DataFrame,
+    keys: Sequence[str],
+    settings: Sequence[Smoothing],
+    train_share: float = TRAIN_SHARE,
+    period: int = WEEK,
+) -> DataFrame:
+    """For each setting, the median MAPE and the mean absolute error over all series."""
+    by_series = setting_errors(series, keys, settings, train_share, period)
+    errors = materialize(by_series.drop(*keys), "errors")
     means = errors.groupBy("setting").agg(*named(n="count(*)", mean_mae="avg(mae)"))
     listed = series.sparkSession.createDataFrame(
         pa.Table.from_pylist([{"setting": i, **one._asdict()} for i, one in enumerate(settings)])

@@ -37,6 +37,19 @@ class Detection:
     """The stored confusion counts, rates and curve areas of the flags."""
 
 
+def train_detector(
+    transactions: DataFrame,
+    model_folder: str | None = None,
+    keys: Sequence[str] = (),
+    settings: ForestSettings = ForestSettings(),
+    tuning: Tuning = Tuning(),
+) -> Detector:
+    """Fit, tune and store the detector of ``detect``, without keeping each transaction's score."""
+    features = materialize(feature_matrix(transactions, [*keys, "is_anomaly"]), "features")
+    model = AnomalyModel.fit(features, model_folder, keys, settings)
+    return Detector.tune(model, model.score(features), tuning)
+
+
 def detect(
     transactions: DataFrame,
     model_folder: str | None = None,

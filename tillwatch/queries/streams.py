@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.features import HABIT_COLUMNS, ROLLING_COLUMNS, AccountFeatures
 from tillwatch.operators.kpis import KPI_COLUMNS
 from tillwatch.operators.thresholds import tune_thresholds
-from tillwatch.plans.detection import detect
+from tillwatch.plans.detection import train_detector
 from tillwatch.plans.models import Detector
 from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, ledger_copy, read, read_stream, scratch_table
@@ -126,7 +126,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving transaction, scored and flagged by a detector trained on the ledger."""
     feed, stored = read_stream(spark, data_dir, "txn_feed"), ledger(spark, data_dir)
     model_folder = scratch_path(spark, "model")
-    detect(stored, model_folder)
+    train_detector(stored, model_folder)
     detector, run = Detector.load(spark, model_folder), _fresh_run(spark)
     history, scores, alerts = (scratch_table(spark, of) for of in ("history", "scores", "alerts"))
     accounts.raise_alerts(feed, stored, detector, history, scores, alerts, run).awaitTermination()

@@ -22,8 +22,9 @@ _SAMPLES_PER_SLICE = 32
 # Where slices overlap, about one row in this many is copied.
 _ROWS_PER_COPY = 16
 
-# Bounds the sample and the list of cuts, whatever the size of the table.
+# These bound the list of cuts and the sample, whatever the size of the table.
 _MAX_SLICES = 32_768
+_MAX_SAMPLES = 2_000_000
 
 # By default Spark writes only milliseconds.
 _JSON_OPTIONS = f"""map('timestampNTZFormat', {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")})"""
@@ -110,35 +111,33 @@ def plan_layout(
     if tasks == 1 or row_count == 0:
         return Layout(keys, order, tasks)
 
-    slice_rows = row_count / min(_SLICES_PER_TASK * tasks, _MAX_SLICES, row_count)
+    slices = min(_SLICES_PER_TASK * tasks, _MAX_SLICES, row_count)
+    slice_rows = row_count / slices
     hot_rows = max(slice_rows * _SLICES_PER_TASK / 2, min_task_rows(spark)) if keys else 0
     # A slice spans ``spacing`` samples, which must be more than those in its overlap.
     wanted_spacing = max(_SAMPLES_PER_SLICE, _ROWS_PER_COPY * overlap)
-    spacing = max(min(wanted_spacing, int(slice_rows)), overlap + 1)
+    spacing = max(min(wanted_spacing, min(row_count, _MAX_SAMPLES) // slices), overlap + 1)
     fraction = min(spacing / slice_rows, 1.0)
 
-    ends_slice_or_starts_overlap = f"rank % {spacing} IN (0, {spacing - overlap})"
-    cuts = sorted(
-        _ranked_sample(rows, keys, order, fraction)
-        .where(f"samples > {literal(hot_rows * fraction)}")
-        .where(f"{ends_slice_or_starts_overlap} AND rank <= samples - samples % {spacing}")
-        .selectExpr("position._group", "rank", f"to_json(position, {_JSON_OPTIONS})")
+    hot_groups = sorted(
+        rows.select(*keys, *order)
+        .sample(fraction, seed=0)
+        .groupBy(*named(_group=group_hash(keys)))
+        .agg(*named(samples=f"sort_array(collect_list({_position(keys, order)}))"))
+        .where(f"size(samples) >= {max(int(hot_rows * fraction) + 1, spacing)}")
+        .selectExpr("_group", _cuts_among("samples", spacing, overlap))
         .collect()
     )
-    hot_groups = sorted({group for group, _, _ in cuts})
-    return Layout(keys, order, tasks, hot_groups, [cut for _, _, cut in cuts], overlap > 0)
-
-
-def _ranked_sample(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: float
-) -> DataFrame:
-    """The ``position`` of each sampled row, and its ``rank`` among its group's ``samples``."""
-    in_order = "PARTITION BY position._group ORDER BY position"
-    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    sample = rows.select(*keys, *order).sample(fraction, seed=0)
-    return sample.select(named(position=_position(keys, order))).withColumns(
-        formulas(rank=f"row_number() OVER ({in_order})", samples=f"count(*) OVER ({whole})")
-    )
+    cuts = [cut for _, own_cuts in hot_groups for cut in own_cuts]
+    return Layout(keys, order, tasks, [group for group, _ in hot_groups], cuts, overlap > 0)
+
+
+def _cuts_among(samples: Sql, spacing: int, overlap: int) -> Sql:
+    """Of a group's sorted samples, those that end a whole slice or precede its overlap, as JSON."""
+    in_whole_slice = f"i < size({samples}) - size({samples}) % {spacing}"
+    is_cut = f"(i + 1) % {spacing} IN (0, {spacing - overlap})"
+    cuts = f"filter({samples}, (_, i) -> {in_whole_slice} AND {is_cut})"
+    return f"transform({cuts}, cut -> to_json(cut, {_JSON_OPTIONS}))"
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Sql:
