@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import count_reached
 from tillwatch.functions.sql import Sql, formulas, literal, named, quoted, struct
 from tillwatch.session import min_task_rows, task_count
 
@@ -77,18 +76,24 @@ class Layout:
         )
 
     def _with_cuts_passed(self, rows: DataFrame) -> DataFrame:
+        """Add ``_passed``, the number of cuts before a hot row, one binary digit at a time.
+
+        Each digit is a projection of its own, which keeps the search in generated code. It gets
+        only the cuts that it can test, so the plan holds every cut once.
+        """
         types = dict(rows.dtypes)
         fields = ["_group BIGINT", *(f"{quoted(name)} {types[name]}" for name in self.order)]
         position_type = f"STRUCT<{', '.join(fields)}>"
         position = f"CAST({_position(self.keys, self.order)} AS {position_type})"
-        as_text, cuts_type = literal(f"[{','.join(self.cuts)}]"), literal(f"ARRAY<{position_type}>")
-        cuts = f"from_json({as_text}, {cuts_type}, {_JSON_OPTIONS})"
-        passed = count_reached(len(self.cuts), lambda index: f"_position > get({cuts}, {index})")
-        return (
-            rows.withColumns(formulas(_position=f"IF({self.is_hot}, {position}, NULL)"))
-            .withColumns(formulas(_passed=f"IF(_position IS NULL, 0, {passed})"))
-            .drop("_position")
-        )
+        cuts_type = literal(f"ARRAY<{position_type}>")
+
+        start = formulas(_position=f"IF({self.is_hot}, {position}, NULL)", _passed="0")
+        rows = rows.withColumns(start)
+        for stride in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
+            as_text = literal(f"[{','.join(self.cuts[stride - 1 :: 2 * stride])}]")
+            cut = f"get(from_json({as_text}, {cuts_type}, {_JSON_OPTIONS}), _passed)"
+            rows = rows.withColumns(formulas(_passed=f"2 * _passed + IF(_position > {cut}, 1, 0)"))
+        return rows.drop("_position")
 
 
 def group_hash(keys: Sequence[str]) -> Sql:
