@@ -6,7 +6,7 @@ spread over all tasks. The one shuffle that follows only puts finished turns in
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.functions.sql import formulas, literal, named, struct
 from tillwatch.llm.chat_template import ChatTemplate
+from tillwatch.llm.frames import map_rows
 
 _RENDERED = pa.schema(
     {"text": pa.string(), "start": pa.int32(), "stop": pa.int32(), "escaped": pa.bool_()}
@@ -30,7 +31,6 @@ _AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
-_AUDITS_PER_BATCH = 4096
 
 
 def format_conversations(
@@ -91,18 +91,12 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     task reads a conversation's parts in order, a batch at a time.
     """
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        audits = (
-            {"conv_id": conv_id, **_read_back(own, template)}
-            for conv_id, own in groupby(parts, itemgetter("conv_id"))
-        )
-        for some in batched(audits, _AUDITS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), _AUDIT)
+    def audit(parts: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(parts, itemgetter("conv_id")):
+            yield {"conv_id": conv_id, **_read_back(own, template)}
 
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    readable = in_order.select("conv_id", "formatted", "loss_spans")
-    return readable.mapInArrow(audit, from_arrow_schema(_AUDIT))
+    return map_rows(in_order.select("conv_id", "formatted", "loss_spans"), audit, _AUDIT)
 
 
 def _read_back(parts: Iterable[dict], template: ChatTemplate) -> dict:

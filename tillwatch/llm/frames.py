@@ -1,10 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.functions.sql import Sql, formulas, named
 from tillwatch.scratch import scratch_path, scratch_scope
@@ -16,6 +19,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS_PER_TASK = 2
 _MIN_ROWS_PER_SALT = 64
 
+_ROWS_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -53,6 +58,24 @@ def unpacked(rows: DataFrame, **outputs: Sql) -> DataFrame:
     return rows.select(*(columns | dict(zip(outputs, named(**outputs)))).values())
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition's rows, in order, through a function; they travel as Arrow batches."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (
+            row
+            for batch in batches
+            for first in range(0, len(batch), _ROWS_AT_ONCE)
+            for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist()
+        )
+        for made in batched(function(given), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(made), schema)
+
+    return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once into the shared folder, where the loss of an executor cannot touch them."""
     return _store(rows, scratch_path(rows.sparkSession, name))

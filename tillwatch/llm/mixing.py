@@ -47,12 +47,14 @@ def source_rates(
     return lookup(sizes, totals).select("source", "size", *named(weight=weight, rate=rate))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool = True
+) -> DataFrame:
     """Every document as often as it draws at its source's ``rate``, in one random order.
 
-    ``rates`` has one row per ``source``, as from ``source_rates``; other sources are left out. The
-    result adds ``copy``, which counts a document's rows from 0, and ``position``, from 0 to 1, by
-    which partitions and their rows are sorted. Each copy has a position of its own.
+    ``rates`` has one row per ``source``, as from ``source_rates``; other sources are left out.
+    ``annotate`` adds ``copy``, which counts a document's rows from 0, and ``position``, from 0 to
+    1, by which partitions and their rows are sorted. Each copy has a position of its own.
 
     Rows with the same id draw alike, and rows without one draw by their text. Null and empty texts
     are replicated like any other. An empty table stays empty.
@@ -73,10 +75,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         runs = runs.repartition(tasks, "draw", "first_copy")
     last_copy = f"least(first_copy + {_COPIES_PER_TASK}, copies) - 1"
     replicated = runs.withColumns(formulas(copy=f"explode(sequence(first_copy, {last_copy}))"))
-    mixed = unpacked(replicated, copy="copy", position=unit_interval("xxhash64(draw, copy)"))
+    placed = replicated.withColumns(formulas(position=unit_interval("xxhash64(draw, copy)")))
     # Positions are uniform, so equal ranges balance the tasks without a pass to sample them.
-    task = (mixed["position"] * tasks).cast("int")
-    return mixed.repartitionById(tasks, task).sortWithinPartitions("position")
+    task = (placed["position"] * tasks).cast("int")
+    shuffled = placed.repartitionById(tasks, task).sortWithinPartitions("position")
+    return unpacked(shuffled, copy="copy", position="position") if annotate else unpacked(shuffled)
 
 
 def poisson_quantile(probability: Sql, mean: Sql) -> Sql:
