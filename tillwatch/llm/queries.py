@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.sql import named
 from tillwatch.llm import bpe, line_dedup, mixing, quality, search, sharding
+from tillwatch.llm.jaccard_join import JaccardJoin
+from tillwatch.llm.passage_dedup import PassageDedup
 from tillwatch.queries.datasets import path_of
 
 SHARDS = 8
@@ -53,6 +55,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.source_rates(docs))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where three-word shingles agree to nine tenths."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).groups(read(spark, data_dir))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that occur earlier, and what is left."""
+    cut = PassageDedup(min_bytes=100).apply(read(spark, data_dir).select("doc_id", "text"))
+    columns = named(
+        n_bytes="length(kept_bytes) + n_removed",
+        n_removed="n_removed",
+        n_spans="bigint(size(removed_spans))",
+        kept_sha256="sha2(kept_bytes, 256)",
+    )
+    return cut.select("doc_id", *columns)
+
+
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the chunks of lines that an earlier one has too."""
     return line_dedup.remove_repeated_chunks(read(spark, data_dir).select("doc_id", "text"))
