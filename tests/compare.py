@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillwatch.queries.datasets import SCHEMAS, path_of
-
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path_of(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
