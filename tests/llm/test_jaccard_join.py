@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tillwatch.llm import queries
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.jaccard_join import JaccardJoin
 from tillwatch.llm.set_index import SetIndex
+from tillwatch.llm.shingles import signatures
 
 
 def index_of(sets):
@@ -34,6 +36,21 @@ def test_the_index_finds_exactly_the_similar_sets(sets, threshold):
     }
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.integers(0, 70),
+    st.lists(st.sets(st.integers(0, 80), max_size=6), min_size=1, max_size=12),
+    st.fractions(Fraction(1, 5), 1, max_denominator=10),
+)
+def test_similar_sets_share_a_signature(size, edits, threshold):
+    sets = [set(range(size)) ^ edit for edit in edits]
+    universe = np.random.default_rng(size).integers(0, 2**60, 81)
+    tokens = universe[[token for one in sets for token in one]]
+    signed = signatures(tokens, np.cumsum([0, *map(len, sets)]), threshold).to_pylist()
+    for (one, own), (other, theirs) in combinations(zip(sets, signed), 2):
+        assert set(own) & set(theirs) or not brute_force.is_similar(one, other, threshold)
+
+
 def test_near_copies_derive_their_answers_without_probing(monkeypatch):
     index, probed = index_of([{*range(100), 1000 + own} for own in range(50)]), set()
     probe = index._probe

@@ -1,13 +1,14 @@
 """An exact Jaccard self-join of documents on their word shingles, and the groups that it links.
 
 1. Documents with equal sets are one class, which its first document represents.
-2. Two similar sets share a token in their prefixes, under an order with the common shingles last.
-3. Each shared token belongs to the bucket of its first class. Near copies agree on that class for
-   most tokens, so a text travels to one bucket or a few, not once for every token.
+2. Any two similar sets share one of their signatures, and unrelated ones almost never do.
+3. Each shared signature belongs to the bucket of its first class. Near copies agree on that class
+   for most signatures, so a text travels to one bucket or a few.
 4. A task joins a bucket with ``SetIndex``. A large bucket is cut into chunks, and a task takes two.
 5. Tasks return a spanning forest and counts of links, never the pairs themselves.
 
-Shingles are compared by 59-bit hashes. Nothing else is approximate, and nothing is capped.
+Shingles are compared by 59-bit hashes. Nothing else is approximate, and nothing is capped. The
+signatures lose their power at thresholds of a half and below, where the join is exact but slow.
 """
 
 import hashlib
@@ -16,7 +17,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, pairwise
-from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -28,8 +28,8 @@ from tillwatch.functions.sql import formulas, named
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.frames import Corpus, join_groups, map_rows, stored, stored_outcome, unpacked
 from tillwatch.llm.set_index import SetIndex
-from tillwatch.llm.shingles import Shingler, commonness
-from tillwatch.llm.texts import ranges, slices
+from tillwatch.llm.shingles import Shingler, commonness, signatures
+from tillwatch.llm.texts import slices
 from tillwatch.skew.joins import lookup
 
 # A shingle counts toward being common wherever so many texts within so many bytes have it.
@@ -90,11 +90,11 @@ class JaccardJoin:
     def _members(self, corpus: Corpus) -> DataFrame:
         def compute() -> DataFrame:
             texts = corpus.rows.select("key", "row.doc_id", "row.text")
-            signatures = stored(self._signatures(texts), "signatures")
+            signed = stored(self._signed(texts), "signed")
             first = named(key="min(key)", count="count(*)")
-            classes = signatures.where("n_shingles > 0").groupBy("digest").agg(*first)
+            classes = signed.where("n_shingles > 0").groupBy("digest").agg(*first)
             classes = stored(classes, "classes")
-            places = self._places(signatures.join(classes.select("key"), "key"))
+            places = self._places(signed.join(classes.select("key"), "key"))
             copies = classes.selectExpr("key", "count AS copies")
             forest = stored(self._forest(texts, places.join(copies, "key")), "forest")
 
@@ -106,7 +106,7 @@ class JaccardJoin:
             )
             classes = classes.join(linked, "key", "left").select("digest", "count", *outcome)
             classes = stored(classes.where("n_links > 0"), "linked")
-            return join_groups(signatures, classes, "digest", "key", "left").selectExpr(
+            return join_groups(signed, classes, "digest", "key", "left").selectExpr(
                 "key",
                 "doc_id",
                 "n_shingles",
@@ -116,32 +116,32 @@ class JaccardJoin:
 
         return stored_outcome(corpus.rows.sparkSession, "members", compute)
 
-    def _signatures(self, texts: DataFrame) -> DataFrame:
-        """Each document's ``n_shingles``, the ``digest`` of its set, and the set's ``prefix``."""
+    def _signed(self, texts: DataFrame) -> DataFrame:
+        """Each document's ``n_shingles``, the ``digest`` of its set, and its ``signatures``."""
         levels = texts.sparkSession.sparkContext.broadcast(self._common_shingles(texts))
         words, threshold = self.shingle_words, self._fraction
 
         def sign_slice(some: pa.Array) -> pa.Array:
             tokens, bounds = Shingler(words, levels.value).sets(some)
-            sizes = np.diff(bounds)
-            digests = [hashlib.blake2b(tokens[a:b], digest_size=16).digest() for a, b in pairwise(bounds)]
-            lengths = np.array([min(n - ceil(n * threshold) + 1, n) for n in sizes.tolist()])
-            offsets = np.concatenate([[0], lengths.cumsum()])
-            prefixes = pa.ListArray.from_arrays(offsets, tokens[ranges(bounds[:-1], lengths)])
-            columns = {"n_shingles": sizes, "digest": digests, "prefix": prefixes}
+            digests = (hashlib.blake2b(tokens[a:b], digest_size=16) for a, b in pairwise(bounds))
+            columns = {
+                "n_shingles": np.diff(bounds),
+                "digest": [digest.digest() for digest in digests],
+                "signatures": signatures(tokens, bounds, threshold),
+            }
             return pa.record_batch(columns).to_struct_array()
 
-        @F.arrow_udf("n_shingles bigint, digest binary, prefix array<bigint>")
+        @F.arrow_udf("n_shingles bigint, digest binary, signatures array<bigint>")
         def sign(batch: pa.Array) -> pa.Array:
             return pa.concat_arrays([sign_slice(some) for some in slices(batch)])
 
-        signed = texts.select("key", "doc_id", sign("text").alias("signature"))
+        signed = texts.select("key", "doc_id", sign("text").alias("set"))
         # Empty sets are equal to nothing, so each gets a digest of its own.
         digest = formulas(digest="IF(n_shingles > 0, digest, binary(string(key)))")
-        return signed.select("key", "doc_id", "signature.*").withColumns(digest)
+        return signed.select("key", "doc_id", "set.*").withColumns(digest)
 
     def _common_shingles(self, texts: DataFrame) -> np.ndarray:
-        """The levels of the commonest shingles in all the texts, to keep them out of prefixes."""
+        """The levels of the commonest shingles in all the texts, to keep signatures off them."""
         shingler = Shingler(self.shingle_words)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,13 +159,10 @@ class JaccardJoin:
 
     def _places(self, classes: DataFrame) -> DataFrame:
         """For each class that may have a link, its ``places``: buckets and their chunk counts."""
-        postings = classes.selectExpr("key", "n_shingles", "posexplode(prefix) AS (position, token)")
-        # The first token that two linked sets share comes this early in the smaller one.
-        above, below = self._fraction.numerator, self._fraction.denominator
-        is_early = f"(n_shingles - position) * {above + below} >= n_shingles * {2 * above}"
-        summary = named(bucket="min(key)", count="count(*)", any_early=f"bool_or({is_early})")
-        shared = postings.groupBy("token").agg(*summary).where("count > 1 AND any_early")
-        entries = join_groups(postings, stored(shared, "tokens"), "token", "key")
+        postings = classes.selectExpr("key", "n_shingles", "explode(signatures) AS signature")
+        summary = named(bucket="min(key)", count="count(*)")
+        shared = stored(postings.groupBy("signature").agg(*summary).where("count > 1"), "shared")
+        entries = join_groups(postings, shared, "signature", "key")
         entries = stored(entries.select("bucket", "key", "n_shingles").distinct(), "entries")
 
         chunks = f"int(ceil(sum(n_shingles + {_WEIGHT_OF_A_SET}) / {self.chunk_shingles:d}))"

@@ -1,6 +1,7 @@
-"""Texts as sorted sets of hashed word shingles, inside a task."""
+"""Texts as sets of hashed word shingles, and signatures that similar sets must share."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,18 @@ _HASH_BITS = 59
 _MAX_LEVEL = 15
 _LEVEL_SLOTS = 2**22
 
+# A signature is a hash in so many bits, below its weight. A rare token weighs as many common ones.
+_SIGNATURE_BITS, _MAX_WEIGHT, _RARE_WEIGHT = 56, 127, 12
+
 
 @dataclass(frozen=True)
 class Shingler:
-    """Turns texts into sets of tokens, which sort with the common shingles last."""
+    """Turns texts into sets of tokens, whose high bits say how common their shingles are."""
 
     words: int
 
     levels: np.ndarray | None = None
-    """The result of ``commonness``. It changes only the order of tokens, never their equality."""
+    """The result of ``commonness``. It never changes which tokens are equal."""
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' sorted sets end to end, and the bounds between them.
@@ -50,3 +54,39 @@ def commonness(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     magnitudes = np.minimum(np.ceil(np.log2(counts) / 2), _MAX_LEVEL).astype(np.uint8)
     np.maximum.at(levels, tokens & (_LEVEL_SLOTS - 1), magnitudes)
     return levels
+
+
+def signatures(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> pa.Array:
+    """For each set a list of numbers, such that any two sets that similar share at least one.
+
+    Tokens are dealt into parts by their hashes. Two sets that differ in at most d tokens differ in
+    at most d parts, so their first d + 1 parts in any fixed order include an equal one. The order
+    puts the parts with the most rare tokens first, and unrelated sets almost never agree on those.
+
+    The number of parts follows the power of two above the smaller set's size. A set is signed for
+    each such size class that it or a smaller partner can have.
+    """
+    slack, layouts = (1 - threshold) / threshold, [(0, 0, 0, 0)]
+    for own, size in enumerate(np.diff(bounds).tolist()):
+        smallest = -(-size * threshold.numerator // threshold.denominator)
+        for size_class in range(max(smallest.bit_length(), 1), size.bit_length() + 1):
+            any_differ, own_differ = (
+                limit * slack.numerator // slack.denominator
+                for limit in (2**size_class, min(size, 2**size_class))
+            )
+            layouts.append((own, size_class, 2 * any_differ + 1, own_differ + 1))
+    owners, classes, n_parts, n_chosen = np.array(layouts)[1:].T
+
+    sizes, part_bounds = np.diff(bounds)[owners], np.concatenate([[0], n_parts.cumsum()])
+    tokens = tokens[ranges(bounds[owners], sizes)]
+    parts = part_bounds[:-1].repeat(sizes) + ((tokens & 0xFFFFFFFF) * n_parts.repeat(sizes) >> 32)
+    contents = mixed(ranges(classes << 32, n_parts).view(np.uint64))
+    np.add.at(contents, parts, tokens.view(np.uint64))
+    weights = np.zeros(len(contents), np.int64)
+    np.add.at(weights, parts, np.where(tokens >> _HASH_BITS, 1, _RARE_WEIGHT))
+
+    hashes = (mixed(contents) >> (64 - _SIGNATURE_BITS)).view(np.int64)
+    lightness = np.maximum(_MAX_WEIGHT - weights, 0)
+    ordered, part_bounds = sorted_sets(lightness << _SIGNATURE_BITS | hashes, part_bounds)
+    offsets = np.concatenate([[0], n_chosen.cumsum()])[owners.searchsorted(np.arange(len(bounds)))]
+    return pa.ListArray.from_arrays(offsets, ordered[ranges(part_bounds[:-1], n_chosen)])
