@@ -5,7 +5,7 @@ import os
 import re
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 from pathlib import Path
 
 import tiktoken
@@ -77,3 +77,11 @@ def published_tokenizer() -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    parts = [piece] if piece in ranks else [bytes([value]) for value in piece]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, at = min(pairs)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[part] for part in parts]

@@ -6,8 +6,10 @@ Both are maps over Arrow batches. The ranks are broadcast once, and nothing is s
 import hashlib
 import os
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import packed, unpacked
-from tillwatch.llm.rank_queue import RankQueue, merge_pairs
+from tillwatch.llm.rank_queue import PairMerger
 from tillwatch.llm.texts import as_strings, bytes_of, slices
 from tillwatch.skew.joins import fits_broadcast
 
@@ -26,9 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# A task remembers the ids of so many pre-tokens of up to this length, in about 100 MB.
-_CACHED_PIECES = 650_000
-_CACHED_PIECE_CHARS = 40
+# Equal pre-tokens within so much text are merged once, and so many bytes of them together.
+_SHARED_TEXT_BYTES = 2**25
+_MERGED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(vocabulary.pattern).findall
-        ids_of = _PieceIds(vocabulary.ranks.value).__getitem__
+        pattern, merger = vocabulary.pattern, PairMerger(vocabulary.ranks.value)
         for texts in batches:
-            ids, bounds = array("i"), [0]
-            for some in slices(texts):
-                for text in as_strings(some).to_pylist():
-                    ids.frombytes(b"".join(map(ids_of, split(text, concurrent=False))))
-                    bounds.append(len(ids))
-            yield pa.ListArray.from_arrays(bounds, np.frombuffer(ids, np.int32))
+            parts = [_encode(some, pattern, merger) for some in slices(texts, _SHARED_TEXT_BYTES)]
+            yield pa.concat_arrays(parts)
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -122,22 +119,23 @@ def with_checksums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-class _PieceIds(dict):
-    """The ids of pre-tokens as raw 32-bit integers, merged when they are first asked for."""
+def _encode(texts: pa.Array, pattern: str, merger: PairMerger) -> pa.Array:
+    distinct, numbers, bounds = _pre_tokens(texts, pattern)
+    merged = (merger.merge(some.to_pylist()) for some in slices(distinct, _MERGED_BYTES))
+    lists = [pa.ListArray.from_arrays(offsets, ids) for ids, offsets in merged]
+    by_piece = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks().take(numbers)
+    return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self._ranks, self._queue = ranks, RankQueue(max(ranks.values()) + 1)
 
-    def __missing__(self, text: str) -> bytes:
-        piece, ranks = text.encode(), self._ranks
-        ids = [ranks[piece]] if piece in ranks else merge_pairs(piece, ranks, self._queue)
-        raw = array("i", ids).tobytes()
-        if len(text) <= _CACHED_PIECE_CHARS:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[text] = raw
-        return raw
+def _pre_tokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, list[int]]:
+    """The distinct pre-tokens, the texts as their numbers end to end, and the texts' bounds."""
+    number_of, numbers, bounds = defaultdict(count().__next__), array("i"), [0]
+    split = regex.compile(pattern).findall
+    for text in as_strings(texts):
+        numbers.extend(map(number_of.__getitem__, split(text.as_py(), concurrent=False)))
+        bounds.append(len(numbers))
+    distinct = pa.array(map(str.encode, number_of), pa.binary())
+    return distinct, np.frombuffer(numbers, np.int32), bounds
 
 
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array | None], bytes | None]:

@@ -1,84 +1,139 @@
-"""Byte-pair merging of one pre-token, in time that is nearly linear in its length."""
+"""Byte-pair merging of many pre-tokens at once, driven by a queue of merge ranks.
 
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+The parts of all the pre-tokens form one linked list, and each pair of neighbours waits in the
+bucket of its rank. A whole bucket is merged in one step. The number of steps therefore follows the
+ranks in use, and a pre-token of a million bytes costs no more than as many bytes of short ones.
+"""
 
-# The lower level of the bitmap has words of 2 ** _WORD_SHIFT bits.
-_WORD_SHIFT = 8
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+
+_WORD_BITS = 64
+
+# The rank of a pair that is no token, and the id of a place in the list that holds no part.
+_NONE = 2**31 - 1
 
 
 class RankQueue:
-    """Positions in buckets by merge rank, under a bitmap of two levels that marks filled buckets.
+    """Positions in buckets by rank, under a hierarchy of bitmaps that mark the filled buckets.
 
-    The lowest rank is found by two find-first-set steps, however many positions are waiting.
+    A bit of each higher level stands for a word of the level below, so the lowest filled bucket is
+    found by one find-first-set a level: three for 50,000 ranks.
     """
 
-    __slots__ = ("_buckets", "_summary", "_words")
-
     def __init__(self, ranks: int) -> None:
-        self._buckets: dict[int, list[int]] = {}
-        self._words = [0] * ((ranks >> _WORD_SHIFT) + 1)
-        self._summary = 0
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        word_no = rank >> _WORD_SHIFT
-        self._words[word_no] |= 1 << (rank - (word_no << _WORD_SHIFT))
-        self._summary |= 1 << word_no
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the lowest rank's leftmost position until none is left; pushes may go on."""
-        buckets, words = self._buckets, self._words
-        while summary := self._summary:
-            word_bit = summary & -summary
-            word_no = word_bit.bit_length() - 1
-            word = words[word_no]
-            rank_bit = word & -word
-            rank = (word_no << _WORD_SHIFT) + rank_bit.bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) == 1:
-                del buckets[rank]
-                words[word_no] = word ^ rank_bit
-                if word == rank_bit:
-                    self._summary = summary ^ word_bit
-            yield rank, heappop(bucket)
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of a piece: join the two neighbours with the lowest rank while any have one.
-
-    The parts form a linked list by their first bytes. A merge leaves its neighbours' old entries in
-    the queue; they are known as stale by a rank that is no longer that of their position.
-    """
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_ranks = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_ranks):
-        if rank is not None:
-            push(rank, start)
-
-    for rank, start in queue.drain():
-        if pair_ranks[start] != rank:
-            continue
-        absorbed = following[start]
-        stop = following[start] = following[absorbed]
-        preceding[stop] = start
-        pair_ranks[absorbed] = None
-        rank = pair_ranks[start] = rank_of(piece[start : following[stop]]) if stop < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pair_ranks[before] = rank_of(piece[before:stop])
-            if rank is not None:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+        self._buckets: dict[int, list[np.ndarray]] = {}
+        self._levels: list[list[int]] = []
+        while ranks > 1 or not self._levels:
+            ranks = -(-ranks // _WORD_BITS)
+            self._levels.append([0] * ranks)
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put each position into the bucket of its rank, if it has one."""
+        entries = np.sort((ranks.astype(np.int64) << 32 | positions)[ranks != _NONE])
+        ranks, positions = entries >> 32, entries.astype(np.int32)
+        firsts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, first, stop in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], None]):
+            if rank not in self._buckets:
+                self._buckets[rank] = []
+                self._flip(rank)
+            self._buckets[rank].append(positions[first:stop])
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the lowest rank with its positions until none is left; pushes may go on."""
+        while self._buckets:
+            rank = 0
+            for words in reversed(self._levels):
+                rank = rank * _WORD_BITS + (words[rank] & -words[rank]).bit_length() - 1
+            self._flip(rank)
+            yield rank, np.concatenate(self._buckets.pop(rank), dtype=np.int64)
+
+    def _flip(self, index: int) -> None:
+        """Flip a bucket's bit, and those above it as far as words become empty or cease to be."""
+        for words in self._levels:
+            index, bit = divmod(index, _WORD_BITS)
+            words[index] ^= 1 << bit
+            if words[index] & ~(1 << bit):
+                break
+
+
+class PairMerger:
+    """Joins the neighbours that make the token of the lowest rank, leftmost first, while any do."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ranks, self._rank_count = ranks, max(ranks.values()) + 1
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._pair_ranks = np.array([*pairs, (2**63 - 1, _NONE)]).T.copy()
+        byte_pairs = self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)
+        self._byte_pair_ranks = self._rank_of(*byte_pairs).astype(np.int32).reshape(256, 256)
+
+    def merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' token ids end to end, and the bounds between them.
+
+        A piece that is itself a token is taken as that, without merging.
+        """
+        whole = np.array([self._ranks.get(piece, _NONE) for piece in pieces], np.int32)
+        pieces = [piece[:1] if piece in self._ranks else piece for piece in pieces]
+        data = np.frombuffer(b"\0".join([b"", *pieces, b""]), np.uint8)
+        gaps = np.cumsum([0, *map(len, pieces)]) + np.arange(len(pieces) + 1)
+        ids, pair_ranks = self._byte_ids[data], self._byte_pair_ranks[data, np.roll(data, -1)]
+        ids[gaps] = pair_ranks[gaps] = pair_ranks[gaps - 1] = _NONE
+        ids[gaps[:-1][whole != _NONE] + 1] = whole[whole != _NONE]
+
+        self._merge_in_place(ids, pair_ranks, gaps)
+        parts = np.flatnonzero(ids != _NONE)
+        return ids[parts], parts.searchsorted(gaps)
+
+    def _merge_in_place(self, ids: np.ndarray, pair_ranks: np.ndarray, gaps: np.ndarray) -> None:
+        """A part lives at its first byte, with its id and the rank of its pair with the next."""
+        places = np.arange(len(ids), dtype=np.int32)
+        following, preceding, queue = places + 1, places - 1, RankQueue(self._rank_count)
+        queue.push(pair_ranks, places)
+        for rank, entries in queue.drain():
+            # An entry is stale if a merge beside it has changed its pair since.
+            starts = np.sort(entries[pair_ranks[entries] == rank])
+            if not len(starts):
+                continue
+            starts = _without_overlaps(starts, following)
+            before, after = preceding[starts], following[following[starts]]
+            touches = np.flatnonzero(after[:-1] == starts[1:])
+            ids_before = ids[before]
+            before[touches + 1], ids_before[touches + 1] = starts[touches], rank
+            left, right = self._rank_of(ids_before, rank), self._rank_of(rank, ids[after])
+
+            # A new pair of a lower rank comes first, so the rest of its piece has to wait.
+            if (outranks := np.minimum(left, right) < rank).any():
+                piece = gaps.searchsorted(starts)
+                due = np.append(True, np.maximum.accumulate(piece * outranks)[:-1] != piece[1:])
+                queue.push(pair_ranks[starts[~due]], starts[~due])
+                starts, before, after = starts[due], before[due], after[due]
+                left, right = left[due], right[due]
+
+            absorbed = following[starts]
+            ids[absorbed] = pair_ranks[absorbed] = _NONE
+            ids[starts], following[starts], preceding[after] = rank, after, starts
+            pair_ranks[starts] = right
+            pair_ranks[before] = left
+            queue.push(np.concatenate([left, right]), np.concatenate([before, starts]))
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = np.asarray(left, np.int64) << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NONE)
+
+
+def _without_overlaps(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Of sorted pairs that overlap one another, as in "aaaa", every other one from the left."""
+    overlaps = following[starts[:-1]] == starts[1:]
+    if not overlaps.any():
+        return starts
+    numbers = np.arange(len(starts))
+    chain_starts = np.maximum.accumulate(numbers * np.append(True, ~overlaps))
+    return starts[(numbers - chain_starts) % 2 == 0]
