@@ -15,18 +15,35 @@ def fit_scaler(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (
     """One row per group: its ``n_rows`` and, per feature, a struct of statistics without nulls."""
 
     def statistics(feature: Sql) -> Sql:
-        deviation = f"stddev_pop({feature})"
-        return struct(
-            n_values=f"count({feature})",
-            mean=f"avg({feature})",
-            std=deviation,
-            divisor=f"IF({deviation} >= {literal(_LEAST_DEVIATION)}, {deviation}, 1)",
-        )
+        return _statistics(f"count({feature})", f"avg({feature})", f"stddev_pop({feature})")
 
     scale = struct(**{name: statistics(quoted(name)) for name in features})
     return rows.groupBy(*keys).agg(*named(n_rows="count(*)", scale=scale))
 
 
+def scalers_of_earlier(by_period: DataFrame, period: str) -> DataFrame:
+    """From a stored scaler for each period, the scaler of all the periods before it, if any."""
+    periods = by_period.agg(*named(periods="sort_array(collect_list(struct(*)))"))
+    earlier = f"filter(periods, other -> other.{quoted(period)} < {quoted(period)})"
+
+    def merged(feature: Sql) -> Sql:
+        parts = f"earlier.scale.{feature}"
+        count = f"aggregate({parts}, 0L, (total, part) -> total + part.n_values)"
+
+        def average(value: Sql) -> Sql:
+            weighted = f"zeroifnull(part.n_values * ({value}))"
+            return f"try_divide(aggregate({parts}, 0D, (sum, part) -> sum + {weighted}), {count})"
+
+        mean = average("part.mean")
+        variance = average(f"pow(part.std, 2) + pow(part.mean - {mean}, 2)")
+        return _statistics(count, mean, f"sqrt({variance})")
+
+    scale = struct(**{name: merged(quoted(name)) for name in scaled_features(by_period)})
+    columns = named(n_rows="aggregate(earlier.n_rows, 0L, (total, n) -> total + n)", scale=scale)
+    with_earlier = lookup(by_period.select(period), periods).withColumns(formulas(earlier=earlier))
+    return with_earlier.where("size(earlier) > 0").select(period, *columns)
+
+
 def scaled_features(scaler: DataFrame) -> list[str]:
     """The names of the features that a scaler was fitted on, in order."""
     return scaler.schema["scale"].dataType.names
@@ -51,3 +68,8 @@ def describe_scaler(scaler: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """A scaler as one row per group and feature."""
     by_feature = scaler.select(*keys, "scale.*").unpivot(list(keys), None, "feature", "statistics")
     return by_feature.select(*keys, "feature", "statistics.*")
+
+
+def _statistics(count: Sql, mean: Sql, deviation: Sql) -> Sql:
+    divisor = f"IF({deviation} >= {literal(_LEAST_DEVIATION)}, {deviation}, 1)"
+    return struct(n_values=count, mean=mean, std=deviation, divisor=divisor)

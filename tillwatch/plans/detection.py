@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from tillwatch.functions.dates import TXN_DATE, period_start, txn_date
 from tillwatch.functions.sql import formulas, named, quoted
 from tillwatch.operators.alerts import daily_queue, main_reasons
-from tillwatch.operators.features import feature_matrix, point_in_time_matrix, refreshed_features
+from tillwatch.operators.features import (
+    FEATURES,
+    feature_matrix,
+    point_in_time_matrix,
+    refreshed_features,
+)
 from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.flags import confusion_matrix, with_rates
-from tillwatch.operators.forest import ForestSettings
+from tillwatch.operators.forest import ForestSettings, drawable
 from tillwatch.operators.injection import inject_anomalies
 from tillwatch.operators.ranking import AREAS, ranking_metrics
+from tillwatch.operators.scaling import fit_scaler, scalers_of_earlier
 from tillwatch.operators.series import TRAIN_SHARE, training_size
 from tillwatch.operators.thresholds import Tuning, threshold_report
 from tillwatch.plans.models import AnomalyModel, Detector
@@ -158,17 +164,20 @@ def walk_forward(
 ) -> DataFrame:
     """Score each month, quarter or year with a model of all ``n_train`` rows dated before it.
 
-    All models are fitted in one job. A row is paired with its later periods on the fly, and only
-    the rows that trees sample are shuffled. The list of periods is bounded by the calendar.
+    All models are fitted in one job. Their scalers are merged from the moments of single periods,
+    and only the rows that a tree can draw are paired with their later periods, whose number is
+    bounded by the calendar.
     """
     features = materialize(point_in_time_matrix(transactions, [period_start(unit)]), "features")
-    periods = features.agg(F.collect_set(unit).alias("periods"))
-    training = (
-        lookup(features.withColumnRenamed(unit, "own_period"), periods)
-        .withColumn(unit, F.explode("periods"))
-        .where(f"own_period < {quoted(unit)}")
-    )
-    model = AnomalyModel.fit(training, keys=[unit], settings=settings)
+    moments = materialize(fit_scaler(features, FEATURES, [unit]), "moments")
+    scalers = scalers_of_earlier(moments, unit)
+    models = scalers.agg(*named(models=f"sort_array(collect_list(struct({quoted(unit)}, n_rows)))"))
+    later = named(later=f"filter(models, model -> model.{quoted(unit)} > {quoted(unit)})")
+    periods = materialize(lookup(moments, models).select(unit, *later), "periods")
+    # A row's chance of being drawn is highest in the next model, which has the fewest rows.
+    in_reach = drawable(lookup(features, periods, [unit]), "get(later, 0).n_rows", settings)
+    training = in_reach.withColumn(unit, F.explode(F.col("later")[unit])).drop("later")
+    model = AnomalyModel.fit(training, keys=[unit], settings=settings, statistics=scalers)
     sizes = model.scaler.select(unit, F.col("n_rows").alias("n_train"))
     return lookup(model.score(features), sizes, [unit]).fillna({"n_train": 0})
 

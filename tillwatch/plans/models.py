@@ -15,7 +15,7 @@ from tillwatch.operators.forest import ForestSettings, fit_forest
 from tillwatch.operators.scaling import apply_scaler, fit_scaler, scaled_features
 from tillwatch.operators.scoring import ForestScorer
 from tillwatch.operators.thresholds import Tuning, threshold_report
-from tillwatch.scratch import scratch_path
+from tillwatch.scratch import materialize, scratch_path
 from tillwatch.sources.tables import Table
 
 _SCALER_COLUMNS = ("model_id", "n_rows", "scale")
@@ -42,11 +42,16 @@ class AnomalyModel:
         keys: Sequence[str] = (),
         settings: ForestSettings = ForestSettings(),
         features: Sequence[str] = FEATURES,
+        statistics: DataFrame | None = None,
     ) -> Self:
-        """Fit on stored or materialized feature rows. Labels play no part."""
+        """Fit on stored or materialized feature rows. Labels play no part.
+
+        If the scaler's ``statistics`` are given, the rows need only include all that trees can draw.
+        """
         spark, fit_id = rows.sparkSession, uuid.uuid4().hex
         folder = folder or scratch_path(spark, "model")
-        statistics = fit_scaler(rows, features, keys)
+        if statistics is None:
+            statistics = fit_scaler(rows, features, keys)
         scaler = Table(spark, f"{folder}/scaler").replace(
             statistics.withColumn("model_id", F.monotonically_increasing_id()), fit_id
         )
@@ -55,10 +60,11 @@ class AnomalyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fit_id: str | None = None) -> Self:
-        """Load the given fit, or else the latest complete one."""
+        """Load the given fit, or else the latest complete one, as a copy that outlasts a refit."""
         fit_id = fit_id or Table(spark, f"{folder}/forest").latest_label()
         tables = (Table(spark, f"{folder}/{name}") for name in ("scaler", "forest"))
-        return cls(folder, fit_id, *(table.read_labelled(fit_id) for table in tables))
+        copies = (materialize(table.read_labelled(fit_id), "model") for table in tables)
+        return cls(folder, fit_id, *copies)
 
     @property
     def keys(self) -> list[str]:
@@ -117,7 +123,8 @@ class Detector:
         """Load the latest detector whose tuning finished."""
         table = Table(spark, f"{folder}/detection_report")
         fit_id = table.latest_label()
-        return cls(AnomalyModel.load(spark, folder, fit_id), table.read_labelled(fit_id))
+        report = materialize(table.read_labelled(fit_id), "thresholds")
+        return cls(AnomalyModel.load(spark, folder, fit_id), report)
 
     def flag(self, scores: DataFrame) -> DataFrame:
         """Add ``threshold``, ``threshold_type`` and ``predicted_anomaly`` to the model's scores."""
