@@ -6,7 +6,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tillwatch.operators.flags import apply_threshold
-from tillwatch.operators.thresholds import Tuning, threshold_report
+from tillwatch.operators.thresholds import Tuning, final_threshold, threshold_report
 
 SCHEMA = "name string, anomaly_score double, is_anomaly int"
 
@@ -49,7 +49,9 @@ def test_final_threshold_on_random_detectors(spark):
         scores = rng.normal(labels * rng.uniform(-1, 3)).round(3 - number % 4)
         detectors[str(number)] = (scores.tolist(), labels.tolist())
     rows = [(name, *pair) for name, columns in detectors.items() for pair in zip(*columns)]
-    reports = threshold_report(spark.createDataFrame(rows, SCHEMA), ["name"]).collect()
+    scores = spark.createDataFrame(rows, SCHEMA)
+    reports, decisions = threshold_report(scores, ["name"]).collect(), final_threshold(scores, ["name"])
+    assert_same_rows(decisions, [[report[name] for name in decisions.columns] for report in reports])
     assert len(reports) == len(detectors)
     for report in reports:
         expected = brute_force.threshold_report(*detectors[report.name])

@@ -95,34 +95,50 @@ def threshold_report(
         "fp_at_zero": "sum(negatives) FILTER (WHERE score >= 0)",
     }
     cells = _cells(score_curve(scores, keys), keys, tuning.steps, per_cell)
-    on_target = _choice("precision_target", "target_score", "target_tp", "target_fp")
     candidates = named(
-        best_f1=f"max_by({_choice('f1', 'threshold', 'tp', 'fp')}, {_F1_THEN_LOWEST})",
-        on_target=f"min_by({on_target}, target_score)",
-        at_zero=_choice("f1", "0D", "0L", "zeroifnull(sum(fp_at_zero))"),
+        best_f1=_best_f1_choice(),
+        on_target=f"min_by({_target_choice()}, target_score)",
+        at_zero=_zero_choice(),
         **{name: f"zeroifnull(sum({name}))" for name in CURVE_SUMS},
     )
-    decision = named(
-        chosen="""CASE
-            WHEN positives = 0 THEN at_zero
-            WHEN on_target.tp > best_f1.tp THEN on_target
-            ELSE best_f1 END""",
-        n_labelled="positives + negatives",
-        n_positive="positives",
-        n_negative="negatives",
-        **AREAS,
+    summary = formulas(n_labelled="positives + negatives", **AREAS)
+    decided = _decided(cells.groupBy(*keys).agg(*candidates).withColumns(summary))
+    return decided.select(*keys, "n_labelled", "n_positive", *DECISION_COLUMNS, *AREAS)
+
+
+def final_threshold(
+    scores: DataFrame, keys: Sequence[str] = (), tuning: Tuning = Tuning()
+) -> DataFrame:
+    """The decision of ``threshold_report`` for each group with a label, without the curve areas.
+
+    The best F1 needs only the histogram. No threshold that flags more than positives / target rows
+    can be precise enough, so only the cells that begin within that many rows are ranked.
+    """
+    fp_at_zero = {"fp_at_zero": "count_if(is_anomaly = 0 AND score >= 0)"}
+    rows_above = "(tp + fp - positives - negatives)"
+    in_reach = f"{rows_above} * {literal(tuning.target_precision)} <= n_positive"
+    from_cells = named(
+        best_f1=_best_f1_choice(),
+        at_zero=_zero_choice(),
+        positives="sum(positives)",
+        negatives="sum(negatives)",
+        lowest_in_reach=f"min(threshold) FILTER (WHERE {in_reach})",
     )
-    decided = cells.groupBy(*keys).agg(*candidates).select(*keys, *decision).select("*", "chosen.*")
-    columns = [*keys, "n_labelled", "n_positive", *DECISION_COLUMNS, *AREAS]
-    return _with_outcome(decided).select(*columns)
+    cells = _histogram(scores, keys, tuning.steps, fp_at_zero)
+    groups = materialize(cells.groupBy(*keys).agg(*from_cells).dropna(subset="positives"), "groups")
+    floors = groups.select(*keys, "lowest_in_reach")
+    top = lookup(labelled(scores), floors, keys).where("anomaly_score >= lowest_in_reach")
+    precise = score_curve(top, keys).groupBy(*keys).agg(*named(**_on_target(tuning.target_precision)))
+    on_target = materialize(precise.select(*keys, *named(on_target=_target_choice())), "targets")
+    return _decided(lookup(groups, on_target, keys)).select(*keys, *DECISION_COLUMNS)
 
 
 def tune_thresholds(
     scores: DataFrame, keys: Sequence[str] = (), tuning: Tuning = Tuning()
 ) -> DataFrame:
     """Just the final ``threshold`` of each group, ready for ``flags.apply_threshold``."""
-    report = threshold_report(scores, keys, tuning)
-    return materialize(report.select(*keys, "threshold"), "thresholds")
+    decisions = final_threshold(scores, keys, tuning)
+    return materialize(decisions.select(*keys, "threshold"), "thresholds")
 
 
 def alert_cutoffs(
@@ -149,11 +165,14 @@ def alert_cutoffs(
     return counted.selectExpr("*", "inline(outcomes)").drop("outcomes")
 
 
-def _histogram(scores: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
-    """The cells, straight from the scores."""
+def _histogram(
+    scores: DataFrame, keys: Sequence[str], steps: int, extra: Mapping[str, Sql] | None = None
+) -> DataFrame:
+    """The cells, straight from the scores, with any ``extra`` aggregates."""
     rows = labelled(scores).select(*keys, *named(score="anomaly_score"), "is_anomaly")
     ranges = rows.groupBy(*keys).agg(*named(low="min(score)", high="max(score)"))
-    return _cells(lookup(rows, materialize(ranges, "ranges"), keys), keys, steps, LABEL_COUNTS)
+    placed = lookup(rows, materialize(ranges, "ranges"), keys)
+    return _cells(placed, keys, steps, {**LABEL_COUNTS, **(extra or {})})
 
 
 def _cells(
@@ -211,6 +230,31 @@ def _choice(threshold_type: str, threshold: Sql, tp: Sql, fp: Sql) -> Sql:
     return struct(threshold=threshold, threshold_type=literal(threshold_type), tp=tp, fp=fp)
 
 
+def _best_f1_choice() -> Sql:
+    return f"max_by({_choice('f1', 'threshold', 'tp', 'fp')}, {_F1_THEN_LOWEST})"
+
+
+def _target_choice() -> Sql:
+    return _choice("precision_target", "target_score", "target_tp", "target_fp")
+
+
+def _zero_choice() -> Sql:
+    return _choice("f1", "0D", "0L", "zeroifnull(sum(fp_at_zero))")
+
+
+def _decided(candidates: DataFrame) -> DataFrame:
+    """Add the columns of the one that wins among ``best_f1``, ``on_target`` and ``at_zero``."""
+    decision = formulas(
+        chosen="""CASE
+            WHEN positives = 0 THEN at_zero
+            WHEN on_target.tp > best_f1.tp THEN on_target
+            ELSE best_f1 END""",
+        n_positive="positives",
+        n_negative="negatives",
+    )
+    return _with_outcome(candidates.withColumns(decision).select("*", "chosen.*"))
+
+
 def _with_outcome(flag_counts: DataFrame) -> DataFrame:
     unflagged = formulas(tn="n_negative - fp", fn="n_positive - tp")
     return flag_counts.withColumns(unflagged).withColumns(formulas(**RATES))

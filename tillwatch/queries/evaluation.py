@@ -121,8 +121,7 @@ PRECISION_TARGET_THRESHOLD_SQL = _precision_target_sql(LABELLED_SCORES)
 
 def final_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's final choice between those two thresholds, and how its flags fare."""
-    report = thresholds.threshold_report(ranking.labelled(_scores(spark, data_dir)), DETECTOR)
-    return report.select(*DETECTOR, *thresholds.DECISION_COLUMNS)
+    return thresholds.final_threshold(_scores(spark, data_dir), DETECTOR)
 
 
 FINAL_THRESHOLD_REPORT_SQL = _final_threshold_sql(LABELLED_SCORES)
