@@ -1,5 +1,6 @@
 """Slow, plain versions of the models and metrics, to check the Spark jobs against."""
 
+import csv
 import math
 from collections.abc import Sequence
 
@@ -102,3 +103,18 @@ def mape(actuals: Sequence[float], forecasts: Sequence[float] | float) -> float:
     """The mean absolute error relative to the actuals, with dust counted as 0."""
     actuals, forecasts = (np.where(np.abs(x) < 1e-6, 0, x) for x in (actuals, forecasts))
     return np.mean(np.abs(actuals - forecasts) / np.maximum(np.abs(actuals), 2.0**-52))
+
+
+def csv_records(lines: list[str]) -> list[tuple[int, list[str]]]:
+    """Each record's first line, from 0, and fields. After a fault, reading resumes one line on."""
+    csv.field_size_limit(2**30)
+    records, start = [], 0
+    while start < len(lines):
+        reader = csv.reader((lines[at] + "\n" for at in range(start, len(lines))), strict=True)
+        try:
+            if fields := next(reader):
+                records.append((start, fields))
+            start += reader.line_num
+        except csv.Error:
+            start += 1
+    return records

@@ -8,6 +8,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, csv_line, frame, transaction
 from tillwatch.cli import main
+from tillwatch.operators.features import feature_matrix
+from tillwatch.operators.kpis import daily_kpis
 from tillwatch.schema import FEED
 
 
@@ -42,7 +44,10 @@ def test_table_upkeep(command, table_at):
     command("correct ~/feed ~/store/transactions --kpi-table ~/store/kpis")
     assert "2241.0" in command("sql ~/store 'SELECT sum(total_revenue) FROM kpis'")
 
-    assert len(command("compact ~/store/transactions").split()) == 4
+    command("compact ~/store/transactions")
+    assert len(table_at("store/transactions").read().inputFiles()) == 2
+    command("sql ~/store 'SELECT explode(sequence(1, 9)) AS n FROM transactions' --save-to ~/all")
+    assert table_at("all").read().count() == 41 * 9
     assert "2241.0" in command("kpis ~/store/transactions ~/store/kpis")
     assert "transactions\tamount\t5\tdouble\t41" in command("profile ~/store")
     export = command("export ~/store/transactions ~/export")
@@ -51,6 +56,38 @@ def test_table_upkeep(command, table_at):
     assert "rolling_zscore" in command("features ~/watched/transactions ~/watched/features")
 
 
+def test_all_jobs_keep_one_store_in_step(command, table_at, tmp_path):
+    table = table_at("store/transactions")
+
+    def assert_in_step(row_count: int) -> None:
+        stored = table.read()
+        assert stored.count() == row_count
+        assert_same_rows(table_at("store/daily_kpis").read(), daily_kpis(stored))
+        assert_same_rows(table_at("store/features").read(), feature_matrix(stored, ["account_id"]))
+
+    command("create-table ~/store/transactions")
+    command("kpis ~/store/transactions ~/store/daily_kpis")
+    command("features ~/store/transactions ~/store/features")
+    command("load ~/incoming ~/store/transactions")
+    assert_in_step(40)
+
+    (tmp_path / "late").mkdir()
+    (tmp_path / "late/bad.csv").write_text("id,sum\n1,2")
+    with pytest.raises(SystemExit, match="nothing changed"):
+        command("load ~/late ~/store/transactions")
+    lines = [HEADER, csv_line(transaction(2, amount=1.0)), csv_line(transaction(60))]
+    (tmp_path / "late/b.csv").write_text("\n".join(lines))
+    command("watch-folder ~/late ~/store")
+    assert_in_step(41)
+
+    command("merge ~/feed ~/store/transactions")
+    assert_in_step(42)
+    moved = [transaction(35, account_id="B"), transaction(60, amount=2.5)]
+    frame(table.spark, moved, FEED).write.parquet(f"{tmp_path}/moves")
+    command("correct ~/moves ~/store/transactions")
+    assert_in_step(42)
+
+
 def test_a_missing_table_is_reported_without_a_traceback(command):
     with pytest.raises(SystemExit, match="No table at"):
         command("merge ~/feed ~/absent")

@@ -2,17 +2,22 @@
 
 import csv
 import gzip
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, csv_line, frame, transaction
+from tillwatch.functions.csv_text import field_text, split_fields
+from tillwatch.operators import quoted_lines
 from tillwatch.operators.cleaning import MissingColumnsError
 from tillwatch.plans.audit import audit_files
-from tillwatch.plans.loading import CsvOptions, run_etl
-from tillwatch.schema import TRANSACTION_COLUMNS, TRANSACTIONS
+from tillwatch.plans.deliveries import CsvOptions
+from tillwatch.plans.loading import RefusedDeliveryError, restore_export, run_etl
+from tillwatch.schema import CSV_LINES, TRANSACTION_COLUMNS, TRANSACTIONS
 from tillwatch.sources.csv_export import read_export, write_export
 from tillwatch.sources.csv_lines import read_lines
 
@@ -55,10 +60,61 @@ def test_quoted_line_breaks_join_across_splits(spark, source):
     assert {line.file_name for line in lines} == {"a.csv"}
 
 
-def test_a_stray_quote_fails_a_multiline_read(spark, source):
-    (source / "a.csv").write_text('a,b\n1,"x\n2,y\n')
-    with pytest.raises(Exception, match="Unclosed quote in a.csv, line 2"):
-        read_lines(spark, str(source), multiline=True).collect()
+def test_a_stray_quote_costs_only_its_own_line(spark, source):
+    (source / "a.csv").write_text('a,b\n1,"x\n2,y\n3,"z"\n4,"cut\n5,w')
+    lines = read_lines(spark, str(source), multiline=True).orderBy("line_no").collect()
+    assert [line.line_text for line in lines] == ["a,b", '1,"x', "2,y", '3,"z"', '4,"cut', "5,w"]
+
+
+def test_quotes_in_plain_fields_and_very_long_fields_load(spark, source, table_at):
+    rows = [transaction(number) for number in range(1, 1001)]
+    lines = list(map(csv_line, rows))
+    for at in (99, 900):
+        rows[at]["merchant"], lines[at] = '5" pipe', lines[at].replace("Kiosk", '5" pipe')
+    rows[500]["merchant"] = "line\n" * 70_000
+    lines[500] = csv_line(rows[500])
+    (source / "a.csv").write_text("\n".join([HEADER, *lines]))
+    table = table_at("transactions")
+    run_etl(spark, str(source), table.path, CsvOptions(strict=True, multiline=True))
+    assert_same_rows(table.read(), frame(spark, rows))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_records_of_random_lines_are_those_of_a_sequential_reader(spark, monkeypatch):
+    monkeypatch.setattr(quoted_lines, "BLOCK_LINES", 7)
+    rng, lines, expected = random.Random(5), [], []
+    for name in "abcdefgh":
+        texts = ["".join(rng.choices('"",,x', k=rng.randrange(5))) for _ in range(150)]
+        lines += [(name, number, text) for number, text in enumerate(texts)]
+        expected += [(name, *record) for record in brute_force.csv_records(texts)]
+    records = quoted_lines.join_quoted(spark.createDataFrame(lines, CSV_LINES))
+    fields = f"transform({split_fields('line_text')}, field -> {field_text('field')})"
+    assert_same_rows(records.selectExpr("file_name", "line_no", fields).dropna(), expected)
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_records_keep_their_numbers_across_splits(spark, source, table_at):
+    rows = [transaction(number) for number in range(1, 121)]
+    quoted_header = "\ufeff" + ",".join(f'"{name}"' for name in TRANSACTION_COLUMNS)
+    for name, header, own in [("a.csv", HEADER, rows[:70]), ("b.csv", quoted_header, rows[70:])]:
+        lines = [line for row in own for line in (csv_line(row), "", '"cut')]
+        (source / name).write_text("\n".join([header, *lines]))
+    (source / "a0.csv").write_text(HEADER)
+    assert run_etl(spark, str(source), table_at("transactions").path).extracted_rows == 120
+    assert_same_rows(table_at("transactions").read(), frame(spark, rows))
+
+
+def test_every_refusal_is_stored_and_none_empties_the_table(spark, source, table_at, caplog):
+    names = [f"branch {number}.csv" for number in range(25)]
+    for name, size in zip(names, [30_000] + [1] * 24):
+        (source / name).write_text(HEADER.replace("amount", "sum") + "\n1,2" * size)
+    table, before = table_at("transactions"), frame(spark, [transaction(1)])
+    table.replace(before)
+    with pytest.raises(RefusedDeliveryError):
+        run_etl(spark, str(source), table.path)
+    assert_same_rows(table.read(), before)
+    assert_same_rows(table_at("refused_files").read(), [(name, ["amount"]) for name in names])
+    assert "25 file(s) refused" in caplog.text and all(name in caplog.text for name in names)
 
 
 def test_load_job(spark, source, table_at, caplog):
@@ -140,8 +196,16 @@ def test_export_reads_back_without_loss(spark, tmp_path):
     assert sorted(ids) == sorted(row["transaction_id"] for row in rows)
 
 
-def test_an_export_can_be_loaded_again(spark, tmp_path, table_at):
+def test_a_load_sees_only_the_latest_export(spark, tmp_path, table_at):
     stored = frame(spark, [transaction(n, merchant=text) for n, text in enumerate(HARD_TEXTS)])
+    write_export(frame(spark, [transaction(n) for n in range(100)]), str(tmp_path / "export"))
     export, table = write_export(stored, str(tmp_path / "export")), table_at("restored")
     run_etl(spark, export, table.path, CsvOptions(multiline=True))
     assert_same_rows(table.read().drop("ingest_seq"), stored.drop("ingest_seq"))
+
+
+def test_a_restored_export_equals_the_table_in_all_columns(spark, tmp_path, table_at):
+    texts = [*HARD_TEXTS, "NA", "null"]
+    rows = [transaction(n, region=text, ingest_seq=900 - 7 * n) for n, text in enumerate(texts)]
+    restore_export(table_at("restored"), write_export(frame(spark, rows), f"{tmp_path}/export"))
+    assert_same_rows(table_at("restored").read(), frame(spark, rows))

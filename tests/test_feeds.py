@@ -36,7 +36,7 @@ def test_correcting_twice_equals_correcting_once(table_at, ledger, feed):
     table = table_at("transactions")
     table.replace(ledger)
     loading.apply_corrections(table, feed)
-    once = table.read()
+    once = table.read().collect()
     loading.apply_corrections(table, feed)
     assert_same_rows(table.read(), once)
 
@@ -44,8 +44,8 @@ def test_correcting_twice_equals_correcting_once(table_at, ledger, feed):
 def test_a_moved_transaction_refreshes_both_its_dates(spark, table_at):
     days = [transaction(day, transaction_date=datetime(2024, 1, day)) for day in (1, 2, 3)]
     moved = frame(spark, [transaction(1, transaction_date=datetime(2024, 1, 2), amount=5.0)])
-    kpis, stored = table_at("kpis"), frame(spark, days)
-    kpis.replace(daily_kpis(stored))
+    kpis, stored = table_at("kpis"), table_at("transactions")
+    kpis.replace(daily_kpis(stored.replace(frame(spark, days))))
     for _ in range(2):
         written = refresh.refresh_daily_kpis(kpis, stored, moved)
         assert_same_rows(written.select("txn_date"), [(date(2024, 1, 2),)])
@@ -64,4 +64,4 @@ def test_refreshed_features_equal_a_full_recomputation(spark, table_at):
         written = refresh.refresh_features(features, stored, frame(spark, [*new, old[1]]))
         assert_same_rows(written.groupBy("account_id").count(), [("A", 16), ("C", 1)])
     recomputed = feature_matrix(frame(spark, old + new), ["account_id"])
-    assert_same_rows(features.read().drop("is_new"), recomputed)
+    assert_same_rows(features.read(), recomputed)

@@ -66,4 +66,3 @@ def test_series_smoothed_together_equal_each_alone(series, setting):
     for values, start, [state] in zip(series, smoothing.starting_state(block, 7).T, states):
         expected = pytest.approx(brute_force.smooth(values, start, *setting)[1], abs=1e-5)
         assert list(state) == expected
-        assert smoothing.advance(start, values, setting) == expected

@@ -4,15 +4,24 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillwatch.functions.dates import around_dates
 from tillwatch.operators.backtests import setting_errors
+from tillwatch.operators.features import feature_matrix
+from tillwatch.operators.forest import ForestSettings
+from tillwatch.operators.kpis import daily_kpis
 from tillwatch.operators.series import as_arrays
+from tillwatch.plans.detection import walk_forward
+from tillwatch.plans.loading import apply_corrections, run_etl
+from tillwatch.plans.refresh import on_dates
 from tillwatch.queries import evaluation, features, forecasting, kpis, loading
 from tillwatch.schema import ID
+from tillwatch.session import MAX_BROADCAST_BYTES
 from tillwatch.skew.joins import unseen
+from tillwatch.sources.csv_export import write_export
 
 
 @pytest.fixture
@@ -24,6 +33,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plans of everything that is written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def count(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -76,6 +98,42 @@ def test_all_settings_share_one_pass_over_a_series(ledger, plan_of):
     assert count("ArrowEvalPython", plan) == plan.count("apply(") == 1
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_sliced_accounts_are_still_shuffled_once(ledger, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(feature_matrix(ledger)))
+    assert sum("transaction_id" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_corrected_table_is_a_plain_pruned_scan(ledger, feed, table_at, plan_of):
+    table = table_at("transactions")
+    table.replace(ledger)
+    apply_corrections(table, feed)
+    plan = plan_of(daily_kpis(table.read()))
+    assert "Join" not in plan and (count("Scan", plan), count("Exchange", plan)) == (1, 1)
+    one_day = ledger.sparkSession.sql("SELECT DATE'2024-03-10' AS txn_date")
+    assert re.search(r"PartitionFilters: .*= 202403", plan_of(on_dates(table, one_day)))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_load_parses_once_and_shuffles_records_once(spark, ledger, tmp_path, written_plans):
+    # However huge the files, their headers and the list of their splits are small.
+    spark.conf.set(MAX_BROADCAST_BYTES, 2000)
+    run_etl(spark, write_export(ledger, f"{tmp_path}/incoming"), f"{tmp_path}/transactions")
+    plans = "\n".join(written_plans)
+    assert plans.count("regexp_extract_all(concat(,, line_text") == 1
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert sum("transaction_id" in one or "line_text" in one for one in shuffled) == 1
+
+
+def test_walking_forward_aggregates_no_pairs_of_rows_and_periods(ledger, written_plans):
+    walk_forward(ledger, settings=ForestSettings(trees=2))
+    [moments] = [plan for plan in written_plans if "stddev_pop" in plan]
+    assert count("Generate", moments) == 0
+    [forest] = [plan for plan in written_plans if "FlatMapGroupsInArrow" in plan]
+    assert forest.index("array_min(") < forest.index("explode(")
+
+
 def test_a_small_batch_does_not_shuffle_the_table(ledger, feed, plan_of):
     assert count("Exchange", plan_of(unseen(feed, ledger, ID))) == 0
 

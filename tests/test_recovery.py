@@ -1,5 +1,6 @@
 """Tasks that fail halfway change no result, and nothing is kept where only one machine sees it."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -51,3 +52,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///scratch"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session())
+
+
+def test_a_local_session_needs_no_shared_folder_and_is_not_changed():
+    # Its context has no way to set one.
+    local = cluster_session()
+    local.sparkContext.master = "local[2]"
+    assert shared_folder(local) == tempfile.gettempdir()

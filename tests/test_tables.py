@@ -1,14 +1,20 @@
 """Stored tables and scratch space."""
 
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.samples import frame, transaction
+from tillwatch import filesystem
+from tillwatch.schema import ID, TRANSACTIONS
 from tillwatch.scratch import materialize, scratch_scope, shared_folder
-from tillwatch.sources.tables import Table, read_table
+from tillwatch.sources.tables import PARTITION, Table, read_table
 
 
 @pytest.fixture
@@ -16,22 +22,64 @@ def pairs(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "key string, value int").coalesce(1)
 
 
-def test_later_writes_win_and_readers_keep_their_snapshot(spark, table_at, pairs):
+def test_later_writes_win_for_any_reader(spark, table_at, pairs):
     table = table_at("table")
-    table.replace(pairs(("gone", 0)))
+    table.replace(pairs(("gone", 0)), "first")
     table.replace(pairs(("a", 1), ("b", 1), (None, 1)))
-    snapshot = table.read()
     table.append(pairs(("c", 1)).select("value", "key"))
     table.upsert(pairs(("a", 2), (None, 2), ("d", 2)), ["key"], delete=pairs(("b", 0), ("c", 0)))
     table.upsert(pairs(("a", None)), ["key"])
     table.append(pairs(("c", 3)))
 
     expected = [("a", None), (None, 2), ("c", 3), ("d", 2)]
-    assert_same_rows(read_table(spark, table.path), expected)
+    assert_same_rows(spark.read.parquet(table.path), expected)
+    assert_same_rows((row.values() for row in pq.read_table(table.path).to_pylist()), expected)
     table.compact()
     assert_same_rows(table.read(), expected)
-    assert_same_rows(snapshot, [("a", 1), ("b", 1), (None, 1)])
-    assert (len(table.current_versions()), len(table.superseded_paths())) == (1, 6)
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read_labelled("first"), [("gone", 0)])
+
+
+def test_a_correction_rewrites_only_the_files_of_its_keys(spark, table_at):
+    def in_month(number: int, month: int) -> dict:
+        return transaction(number, transaction_date=datetime(2024, month, 1))
+
+    table = table_at("transactions")
+    before = set(table.replace(frame(spark, [in_month(n, n) for n in (1, 2, 3)])).inputFiles())
+    table.upsert(frame(spark, [in_month(1, 3)]), ID)
+    [rewritten] = before - set(table.read().inputFiles())
+    assert f"{PARTITION}=202401" in rewritten
+    stored = pq.read_table(table.path, columns=[*ID, PARTITION]).to_pylist()
+    assert_same_rows(map(dict.values, stored), [("T1", 202403), ("T2", 202402), ("T3", 202403)])
+
+    table.replace(frame(spark, []))
+    assert read_table(spark, table.path).columns == TRANSACTIONS.names
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(6))
+def test_a_write_that_stops_among_its_moves_is_finished_or_undone(
+    spark, table_at, monkeypatch, moves_before_the_stop
+):
+    def version(amount: float):
+        days = (datetime(2024, 1, 1), datetime(2024, 2, 1))
+        rows = [transaction(day.month, transaction_date=day, amount=amount) for day in days]
+        return frame(spark, rows)
+
+    def stopping_rename(*arguments):
+        if next(moves) == moves_before_the_stop:
+            raise InterruptedError
+        rename(*arguments)
+
+    table, rename, moves = table_at("transactions"), filesystem._rename, count()
+    table.replace(version(1.0))
+    monkeypatch.setattr(filesystem, "_rename", stopping_rename)
+    with pytest.raises(InterruptedError):
+        table.upsert(version(2.0), ID, "second")
+    with pytest.raises(BlockingIOError):
+        read_table(spark, table.path)
+    assert_same_rows(table.read(), version(2.0 if table.has_label("second") else 1.0))
+    table.upsert(version(2.0), ID, "second")
+    assert_same_rows(read_table(spark, table.path), version(2.0))
 
 
 def test_create_leaves_an_existing_table_alone(table_at, pairs):
@@ -57,7 +105,9 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(table_at, pairs):
 def test_a_label_is_written_once(table_at, pairs):
     table = table_at("table")
     table.append(pairs(("a", 1)), "batch-1")
-    assert_same_rows(table.append(pairs(("b", 2)), "batch-1"), [("a", 1)])
+    table.append(pairs(("b", 2)), "batch-1")
+    table.upsert(pairs(("a", 2)), ["key"], "batch-1")
+    assert_same_rows(table.replace(pairs(("b", 2)), "batch-1"), [("a", 1)])
     assert_same_rows(table.read(), [("a", 1)])
 
 
@@ -67,8 +117,6 @@ def test_mismatched_writes_are_refused(spark, tmp_path, table_at, pairs):
     table.upsert(pairs(("a", 2)), ["key"])
     with pytest.raises(ValueError, match="in value"):
         table.append(pairs(("b", 1)).withColumn("value", F.lit("text")))
-    with pytest.raises(ValueError, match="key other than"):
-        table.upsert(pairs(("a", 3)), ["value"])
     with pytest.raises(ValueError, match="holds other data"):
         Table(spark, str(tmp_path)).replace(pairs(("a", 1)))
     with pytest.raises(FileNotFoundError):

@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import feeds
 from tillwatch.operators.cleaning import MissingColumnsError
+from tillwatch.operators.date_layouts import AmbiguousDatesError
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.thresholds import Tuning, threshold_report
 from tillwatch.plans import detection, loading, nightly, refresh, reporting
 from tillwatch.plans.audit import audit_files
-from tillwatch.plans.loading import CsvOptions
+from tillwatch.plans.deliveries import CsvOptions
 from tillwatch.plans.models import Detector
+from tillwatch.plans.refresh import Derived
 from tillwatch.schema import FEED
 from tillwatch.session import get_session
 from tillwatch.sources.csv_export import write_export
 from tillwatch.sources.tables import Table, create_views, read_table, stream_parquet
 from tillwatch.streaming.accounts import raise_alerts
-from tillwatch.streaming.loading import load_csv_folder, upsert_feed
+from tillwatch.streaming.loading import upsert_feed
 from tillwatch.streaming.runner import Run
+from tillwatch.streaming.store import watch_store
 from tillwatch.streaming.totals import maintain_daily_kpis
 
 _ARGUMENTS = {
@@ -41,8 +44,10 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail if any file lacks a column"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quotes"},
     "--date-format": {"help": "a Spark datetime pattern to use in place of ISO 8601"},
-    "--kpi-table": {"help": "the output of an earlier 'kpis', to bring up to date too"},
-    "--feature-table": {"help": "the output of an earlier 'features', to bring up to date too"},
+    "--detect-dates": {"action": "store_true", "help": "find each file's date layout"},
+    "--kpi-table": {"help": "the daily KPIs to keep in step, if not 'daily_kpis' beside the table"},
+    "--feature-table": {"help": "the features to keep in step, if not 'features' beside the table"},
+    "--save-to": {"help": "where the whole result is stored"},
     "--trees": {"type": int, "default": ForestSettings.trees, "help": "the size of the forest"},
     "--seed": {"type": int, "default": ForestSettings.seed, "help": "fixes all random draws"},
     "--precision": {"type": float, "default": Tuning.target_precision, "help": "the one to aim at"},
@@ -51,8 +56,6 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, and look for input this often, such as '1 minute'"},
 }
 
-_ROWS_SHOWN = 100
-
 _COMMANDS: list[Callable[..., DataFrame | None]] = []
 
 
@@ -84,10 +87,12 @@ def load(
     strict: bool,
     multiline: bool,
     date_format: str | None,
+    detect_dates: bool,
 ) -> DataFrame:
     """Replace the table's rows by the cleaned records of CSV files."""
-    options = CsvOptions(strict, multiline, date_format)
-    return loading.run_etl(spark, source, table, options).counts()
+    options = CsvOptions(strict, multiline, date_format, detect_dates)
+    report = loading.run_etl(spark, source, table, options, Derived.beside(Table(spark, table)))
+    return report.counts().selectExpr("*", f"{report.refused_files.count()} AS refused_files")
 
 
 @_command
@@ -98,37 +103,44 @@ def reconcile(spark: SparkSession, feed: str, table: str, output: str) -> DataFr
 
 
 @_command
-def merge(spark: SparkSession, feed: str, table: str, feature_table: str | None) -> DataFrame:
+def merge(
+    spark: SparkSession, feed: str, table: str, kpi_table: str | None, feature_table: str | None
+) -> DataFrame:
     """Add a feed's unseen transactions to the table."""
-    messages, stored = read_table(spark, feed), Table(spark, table)
-    if feature_table:
-        refresh.refresh_features(Table(spark, feature_table), stored.read(), messages)
-    return loading.merge_new(stored, messages)
+    stored = Table(spark, table)
+    derived = Derived.beside(stored, kpi_table, feature_table)
+    return loading.merge_new(stored, read_table(spark, feed), derived)
 
 
 @_command
-def correct(spark: SparkSession, feed: str, table: str, kpi_table: str | None) -> DataFrame:
+def correct(
+    spark: SparkSession, feed: str, table: str, kpi_table: str | None, feature_table: str | None
+) -> DataFrame:
     """Make a feed's latest version of each transaction the stored one."""
-    messages, stored = read_table(spark, feed), Table(spark, table)
-    if kpi_table:
-        refresh.refresh_daily_kpis(Table(spark, kpi_table), stored.read(), messages)
-    return loading.apply_corrections(stored, messages)
+    stored = Table(spark, table)
+    derived = Derived.beside(stored, kpi_table, feature_table)
+    return loading.apply_corrections(stored, read_table(spark, feed), derived)
 
 
 @_command
 def compact(spark: SparkSession, table: str) -> None:
-    """Fold a table's writes into one, and list the folders that it no longer reads."""
-    stored = Table(spark, table)
-    stored.compact()
-    print(*stored.superseded_paths(), sep="\n")
+    """Merge a table's small files."""
+    Table(spark, table).compact()
 
 
 @_command
 def export(spark: SparkSession, table: str, output: str) -> None:
-    """Write the table as CSV files, and print their folder."""
+    """Write the table as CSV files, in place of an earlier export, and print their folder."""
     print(write_export(read_table(spark, table), output))
 
 
+@_command
+def restore(spark: SparkSession, source: str, table: str) -> None:
+    """Replace the table's rows by those of an export, exactly as they were."""
+    stored = Table(spark, table)
+    loading.restore_export(stored, source, Derived.beside(stored))
+
+
 @_command
 def profile(spark: SparkSession, store: str) -> None:
     """List every table with its columns, types and row count."""
@@ -137,10 +149,11 @@ def profile(spark: SparkSession, store: str) -> None:
 
 
 @_command
-def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
+def sql(spark: SparkSession, store: str, statement: str, save_to: str | None) -> DataFrame:
     """Query the tables of a folder by their names."""
     create_views(spark, store)
-    return spark.sql(statement)
+    result = spark.sql(statement)
+    return Table(spark, save_to).replace(result) if save_to else result
 
 
 @_command
@@ -218,9 +231,10 @@ def run_nightly(
     strict: bool,
     multiline: bool,
     date_format: str | None,
+    detect_dates: bool,
 ) -> DataFrame:
     """Run load, KPIs, detection and backtest, skipping the stages that this run has finished."""
-    options = CsvOptions(strict, multiline, date_format)
+    options = CsvOptions(strict, multiline, date_format, detect_dates)
     return nightly.run_nightly(spark, source, store, run_id, options)
 
 
@@ -232,19 +246,19 @@ def watch_folder(
     every: str | None,
     multiline: bool,
     date_format: str | None,
+    detect_dates: bool,
 ) -> None:
     """Load each CSV file that lands in a folder into the store's transactions, once."""
-    table, refused = Table(spark, f"{store}/transactions"), Table(spark, f"{store}/refused_files")
-    run = Run(f"{store}/_progress/folder", every)
-    options = CsvOptions(multiline=multiline, date_format=date_format)
-    load_csv_folder(spark, source, table, refused, run, options).awaitTermination()
+    options = CsvOptions(multiline=multiline, date_format=date_format, detect_dates=detect_dates)
+    watch_store(spark, source, store, options, every).awaitTermination()
 
 
 @_command
 def watch_corrections(spark: SparkSession, feed: str, store: str, every: str | None) -> None:
     """Apply a feed to the store's transactions as its files land."""
     table, run = Table(spark, f"{store}/transactions"), Run(f"{store}/_progress/corrections", every)
-    upsert_feed(stream_parquet(spark, feed, FEED), table, run).awaitTermination()
+    messages = stream_parquet(spark, feed, FEED)
+    upsert_feed(messages, table, run, Derived.beside(table)).awaitTermination()
 
 
 @_command
@@ -268,15 +282,15 @@ def watch_feed(
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(_parser().parse_args(argv))
-    job = options.pop("job")
+    job, rows_shown = options.pop("job"), options.pop("rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = job(SparkSession.getActiveSession() or get_session(), **options)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, AmbiguousDatesError, FileNotFoundError, BlockingIOError) as error:
         raise SystemExit(f"tillwatch: {error}") from error
     if result is not None:
-        result.show(_ROWS_SHOWN, truncate=False)
+        result.show(rows_shown, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -286,6 +300,7 @@ def _parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        command.add_argument("--rows", type=int, default=100, help="how many rows to print")
         for parameter in list(inspect.signature(job).parameters)[1:]:
             argument = parameter if parameter in _ARGUMENTS else "--" + parameter.replace("_", "-")
             command.add_argument(argument, **_ARGUMENTS[argument])

@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read."""
+"""Folder listings and moves on any file system that Spark can read."""
 
 from collections.abc import Iterator
 
@@ -19,6 +19,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def exists(spark: SparkSession, path: str, pattern: str | None = None) -> bool:
+    """Whether there is a file or folder at the path, or one that matches a pattern below it."""
+    filesystem, location = resolve(spark, path if pattern is None else f"{path}/{pattern}")
+    return filesystem.exists(location) if pattern is None else bool(filesystem.globStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    filesystem, location = resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
+    _rename(filesystem, resolve(spark, source)[1], location)
+
+
+def move_content(spark: SparkSession, source: str, target: str) -> None:
+    """Move all that Spark would read of one folder into another, merging equal sub-folders."""
+    filesystem, into = resolve(spark, target)
+    out_of = resolve(spark, source)[1]
+    for name in list(names_descending(spark, source)):
+        destination = into.suffix(f"/{name}")
+        if filesystem.isDirectory(destination):
+            move_content(spark, f"{source}/{name}", f"{target}/{name}")
+        else:
+            _rename(filesystem, out_of.suffix(f"/{name}"), destination)
+
+
 def enclosing_folder(spark: SparkSession, path: str) -> str:
     """The fully qualified name of a folder, or of the folder that holds a file."""
     filesystem, location = resolve(spark, path)
@@ -35,3 +60,8 @@ def names_descending(spark: SparkSession, folder: str, pattern: str = "*") -> It
         name = status.getPath().getName()
         if not name.startswith(("_", ".")):
             yield name
+
+
+def _rename(filesystem: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    if not filesystem.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")

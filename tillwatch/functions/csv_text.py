@@ -1,4 +1,4 @@
-"""Strict RFC 4180 fields of one line of text.
+"""Strict RFC 4180 fields of one line of text, and how lines make up a record.
 
 Spark's CSV reader applies one header to all files and repairs broken quoting silently. A load
 needs each file's own header and must know which lines were broken, so it splits lines with these.
@@ -13,6 +13,11 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AFTER_COMMA = rf',"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?+'
 
+# As other tools write fields, a quote that does not start one is text.
+_LOOSE_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+_LOOSE_RECORD = rf"\A(?!\x{{FEFF}}){_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\z"
+_UNTIL_OPEN_END = rf'(?:{_LOOSE_FIELD},)*+"{_INSIDE_QUOTES}\z'
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _PADDING = r"(?U)\A\s+|\s+\z"
 
@@ -32,6 +37,33 @@ def field_text(field: Sql) -> Sql:
     return f"""replace({field}, '""', '"')"""
 
 
+def leaves_open(line: Sql) -> Sql:
+    """Whether a line that starts a record ends inside quotes."""
+    pattern = rf"\A\x{{FEFF}}?+{_UNTIL_OPEN_END}"
+    return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""
+
+
+def stays_open(line: Sql) -> Sql:
+    """Whether a line that starts inside quotes also ends there, in the same field or a later one."""
+    pattern = rf'\A{_INSIDE_QUOTES}(?:\z|",{_UNTIL_OPEN_END})'
+    return f"""NOT contains({line}, '"') OR {line} RLIKE {literal(pattern)}"""
+
+
+def ends_record(line: Sql) -> Sql:
+    """Whether a line that starts inside quotes properly closes them and ends the record."""
+    pattern = rf'\A{_INSIDE_QUOTES}"(?:,{_LOOSE_FIELD})*+\r?\z'
+    return f"{line} RLIKE {literal(pattern)}"
+
+
+def quoted_strictly(record: Sql) -> Sql:
+    """The record with quotes around each field that holds one as text, so that it can be split."""
+    fields = f"regexp_extract_all(',' || {record}, {literal(f',({_LOOSE_FIELD})')})"
+    field = """IF(instr(field, '"') > 1, '"' || replace(field, '"', '""') || '"', field)"""
+    is_loose = f"{record} NOT RLIKE {literal(_RECORD)} AND {record} RLIKE {literal(_LOOSE_RECORD)}"
+    mended = f"array_join(transform({fields}, field -> {field}), ',')"
+    return f"""IF(contains({record}, '"') AND {is_loose}, {mended}, {record})"""
+
+
 def header_names(line: Sql) -> Sql:
     """The trimmed, lower-cased names in a header line; none if the line is malformed."""
     fields = split_fields(f"regexp_replace({line}, {literal(_BYTE_ORDER_MARK)}, '')")

@@ -23,6 +23,16 @@ def period_start(unit: str, timestamp: str = "transaction_date") -> Column:
     return F.expr(f"trunc(CAST({quoted(timestamp)} AS DATE), {literal(unit)}) AS {quoted(unit)}")
 
 
+def month_number(day: Sql) -> Sql:
+    """The month of a date or timestamp as one integer, such as 202403."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
+def months_of(dates: Iterable[date]) -> set[int]:
+    """The same numbers for a list of dates."""
+    return {day.year * 100 + day.month for day in dates}
+
+
 def around_dates(dates: Iterable[date], max_ranges: int = 32) -> Sql:
     """True at least for the transactions on these dates, in a form that reaches a Parquet scan.
 

@@ -23,16 +23,6 @@ def starting_state(values: np.ndarray, period: int) -> np.ndarray:
     return np.vstack([level, (next_level - level) / period, values[:period] - level])
 
 
-def advance(state: Sequence[float], values: Sequence[float], setting: Sequence[float]) -> list:
-    """The state of a single series after further values."""
-    (level, trend, *seasonals), (alpha, beta, gamma) = state, setting
-    for value in values:
-        error = value - (level + trend + seasonals[0])
-        level, trend = level + (trend + alpha * error), trend + alpha * beta * error
-        seasonals.append(seasonals.pop(0) + gamma * error)
-    return [level, trend, *seasonals]
-
-
 def final_states(values: np.ndarray, settings: np.ndarray, period: int) -> np.ndarray:
     """The (series, setting, component) states after all values, from the classical start."""
     state = _per_setting(starting_state(values, period), settings)

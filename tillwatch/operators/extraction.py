@@ -4,17 +4,18 @@
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.cells import null_if_missing, parsed_once
 from tillwatch.functions.csv_text import field_text, header_names, split_fields
-from tillwatch.functions.sql import array, formulas, literal, named
+from tillwatch.functions.sql import Sql, array, formulas, literal, named
 from tillwatch.operators.cleaning import IS_VALID, MissingColumnsError, type_cells
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import lookup
-from tillwatch.skew.layout import plan_layout
 from tillwatch.skew.windows import SlicedWindow, Total
 
 logger = logging.getLogger(__name__)
@@ -24,42 +25,49 @@ FILE_ORDER = ("file_name", "line_no")
 # The columns of ``check_headers`` that are meant for people.
 HEADER_VERDICT = ("accepted", "missing_columns", "extra_columns", "data_lines")
 
-# How many refused files a message spells out. The returned table lists them all.
-_FILES_PER_MESSAGE = 20
 
-
-def check_headers(lines: DataFrame) -> DataFrame:
+def check_headers(lines: DataFrame, required: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
     """One row per file: is it ``accepted``, which columns are missing or extra, where the rest are.
 
-    The other functions here take this table as ``headers``, so it is computed only once.
+    The other functions here take this table as ``headers``, so it is computed only once. Any
+    further ``required`` columns follow the ten.
     """
-    required = array(map(literal, TRANSACTION_COLUMNS))
     first_line = named(
-        header_line="min(line_no)",
-        names=header_names("min_by(line_text, line_no)"),
-        data_lines="count(*) - 1",
+        header_line="min(line_no)", header="min_by(line_text, line_no)", data_lines="count(*) - 1"
     )
+    return judge_headers(lines.groupBy("file_name").agg(*first_line), required)
+
+
+def judge_headers(files: DataFrame, required: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
+    """The same verdict for a table with the ``header`` line of each file."""
+    wanted = array(map(literal, required))
     verdict = formulas(
-        accepted=f"size(array_except({required}, names)) = 0",
-        missing_columns=f"sort_array(array_except({required}, names))",
-        extra_columns=f"sort_array(array_except(names, {required}))",
+        accepted=f"size(array_except({wanted}, names)) = 0",
+        missing_columns=f"sort_array(array_except({wanted}, names))",
+        extra_columns=f"sort_array(array_except(names, {wanted}))",
         width="size(names)",
-        places=f"transform({required}, name -> int(array_position(names, name)) - 1)",
+        places=f"transform({wanted}, name -> int(array_position(names, name)) - 1)",
+        header_is_record=f"{split_fields('header')} IS NOT NULL",
     )
-    headers = lines.groupBy("file_name").agg(*first_line).withColumns(verdict).drop("names")
-    return materialize(headers, "headers")
+    headers = files.withColumns(formulas(names=header_names("header"))).withColumns(verdict)
+    return materialize(headers.drop("header", "names"), "headers")
 
 
-def refused_files(headers: DataFrame, strict: bool = False) -> DataFrame:
-    """The files that lack columns, and which. A warning names them, or an error if ``strict``."""
-    refused = headers.where("NOT accepted").select("file_name", "missing_columns")
-    first = refused.orderBy("file_name").take(_FILES_PER_MESSAGE)
-    message = "; ".join(f"{name} has no {', '.join(missing)}" for name, missing in first)
-    if message and strict:
-        raise MissingColumnsError(message)
-    if message:
-        logger.warning("Refused: %s", message)
-    return refused
+def refused_files(headers: DataFrame) -> DataFrame:
+    """The files that lack columns, and which."""
+    return headers.where("NOT accepted").select("file_name", "missing_columns")
+
+
+def report_refusals(headers: DataFrame, strict: bool = False) -> None:
+    """Warn of every refused file and give their total, which is an error if ``strict``."""
+    count = 0
+    for count, (name, missing) in enumerate(refused_files(headers).toLocalIterator(), 1):
+        reason = f"{name} has no {', '.join(missing)}"
+        logger.warning("Refused: %s", reason)
+    if count and strict:
+        raise MissingColumnsError(f"{count} file(s) refused, all named in the log; {reason}")
+    if count:
+        logger.warning("%d file(s) refused in all", count)
 
 
 def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -86,19 +94,39 @@ def unread_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The file, line and ten text cells of every record in the accepted files."""
-    # No missing-value marker holds a quote, so markers are known before quotes are undoubled.
-    cells = {
-        name: field_text(null_if_missing(f"get(fields, get(places, {index}))"))
-        for index, name in enumerate(TRANSACTION_COLUMNS)
-    }
-    return split_lines(lines, headers).where("fault IS NULL").select(*FILE_ORDER, *named(**cells))
+    return split_lines(lines, headers).where("fault IS NULL").select(*FILE_ORDER, *_cells())
 
 
-def extract_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records, with an ``ingest_seq`` that numbers them from 1 by file name, then line."""
+def read_in_place(scanned: DataFrame, headers: DataFrame) -> DataFrame:
+    """The same cells for unnumbered lines, in their order; ``headers`` must fit a broadcast.
+
+    Without numbers a header looks like any line, so it is among them if ``header_is_record``.
+    """
+    layout = headers.where("accepted").select("file_name", "header_is_record", "width", "places")
+    return (
+        scanned.join(F.broadcast(layout), "file_name")
+        .withColumns(formulas(fields=parsed_once(split_fields("line_text"))))
+        .where("fields IS NOT NULL AND size(fields) <= width")
+        .select(*scanned.drop("line_text").columns, "header_is_record", *_cells())
+    )
+
+
+def read_column(lines: DataFrame, headers: DataFrame, name: str) -> DataFrame:
+    """Each record's cell of one column just as written, and a null for each accepted file."""
+    cell = named(**{name: field_text(_field(name))})
+    cells = split_lines(lines, headers).where("fault IS NULL").select("file_name", *cell)
+    return cells.unionByName(headers.where("accepted").select("file_name"), True)
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """Stored records with an ``ingest_seq`` that numbers them from 1 by file name, then line."""
     numbering = SlicedWindow([], FILE_ORDER, [Total("ingest_seq", "1", running=True)])
-    records = numbering.apply(read_records(lines, headers), plan_layout(lines, [], FILE_ORDER))
-    return records.select(*FILE_ORDER, "ingest_seq", *TRANSACTION_COLUMNS)
+    return numbering.apply(records).select(*FILE_ORDER, "ingest_seq", *TRANSACTION_COLUMNS)
+
+
+def extract_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The numbered records. Lines are split once, however often the numbering reads them."""
+    return number_records(materialize(read_records(lines, headers), "records"))
 
 
 def account_for_lines(
@@ -129,3 +157,12 @@ def account_for_lines(
         "valid_rows - loaded_rows AS duplicate_rows",
         "loaded_rows",
     )
+
+
+def _field(name: str) -> Sql:
+    return f"get(fields, get(places, {TRANSACTION_COLUMNS.index(name)}))"
+
+
+def _cells() -> list[Column]:
+    # No missing-value marker holds a quote, so markers are known before quotes are undoubled.
+    return named(**{name: field_text(null_if_missing(_field(name))) for name in TRANSACTION_COLUMNS})

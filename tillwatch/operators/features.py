@@ -37,7 +37,7 @@ LOAD_ORDER = ("ingest_seq", "transaction_id")
 TIME_ORDER = ("transaction_date", "transaction_id")
 
 # The columns of a transaction that its features depend on.
-_INPUT_COLUMNS = (*LOAD_ORDER, "transaction_date", "account_id", "amount", "merchant", "category")
+INPUT_COLUMNS = (*LOAD_ORDER, "transaction_date", "account_id", "amount", "merchant", "category")
 
 # How many of an account's latest transactions make up the rolling frame.
 ROLLING_ROWS = 10
@@ -144,7 +144,7 @@ def refreshed_features(stored: DataFrame, new: DataFrame, carry: Sequence[str] =
 
     An account's new rows follow its stored ones, whatever their ``ingest_seq``.
     """
-    inputs = list(dict.fromkeys([*_INPUT_COLUMNS, *carry]))
+    inputs = list(dict.fromkeys([*INPUT_COLUMNS, *carry]))
     earlier = matching(stored.select(*inputs), new, ["account_id"])
     history = earlier.selectExpr("*", "false AS is_new").union(
         new.select(*inputs).selectExpr("*", "true AS is_new")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import cleaning, extraction
-from tillwatch.plans.loading import CsvOptions
+from tillwatch.operators.date_layouts import detect_layouts
+from tillwatch.plans.deliveries import CsvOptions
 from tillwatch.scratch import materialize, scratch_scope
 from tillwatch.sources.csv_lines import read_lines
 from tillwatch.sources.tables import Table
@@ -28,6 +29,7 @@ def audit_files(
             "unread_lines": extraction.unread_lines(lines, headers),
             "rejected_rows": cleaning.rejected_rows(records, date_format),
             "column_quality": cleaning.column_quality(records, date_format),
+            "date_layouts": detect_layouts(records),
             "id_conflicts": cleaning.id_conflicts(records, date_format),
         }
         return {

@@ -1,36 +1,35 @@
-"""Jobs that fill and change the stored transactions table.
+"""Jobs that fill and change the stored transactions table, and the tables ``derived`` from it.
 
-Each ends in one all-or-nothing write, so a job that stopped can simply be run again.
+Each changes the table in one all-or-nothing write, so a job that stopped can simply be run again.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.cleaning import clean, rejected_rows, require_columns, require_unique_ids
-from tillwatch.operators.extraction import check_headers, extract_records, refused_files
+from tillwatch.operators.cleaning import (
+    MissingColumnsError,
+    clean,
+    rejected_rows,
+    require_columns,
+    require_unique_ids,
+)
 from tillwatch.operators.feeds import corrections, new_transactions
+from tillwatch.plans.deliveries import CsvOptions, Delivery
+from tillwatch.plans.refresh import Derived
 from tillwatch.schema import ID, TRANSACTIONS
-from tillwatch.sources.csv_lines import read_lines
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import matching
+from tillwatch.sources.csv_export import read_export
 from tillwatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CsvOptions:
-    """How the load job reads its files."""
-
-    strict: bool = False
-    """Whether a file that lacks a column fails the whole load, leaving the table as it was."""
-
-    multiline: bool = False
-    """Whether quoted fields may hold line breaks. If not, a broken quote costs only its line."""
-
-    date_format: str | None = None
-    """A Spark datetime pattern for dates that are not ISO 8601."""
+class RefusedDeliveryError(MissingColumnsError):
+    """No file of a delivery could be read, so loading it would only empty the table."""
 
 
 @dataclass(frozen=True)
@@ -57,22 +56,27 @@ def create_transactions_table(spark: SparkSession, table: str) -> Table:
 
 
 def run_etl(
-    spark: SparkSession, source: str, table: str, options: CsvOptions = CsvOptions()
+    spark: SparkSession,
+    source: str,
+    table: str,
+    options: CsvOptions = CsvOptions(),
+    derived: Derived = Derived(),
 ) -> LoadReport:
     """The load job: replace the table's rows by the cleaned records of a folder of CSV files.
 
-    Each file is read under its own header. One that lacks a required column is refused, with a
-    warning that names the columns, while the others load.
+    Each file is read under its own header. One that lacks a required column is refused while the
+    others load; the table's neighbour ``refused_files`` gets them all, with the columns they lack.
+    A delivery without any accepted file is an error if the table has rows, and leaves them there.
     """
-    lines = read_lines(spark, source, options.multiline)
-    headers = check_headers(lines)
-    refused = refused_files(headers, options.strict)
-    # Unlike a count, a maximum is not inflated when Spark repeats a task.
-    numbering = Observation()
-    records = extract_records(lines, headers).observe(numbering, F.max("ingest_seq").alias("last"))
-    cleaned = clean(records, date_format=options.date_format)
-    stored = Table(spark, table).replace(_in_date_order(cleaned))
-    report = LoadReport(numbering.get.get("last") or 0, stored.count(), refused)
+    target, delivery = Table(spark, table), Delivery.of_files(spark, source, options)
+    refused = target.neighbour("refused_files").replace(delivery.refused_files())
+    delivery.check()
+    if delivery.is_refused_whole() and target.exists() and not target.read().isEmpty():
+        raise RefusedDeliveryError(f"No file in {source} has the required columns; nothing changed")
+    records, extracted_rows = delivery.records()
+    stored = target.replace(clean(records, date_format=options.date_format))
+    derived.rebuild(target)
+    report = LoadReport(extracted_rows, stored.count(), refused)
     logger.info("Extracted %d records and loaded %d", report.extracted_rows, report.loaded_rows)
     return report
 
@@ -82,22 +86,40 @@ def quarantine(raw: DataFrame, table: str) -> DataFrame:
     return Table(raw.sparkSession, table).replace(rejected_rows(raw))
 
 
-def reload_table(table: Table, transactions: DataFrame) -> None:
+def reload_table(table: Table, transactions: DataFrame, derived: Derived = Derived()) -> None:
     """Replace all rows by typed transactions. A load that repeats an id changes nothing."""
     rows = require_columns(transactions, TRANSACTIONS.names).to(TRANSACTIONS)
-    table.replace(_in_date_order(require_unique_ids(rows)))
+    table.replace(require_unique_ids(rows))
+    derived.rebuild(table)
 
 
-def merge_new(table: Table, feed: DataFrame) -> DataFrame:
-    """Add the feed's transactions whose id is not stored yet, and return them."""
-    return table.append(new_transactions(feed, table.read()))
+def restore_export(table: Table, export: str, derived: Derived = Derived()) -> None:
+    """Replace all rows by those of an export, with their ``ingest_seq`` and texts as they were."""
+    reload_table(table, read_export(table.spark, export), derived)
 
 
-def apply_corrections(table: Table, feed: DataFrame) -> DataFrame:
-    """Make the feed's latest valid version of each transaction the stored one, and return those."""
-    return table.upsert(corrections(feed), ID)
+def merge_new(table: Table, feed: DataFrame, derived: Derived = Derived()) -> DataFrame:
+    """Add the feed's transactions whose id is not stored yet, and return them.
+
+    If the table records an ``origin``, theirs is "feed".
+    """
+    stored = table.read()
+    new = materialize(new_transactions(feed, stored), "new")
+    derived.refresh(table, new, are_new=True)
+    table.append(new.withColumn("origin", F.lit("feed")) if "origin" in stored.columns else new)
+    return new
 
 
-def _in_date_order(transactions: DataFrame) -> DataFrame:
-    """Sort each file by date, which needs no shuffle and lets scans skip unwanted dates."""
-    return transactions.sortWithinPartitions("transaction_date")
+def apply_corrections(table: Table, feed: DataFrame, derived: Derived = Derived()) -> DataFrame:
+    """Make the feed's latest valid version of each transaction the stored one, and return those.
+
+    If the table records an ``action``, theirs is "updated" or "inserted".
+    """
+    stored, changes = table.read(), materialize(corrections(feed), "corrections")
+    derived.refresh(table, changes)
+    if "action" in stored.columns:
+        updated = matching(stored.select(*ID), changes, ID).withColumn("action", F.lit("updated"))
+        table.upsert(changes.join(updated, ID, "left").fillna({"action": "inserted"}), ID)
+    else:
+        table.upsert(changes, ID)
+    return changes

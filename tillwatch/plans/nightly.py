@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.kpis import daily_kpis
+from tillwatch.plans.deliveries import CsvOptions
 from tillwatch.plans.detection import detect
-from tillwatch.plans.loading import CsvOptions, create_transactions_table, run_etl
+from tillwatch.plans.loading import create_transactions_table, run_etl
+from tillwatch.plans.refresh import Derived
 from tillwatch.plans.reporting import run_backtest
 from tillwatch.scratch import scratch_scope
 from tillwatch.skew.joins import lookup
@@ -37,9 +39,8 @@ def run_nightly(
             return result.replace(compute(), run_id)
 
     def load() -> DataFrame:
-        report = run_etl(spark, source, transactions.path, options)
-        Table(spark, f"{store}/refused_files").replace(report.refused_files)
-        return report.counts()
+        features = Derived(features=Derived.beside(transactions).features)
+        return run_etl(spark, source, transactions.path, options, features).counts()
 
     return _summary(
         stage("load_report", load),

@@ -1,51 +1,112 @@
-"""Keeping derived tables current after a feed, by recomputing only what the feed touches.
+"""Keeping derived tables current after a change, by recomputing only what it touches.
 
-``stored`` is the transactions table *before* the feed, so refresh the derived tables first and
-apply the feed to the transactions last. After a stop at any point, the same steps can be repeated.
+The transactions are read as they are *before* the change, so refresh the derived tables first and
+change the transactions last. After a stop at any point, the same steps can be repeated.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import around_dates, txn_date
-from tillwatch.operators.features import feature_matrix, refreshed_features
-from tillwatch.operators.feeds import corrections, new_transactions
+from tillwatch.functions.dates import around_dates, months_of, txn_date
+from tillwatch.operators.features import INPUT_COLUMNS, feature_matrix, refreshed_features
+from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.kpis import daily_kpis
-from tillwatch.schema import ID
+from tillwatch.schema import ID, TRANSACTIONS
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import key_set, matching
 from tillwatch.sources.tables import Table
 
-_DATE = ["txn_date"]
+_DATE, _ACCOUNT = ["txn_date"], ["account_id"]
+
+
+@dataclass(frozen=True)
+class Derived:
+    """The tables, if any, that must equal ``daily_kpis`` and ``feature_matrix`` of a table."""
+
+    kpis: Table | None = None
+    features: Table | None = None
+
+    @classmethod
+    def beside(cls, table: Table, kpis: str | None = None, features: str | None = None) -> Self:
+        """Those at the given paths, or else its neighbours ``daily_kpis`` and ``features``."""
+
+        def find(path: str | None, name: str) -> Table | None:
+            if path:
+                return Table(table.spark, path)
+            return table.neighbour(name) if table.neighbour(name).exists() else None
+
+        return cls(find(kpis, "daily_kpis"), find(features, "features"))
+
+    def rebuild(self, table: Table, only_missing: bool = False) -> None:
+        """Compute them from the whole table."""
+        if self.kpis and not (only_missing and self.kpis.exists()):
+            self.kpis.replace(daily_kpis(table.read()))
+        if self.features and not (only_missing and self.features.exists()):
+            build_features(self.features, table.read())
 
+    def refresh(self, table: Table, changes: DataFrame, are_new: bool = False) -> None:
+        """Bring them to where the table will be once it has the ``changes``, one row per id."""
+        if not (self.kpis or self.features) or changes.isEmpty():
+            return
+        self.rebuild(table, only_missing=True)
+        touched = changes if are_new else with_replaced(table, changes)
+        if self.kpis:
+            refresh_daily_kpis(self.kpis, table, changes, touched)
+        if self.features:
+            of_accounts = matching(table.read().select(*INPUT_COLUMNS), touched, _ACCOUNT)
+            history = materialize(_changed(of_accounts, changes), "history")
+            self.features.upsert(feature_matrix(history, _ACCOUNT), ID)
 
-def refresh_daily_kpis(kpis: Table, stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Recompute the dates that a feed's transactions arrive on or move away from; return them.
+
+def with_replaced(table: Table, changes: DataFrame) -> DataFrame:
+    """The dates and accounts that transactions arrive on, and those that they move away from."""
+    places = ["transaction_date", *_ACCOUNT]
+    replaced = table.read().join(key_set(changes, ID), ID, "left_semi")
+    return materialize(replaced.select(*places).union(changes.select(*places)), "touched")
+
+
+def refresh_daily_kpis(
+    kpis: Table, table: Table, changes: DataFrame, touched: DataFrame | None = None
+) -> DataFrame:
+    """Recompute the dates that the changes touch, as ``with_replaced`` finds them; return those.
 
     Dates left without transactions are removed. Nothing is added to a stored figure, so a rerun
     counts nothing twice.
     """
-    changes = materialize(corrections(feed), "corrections")
-    changed_ids = key_set(changes, ID)
-    replaced = stored.join(changed_ids, ID, "left_semi")
-    dates = replaced.select(txn_date()).union(changes.select(txn_date())).distinct()
-    dates = materialize(dates, "dates")
+    touched = with_replaced(table, changes) if touched is None else touched
+    dates = materialize(touched.select(txn_date()).distinct(), "dates")
+    fresh = materialize(daily_kpis(_changed(on_dates(table, dates), changes)), "kpis")
+    kpis.upsert(fresh, _DATE, delete=dates)
+    return fresh
+
 
-    # The list of dates is bounded by the calendar, and lets the scan skip the other dates.
-    nearby = stored.where(around_dates(day for (day,) in dates.collect()))
-    on_those_dates = matching(nearby.withColumn("txn_date", txn_date()), dates, _DATE)
-    unchanged = on_those_dates.join(changed_ids, ID, "left_anti").select(*changes.columns)
-    fresh = materialize(daily_kpis(unchanged.union(changes)), "kpis")
-    emptied = dates.join(fresh, _DATE, "left_anti")
-    return kpis.upsert(fresh, _DATE, delete=emptied)
+def on_dates(table: Table, dates: DataFrame) -> DataFrame:
+    """The transactions of some ``txn_date``s, from a scan that skips other months and pages."""
+    # The list is bounded by the calendar.
+    days = [day for (day,) in dates.collect()]
+    nearby = table.read(months_of(days)).where(around_dates(days)).select(*TRANSACTIONS.names)
+    return matching(nearby.withColumn("txn_date", txn_date()), dates, _DATE).drop("txn_date")
 
 
 def build_features(features: Table, stored: DataFrame) -> DataFrame:
-    """Write the feature matrix of all transactions, none of them marked ``is_new``."""
-    return features.replace(feature_matrix(stored, ["account_id", F.lit(False).alias("is_new")]))
+    """Write the feature matrix of all transactions."""
+    return features.replace(feature_matrix(stored, _ACCOUNT))
 
 
 def refresh_features(features: Table, stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Replace the features of the accounts that get new transactions, and return those rows."""
+    """Replace the features of the accounts that get new transactions, and return those rows.
+
+    This is for a feed that numbers its own messages: unlike in ``Derived``, the new rows, which are
+    marked ``is_new``, follow an account's stored ones whatever their ``ingest_seq``.
+    """
     new = materialize(new_transactions(feed, stored), "new")
-    return features.upsert(refreshed_features(stored, new), ID)
+    refreshed = materialize(refreshed_features(stored, new), "features")
+    features.upsert(refreshed.drop("is_new"), ID)
+    return refreshed
+
+
+def _changed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    unchanged = stored.join(key_set(changes, ID), ID, "left_anti")
+    return unchanged.union(changes.select(*unchanged.columns))

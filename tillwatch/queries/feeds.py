@@ -11,7 +11,7 @@ from tillwatch.queries import sql_parts as sql
 from tillwatch.queries.datasets import ledger, ledger_copy, read, scratch_table
 from tillwatch.schema import DETAIL_COLUMNS, ID
 from tillwatch.scratch import materialize
-from tillwatch.skew.joins import lookup, matching
+from tillwatch.skew.joins import matching
 
 
 def overwrite_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,10 @@ OVERWRITE_RELOAD_SQL = f"SELECT {sql.TEN_COLUMNS}, ingest_seq FROM {sql.FEED_ORI
 
 def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the feed's unseen transactions were added, with each row's ``origin``."""
-    table = ledger_copy(spark, data_dir)
-    added = loading.merge_new(table, read(spark, data_dir, "txn_feed"))
-    origins = added.select(*ID, F.lit("feed").alias("origin"))
-    return lookup(table.read(), origins, ID).fillna({"origin": "ledger"})
+    table = scratch_table(spark, "transactions")
+    table.replace(ledger(spark, data_dir).withColumn("origin", F.lit("ledger")))
+    loading.merge_new(table, read(spark, data_dir, "txn_feed"))
+    return table.read()
 
 
 MERGE_NEW_TRANSACTIONS_SQL = f"""
@@ -40,12 +40,10 @@ FROM {sql.LEDGER_AND_NEW}
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the feed's latest versions were applied, with the ``action`` on each row."""
-    table = ledger_copy(spark, data_dir)
-    before = table.read()
-    sent = loading.apply_corrections(table, read(spark, data_dir, "txn_feed")).select(*ID)
-    updated = matching(before, sent, ID).select(*ID, F.lit("updated").alias("action"))
-    actions = materialize(sent.join(updated, ID, "left").fillna({"action": "inserted"}), "actions")
-    return lookup(table.read(), actions, ID).fillna({"action": "kept"})
+    table = scratch_table(spark, "transactions")
+    table.replace(ledger(spark, data_dir).withColumn("action", F.lit("kept")))
+    loading.apply_corrections(table, read(spark, data_dir, "txn_feed"))
+    return table.read()
 
 
 UPSERT_CORRECTIONS_SQL = f"""
@@ -80,9 +78,10 @@ FROM (
 
 def daily_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily KPIs after the dates that the feed touches were ``refreshed``."""
-    kpis, stored = scratch_table(spark, "kpis"), ledger(spark, data_dir)
-    kpis.replace(daily_kpis(stored))
-    written = refresh.refresh_daily_kpis(kpis, stored, read(spark, data_dir, "txn_feed"))
+    kpis, table = scratch_table(spark, "kpis"), ledger_copy(spark, data_dir)
+    kpis.replace(daily_kpis(table.read()))
+    changes = materialize(feeds.corrections(read(spark, data_dir, "txn_feed")), "corrections")
+    written = refresh.refresh_daily_kpis(kpis, table, changes)
     marks = written.select("txn_date", F.lit(True).alias("refreshed"))
     return kpis.read().join(marks, "txn_date", "left").fillna({"refreshed": False})
 

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import cleaning, extraction
+from tillwatch.operators.date_layouts import detect_layouts
 from tillwatch.operators.profiling import profile
+from tillwatch.operators.quoted_lines import join_quoted
 from tillwatch.plans import loading, reporting
 from tillwatch.queries import sql_parts as sql
-from tillwatch.queries.datasets import SCHEMAS, ledger, read
-from tillwatch.schema import DETAIL_COLUMNS, ESSENTIAL_COLUMNS, TRANSACTION_COLUMNS
+from tillwatch.queries.datasets import SCHEMAS, ledger, path_of, read, scratch_table
+from tillwatch.schema import (
+    CSV_LINES,
+    DETAIL_COLUMNS,
+    ESSENTIAL_COLUMNS,
+    TRANSACTION_COLUMNS,
+    TRANSACTIONS,
+)
 from tillwatch.scratch import scratch_path
 from tillwatch.sources.csv_export import read_export, write_export
 
@@ -89,7 +97,7 @@ def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of all accepted CSV files, each under its own header, in file order."""
     lines = read(spark, data_dir, "txn_csv_lines")
     headers = extraction.check_headers(lines)
-    extraction.refused_files(headers)
+    extraction.report_refusals(headers)
     return extraction.extract_records(lines, headers)
 
 
@@ -246,3 +254,22 @@ SELECT nullif(transaction_id, '') AS transaction_id, transaction_date,
     nullif(region, '') AS region, nullif(channel, '') AS channel, is_anomaly, ingest_seq
 FROM txn_ledger
 """
+
+
+def reload_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table restored from the ledger's own CSV export, equal to it in all eleven columns."""
+    export = write_export(ledger(spark, data_dir), scratch_path(spark, "export"))
+    table = scratch_table(spark, "transactions")
+    loading.restore_export(table, export)
+    return table.read()
+
+
+RELOAD_EXPORT_SQL = CSV_EXPORT_SQL
+
+
+def csv_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each exported file that has all eleven columns writes its dates, and if that is sure."""
+    lines = spark.read.schema(CSV_LINES).parquet(path_of(data_dir, "txn_export_lines"))
+    records = join_quoted(lines)
+    headers = extraction.check_headers(records, TRANSACTIONS.names)
+    return detect_layouts(extraction.read_column(records, headers, "transaction_date"))

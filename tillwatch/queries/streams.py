@@ -153,7 +153,8 @@ def stream_holt_winters_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's Holt-Winters state and next forecast after its streamed postings."""
     postings, states = read_stream(spark, data_dir, "cash_series"), scratch_table(spark, "states")
     forecasts.maintain_forecasts(postings, states, _fresh_run(spark)).awaitTermination()
-    return states.read().drop("late_flow")
+    started = states.read().dropna(subset="next_forecast")
+    return started.select("series_key", "n_obs", "last_date", "level", "trend", "next_forecast")
 
 
 STREAM_HOLT_WINTERS_STATE_SQL = f"""{DEFAULT_SMOOTHING_SQL}

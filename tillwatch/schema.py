@@ -57,7 +57,7 @@ _FILE_POSITION = [StructField("file_name", StringType()), StructField("line_no",
 # Text files, one row per line.
 CSV_LINES = StructType([*_FILE_POSITION, StructField("line_text", StringType())])
 
-# Stored transactions with the place where each was read.
+# Cleaned records of CSV files, with the place where each was read.
 FILED_TRANSACTIONS = StructType([*TRANSACTIONS, *_FILE_POSITION])
 
 # Scores from outside detectors, with the verdict on each scored transaction.

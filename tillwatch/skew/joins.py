@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillwatch.functions.sql import Sql, formulas, listed, quoted
+from tillwatch.scratch import materialize
 from tillwatch.session import max_broadcast_bytes
 from tillwatch.skew.layout import Layout, plan_layout
 
@@ -65,14 +66,15 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys are not in a large table. Keys are unique on both sides.
+    """The rows of a batch whose keys are not in a large table.
 
     Spark cannot broadcast the left side of an anti-join, so a small batch first narrows the table
-    to the keys they share. The table is then scanned but not shuffled.
+    to the keys they share, each once, which are no more than its own. The table is not shuffled.
     """
     batch_keys, taken = batch.select(*keys), stored.select(*keys)
     if fits_broadcast(batch_keys):
-        taken = F.broadcast(taken.join(F.broadcast(batch_keys), list(keys), "left_semi"))
+        shared = taken.join(F.broadcast(batch_keys), list(keys), "left_semi")
+        taken = F.broadcast(materialize(shared.distinct(), "shared"))
     return batch.join(taken, list(keys), "left_anti").select(*batch.columns)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.schema import TRANSACTIONS
-from tillwatch.sources.versions import latest_version, write_version
+from tillwatch.sources.folders import OutputFolder
 
 # RFC 4180 quoting, with padding and microseconds kept.
 _DIALECT = {
@@ -21,22 +21,19 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 
 def write_export(transactions: DataFrame, folder: str) -> str:
-    """Write CSV files with headers to a new sub-folder of ``folder`` and return its path.
+    """Write CSV files with headers to a folder, and return it.
 
-    The new export takes the place of the earlier one at the moment it is complete.
+    The new files take the place of an earlier export's once they are complete, for every reader.
     """
-    writer = (
-        transactions.select(*TRANSACTIONS.names)
-        .write.format("csv")
-        .options(**_DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    )
-    return write_version(transactions.sparkSession, writer, folder, "export")
+    columns = transactions.select(*TRANSACTIONS.names)
+    writer = columns.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    export = OutputFolder(transactions.sparkSession, folder)
+    export.write(writer.csv, replacing=export.names())
+    return folder
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of the latest complete export. Empty text comes back as null."""
-    export = latest_version(spark, folder)
-    if export is None:
-        raise FileNotFoundError(f"No export in {folder}")
+    """The typed rows of an export. Empty text comes back as null, but text such as NA stays."""
+    OutputFolder(spark, folder).require_settled()
     reader = spark.read.schema(TRANSACTIONS).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(export.path)
+    return reader.option("enforceSchema", False).csv(folder)

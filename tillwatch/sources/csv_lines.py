@@ -1,100 +1,106 @@
-"""Text files as a table of numbered lines. Large files are read in parallel splits."""
+"""Text files as a table of lines. Large files are read in parallel splits.
+
+A task reads a split from start to end, so a row's number is its place in the split plus the rows of
+earlier splits, and only one row per split is shuffled. The places are written down first, because
+another scan might cut the files differently.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.filesystem import enclosing_folder
 from tillwatch.functions.sql import Sql, formulas, literal, named
+from tillwatch.operators.quoted_lines import WITHOUT_RETURN, join_quoted
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import lookup
 from tillwatch.skew.windows import SlicedWindow, Total
+from tillwatch.sources.folders import OutputFolder
 
-# A line ends in LF or CR LF. A CR anywhere else is text.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-_NO_RETURN = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
 
-# A quote that stays open for this many lines is taken for a stray one.
-MAX_LINES_PER_RECORD = 10_000
+# Two numbers name a split, so that the shifts of a million splits can still be broadcast.
+_SPLIT = ["task", "split"]
+_PLACES = {
+    "task": "spark_partition_id()",
+    "split": "xxhash64(file_name, split_start)",
+    "place": "monotonically_increasing_id()",
+}
 
 
 def read_lines(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files below a folder.
 
-    With ``multiline``, a line break inside quotes does not end a line. A stray quote then fails the
-    job, since it would swallow the records after it.
+    With ``multiline``, a line break inside quotes does not end a line; see ``join_quoted``.
     """
-    text = spark.read.options(**_TEXT_OPTIONS).text(source)
-    return number_lines(_with_split(text), source, multiline)
+    return number_lines(_scan(spark, source), multiline)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that land below a folder. Each batch is ready for ``number_lines``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _with_split(spark.readStream.options(**_TEXT_OPTIONS, **limit).text(folder))
-
+    return _with_split(spark.readStream.options(**_TEXT_OPTIONS, **limit).text(folder), folder)
 
-def number_lines(scanned: DataFrame, source: str, multiline: bool = False) -> DataFrame:
-    """Number scanned lines from 1 in each file, named relative to ``source``.
 
-    A task reads a split from start to end, so a line's number is its place in the split plus the
-    lines of the file's earlier splits. Only one row per split is shuffled. The places are written
-    down first, because another scan might cut the files differently.
-    """
-    places = named(
-        file_name=_relative_name(enclosing_folder(scanned.sparkSession, source)),
-        task="spark_partition_id()",
-        split="xxhash64(file_path, split_start)",
-        place="monotonically_increasing_id()",
-    )
-    placed = materialize(scanned.select(*places, "split_start", "line_text"), "lines")
-    # Two numbers name a split, so that the shifts of a million splits can still be broadcast.
-    split = ["task", "split"]
-    spans = placed.groupBy(*split, "file_name", "split_start").agg(
-        *named(size="count(*)", last_place="max(place)")
-    )
+def number_lines(scanned: DataFrame, multiline: bool = False) -> DataFrame:
+    """Number scanned lines from 1 in each file."""
+    placed = materialize(scanned.withColumns(formulas(**_PLACES)), "lines")
     shift = named(shift="sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_place")
-    lines = lookup(placed, materialize(spans.select(*split, *shift), "splits"), split).selectExpr(
+    shifts = materialize(_spans(placed).select(*_SPLIT, *shift), "splits")
+    lines = lookup(placed, shifts, _SPLIT).selectExpr(
         "file_name", "place + shift AS line_no", "line_text"
     )
-    return (_join_quoted(lines) if multiline else lines).withColumns(formulas(line_text=_NO_RETURN))
+    return join_quoted(lines) if multiline else lines.withColumns(formulas(line_text=WITHOUT_RETURN))
 
 
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+def scan_lines(spark: SparkSession, source: str) -> DataFrame:
+    """``file_name``, ``split_start`` and ``line_text``, in the order of each split but unnumbered."""
+    return _scan(spark, source).withColumns(formulas(line_text=WITHOUT_RETURN))
 
 
-def _relative_name(folder: str) -> Sql:
-    """The part of ``file_path`` after the folder, or all of it if the source was a pattern."""
-    # The path is a URI, in which "+" is itself, and whose scheme may have one slash or three.
-    path = "IF(contains(file_path, '%'), url_decode(replace(file_path, '+', '%2B')), file_path)"
-    prefix = literal(folder.partition(":")[2].strip("/") + "/")
-    start = f"nullif(locate({prefix}, {path}), 0) + length({prefix})"
-    return f"substr({path}, coalesce({start}, 1))"
+def first_lines(scanned: DataFrame) -> DataFrame:
+    """The ``header`` of each scanned file."""
+    first_splits = scanned.where("split_start = 0").withColumns(formulas(place=_PLACES["place"]))
+    return first_splits.groupBy("file_name").agg(*named(header="min_by(line_text, place)"))
 
 
-def _join_quoted(lines: DataFrame) -> DataFrame:
-    """Join each line that follows an odd number of its file's quotes to the line before it.
+def number_in_place(records: DataFrame) -> tuple[DataFrame, int]:
+    """Give records that never left their splits an ``ingest_seq``, and count them.
 
-    Spark's own multi-line reader cannot split a file; a running count of quotes can be.
+    Where ``header_is_record``, the first record of a file is its header, and is dropped.
     """
+    placed = materialize(records.withColumns(formulas(**_PLACES)), "records")
+    spans = _spans(placed, size="count(*) - int(split_start = 0 AND bool_or(header_is_record))")
+    running = SlicedWindow([], ["file_name", "split_start"], [Total("so_far", "size", running=True)])
+    spans = materialize(spans, "spans")
+    shift = named(shift="so_far - last_place", before_first="last_place - size")
+    shifts = materialize(running.apply(spans).select(*_SPLIT, *shift), "splits")
+    numbered = lookup(placed, shifts, _SPLIT).where("place > before_first")
+    cells = records.drop("split_start", "header_is_record").columns
+    [(count,)] = spans.selectExpr("zeroifnull(sum(size))").collect()
+    return numbered.selectExpr(*cells, "place + shift AS ingest_seq"), count
+
 
-    def with_running(rows: DataFrame, name: str, value: Sql, aggregate: str) -> DataFrame:
-        total = Total(name, value, running=True, aggregate=aggregate)
-        return SlicedWindow(["file_name"], ["line_no"], [total]).apply(rows)
-
-    own_quotes = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
-    edges = formulas(opens=f"(quotes - ({own_quotes})) % 2 = 0", closes="quotes % 2 = 0")
-    counted = with_running(lines, "quotes", own_quotes, "sum")
-    marked = materialize(counted.withColumns(edges), "quoted")
-
-    pieces = marked.where("NOT (opens AND closes)")
-    pieces = with_running(pieces, "first_line", "IF(opens, line_no, NULL)", "max")
-    stray = "raise_error(format_string('Unclosed quote in %s, line %d', file_name, first_line))"
-    in_reach = f"line_no - first_line < {MAX_LINES_PER_RECORD}"
-    in_order = f"sort_array(collect_list(IF({in_reach}, struct(line_no, line_text), {stray})))"
-    text = f"IF(bool_or(closes), array_join({in_order}.line_text, chr(10)), {stray})"
-    joined = pieces.groupBy("file_name", "first_line").agg(*named(line_text=text))
-    return marked.where("opens AND closes").select(*lines.columns).union(joined)
+def _spans(placed: DataFrame, size: Sql = "count(*)") -> DataFrame:
+    splits = placed.groupBy(*_SPLIT, "file_name", "split_start")
+    return splits.agg(*named(size=size, last_place="max(place)"))
+
+
+def _scan(spark: SparkSession, source: str) -> DataFrame:
+    OutputFolder(spark, source).require_settled()
+    return _with_split(spark.read.options(**_TEXT_OPTIONS).text(source), source)
+
+
+def _with_split(text: DataFrame, source: str) -> DataFrame:
+    """The lines with their split, and their file's name relative to ``source``."""
+    file_name = _relative_name("_metadata.file_path", enclosing_folder(text.sparkSession, source))
+    return text.select(
+        *named(file_name=file_name, split_start="_metadata.file_block_start", line_text="value")
+    )
+
+
+def _relative_name(uri: Sql, folder: str) -> Sql:
+    """The part of a file's URI after the folder, or all of it if the source was a pattern."""
+    # In a URI, "+" is itself, and the scheme may have one slash or three.
+    path = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+    prefix = literal(folder.partition(":")[2].strip("/") + "/")
+    start = f"nullif(locate({prefix}, {path}), 0) + length({prefix})"
+    return f"substr({path}, coalesce({start}, 1))"

@@ -1,72 +1,89 @@
-"""Parquet tables that a stopped job never leaves half written.
+"""Tables as plain Parquet folders, which any reader can open and a stopped job cannot spoil.
 
-A table is its last full load plus the appends and upserts since. An upsert writes just the changed
-rows and readers reconcile them with one anti-join, so a correction never rewrites the table.
+A table of transactions is partitioned by month. A correction is applied once, when it is written,
+to the files that hold its keys, so reading is always a plain scan.
 """
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillwatch.filesystem import is_file, names_descending
-from tillwatch.functions.sql import quoted
-from tillwatch.sources.versions import (
-    NUMBER_WIDTH,
-    Version,
-    latest_version,
-    newest_versions,
-    write_version,
-)
+from tillwatch.filesystem import exists, is_file, names_descending
+from tillwatch.functions.dates import month_number
+from tillwatch.functions.sql import Sql, formulas, listed, quoted
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import key_set
+from tillwatch.sources.folders import OutputFolder
 
-_EMPTY, _FULL, _APPEND, _UPSERT_BY = "empty", "full", "append", "upsert-by-"
-_DELETED = "_deleted"
+# The column in the names of a partitioned table's sub-folders; for transactions 202403 is a month.
+PARTITION = "partition_key"
 
-# From this many writes on, a table is worth compacting.
-FRAGMENTED_AT = 32
+# A stream merges a table's small files after so many writes.
+COMPACT_EVERY = 32
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table in one folder. It may have many readers, but one writer at a time.
+    """The writer's handle on the table in one folder; there may be one writer at a time.
 
-    Every write is all or nothing, and returns the rows it stored. A write whose ``label`` the
-    table already has is skipped, which makes a repeated stage or micro-batch harmless.
+    Every write is all or nothing: whatever a stopped job left is first finished or undone. A write
+    whose ``label`` the table already has is skipped, so a repeated stage or batch is harmless.
     """
 
     spark: SparkSession
     path: str
 
+    partition: Sql | None = None
+    """An integer formula for a row's partition. The default is the month of ``transaction_date``."""
+
+    order: Sequence[str] = ("transaction_date",)
+    """The columns by which each file is sorted, if it has them, so that filters can skip pages."""
+
+    def neighbour(self, name: str) -> "Table":
+        """The table of another name in the same folder."""
+        return Table(self.spark, posixpath.join(posixpath.dirname(self.path.rstrip("/")), name))
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return latest_version(self.spark, self.path) is not None
+        return self._folder.write_count() > 0
+
+    def has_label(self, label: str | None) -> bool:
+        """Whether a write with this label has finished."""
+        return label is not None and self._folder.write_count(label) > 0
+
+    def write_count(self) -> int:
+        """The number of finished writes."""
+        return self._folder.write_count()
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self._write(self.spark.range(0).select(*nulls), _EMPTY, None)
+            self.replace(_no_rows(self.spark, schema))
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now; later writes do not change the returned DataFrame."""
-        versions = self._require_versions()
-        base = [versions[0], *takewhile(lambda version: version.kind == _APPEND, versions[1:])]
-        rows = self.spark.read.parquet(*(version.path for version in base))
-        changes = versions[len(base) :]
-        return _reconcile(rows, changes) if changes else rows
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows, or those of some partitions. A later write may take their files away."""
+        self._require()
+        rows = self.spark.read.parquet(self.path)
+        if partitions is not None:
+            rows = rows.where(F.col(PARTITION).isin(sorted(set(partitions))))
+        return rows.drop(PARTITION)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make these rows the whole content."""
-        return self._write(rows, _FULL, label)
+        """Make these rows the whole content, and return them as stored."""
+        if self.has_label(label):
+            return self.read_labelled(label)
+        self._write(rows, self._folder.names(), label)
+        return self.spark.read.schema(rows.schema).parquet(self.path).drop(PARTITION)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, which must have the table's columns."""
-        if not self.exists():
-            return self.replace(rows, label)
-        return self._write(self._conform(rows), _APPEND, label)
+        if not self.has_label(label):
+            self._write(self._clustered(self._conform(rows)), [], label)
 
     def upsert(
         self,
@@ -74,92 +91,110 @@ class Table:
         key: Sequence[str],
         label: str | None = None,
         delete: DataFrame | None = None,
-    ) -> DataFrame:
-        """Insert or replace rows, one per key, and drop the other keys listed in ``delete``."""
-        kind = _UPSERT_BY + "+".join(key)
-        kinds = {version.kind for version in self.current_versions()}
-        if not kinds <= {_EMPTY, _FULL, _APPEND, kind}:
-            raise ValueError(f"{self.path} has upserts by a key other than {list(key)}")
-        rows = self._conform(rows) if kinds else rows
-        if kinds <= {_EMPTY}:
-            return self.replace(rows, label)
-        if delete is None:
-            return self._write(rows, kind, label)
-        deletions = delete.select(*key, F.lit(True).alias(_DELETED))
-        stored = self._write(rows.unionByName(deletions, allowMissingColumns=True), kind, label)
-        return stored.where(F.col(_DELETED).isNull()).drop(_DELETED)
-
-    def is_fragmented(self) -> bool:
-        """Whether the table is made of so many writes that reading it has become slow."""
-        return len(self.current_versions()) >= FRAGMENTED_AT
-
-    def compact(self) -> None:
-        """Fold the appends and upserts into a new full load, which is cheaper to read."""
-        self.replace(self.read())
-
-    def superseded_paths(self) -> list[str]:
-        """The sub-folders from before the last full load, for a retention policy to expire."""
-        first = self._require_versions()[0].path
-        paths = (f"{self.path}/{name}" for name in names_descending(self.spark, self.path))
-        return sorted(path for path in paths if path < first)
-
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return self._path_of(label) is not None
-
-    def latest_label(self) -> str | None:
+        partitions: Iterable[int] | None = None,
+    ) -> None:
+        """Insert or replace rows, one per key, and drop the other keys listed in ``delete``.
+
+        The key columns are scanned, only in ``partitions`` if the keys can lie nowhere else, and
+        just the files that hold one of the keys are written again. Null keys match each other.
+        """
+        if self.has_label(label):
+            return
+        self.create(rows.schema)
+        rows = materialize(self._conform(rows), "changes")
+        whole_key = formulas(_key=f"struct({listed(key)})")
+        keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
+        keys = key_set(keys.withColumns(whole_key), ["_key"])
+        stored = self.read(partitions).withColumns(whole_key | self._file_name(rows))
+        files = _listed(stored.join(keys, "_key", "left_semi"))
+        unchanged = self._read_files(files, rows.schema).withColumns(whole_key)
+        unchanged = unchanged.join(keys, "_key", "left_anti").drop("_key")
+        self._write(unchanged.union(self._clustered(rows)), files, label)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write the small files again as large ones, by way of ``merge``. Large files stay."""
+        stored = self.read()
+        sizes = self.spark.read.format("binaryFile").load(self.path)
+        files = _listed(sizes.withColumns(self._file_name(stored)).where(f"length < {SMALL_FILE_BYTES}"))
+        rows = merge(self._read_files(files, stored.schema)).select(*map(quoted, stored.columns))
+        self._write(self._clustered(rows), files, None)
+
+    def compact_if_due(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """For a stream to call after each write."""
+        if self.write_count() % COMPACT_EVERY == 0:
+            self.compact(merge)
+
+    def latest_label(self) -> str:
         """The label of the last finished write."""
-        return self._require_versions()[-1].label
-
-    def written_only_by(self, label_prefix: str) -> bool:
-        """Whether all the table's rows come from writes whose labels start like this."""
-        filled = (version for version in self.current_versions() if version.kind != _EMPTY)
-        return all((version.label or "").startswith(label_prefix) for version in filled)
+        self._require()
+        return self._folder.last_label()
 
     def read_labelled(self, label: str) -> DataFrame:
-        """The rows of the one write with this label, even if later writes have replaced them."""
-        path = self._path_of(label)
-        if path is None:
+        """Of a table that is only ever replaced, the rows that the write with this label stored."""
+        number = self._folder.write_count(label)
+        if not number:
             raise FileNotFoundError(f"No write labelled {label} at {self.path}")
-        return self.spark.read.parquet(path)
-
-    def current_versions(self) -> list[Version]:
-        """The writes that make up the table, oldest first."""
-        versions = []
-        for version in newest_versions(self.spark, self.path):
-            versions.insert(0, version)
-            if version.kind == _FULL:
-                break
-        return versions
-
-    def _require_versions(self) -> list[Version]:
-        versions = self.current_versions()
-        if not versions:
+        path = self._folder.replaced_by(number + 1) or self.path
+        return self.spark.read.parquet(path).drop(PARTITION)
+
+    @property
+    def _folder(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.path)
+
+    def _require(self) -> None:
+        if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        return versions
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        stored = self.spark.read.parquet(self._require_versions()[0].path)
+        if not self.exists():
+            return rows
+        stored = self.read()
         differing = sorted({name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)})
         if differing:
             raise ValueError(f"The rows differ from {self.path} in {', '.join(differing)}")
-        return rows.select(*stored.columns)
+        return rows.select(*map(quoted, stored.columns))
+
+    def _partition_of(self, rows: DataFrame) -> Sql | None:
+        is_dated = dict(rows.dtypes).get("transaction_date") == "timestamp_ntz"
+        return self.partition or (month_number("transaction_date") if is_dated else None)
+
+    def _clustered(self, batch: DataFrame) -> DataFrame:
+        """A batch in tasks that each write few and full files; Spark splits a large partition."""
+        partition = self._partition_of(batch)
+        if partition is None:
+            return batch.hint("rebalance")
+        return batch.withColumn(PARTITION, F.expr(partition)).hint("rebalance", PARTITION).drop(PARTITION)
+
+    def _file_name(self, rows: DataFrame) -> dict[str, Column]:
+        depth = 1 if self._partition_of(rows) is None else 2
+        return formulas(_file=f"substring_index(_metadata.file_path, '/', -{depth})")
+
+    def _read_files(self, files: Sequence[str], schema: StructType) -> DataFrame:
+        if not files:
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in files))
+
+    def _write(self, rows: DataFrame, replacing: Sequence[str], label: str | None) -> None:
+        partition, order = self._partition_of(rows), [n for n in self.order if n in rows.columns]
+        may_end_empty = bool(replacing) or not self.exists()
 
-    def _path_of(self, label: str) -> str | None:
-        version = latest_version(self.spark, self.path, label)
-        return version and version.path
+        def save(staged: str) -> None:
+            if partition is None:
+                rows.write.parquet(staged)
+                return
+            placed = rows.withColumn(PARTITION, F.expr(f"zeroifnull({partition})"))
+            placed.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION).parquet(staged)
+            # Without rows there are no partitions, and readers would not find the table's columns.
+            if may_end_empty and not exists(self.spark, staged, f"{PARTITION}=*"):
+                _no_rows(self.spark, rows.schema).write.parquet(f"{staged}/{PARTITION}=0")
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        path = self._path_of(label) if label else None
-        if path is None:
-            path = write_version(self.spark, rows.write.format("parquet"), self.path, kind, label)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._folder.write(save, replacing, label)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``Table``, or any plain Parquet file or folder."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    """Read any Parquet file or folder, but not a ``Table`` at the moment that its files change."""
+    OutputFolder(spark, path).require_settled()
+    return spark.read.parquet(path).drop(PARTITION)
 
 
 def stream_parquet(
@@ -171,7 +206,7 @@ def stream_parquet(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit).parquet(path).drop(PARTITION)
 
 
 def list_tables(spark: SparkSession, store: str) -> dict[str, str]:
@@ -186,17 +221,11 @@ def create_views(spark: SparkSession, store: str) -> None:
         read_table(spark, path).createOrReplaceTempView(quoted(name))
 
 
-def _reconcile(base: DataFrame, changes: list[Version]) -> DataFrame:
-    key = changes[0].kind.removeprefix(_UPSERT_BY).split("+")
-    schema = StructType([*base.schema, StructField(_DELETED, BooleanType())])
-    changed = base.sparkSession.read.schema(schema).parquet(*(version.path for version in changes))
-    latest = changed if len(changes) == 1 else _latest_per_key(changed, key)
-    standing = latest.where(F.col(_DELETED).isNull()).drop(_DELETED)
-    same_key = [base[name].eqNullSafe(changed[name]) for name in key]
-    return base.join(changed, same_key, "left_anti").unionByName(standing)
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
 
 
-def _latest_per_key(changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, NUMBER_WIDTH)
-    latest = F.max_by(F.struct(*changed.drop(*key).columns), number)
-    return changed.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
+def _listed(rows: DataFrame) -> list[str]:
+    """The rows' files. There are no more than in the listing that the scan already holds."""
+    return [name for (name,) in rows.select("_file").distinct().collect()]

@@ -1,8 +1,8 @@
 """Streams that judge each arriving transaction against its account's history so far.
 
-The history starts from the stored transactions; see ``streaming.history``. A batch is computed like
-any table, so even an account with a third of the stream is spread over many tasks, which state
-keyed by account could not do.
+The stored transactions are read at the first start only, for their ids and their history; see
+``streaming.history``. A batch is computed like any table, so even an account with a third of the
+stream is spread over many tasks, which state keyed by account could not do.
 """
 
 from dataclasses import replace
@@ -15,7 +15,6 @@ from tillwatch.operators.feeds import valid_messages
 from tillwatch.plans.models import Detector
 from tillwatch.schema import ID
 from tillwatch.scratch import materialize
-from tillwatch.skew.joins import unseen
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.deduplication import follow_originals
 from tillwatch.streaming.history import AccountHistory
@@ -33,7 +32,7 @@ def append_account_features(
     """Append each transaction that is not ``stored``, with its features at the time it came."""
 
     def append(batch: Batch) -> None:
-        output.append(batch.rows, batch.label)
+        batch.append(output, batch.rows)
 
     return _follow_accounts(feed, stored, AccountHistory(history, features), run, append)
 
@@ -52,8 +51,9 @@ def raise_alerts(
 
     def score(batch: Batch) -> None:
         scored = detector.model.score(select_features(batch.rows, carry))
-        flags = scores.append(detector.flag(scored), batch.label)
-        alerts.append(flags.where("predicted_anomaly = 1"), batch.label)
+        flags = materialize(detector.flag(scored), "flags")
+        batch.append(scores, flags)
+        batch.append(alerts, flags.where("predicted_anomaly = 1"))
 
     return _follow_accounts(feed, stored, AccountHistory(history, AccountFeatures()), run, score)
 
@@ -63,11 +63,13 @@ def _follow_accounts(
 ) -> StreamingQuery:
     messages = valid_messages(feed)
     history.start_from(stored)
+    stored_ids = Table(stored.sparkSession, f"{run.checkpoint}/stored_ids")
+    if not stored_ids.exists():
+        stored_ids.replace(stored.select(*ID))
 
     def describe(batch: Batch) -> None:
-        new = materialize(unseen(batch.rows, stored, ID), "new")
-        sink(replace(batch, rows=history.describe(new)))
+        sink(replace(batch, rows=history.describe(batch.rows)))
         # The history moves on last, so a replayed batch never finds itself in it too early.
-        history.add(new, batch.label)
+        history.add(batch.rows, batch.label)
 
-    return follow_originals(messages, run, describe)
+    return follow_originals(messages, run, describe, taken=stored_ids)

@@ -14,28 +14,39 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.sql import Sql, named
 from tillwatch.operators.cleaning import one_per_id
 from tillwatch.schema import ID
+from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import Run, Sink
 
 
-def follow_originals(rows: DataFrame, run: Run, sink: Sink) -> StreamingQuery:
+def follow_originals(
+    rows: DataFrame, run: Run, sink: Sink, taken: Table | None = None
+) -> StreamingQuery:
     """Pass on each id once: its lowest ``ingest_seq`` in the batch in which it first comes.
 
-    That is the batch that holds as many rows of the id as the whole stream so far.
+    That is the batch that holds as many rows of the id as the whole stream so far. The ids of the
+    table ``taken`` never pass: each of its files is counted into the state once, when it appears.
     """
-    return _follow(rows, run, sink, "count(ingest_seq)", "min_by")
+    counted = rows.select(*ID, "ingest_seq")
+    if taken is not None:
+        files = rows.sparkSession.readStream.option("ignoreMissingFiles", True)
+        ids = files.schema(counted.select(*ID).schema).parquet(taken.path)
+        counted = counted.union(ids.selectExpr(*ID, "0L"))
+    return _follow(rows, counted, run, sink, "count(ingest_seq)", "min_by")
 
 
 def follow_corrections(rows: DataFrame, run: Run, sink: Sink) -> StreamingQuery:
     """Pass on a batch's latest row of each id, unless a higher ``ingest_seq`` came before it."""
-    return _follow(rows, run, sink, "max(ingest_seq)", "max_by")
+    return _follow(rows, rows, run, sink, "max(ingest_seq)", "max_by")
 
 
-def _follow(rows: DataFrame, run: Run, sink: Sink, figure: Sql, pick: str) -> StreamingQuery:
+def _follow(
+    rows: DataFrame, counted: DataFrame, run: Run, sink: Sink, figure: Sql, pick: str
+) -> StreamingQuery:
     """Pass on a row of each id whose ``figure`` is the same in the batch as in the whole stream.
 
     Each batch holds its own rows and, for each of their ids, one more with the stream's figure.
     """
-    remembered = rows.groupBy(*ID).agg(*named(_so_far=figure))
+    remembered = counted.groupBy(*ID).agg(*named(_so_far=figure))
     with_state = rows.unionByName(remembered, allowMissingColumns=True)
     return run.start(with_state, sink, prepare=partial(_passing, figure=figure, pick=pick))
 

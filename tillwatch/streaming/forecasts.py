@@ -1,38 +1,29 @@
-"""A stream that keeps each series' Holt-Winters state and next forecast current."""
-
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field
-from datetime import date
-from functools import partial
-from itertools import batched
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+"""A stream that keeps each series' Holt-Winters state and next forecast current.
+
+A batch is summed by day and joined to the stored states, and the recurrence is a fold in Spark SQL.
+Besides its results, a series stores its ``pending`` values and the state ``settled`` before them.
+Pending is the last date's value, which may still grow, or all values until the model can start.
+"""
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tillwatch.kernels.smoothing import advance, starting_state
+from tillwatch.functions.numeric import array_mean
+from tillwatch.functions.sql import Sql, formulas, literal, struct
 from tillwatch.operators.holt_winters import DEFAULT_SMOOTHING, WEEK, Smoothing
-from tillwatch.operators.series import usable_postings
+from tillwatch.operators.series import as_arrays, daily_totals
 from tillwatch.schema import CASH_POSTINGS
+from tillwatch.skew.joins import matching
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import Run
-from tillwatch.streaming.totals import mirror
-
-_OUTPUT = (
-    "series_key string, n_obs bigint, last_date date, level double, trend double, "
-    "next_forecast double, late_flow double"
-)
+from tillwatch.streaming.runner import Batch, Run
 
-# The fields of ``_Series``.
-_STATE = (
-    "n_obs bigint, last_date date, smoothed array<double>, pending array<double>, late_flow double"
-)
+_KEY = ["series_key"]
 
-_BATCHES_SUMMED_TOGETHER = 100
+_STATES = """
+    series_key string, n_obs bigint, last_date date, level double, trend double,
+    next_forecast double, late_flow double,
+    settled struct<level: double, trend: double, seasonals: array<double>>, pending array<double>"""
 
 
 def maintain_forecasts(
@@ -44,77 +35,74 @@ def maintain_forecasts(
 ) -> StreamingQuery:
     """Follow postings that come in date order; those of one date may span batches.
 
-    Smoothing cannot go back, so a posting for a date before the series' latest is added to
-    ``late_flow``, as a sign that the series should be recomputed in batch.
+    A series has no forecast until it has two seasons. Smoothing cannot go back, so a posting for a
+    date before the series' latest is added to ``late_flow``, as a sign to recompute it in batch.
     """
-    usable = usable_postings(postings.select(*CASH_POSTINGS.names), "flow_date", "net_flow")
-    by_series = usable.mapInArrow(_sum_within_task, CASH_POSTINGS).groupBy("series_key")
-    updates = by_series.applyInPandasWithState(
-        partial(_update, setting, period), _OUTPUT, _STATE, "update", GroupStateTimeout.NoTimeout
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        daily = daily_totals(rows, _KEY, "flow_date", "net_flow")
+        return as_arrays(daily, _KEY, "flow_date", "net_flow")
+
+    def update(batch: Batch) -> None:
+        known = matching(states.read(), batch.rows, _KEY)
+        batch.upsert(states, advance(batch.rows.join(known, _KEY, "left"), setting, period), _KEY)
+
+    states.create(StructType.fromDDL(_STATES))
+    return run.start(postings.select(*CASH_POSTINGS.names), update, prepare=by_day)
+
+
+def advance(series: DataFrame, setting: Smoothing, period: int) -> DataFrame:
+    """The states after further ``dates`` and ``values``; a new series has nulls for a state."""
+
+    def values_where(condition: Sql) -> Sql:
+        return f"filter(values, (value, i) -> {condition})"
+
+    def total(values: Sql) -> Sql:
+        return f"aggregate({values}, 0D, (total, value) -> total + value)"
+
+    later = values_where("last_date IS NULL OR dates[i] > last_date")
+    addition = f"IF(at = size(pending) - 1, {total(values_where('dates[i] = last_date'))}, 0)"
+    posted = formulas(
+        n_obs=f"zeroifnull(n_obs) + size({later})",
+        last_date="greatest(last_date, array_max(dates))",
+        late_flow=f"zeroifnull(late_flow) + {total(values_where('dates[i] < last_date'))}",
+        pending=f"coalesce(transform(pending, (old, at) -> old + {addition}), array()) || {later}",
+    )
+    has_started = f"n_obs >= {2 * period}"
+    start = f"coalesce(settled, {_starting_state('pending', period)})"
+    all_but_last = _smoothed(start, "slice(pending, 1, size(pending) - 1)", setting)
+    settled = formulas(
+        settled=f"IF({has_started}, {all_but_last}, NULL)",
+        pending=f"IF({has_started}, slice(pending, -1, 1), pending)",
+    )
+    results = formulas(
+        level="now.level", trend="now.trend", next_forecast="now.level + now.trend + now.seasonals[0]"
+    )
+    return (
+        series.withColumns(posted)
+        .withColumns(settled)
+        .withColumns(formulas(now=_smoothed("settled", "pending", setting)))
+        .withColumns(results)
+        .drop("dates", "values", "now")
+    )
+
+
+def _starting_state(values: Sql, period: int) -> Sql:
+    first, second = (f"slice({values}, {start}, {period})" for start in (1, period + 1))
+    return struct(
+        level=array_mean(first),
+        trend=f"({array_mean(second)} - {array_mean(first)}) / {period}",
+        seasonals=f"transform({first}, value -> value - {array_mean(first)})",
+    )
+
+
+def _smoothed(state: Sql, values: Sql, setting: Smoothing) -> Sql:
+    alpha, beta, gamma = map(literal, setting)
+    error = "(value - (at.level + at.trend + at.seasonals[0]))"
+    others = "slice(at.seasonals, 2, size(at.seasonals))"
+    following = struct(
+        level=f"at.level + (at.trend + {alpha} * {error})",
+        trend=f"at.trend + {alpha} * {beta} * {error}",
+        seasonals=f"array_append({others}, at.seasonals[0] + {gamma} * {error})",
     )
-    return mirror(updates, states, ["series_key"], run)
-
-
-@dataclass
-class _Series:
-    """What the state store keeps of a series. Its size does not grow with the series."""
-
-    n_obs: int = 0
-    last_date: date | None = None
-
-    smoothed: list[float] | None = None
-    """The model's state before the pending values."""
-
-    pending: list[float] = field(default_factory=list)
-    """The last date's value, which may still grow; or all values, until the model can start."""
-
-    late_flow: float = 0.0
-
-    def post(self, day: date, flow: float) -> None:
-        if self.last_date is None or day > self.last_date:
-            self.n_obs, self.last_date = self.n_obs + 1, day
-            self.pending.append(flow)
-        elif day == self.last_date:
-            self.pending[-1] += flow
-        else:
-            self.late_flow += flow
-
-    def smooth(self, setting: Smoothing, period: int) -> list[float]:
-        """Settle all values but the last, and return the state as it is after that one too."""
-        start = self.smoothed or starting_state(np.vstack(self.pending), period).ravel().tolist()
-        self.smoothed, self.pending = advance(start, self.pending[:-1], setting), self.pending[-1:]
-        return advance(self.smoothed, self.pending, setting)
-
-
-def _sum_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shrink a busy series before the shuffle; Spark allows no aggregate ahead of custom state."""
-    for chunk in batched(batches, _BATCHES_SUMMED_TOGETHER):
-        days = pa.Table.from_batches(chunk).group_by(["series_key", "flow_date"], use_threads=False)
-        sums = days.aggregate([("net_flow", "sum")]).rename_columns({"net_flow_sum": "net_flow"})
-        yield from sums.to_batches()
-
-
-def _update(
-    setting: Smoothing, period: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    flows = defaultdict(float)
-    for chunk in chunks:
-        for day, flow in zip(chunk["flow_date"], chunk["net_flow"]):
-            flows[day] += flow
-    series = _Series(*state.get) if state.exists else _Series()
-    for day in sorted(flows):
-        series.post(day, flows[day])
-    if series.n_obs >= 2 * period:
-        level, trend, seasonal, *_ = series.smooth(setting, period)
-        yield pd.DataFrame(
-            {
-                "series_key": list(key),
-                "n_obs": series.n_obs,
-                "last_date": series.last_date,
-                "level": level,
-                "trend": trend,
-                "next_forecast": level + trend + seasonal,
-                "late_flow": series.late_flow,
-            }
-        )
-    state.update(astuple(series))
+    return f"aggregate({values}, {state}, (at, value) -> {following})"

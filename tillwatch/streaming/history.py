@@ -3,6 +3,9 @@
 That is a few *summary* rows per account, which have the same effect on later rows as all its
 transactions: its count and sum, a count per date, merchant and category, and its last amounts.
 Every batch appends its own summary, and summaries can be summarized again.
+
+The counts per date, which are most of them, are partitioned by month and the rest by account, so a
+batch reads only the partitions of its own dates and accounts.
 """
 
 from dataclasses import replace
@@ -11,7 +14,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.sql import Sql, array, formulas, listed
+from tillwatch.functions.dates import month_number
+from tillwatch.functions.sql import Sql, array, formulas, listed, literal
 from tillwatch.operators.features import AccountFeatures
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import matching
@@ -20,19 +24,29 @@ from tillwatch.sources.tables import Table
 # Stored transactions are era 0, and each batch has a higher era than those before it.
 _ARRIVAL_ORDER = ("era", "ingest_seq", "transaction_id")
 
+_ACCOUNT_BUCKETS = 16
+
+# Up to so many accounts of a batch are pushed into the scan, which then skips the pages of others.
+_MAX_PUSHED_ACCOUNTS = 1000
+
 
 class AccountHistory:
     """The summaries in ``table`` from which these ``features`` of new transactions follow."""
 
     def __init__(self, table: Table, features: AccountFeatures):
-        self._table = table
         self._features = replace(features, order=_ARRIVAL_ORDER, past_only=True)
         self._window = self._features.window
+        # Buckets are negative, so that they are never taken for months.
+        self._places = [f"-1 - pmod(hash(account_id), {_ACCOUNT_BUCKETS})"]
+        if features.habits:
+            self._places.insert(0, month_number("txn_date"))
+        partition = f"coalesce({', '.join(self._places)})"
+        self._table = replace(table, partition=partition, order=["account_id"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Summarize the stored transactions, unless an earlier run has."""
         if not self._table.exists():
-            self._table.replace(self._summarize(self._contributions(stored, era=0)))
+            self._table.append(self._summarize(self._contributions(stored, era=0)))
 
     def describe(self, new: DataFrame) -> DataFrame:
         """The new transactions with their features, each as of its own arrival."""
@@ -46,11 +60,10 @@ class AccountHistory:
     def add(self, new: DataFrame, label: str) -> None:
         """Make the new transactions part of the history, once per label."""
         self._table.append(self._summarize(self._contributions(new, self._next_era())), label)
-        if self._table.is_fragmented():
-            self._table.replace(self._summarize(self._table.read()))
+        self._table.compact_if_due(self._summarize)
 
     def _next_era(self) -> int:
-        return self._table.current_versions()[-1].number
+        return self._table.write_count()
 
     def _contributions(self, transactions: DataFrame, era: int) -> DataFrame:
         return self._features.contributions(transactions.withColumn("era", F.lit(era)))
@@ -87,5 +100,14 @@ class AccountHistory:
         scopes = dict.fromkeys([(), *self._window.scopes])
         touched = arrived.selectExpr(f"explode({array(map(subject, scopes))}) AS subject")
         own_subject = formulas(subject=subject(self._window.within_columns))
-        summaries = self._table.read().withColumns(own_subject)
+        summaries = self._nearby(arrived).withColumns(own_subject)
         return matching(summaries, touched, ["subject"]).drop("subject")
+
+    def _nearby(self, arrived: DataFrame) -> DataFrame:
+        """A pruned scan that has all those summaries. Partitions are bounded by the calendar."""
+        partitions = arrived.selectExpr(f"explode({array(self._places)})").distinct().collect()
+        summaries = self._table.read(partition for (partition,) in partitions)
+        accounts = arrived.select("account_id").distinct().take(_MAX_PUSHED_ACCOUNTS + 1)
+        if not 0 < len(accounts) <= _MAX_PUSHED_ACCOUNTS:
+            return summaries
+        return summaries.where(f"account_id IN ({', '.join(literal(one) for (one,) in accounts)})")

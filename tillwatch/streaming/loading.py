@@ -1,38 +1,32 @@
-"""Streams that keep the stored transactions table current."""
+"""Streams that keep the stored transactions table current, and the tables ``derived`` from it."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillwatch.operators.cleaning import clean, valid_rows
-from tillwatch.operators.extraction import FILE_ORDER, check_headers, extract_records, refused_files
+from tillwatch.operators.cleaning import valid_rows
+from tillwatch.operators.extraction import FILE_ORDER
 from tillwatch.operators.feeds import valid_messages
-from tillwatch.plans.loading import CsvOptions
+from tillwatch.plans.deliveries import CsvOptions, Delivery
+from tillwatch.plans.refresh import Derived
 from tillwatch.schema import FILED_TRANSACTIONS, ID, TRANSACTIONS
-from tillwatch.scratch import materialize
-from tillwatch.skew.joins import unseen
 from tillwatch.sources.csv_lines import number_lines, stream_text
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import Table, stream_parquet
 from tillwatch.streaming.deduplication import follow_corrections, follow_originals
-from tillwatch.streaming.runner import Batch, Run
+from tillwatch.streaming.runner import Batch, Chain, Run
 
 
-def load_raw_rows(raw: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Clean raw transactions as they come, and append the first valid row of each id.
+def load_raw_rows(
+    raw: DataFrame, table: Table, run: Run, derived: Derived = Derived()
+) -> StreamingQuery:
+    """Clean raw transactions as they come, and append the first valid row of each unstored id.
 
-    The stream remembers its own ids, and reads the table only if another job has put rows there.
     A missing column fails here, before the stream starts.
     """
-    valid = valid_rows(raw)
-    table.create(TRANSACTIONS)
-
-    def append(batch: Batch) -> None:
-        is_own = table.written_only_by(batch.stream_id)
-        table.append(batch.rows if is_own else unseen(batch.rows, table.read(), ID), batch.label)
-
-    return follow_originals(valid, run, append)
+    return _append_unstored(valid_rows(raw), table, run, derived)
 
 
 def load_csv_folder(
@@ -40,40 +34,81 @@ def load_csv_folder(
     source: str,
     table: Table,
     refused: Table,
+    arrivals: Table,
     run: Run,
     options: CsvOptions = CsvOptions(),
+    derived: Derived = Derived(),
     files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Load each CSV file that lands in a folder once, noting the file and line of every row.
+) -> Chain:
+    """Load each CSV file that lands in a folder once, into a table that other jobs may share.
 
-    Files that lack a column go to ``refused`` with the names they lack, and the stream goes on.
-    ``ingest_seq`` goes on from the stored rows, so the other jobs can work on the table.
+    One stream puts every valid record into ``arrivals``, with its file and line, and the files that
+    lack a column into ``refused``. A second adds the first arrival of each unstored id to the table.
+    ``ingest_seq`` counts the records on from the table's highest at the time of each start.
     """
-    table.create(FILED_TRANSACTIONS)
+    table.create(TRANSACTIONS)
+    arrivals.create(FILED_TRANSACTIONS)
+    [(highest,)] = table.read().selectExpr("zeroifnull(max(ingest_seq))").collect()
+    numbers = Table(spark, f"{run.checkpoint}/numbers")
+
+    def read_files(batch: Batch) -> None:
+        delivery = Delivery.of_lines(batch.rows, options)
+        batch.append(refused, delivery.refused_files())
+        delivery.check()
+        records, count = delivery.records()
+        offset = _reserve(numbers, count, highest, batch.label)
+        valid = valid_rows(records, ["ingest_seq", *FILE_ORDER], options.date_format)
+        arrivals.append(valid.withColumn("ingest_seq", F.col("ingest_seq") + offset), batch.label)
+
+    def follow_files(own: Run) -> StreamingQuery:
+        as_lines = partial(number_lines, multiline=options.multiline)
+        return own.start(stream_text(spark, source, files_per_batch), read_files, prepare=as_lines)
+
+    def follow_arrivals(own: Run) -> StreamingQuery:
+        valid = stream_parquet(spark, arrivals.path, TRANSACTIONS)
+        return _append_unstored(valid, table, own, derived)
 
-    def load(lines: Batch) -> None:
-        headers = check_headers(lines.rows)
-        refused.append(refused_files(headers, options.strict), lines.label)
-        records = extract_records(lines.rows, headers)
-        cleaned = clean(records, ["ingest_seq", *FILE_ORDER], options.date_format)
-        stored = table.read()
-        last_seq = stored.selectExpr("zeroifnull(max(ingest_seq))").scalar()
-        new = unseen(materialize(cleaned, "cleaned"), stored, ID)
-        table.append(new.withColumn("ingest_seq", F.col("ingest_seq") + last_seq), lines.label)
+    return run.chain(files=follow_files, arrivals=follow_arrivals)
 
-    as_lines = partial(number_lines, source=source, multiline=options.multiline)
-    return run.start(stream_text(spark, source, files_per_batch), load, prepare=as_lines)
 
+def with_origins(table: Table, arrivals: Table) -> DataFrame:
+    """The stored rows that came from the folder, with their ``file_name`` and ``line_no``."""
+    version = [*ID, "ingest_seq"]
+    placed = table.read().join(arrivals.read().select(*version, *FILE_ORDER), version)
+    return placed.select(*FILED_TRANSACTIONS.names)
 
-def upsert_feed(feed: DataFrame, table: Table, run: Run) -> StreamingQuery:
+
+def upsert_feed(
+    feed: DataFrame, table: Table, run: Run, derived: Derived = Derived()
+) -> StreamingQuery:
     """Apply new and corrected transactions to a table, in whatever order they come.
 
-    A redelivered old message never undoes a correction, and no batch reads the table's rows.
+    A redelivered old message never undoes a correction.
     """
     messages = valid_messages(feed)
     table.create(TRANSACTIONS)
 
     def upsert(batch: Batch) -> None:
-        table.upsert(batch.rows, ID, batch.label)
+        derived.refresh(table, batch.rows)
+        batch.upsert(table, batch.rows, ID)
 
     return follow_corrections(messages, run, upsert)
+
+
+def _append_unstored(valid: DataFrame, table: Table, run: Run, derived: Derived) -> StreamingQuery:
+    table.create(TRANSACTIONS)
+
+    def append(batch: Batch) -> None:
+        if not table.has_label(batch.label):
+            derived.refresh(table, batch.rows, are_new=True)
+            batch.append(table, batch.rows)
+
+    return follow_originals(valid, run, append, taken=table)
+
+
+def _reserve(numbers: Table, count: int, highest: int, label: str) -> int:
+    """Take the next ``count`` sequence numbers, once per label, and return the one before them."""
+    numbers.create(StructType.fromDDL("after bigint, last bigint"))
+    after = f"greatest(max(last), {highest}L)"
+    taken = numbers.read().selectExpr(f"{after} AS after", f"{after} + {count} AS last")
+    return numbers.replace(taken, label).first().after

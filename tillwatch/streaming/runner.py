@@ -1,12 +1,13 @@
 """Running a stream into stored tables, one micro-batch at a time."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.scratch import materialize, scratch_scope
+from tillwatch.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,42 @@ class Batch:
         """The same when the batch is replayed after a stop, so writes that carry it happen once."""
         return f"{self.stream_id}-{self.number}"
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table once, and merge its small files when that is due."""
+        table.append(rows, self.label)
+        table.compact_if_due()
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str],
+        partitions: Iterable[int] | None = None,
+    ) -> None:
+        """The same for an upsert."""
+        table.upsert(rows, key, self.label, partitions=partitions)
+        table.compact_if_due()
+
+
+@dataclass(frozen=True)
+class Chain:
+    """Streams of which each feeds the next. It is awaited and stopped like a single one."""
+
+    queries: Sequence[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        for query in self.queries:
+            query.stop()
+
 
 Sink = Callable[[Batch], object]
 
@@ -36,6 +73,15 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
+    def chain(self, **streams: Callable[["Run"], StreamingQuery]) -> Chain:
+        """Start named streams in order. Without an interval, each first lets the last catch up."""
+        queries: list[StreamingQuery] = []
+        for name, start in streams.items():
+            if queries and not self.interval:
+                queries[-1].awaitTermination()
+            queries.append(start(replace(self, checkpoint=f"{self.checkpoint}/{name}")))
+        return Chain(queries)
+
     def start(
         self,
         stream: DataFrame,

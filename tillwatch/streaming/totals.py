@@ -1,11 +1,12 @@
 """Streams that keep daily figures current. Late rows always count, so there is no watermark."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.dates import TXN_DATE, txn_date
+from tillwatch.functions.dates import TXN_DATE, month_number, months_of, txn_date
 from tillwatch.functions.money import NET_CASH_FLOW
 from tillwatch.functions.sql import named
 from tillwatch.operators.feeds import valid_messages
@@ -28,20 +29,26 @@ def maintain_daily_kpis(feed: DataFrame, kpis: Table, run: Run) -> StreamingQuer
         return rows.groupBy(txn_date()).agg(*named(**KPI_SUMS))
 
     def add(batch: Batch) -> None:
-        totals = _plus_stored(daily_sums(batch.rows), kpis, _DATE)
-        _upsert(kpis, kpis_from_sums(totals), _DATE, batch.label)
+        totals = _plus_stored(daily_sums(batch.rows), kpis.read(), _DATE)
+        batch.upsert(kpis, kpis_from_sums(totals), _DATE)
 
     kpis.create(kpis_from_sums(daily_sums(messages)).schema)
     return follow_originals(messages, run, add)
 
 
 def maintain_account_velocity(feed: DataFrame, counts: Table, run: Run) -> StreamingQuery:
-    """Keep each account's number of transactions per date current. Each id counts once."""
+    """Keep each account's number of transactions per date current. Each id counts once.
+
+    The counts are partitioned by month, and a batch reads and rewrites only within its own months.
+    """
     messages, key = _narrowed(feed, "account_id"), ["account_id", *_DATE]
+    counts = replace(counts, partition=month_number("txn_date"), order=_DATE)
 
     def add(batch: Batch) -> None:
-        totals = _plus_stored(account_daily_counts(batch.rows), counts, key)
-        _upsert(counts, totals, key, batch.label)
+        dates = batch.rows.select(txn_date()).distinct().collect()
+        months = months_of(day for (day,) in dates)
+        totals = _plus_stored(account_daily_counts(batch.rows), counts.read(months), key)
+        batch.upsert(counts, totals, key, months)
 
     counts.create(account_daily_counts(messages).schema)
     return follow_originals(messages, run, add)
@@ -62,8 +69,8 @@ def close_days(
         return days.agg(*named(on_time_rows="count(*)", closed_net=NET_CASH_FLOW))
 
     def sort_out(batch: Batch) -> None:
-        late.append(batch.rows.where(is_late), batch.label)
-        _upsert(closed, _plus_stored(on_time(batch.rows), closed, _DATE), _DATE, batch.label)
+        batch.append(late, batch.rows.where(is_late))
+        batch.upsert(closed, _plus_stored(on_time(batch.rows), closed.read(), _DATE), _DATE)
 
     late.create(messages.schema)
     closed.create(on_time(messages).schema)
@@ -90,7 +97,7 @@ def maintain_detector_metrics(
 def mirror(updates: DataFrame, table: Table, key: Sequence[str], run: Run) -> StreamingQuery:
     """Keep a table equal to the result of a stateful stream with one row per key."""
     table.create(updates.schema)
-    return run.start(updates, lambda batch: _upsert(table, batch.rows, key, batch.label))
+    return run.start(updates, lambda batch: batch.upsert(table, batch.rows, key))
 
 
 def _narrowed(feed: DataFrame, *columns: str) -> DataFrame:
@@ -98,14 +105,8 @@ def _narrowed(feed: DataFrame, *columns: str) -> DataFrame:
     return valid_messages(feed).select("transaction_id", "ingest_seq", "transaction_date", *columns)
 
 
-def _plus_stored(increments: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+def _plus_stored(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """A batch's sums added to the stored ones of the same keys."""
-    so_far = matching(table.read(), increments, key).select(*increments.columns)
+    so_far = matching(stored, increments, key).select(*increments.columns)
     sums = [name for name in increments.columns if name not in key]
     return increments.union(so_far).groupBy(*key).agg(*added_up(sums))
-
-
-def _upsert(table: Table, rows: DataFrame, key: Sequence[str], label: str) -> None:
-    table.upsert(rows, key, label)
-    if table.is_fragmented():
-        table.compact()
