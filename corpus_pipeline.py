@@ -15,7 +15,7 @@ from tillwatch.llm.queries import quality_model, read
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier accepts, which is fitted on the labelled ones of the folder.
+    """The documents accepted by a classifier that is fitted on the folder's labelled ones.
 
     A null text is judged as an empty one. If no document is labelled bad, all are accepted.
     """
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Extra columns pass, and so does an empty table."""
+    """Apply all stages to the folder's documents. Extra columns and empty tables pass."""
     docs = read(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored_outcome(spark, name, partial(stage, spark, docs, sf_dir))
