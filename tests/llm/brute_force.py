@@ -81,7 +81,9 @@ def published_tokenizer() -> tiktoken.Encoding:
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [piece] if piece in ranks else [bytes([value]) for value in piece]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while pairs := [
+        (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+    ]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]

@@ -50,7 +50,7 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
     texts = [*samples.ODD_TEXTS, "it's  we'll\r\n\n  x\x1c \x85 y  ", "<|endoftext|>"]
     texts += ["".join(rng.choices("etaoin", k=20_000)), "a" * 20_001, " " * 9999, "=" * 7777]
     texts += [samples.prose(rng, 30_000), "".join(f"a{one} {one}1" for one in assigned[::7])]
-    docs = samples.with_clashing_columns(samples.documents(spark, [(1, text) for text in texts * 2]))
+    docs = samples.with_clashing_columns(samples.documents(spark, [*enumerate(texts)] * 2))
     rows = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).collect()
     assert [row.text for row in rows] == texts * 2
     for row in rows:

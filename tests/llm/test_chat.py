@@ -14,10 +14,12 @@ from tillwatch.llm.chat_template import ChatSyntaxError, ChatTemplate
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 # The closer of this template can be completed by the end of a text.
-OVERLAPPING = ChatTemplate("^", {"user": ("<u>", "||"), "assistant": ("<a>", "||")}, ("{", "}", "||"))
+OVERLAPPING = ChatTemplate(
+    "^", {"user": ("<u>", "||"), "assistant": ("<a>", "||")}, ("{", "}", "||")
+)
 
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[TEXT]", "[/", "&#91;", "&#38;", "&", "|", "<u", ">"]
-HOSTILE = st.lists(st.sampled_from([*FRAGMENTS, "é", "\n", "{"])).map("".join)
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[TEXT]", "[/", "&#91;", "&#38;", "&"]
+HOSTILE = st.lists(st.sampled_from([*FRAGMENTS, "|", "<u", ">", "é", "\n", "{"])).map("".join)
 
 
 def sha256(text: str) -> str:
@@ -62,9 +64,10 @@ def test_the_mask_covers_just_the_assistants_texts(spark):
 
 @pytest.mark.parametrize("part_chars", [40, 1_000_000])
 def test_odd_conversations_read_back_whatever_their_parts(spark, part_chars):
+    texts = [*samples.ODD_TEXTS, "<s>" * 10**5]
     in_order = {
         1: [(0, "user", None), (0, "user", None), (1, None, "x"), (None, "assistant", "[INST]")],
-        2: [(turn, "assistant", text) for turn, text in enumerate([*samples.ODD_TEXTS, "<s>" * 10**5])],
+        2: [(turn, "assistant", text) for turn, text in enumerate(texts)],
         None: [(5, "assistant", "a"), (5, "assistant", "b"), (5, "user", "")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]

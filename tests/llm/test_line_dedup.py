@@ -16,14 +16,14 @@ def some_lines(rng: random.Random, count: int) -> list[str]:
 
 def kept_sequentially(spark, rows: list[tuple], chunking: LineChunking) -> list[tuple]:
     lines = samples.documents(spark, rows).selectExpr("explode(split(text, chr(10))) AS line")
-    hash_of = {line: value % 2**64 for line, value in lines.selectExpr("*", "xxhash64(line)").collect()}
+    hash_of = dict(lines.selectExpr("line", "xxhash64(line)").collect())
     seen, kept, least = set(), [], chunking.min_lines
     for doc_id, text in sorted(rows):
         lines, left, start, last_hit = text.split("\n"), [], 0, 0
         for stop in range(1, len(lines) + 1):
             rolling = 0
             for line in lines[max(stop - chunking.window, 0) : stop]:
-                rolling = (rolling << 1 | rolling >> 63) % 2**64 ^ hash_of[line]
+                rolling = ((rolling << 1 | rolling >> 63) ^ hash_of[line]) % 2**64
             is_hit = rolling % chunking.divisor == 0
             if stop == len(lines) or is_hit and last_hit + least <= stop <= len(lines) - least:
                 chunk, start = tuple(lines[start:stop]), stop

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 
@@ -20,11 +20,12 @@ def poisson_mass(k: int, mean: float) -> float:
 @pytest.fixture(scope="module")
 def docs(spark):
     source = "CASE WHEN id % 10 = 0 THEN 'rare' WHEN id % 10 > 1 THEN 'hot' END AS source"
-    return spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 10 = 0, 'éé', 'a') AS text", source)
+    text = "IF(id % 10 = 0, 'éé', 'a') AS text"
+    return spark.range(20_000).selectExpr("id AS doc_id", text, source)
 
 
 def test_the_quantile_inverts_the_distribution(spark):
-    cases = [(p, mean) for p in (1e-9, 0.2, 0.5, 0.93, 1 - 1e-7) for mean in (0.0, 0.01, 1.0, 2500.5)]
+    cases = list(product((1e-9, 0.2, 0.5, 0.93, 1 - 1e-7), (0.0, 0.01, 1.0, 2500.5)))
     rows = spark.createDataFrame(cases, "p double, mean double")
     for p, mean, found in rows.selectExpr("*", poisson_quantile("p", "mean")).collect():
         totals = accumulate(poisson_mass(k, mean) for k in count())
@@ -60,7 +61,7 @@ def test_odd_rows_and_very_high_rates(spark):
     docs = samples.with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     rates = spark.createDataFrame([("a", 3000.0), ("b", 9.0)], "source string, rate double")
     mixed = mix_sources(docs, rates).collect()
-    copies = {own: sorted(row.copy for row in mixed if row.doc_id == own) for own in (1, None, 2, 3)}
+    copies = {i: sorted(row.copy for row in mixed if row.doc_id == i) for i in (1, None, 2, 3)}
     assert copies[None] == list(range(len(copies[None]))) and 2700 < len(copies[None]) < 3300
     assert copies[1][::2] == copies[1][1::2] and copies[2] and not copies[3]
     samples.assert_clashing_columns_kept(mixed)

@@ -17,9 +17,8 @@ from tillwatch.llm.anchors import anchored_stretches
 from tillwatch.llm.passage_dedup import PassageDedup
 from tillwatch.llm.run_length_index import RunLengthIndex
 
-PASSAGES = st.lists(
-    st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes), min_size=1, max_size=8
-)
+PASSAGE = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60).map(bytes)
+PASSAGES = st.lists(PASSAGE, min_size=1, max_size=8)
 
 
 @settings(max_examples=200, deadline=None)
@@ -54,7 +53,8 @@ def test_the_index_grows_with_what_is_new_not_with_the_length():
 def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone(passages, width, slack):
     length, anchors, covered = width + slack, {}, []
     passages = [b"", *passages, b""]
-    for row, start, windows, anchor, _ in zip(*anchored_stretches(pa.array(passages), length, width, 7)):
+    stretches = anchored_stretches(pa.array(passages), length, width, block=7)
+    for row, start, windows, anchor, _ in zip(*stretches):
         for at in range(start, start + windows):
             covered.append((row, at))
             assert anchors.setdefault(passages[row][at : at + length], anchor) == anchor

@@ -23,7 +23,8 @@ def through_stages(spark, docs, data_dir) -> list[list]:
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
-    good, cut, distinct, mixed, tokens = through_stages(spark, queries.read(spark, small_dir), small_dir)
+    docs = queries.read(spark, small_dir)
+    good, cut, distinct, mixed, tokens = through_stages(spark, docs, small_dir)
 
     labels = dict(queries.read(spark, small_dir, "labels").select("doc_id", "quality").collect())
     assert {row.doc_id for row in good} & set(labels) == {i for i in labels if labels[i]}
@@ -35,7 +36,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir):
 
     encode = brute_force.published_tokenizer().encode_ordinary
     assert sorted((row.doc_id, row.token_ids, row.decoded_sha256) for row in tokens) == sorted(
-        (row.doc_id, encode(row.text), hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed
+        (row.doc_id, encode(row.text), hashlib.sha256(row.text.encode()).hexdigest())
+        for row in mixed
     )
     assert sorted(corpus_pipeline.run(spark, small_dir).collect()) == sorted(tokens)
 
@@ -64,7 +66,10 @@ def test_an_empty_table_stays_empty(spark, small_dir):
     ],
 )
 def test_the_sql_operators_never_leave_the_jvm(spark, small_dir, monkeypatch, capsys, query):
-    write = DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: own._df.explain() or write(own, to))
+    def explain_and_write(writer, path, write=DataFrameWriter.parquet):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     query(spark, small_dir).explain()
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -19,12 +19,13 @@ def texts() -> list[str]:
     """Made-up prose at the odd places, and the same spoilt on purpose at the even ones."""
     rng = random.Random(0)
     good = [samples.prose(rng, rng.randint(20, 200)) for _ in range(60)]
-    return [text if n % 2 else text.upper().replace(" ", "!! ", n + 9) for n, text in enumerate(good)]
+    return [one if n % 2 else one.upper().replace(" ", "!! ", n + 9) for n, one in enumerate(good)]
 
 
 @pytest.fixture(scope="module")
 def model(spark, texts):
-    labels = [(n, n % 2) for n in range(len(texts))] + [(1, 1), (2, None), (None, 0), (3, 7), (99, 0)]
+    labels = [(n, n % 2) for n in range(len(texts))]
+    labels += [(1, 1), (2, None), (None, 0), (3, 7), (99, 0)]
     docs = samples.with_clashing_columns(samples.documents(spark, enumerate(texts)))
     return fit_quality(docs, spark.createDataFrame(labels, LABELS), pooling=0.3, shrinkage=0.2)
 

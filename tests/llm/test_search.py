@@ -41,8 +41,12 @@ def test_a_shard_gives_the_exact_top_k(rows, query, k):
 def test_the_lists_of_weak_terms_are_only_probed(monkeypatch):
     rows = [{0: 1 + n % 2, 1: 1} | ({2: 50 + n} if n % 100 == 0 else {}) for n in range(5000)]
     index, traversed, query = index_of(rows), [], {0: 1, 1: 1, 2: 1}
-    traverse = index._traverse
-    monkeypatch.setattr(index, "_traverse", lambda own, to: traversed.extend(own) or traverse(own, to))
+
+    def noted(terms, scores, traverse=index._traverse):
+        traversed.extend(terms)
+        traverse(terms, scores)
+
+    monkeypatch.setattr(index, "_traverse", noted)
     assert search(index, query, 3) == best(query, dict(enumerate(rows)), 3)
     assert traversed == [(2, 1)]
 

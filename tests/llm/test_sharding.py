@@ -21,7 +21,8 @@ def test_shards_equal_those_of_the_published_algorithm(spark):
 
 def test_added_shards_take_their_share_and_nothing_else_moves(spark):
     moves = resharding_moves(spark.range(20_000).toDF("doc_id"), 8, 10)
-    assert Counter(row.new_shard for row in moves.collect()) == pytest.approx({8: 2000, 9: 2000}, 0.1)
+    targets = Counter(row.new_shard for row in moves.collect())
+    assert targets == pytest.approx({8: 2000, 9: 2000}, 0.1)
 
 
 @pytest.mark.usefixtures("either_size")
@@ -31,7 +32,8 @@ def test_slots_have_no_gaps_even_with_repeated_and_null_ids(spark):
     placed = assign_shards(docs, 3).collect()
     sizes = Counter(row.shard for row in placed)
     every_slot = [(shard, slot) for shard in range(3) for slot in range(sizes[shard])]
-    assert sorted((row.shard, row.slot) for row in placed) == every_slot and len(placed) == len(rows)
+    assert sorted((row.shard, row.slot) for row in placed) == every_slot
+    assert len(placed) == len(rows)
     assert len({(row.doc_id, row.shard) for row in placed}) == 602
     samples.assert_clashing_columns_kept(placed)
     assert assign_shards(samples.documents(spark, []), 3).isEmpty()

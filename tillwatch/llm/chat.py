@@ -42,8 +42,8 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, ``loss_spans`` (``start`` and ``stop`` in
-    code points, of each text of the ``loss_roles``), ``n_turns`` and ``n_escaped_turns``. So that no
-    row grows without bound, a conversation goes on in a further part, itself a whole rendered
+    code points, of each text of the ``loss_roles``), ``n_turns`` and ``n_escaped_turns``. So that
+    no row grows without bound, a conversation goes on in a further part, itself a whole rendered
     conversation, at the first turn after each ``part_chars``. No turn is cut or dropped.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and then by text;

@@ -127,7 +127,7 @@ class ChatTemplate:
 
     @cached_property
     def _conflicts(self) -> list[re.Pattern]:
-        """The characters to escape in each attempt, from none to all that could start a conflict."""
+        """The characters to escape in each attempt, from none to all that could conflict."""
         controls, references = self._any_control.pattern, self._references.pattern
         attempts = (
             "(?!)",

@@ -9,8 +9,8 @@ from tillwatch.llm.frames import join_groups, stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the smallest node that it reaches as ``component``.
 
-    ``edges`` is a stored table of ``node`` and a smaller ``parent``. In every pass, a node's edge to
-    its smallest parent jumps to that one's smallest, and any other edge moves up to join the two
+    ``edges`` is a stored table of ``node`` and a smaller ``parent``. In every pass, a node's edge
+    to its smallest parent jumps to that one's smallest, and any other edge moves up to join the two
     trees. Paths shrink by half each time, and the number of edges never grows.
     """
     while True:

@@ -59,7 +59,7 @@ class PassageDedup:
     min_bytes: int = 100
 
     anchor_load: int = 400
-    """An anchor is spread once it has this many times ``min_bytes``. Results do not depend on it."""
+    """An anchor is spread once it has this many times ``min_bytes``; results are the same."""
 
     def __post_init__(self) -> None:
         if self.min_bytes < 1 or self.anchor_load < 4:
@@ -95,7 +95,8 @@ class PassageDedup:
             one_pass = partial(self._verdicts, passages, width)
             verdicts = stored_outcome(passages.sparkSession, "verdicts", one_pass)
             repeats.append(verdicts.where("data IS NULL"))
-            passages = verdicts.where("data IS NOT NULL").selectExpr("key", "start AS origin", "data")
+            still_open = verdicts.where("data IS NOT NULL")
+            passages = still_open.selectExpr("key", "start AS origin", "data")
             width = self.min_bytes
 
         in_bytes = struct(start="start", stop=f"stop + {self.min_bytes - 1}")
@@ -140,7 +141,8 @@ class PassageDedup:
                 home=f"min(xxhash64({block}))",
                 spread=f"bigint(pow(2, ceil(log2(greatest({load}, 1)))))",
             )
-            anchors = stored(stretches.groupBy("anchor").agg(*summary).where("count > 1"), "anchors")
+            anchors = stretches.groupBy("anchor").agg(*summary).where("count > 1")
+            anchors = stored(anchors, "anchors")
             route = named(
                 stop="start + windows",
                 shard=f"xxhash64(home, spread, pmod(hash({block}), spread))",

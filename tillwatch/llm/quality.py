@@ -55,7 +55,7 @@ class QualityModel:
     good: ClassDensity | None
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
-        """Each row's probability of being good: 1 if nothing bad is known, else 0 if nothing good."""
+        """Each row's probability of being good: 1 without a bad class, else 0 without a good."""
         if self.bad is None or self.good is None:
             return np.full(len(statistics), float(self.bad is None))
         log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)

@@ -61,7 +61,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 100 bytes that occur earlier, and what is left."""
+    """How much of each document lies in strings of 100 bytes seen earlier, and what is left."""
     cut = PassageDedup(min_bytes=100).apply(read(spark, data_dir).select("doc_id", "text"))
     columns = named(
         n_bytes="length(kept_bytes) + n_removed",
@@ -87,7 +87,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and its shard once another is added."""
     checks = named(
-        size="zeroifnull(octet_length(text)) + 1L", text_crc32="crc32(coalesce(text, ''))", law="'key'"
+        size="zeroifnull(octet_length(text)) + 1L",
+        text_crc32="crc32(coalesce(text, ''))",
+        law="'key'",
     )
     placed = sharding.assign_shards(read(spark, data_dir).select("doc_id", *checks), SHARDS)
     return placed.select("*", *named(grown_shard=sharding.shard_of(SHARDS + 1)))

@@ -135,7 +135,8 @@ class _SuffixArray:
         for level in reversed(range(len(self._ranks))):
             ranks, pairs = self._ranks[level], agreeing[level + 1]
             here = at[pairs]
-            at[pairs] = here + (ranks[here] == ranks[here + distance[pairs]]) * (_FIRST_WIDTH << level)
+            agree = ranks[here] == ranks[here + distance[pairs]]
+            at[pairs] = here + agree * (_FIRST_WIDTH << level)
         for _ in range(_FIRST_WIDTH - 1):
             at += self._text[at] == self._text[at + distance]
         return at - ones

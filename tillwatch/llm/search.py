@@ -84,10 +84,11 @@ def top_k(
 
 
 def _one_per_id(vectors: DataFrame, name: str) -> DataFrame:
-    is_whole = "forall(zip_with(terms, weights, (term, weight) -> term ^ weight), x -> x IS NOT NULL)"
-    whole = vectors.where(f"id IS NOT NULL AND {is_whole}")
+    is_whole = "entry.terms IS NOT NULL AND entry.weights IS NOT NULL"
+    whole = vectors.where(f"forall(arrays_zip(terms, weights), entry -> {is_whole})")
     greatest = named(vector="max(struct(terms, CAST(weights AS ARRAY<BIGINT>) AS weights))")
-    return stored(whole.groupBy(*named(id="bigint(id)")).agg(*greatest).select("id", "vector.*"), name)
+    by_id = whole.where("id IS NOT NULL").groupBy(*named(id="bigint(id)"))
+    return stored(by_id.agg(*greatest).select("id", "vector.*"), name)
 
 
 def _hits(tile: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:

@@ -61,7 +61,8 @@ class SetIndex:
                 others, overlaps = self._probe(pivot, reach)
             for follower in followers.tolist():
                 change = self._holders(follower, but=pivot) - self._holders(pivot, but=follower)
-                yield follower, self._similar(follower, others, overlaps + change[others], threshold)
+                derived = overlaps + change[others]
+                yield follower, self._similar(follower, others, derived, threshold)
 
     def _probe(self, own: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """The sets that the prefix, length and position filters leave, and their true overlaps."""
@@ -95,7 +96,8 @@ class SetIndex:
     def _similar(
         self, own: int, others: np.ndarray, overlaps: np.ndarray, threshold: Fraction
     ) -> np.ndarray:
-        return others[overlaps >= _overlap_needed(self._sizes[own] + self._sizes[others], threshold)]
+        both_sizes = self._sizes[own] + self._sizes[others]
+        return others[overlaps >= _overlap_needed(both_sizes, threshold)]
 
     def _set(self, number: int) -> np.ndarray:
         return self._tokens[self._bounds[number] : self._bounds[number + 1]]

@@ -49,7 +49,7 @@ class Shingler:
 
 
 def commonness(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A table of fixed size with the orders of magnitude of some tokens' counts, by their hashes."""
+    """A table of fixed size with the orders of magnitude of some tokens' counts, by hash."""
     levels = np.zeros(_LEVEL_SLOTS, np.uint8)
     magnitudes = np.minimum(np.ceil(np.log2(counts) / 2), _MAX_LEVEL).astype(np.uint8)
     np.maximum.at(levels, tokens & (_LEVEL_SLOTS - 1), magnitudes)

@@ -14,7 +14,12 @@ from tillwatch.llm.texts import Words, slices, sorted_sets
 
 # Each share, and its usual value in prose.
 _BYTE_SHARES = {"upper_case": 0.02, "digits": 0.005, "punctuation": 0.03, "symbols": 0.005}
-_WORD_SHARES = {"short_words": 0.35, "long_words": 0.05, "echoed_words": 0.01, "repeated_words": 0.3}
+_WORD_SHARES = {
+    "short_words": 0.35,
+    "long_words": 0.05,
+    "echoed_words": 0.01,
+    "repeated_words": 0.3,
+}
 
 STATISTICS = ("words", "word_length", "line_length", *_BYTE_SHARES, *_WORD_SHARES)
 
