@@ -50,7 +50,8 @@ def test_the_layout_that_fits_most_cells_wins(spark):
 def test_a_mixed_folder_loads(spark, tmp_path, table_at):
     source, table = tmp_path / "incoming", table_at("transactions")
     source.mkdir()
-    for number, day in enumerate(["2024-03-13", "3/13/2024", "13/03/2024", "13.3.2024", "3/4/2024"]):
+    days = ["2024-03-13", "3/13/2024", "13/03/2024", "13.3.2024", "3/4/2024"]
+    for number, day in enumerate(days):
         line = csv_line(transaction(number, transaction_date=f"{day} 09:30"))
         (source / f"{number}.csv").write_text(f"{HEADER}\n{line}")
     with pytest.raises(AmbiguousDatesError):
@@ -72,7 +73,7 @@ def test_the_query_equals_a_sequential_reader(spark, medium_dir):
         if set(TRANSACTIONS.names) <= set(names):
             at = names.index("transaction_date")
             cells = [one[at] for one in records if at < len(one) <= len(names) and one[at]]
-            fits = {own: [day for cell in cells if (day := read_date(cell, own))] for own in LAYOUTS}
+            fits = {own: [*filter(None, (read_date(c, own) for c in cells))] for own in LAYOUTS}
             days = max(fits.values(), key=len)
             best = [layout for layout in LAYOUTS if len(fits[layout]) == len(days) > 0] or [None]
             span = min(days, default=None), max(days, default=None)

@@ -50,8 +50,9 @@ def test_final_threshold_on_random_detectors(spark):
         detectors[str(number)] = (scores.tolist(), labels.tolist())
     rows = [(name, *pair) for name, columns in detectors.items() for pair in zip(*columns)]
     scores = spark.createDataFrame(rows, SCHEMA)
-    reports, decisions = threshold_report(scores, ["name"]).collect(), final_threshold(scores, ["name"])
-    assert_same_rows(decisions, [[report[name] for name in decisions.columns] for report in reports])
+    reports = threshold_report(scores, ["name"]).collect()
+    decisions = final_threshold(scores, ["name"])
+    assert_same_rows(decisions, [[row[name] for name in decisions.columns] for row in reports])
     assert len(reports) == len(detectors)
     for report in reports:
         expected = brute_force.threshold_report(*detectors[report.name])

@@ -36,7 +36,8 @@ def data_dir(tmp_path_factory) -> str:
         for day, flow in enumerate(flows)
     ]
     folder = str(tmp_path_factory.mktemp("worked"))
-    for name, rows in {"txn_ledger": ledger, "detector_scores": scores, "cash_series": postings}.items():
+    tables = {"txn_ledger": ledger, "detector_scores": scores, "cash_series": postings}
+    for name, rows in tables.items():
         pq.write_table(as_arrow(rows, SCHEMAS[name]), path_of(folder, name))
     return folder
 
@@ -94,10 +95,10 @@ def test_forecast_error_alerts(spark, data_dir):
 
 
 def test_rolling_origin_backtest(spark, data_dir):
-    missed = 21 / 31 / 7
+    origin, missed = date(2024, 1, 14), 21 / 31 / 7
     assert_same_rows(
         forecasting.rolling_origin_backtest(spark, data_dir),
-        [("flat", 14, date(2024, 1, 14), 0.0, 0.0), ("jump", 14, date(2024, 1, 14), missed, missed)],
+        [("flat", 14, origin, 0.0, 0.0), ("jump", 14, origin, missed, missed)],
     )
 
 

@@ -44,7 +44,7 @@ def leaves_open(line: Sql) -> Sql:
 
 
 def stays_open(line: Sql) -> Sql:
-    """Whether a line that starts inside quotes also ends there, in the same field or a later one."""
+    """Whether a line that starts inside quotes also ends there, in that field or a later one."""
     pattern = rf'\A{_INSIDE_QUOTES}(?:\z|",{_UNTIL_OPEN_END})'
     return f"""NOT contains({line}, '"') OR {line} RLIKE {literal(pattern)}"""
 

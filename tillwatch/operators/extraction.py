@@ -165,4 +165,5 @@ def _field(name: str) -> Sql:
 
 def _cells() -> list[Column]:
     # No missing-value marker holds a quote, so markers are known before quotes are undoubled.
-    return named(**{name: field_text(null_if_missing(_field(name))) for name in TRANSACTION_COLUMNS})
+    cells = {name: field_text(null_if_missing(_field(name))) for name in TRANSACTION_COLUMNS}
+    return named(**cells)

@@ -1,11 +1,11 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks, in parallel.
 
 Spark's own multi-line reader gives a whole file to one task. But all that a line needs to know of
-those before it is whether it starts inside quotes, and each line either keeps that one bit, flips it
-or sets it. Blocks of lines are worked out for both cases, and then told which case is theirs.
+those before it is whether it starts inside quotes, and each line keeps, flips or sets that one bit.
+Blocks of lines are worked out for both cases, and then told which case is theirs.
 
-A quote opens a field only at the field's start; elsewhere, as in ``5" pipe``, it is text. If a quote
-is never properly closed, the lines after it are judged one by one, so it costs only its own line.
+A quote opens a field only at the field's start; elsewhere, as in ``5" pipe``, it is text. If one is
+never properly closed, the lines after it are judged one by one, so it costs only its own line.
 """
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,9 @@ _BLOCK, _RECORD = ["file_name", "block"], ["file_name", "first_line"]
 _LINE = ["file_name", "line_no", "line_text"]
 
 # A line ends in LF or CR LF. A CR anywhere else is text.
-WITHOUT_RETURN = "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+WITHOUT_RETURN = (
+    "IF(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+)
 
 
 def join_quoted(lines: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def final_threshold(
     groups = materialize(cells.groupBy(*keys).agg(*from_cells).dropna(subset="positives"), "groups")
     floors = groups.select(*keys, "lowest_in_reach")
     top = lookup(labelled(scores), floors, keys).where("anomaly_score >= lowest_in_reach")
-    precise = score_curve(top, keys).groupBy(*keys).agg(*named(**_on_target(tuning.target_precision)))
+    lowest = named(**_on_target(tuning.target_precision))
+    precise = score_curve(top, keys).groupBy(*keys).agg(*lowest)
     on_target = materialize(precise.select(*keys, *named(on_target=_target_choice())), "targets")
     return _decided(lookup(groups, on_target, keys)).select(*keys, *DECISION_COLUMNS)
 

@@ -175,7 +175,8 @@ def walk_forward(
     later = named(later=f"filter(models, model -> model.{quoted(unit)} > {quoted(unit)})")
     periods = materialize(lookup(moments, models).select(unit, *later), "periods")
     # A row's chance of being drawn is highest in the next model, which has the fewest rows.
-    in_reach = drawable(lookup(features, periods, [unit]), "get(later, 0).n_rows", settings)
+    with_later = lookup(features, periods, [unit])
+    in_reach = drawable(with_later, "get(later, 0).n_rows", settings)
     training = in_reach.withColumn(unit, F.explode(F.col("later")[unit])).drop("later")
     model = AnomalyModel.fit(training, keys=[unit], settings=settings, statistics=scalers)
     sizes = model.scaler.select(unit, F.col("n_rows").alias("n_train"))

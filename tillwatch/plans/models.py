@@ -46,7 +46,7 @@ class AnomalyModel:
     ) -> Self:
         """Fit on stored or materialized feature rows. Labels play no part.
 
-        If the scaler's ``statistics`` are given, the rows need only include all that trees can draw.
+        If the scaler's ``statistics`` are given, only the rows that trees can draw are needed.
         """
         spark, fit_id = rows.sparkSession, uuid.uuid4().hex
         folder = folder or scratch_path(spark, "model")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.filesystem import exists
 from tillwatch.schema import TRANSACTIONS
 from tillwatch.sources.folders import OutputFolder
 
@@ -34,6 +35,8 @@ def write_export(transactions: DataFrame, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of an export. Empty text comes back as null, but text such as NA stays."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"No export at {folder}")
     OutputFolder(spark, folder).require_settled()
     reader = spark.read.schema(TRANSACTIONS).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.option("enforceSchema", False).csv(folder)

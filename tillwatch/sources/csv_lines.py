@@ -48,11 +48,13 @@ def number_lines(scanned: DataFrame, multiline: bool = False) -> DataFrame:
     lines = lookup(placed, shifts, _SPLIT).selectExpr(
         "file_name", "place + shift AS line_no", "line_text"
     )
-    return join_quoted(lines) if multiline else lines.withColumns(formulas(line_text=WITHOUT_RETURN))
+    if multiline:
+        return join_quoted(lines)
+    return lines.withColumns(formulas(line_text=WITHOUT_RETURN))
 
 
 def scan_lines(spark: SparkSession, source: str) -> DataFrame:
-    """``file_name``, ``split_start`` and ``line_text``, in the order of each split but unnumbered."""
+    """``file_name``, ``split_start`` and ``line_text``, in order but unnumbered."""
     return _scan(spark, source).withColumns(formulas(line_text=WITHOUT_RETURN))
 
 
@@ -69,7 +71,8 @@ def number_in_place(records: DataFrame) -> tuple[DataFrame, int]:
     """
     placed = materialize(records.withColumns(formulas(**_PLACES)), "records")
     spans = _spans(placed, size="count(*) - int(split_start = 0 AND bool_or(header_is_record))")
-    running = SlicedWindow([], ["file_name", "split_start"], [Total("so_far", "size", running=True)])
+    so_far = Total("so_far", "size", running=True)
+    running = SlicedWindow([], ["file_name", "split_start"], [so_far])
     spans = materialize(spans, "spans")
     shift = named(shift="so_far - last_place", before_first="last_place - size")
     shifts = materialize(running.apply(spans).select(*_SPLIT, *shift), "splits")

@@ -35,7 +35,7 @@ class OutputFolder:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label}")
         number = self.write_count() + 1
         if number == 1 and (foreign := self.names()):
-            raise ValueError(f"Refusing to write to {self.path}, which holds other data: {foreign[0]}")
+            raise ValueError(f"Not writing to {self.path}, which holds other data: {foreign[0]}")
         pending = f"{self.path}/_pending/{number:0{_NUMBER_WIDTH}}.{label or 'unlabelled'}"
         save(f"{pending}/staged")
         for name in replacing:
@@ -54,9 +54,9 @@ class OutputFolder:
             fs.move(self.spark, pending, f"{self.path}/_history/{kept_as}")
 
     def require_settled(self) -> None:
-        """For a reader, which must not settle: raise if a write has moved only some of its files."""
+        """For a reader, which must not settle: raise if a write has moved only some files."""
         if fs.exists(self.spark, f"{self.path}/_pending", "*/{replaced,new}"):
-            raise BlockingIOError(f"{self.path} is being written; if that job stopped, run it again")
+            raise BlockingIOError(f"{self.path} is being written; if its job stopped, run it again")
 
     def names(self) -> list[str]:
         """The current files and sub-folders."""

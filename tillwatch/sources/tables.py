@@ -39,7 +39,7 @@ class Table:
     path: str
 
     partition: Sql | None = None
-    """An integer formula for a row's partition. The default is the month of ``transaction_date``."""
+    """An integer formula for a row's partition; by default the month of ``transaction_date``."""
 
     order: Sequence[str] = ("transaction_date",)
     """The columns by which each file is sorted, if it has them, so that filters can skip pages."""
@@ -115,7 +115,8 @@ class Table:
         """Write the small files again as large ones, by way of ``merge``. Large files stay."""
         stored = self.read()
         sizes = self.spark.read.format("binaryFile").load(self.path)
-        files = _listed(sizes.withColumns(self._file_name(stored)).where(f"length < {SMALL_FILE_BYTES}"))
+        small = sizes.where(f"length < {SMALL_FILE_BYTES}")
+        files = _listed(small.withColumns(self._file_name(stored)))
         rows = merge(self._read_files(files, stored.schema)).select(*map(quoted, stored.columns))
         self._write(self._clustered(rows), files, None)
 
@@ -163,7 +164,8 @@ class Table:
         partition = self._partition_of(batch)
         if partition is None:
             return batch.hint("rebalance")
-        return batch.withColumn(PARTITION, F.expr(partition)).hint("rebalance", PARTITION).drop(PARTITION)
+        placed = batch.withColumn(PARTITION, F.expr(partition))
+        return placed.hint("rebalance", PARTITION).drop(PARTITION)
 
     def _file_name(self, rows: DataFrame) -> dict[str, Column]:
         depth = 1 if self._partition_of(rows) is None else 2
@@ -183,7 +185,8 @@ class Table:
                 rows.write.parquet(staged)
                 return
             placed = rows.withColumn(PARTITION, F.expr(f"zeroifnull({partition})"))
-            placed.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION).parquet(staged)
+            in_order = placed.sortWithinPartitions(PARTITION, *order)
+            in_order.write.partitionBy(PARTITION).parquet(staged)
             # Without rows there are no partitions, and readers would not find the table's columns.
             if may_end_empty and not exists(self.spark, staged, f"{PARTITION}=*"):
                 _no_rows(self.spark, rows.schema).write.parquet(f"{staged}/{PARTITION}=0")

@@ -76,7 +76,9 @@ def advance(series: DataFrame, setting: Smoothing, period: int) -> DataFrame:
         pending=f"IF({has_started}, slice(pending, -1, 1), pending)",
     )
     results = formulas(
-        level="now.level", trend="now.trend", next_forecast="now.level + now.trend + now.seasonals[0]"
+        level="now.level",
+        trend="now.trend",
+        next_forecast="now.level + now.trend + now.seasonals[0]",
     )
     return (
         series.withColumns(posted)

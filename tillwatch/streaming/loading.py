@@ -43,7 +43,7 @@ def load_csv_folder(
     """Load each CSV file that lands in a folder once, into a table that other jobs may share.
 
     One stream puts every valid record into ``arrivals``, with its file and line, and the files that
-    lack a column into ``refused``. A second adds the first arrival of each unstored id to the table.
+    lack a column into ``refused``. A second stores the first arrival of each new id.
     ``ingest_seq`` counts the records on from the table's highest at the time of each start.
     """
     table.create(TRANSACTIONS)
