@@ -62,8 +62,8 @@ class Vocabulary:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``; there are no special tokens.
 
-    Null and empty texts have no ids. A pre-token may have any length. Rows are encoded one by one,
-    so repeated rows stay repeated and an empty table stays empty.
+    Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. A pre-token may
+    have any length. Repeated rows stay repeated, and an empty table stays empty.
     """
 
     @F.arrow_udf("array<int>")
@@ -73,7 +73,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             parts = [_encode(some, pattern, merger) for some in slices(texts, _SHARED_TEXT_BYTES)]
             yield pa.concat_arrays(parts)
 
-    return docs.withColumn("token_ids", encode("text"))
+    return docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -107,11 +107,8 @@ def with_checksums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             columns = [rows, pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
             yield pa.StructArray.from_arrays(columns, ["token_ids", "ids_sha256", "decoded_sha256"])
 
-    rows = packed(encoded, ids="token_ids").select(
-        F.col("row").withField("token_ids", F.lit(0)).alias("row"), checksums("ids").alias("sums")
-    )
     return unpacked(
-        rows,
+        packed(encoded.withColumn("token_ids", checksums("token_ids")), sums="token_ids"),
         token_ids="sums.token_ids",
         n_tokens="bigint(size(sums.token_ids))",
         ids_sha256="sums.ids_sha256",

@@ -58,7 +58,7 @@ def format_conversations(
             rows.append((rendered, turn.start, turn.stop, turn.stop - turn.start > len(text)))
         return pa.array(rows, pa.struct(_RENDERED))
 
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
     rendered = turns.select(
         "conv_id",
         "turn",

@@ -76,18 +76,29 @@ def remove_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunkin
     text that loses all its lines becomes empty. Of repeated rows, one counts as the earliest; null
     ids come last. An empty table stays empty.
     """
-    rows = Corpus.of(docs).rows
-    chunks = rows.selectExpr("key", f"inline({chunking.chunks('row.text')})")
-    removals = stored_outcome(docs.sparkSession, "removals", lambda: _later_copies(chunks))
-    kept_lines = f"flatten(transform({gaps('spans', 'size(lines)')}, gap -> {_lines_in('gap')}))"
     return unpacked(
-        rows.join(removals.hint("shuffle_hash"), "key", "left"),
-        text=f"IF(spans IS NULL, row.text, {let(_joined(kept_lines), lines=_split('row.text'))})",
+        _cut(docs, chunking),
+        text="kept",
         removed_chunks="coalesce(spans, array())",
         n_removed_lines=f"zeroifnull({covered('spans')})",
     )
 
 
+def keep_unrepeated(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
+    """The same texts without further columns, and without the documents that lose every line."""
+    return unpacked(_cut(docs, chunking).where("spans IS NULL OR kept != ''"), text="kept")
+
+
+def _cut(docs: DataFrame, chunking: LineChunking) -> DataFrame:
+    """Each ``row`` with the ``spans`` that it loses, if any, and the text that is ``kept``."""
+    rows = Corpus.of(docs).rows
+    chunks = rows.selectExpr("key", f"inline({chunking.chunks('row.text')})")
+    removals = stored_outcome(docs.sparkSession, "removals", lambda: _later_copies(chunks))
+    kept_lines = f"flatten(transform({gaps('spans', 'size(lines)')}, gap -> {_lines_in('gap')}))"
+    kept = f"IF(spans IS NULL, row.text, {let(_joined(kept_lines), lines=_split('row.text'))})"
+    return rows.join(removals.hint("shuffle_hash"), "key", "left").withColumns(formulas(kept=kept))
+
+
 def _later_copies(chunks: DataFrame) -> DataFrame:
     """For each ``key`` that has any, the sorted ``spans`` of the chunks that repeat a first one."""
     hashed = chunks.withColumns(formulas(chunk_hash=_CHUNK_HASH))
