@@ -4,12 +4,11 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 result is written as Parquet and read again, so a lost executor costs part of one stage at most.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.llm import bpe, line_dedup, mixing, quality
-from tillwatch.llm.frames import packed, stored_outcome, unpacked
+from tillwatch.llm.frames import stored_outcome
 from tillwatch.llm.jaccard_join import JaccardJoin
 from tillwatch.llm.queries import quality_model, read
 
@@ -27,11 +26,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted again. Texts that were null or empty to begin with stay.
     """
-    texts = packed(docs, doc_id="doc_id", text="text")
-    # The text would otherwise be shuffled twice: once by itself, and once among the other columns.
-    texts = texts.withColumn("row", texts["row"].withField("text", texts["text"].substr(1, 0)))
-    kept = line_dedup.remove_repeated_chunks(texts).where("n_removed_lines = 0 OR text != ''")
-    return unpacked(kept, text="text", n_chars="bigint(length(text))")
+    return line_dedup.keep_unrepeated(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Extra columns and empty tables pass."""
-    docs = read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored_outcome(spark, name, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. Extra columns and empty tables pass.
+
+    A stage's files are removed as soon as the next stage has written its own.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        return stored_outcome(spark, name, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
