@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows
 from tests.llm import brute_force, samples
 from tillwatch.llm import queries
+from tillwatch.llm.bucket_join import BucketJoin
 from tillwatch.llm.components import connected_components
 from tillwatch.llm.jaccard_join import JaccardJoin
 from tillwatch.llm.set_index import SetIndex
@@ -69,6 +70,24 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, words, threshold, chun
     assert_same_rows(join.groups(samples.documents(spark, rows)), expected)
 
 
+def test_a_large_family_of_close_copies_is_not_compared_with_itself(spark, monkeypatch):
+    rng = random.Random(0)
+    page = samples.prose(rng, 120)
+    texts = [f"{page} visitor{number % 290}" for number in range(300)]
+    rows = list(enumerate(texts + [samples.edited(rng, page, edits) for edits in (1, 2, 3, 4)]))
+    tiles, sent = BucketJoin._tiles, []
+
+    def counted(*arguments):
+        sent.append(tiles(*arguments).where("key < 300").count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(BucketJoin, "_tiles", counted)
+    groups = JaccardJoin(chunk_shingles=3000).groups(samples.documents(spark, rows))
+    assert_same_rows(groups, brute_force.jaccard_groups(rows, 5, "0.8"))
+    # The family fills 37 chunks, so comparing them all would send each text 37 times.
+    assert sent[0] <= 2 * 290
+
+
 def test_the_query_equals_all_pairs(spark, small_dir):
     rows = queries.read(spark, small_dir).select("doc_id", "text").collect()
     expected = brute_force.jaccard_groups(rows, 3, "0.9")
@@ -80,7 +99,7 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     docs = samples.with_clashing_columns(samples.documents(spark, rows))
     assert_same_rows(
         JaccardJoin().groups(docs),
-        [(7, 1, 7, 2), (7, 1, 7, 2), (None, 1, 7, 2), (7, 1, 3, 1), (None, 0, None, 0), (3, 1, 3, 1)],
+        [(7, 1, 7, 2)] * 2 + [(None, 1, 7, 2), (7, 1, 3, 1), (None, 0, None, 0), (3, 1, 3, 1)],
     )
     kept = JaccardJoin().keep_first(docs).collect()
     assert_same_rows([row[:2] for row in kept], [(7, "a b"), (None, None), (3, "other")])

@@ -5,6 +5,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force, samples
@@ -49,6 +50,8 @@ def test_every_stage_takes_odd_rows(spark, small_dir, stage):
     texts = [*samples.ODD_TEXTS, *(row.text for row in prose), prose[0].text * 300]
     rows = [(n or None, text, None, None, None) for n, text in enumerate(texts)] * 2
     odd = samples.with_clashing_columns(spark.createDataFrame(rows, docs.schema).coalesce(2))
+    # Near copies, corrupted on purpose by a byte that is not UTF-8.
+    odd = odd.union(odd.withColumn("text", F.expr("text || string(X'FF')")))
     samples.assert_clashing_columns_kept(stage(spark, odd, small_dir).collect())
 
 

@@ -4,20 +4,18 @@
 2. Any two similar sets share one of their signatures, and unrelated ones almost never do.
 3. Each shared signature belongs to the bucket of its first class. Near copies agree on that class
    for most signatures, so a text travels to one bucket or a few.
-4. A task joins a bucket with ``SetIndex``. A large bucket is cut into chunks, and a task takes two.
-5. Tasks return a spanning forest and counts of links, never the pairs themselves.
+4. ``BucketJoin`` finds the links within the buckets, and the groups are their components.
 
 Shingles are compared by 59-bit hashes. Nothing else is approximate, and nothing is capped. The
 signatures lose their power at thresholds of a half and below, where the join is exact but slow.
 """
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import formulas, named
+from tillwatch.llm.bucket_join import BucketJoin
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.frames import Corpus, join_groups, map_rows, stored, stored_outcome, unpacked
-from tillwatch.llm.set_index import SetIndex
+from tillwatch.llm.frames import Corpus, join_groups, stored, stored_outcome, unpacked
 from tillwatch.llm.shingles import Shingler, commonness, signatures
 from tillwatch.llm.texts import slices
+from tillwatch.llm.tile_work import TileWork
 from tillwatch.skew.joins import lookup
 
 # A shingle counts toward being common wherever so many texts within so many bytes have it.
 _COMMON_TEXTS, _COMMON_WITHIN_BYTES = 3, 2**22
 _MAX_COMMON_SHINGLES = 2**18
 
-# A set weighs this much besides its shingles, which also bounds the number of sets in a chunk.
-_WEIGHT_OF_A_SET = 256
-
-_FOREST = pa.schema({"node": pa.int64(), "parent": pa.int64(), "links": pa.int64()})
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -60,7 +54,7 @@ class JaccardJoin:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self._fraction <= 1:
-            raise ValueError("A shingle needs a word, and the threshold must be above 0 and up to 1")
+            raise ValueError("A shingle needs a word, and the threshold must be in (0, 1]")
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -88,15 +82,14 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def _members(self, corpus: Corpus) -> DataFrame:
+        spark, texts = corpus.rows.sparkSession, corpus.rows.select("key", "row.doc_id", "row.text")
+
         def compute() -> DataFrame:
-            texts = corpus.rows.select("key", "row.doc_id", "row.text")
             signed = stored(self._signed(texts), "signed")
             first = named(key="min(key)", count="count(*)")
             classes = signed.where("n_shingles > 0").groupBy("digest").agg(*first)
             classes = stored(classes, "classes")
-            places = self._places(signed.join(classes.select("key"), "key"))
-            copies = classes.selectExpr("key", "count AS copies")
-            forest = stored(self._forest(texts, places.join(copies, "key")), "forest")
+            forest = stored_outcome(spark, "forest", partial(self._forest, texts, signed, classes))
 
             components = connected_components(forest.where("node != parent"))
             links = forest.groupBy("node").agg(*named(links="sum(links)"))
@@ -114,7 +107,17 @@ class JaccardJoin:
                 "zeroifnull(n_links) AS n_links",
             )
 
-        return stored_outcome(corpus.rows.sparkSession, "members", compute)
+        return stored_outcome(spark, "members", compute)
+
+    def _forest(self, texts: DataFrame, signed: DataFrame, classes: DataFrame) -> DataFrame:
+        entries = stored_outcome(texts.sparkSession, "entries", partial(_entries, signed))
+        wanted = classes.selectExpr("key", "count AS copies").join(entries, "key", "left_semi")
+        # As bytes, even a text that is not valid UTF-8 can pass through Python.
+        as_bytes = texts.selectExpr("key", "binary(text) AS text")
+        candidates = as_bytes.join(wanted.hint("shuffle_hash"), "key")
+        candidates = stored(candidates, "candidates")
+        work = TileWork(Shingler(self.shingle_words), self._fraction)
+        return BucketJoin(work, self.chunk_shingles).forest(candidates, entries)
 
     def _signed(self, texts: DataFrame) -> DataFrame:
         """Each document's ``n_shingles``, the ``digest`` of its set, and its ``signatures``."""
@@ -157,73 +160,13 @@ class JaccardJoin:
         top = totals.orderBy(F.desc("n"), "token").limit(_MAX_COMMON_SHINGLES).toArrow()
         return commonness(top["token"].to_numpy(), top["n"].to_numpy())
 
-    def _places(self, classes: DataFrame) -> DataFrame:
-        """For each class that may have a link, its ``places``: buckets and their chunk counts."""
-        postings = classes.selectExpr("key", "n_shingles", "explode(signatures) AS signature")
-        summary = named(bucket="min(key)", count="count(*)")
-        shared = stored(postings.groupBy("signature").agg(*summary).where("count > 1"), "shared")
-        entries = join_groups(postings, shared, "signature", "key")
-        entries = stored(entries.select("bucket", "key", "n_shingles").distinct(), "entries")
-
-        chunks = f"int(ceil(sum(n_shingles + {_WEIGHT_OF_A_SET}) / {self.chunk_shingles:d}))"
-        sizes = named(chunks=f"int(least({chunks}, count(*)))", count="count(*)")
-        buckets = stored(entries.groupBy("bucket").agg(*sizes), "buckets")
-        places = join_groups(entries, buckets, "bucket", "key").groupBy("key")
-        return places.agg(*named(places="collect_list(struct(bucket, chunks))"))
-
-    def _forest(self, texts: DataFrame, places: DataFrame) -> DataFrame:
-        """Join each tile, which is a chunk of a bucket with itself or with a later one."""
-        shingler, threshold = Shingler(self.shingle_words), self._fraction
-        tile = ["bucket", "low", "high"]
-
-        def join_tiles(rows: Iterator[dict]) -> Iterator[dict]:
-            for _, members in groupby(rows, itemgetter(*tile)):
-                yield from _join_tile(list(members), shingler, threshold)
-
-        in_bucket = formulas(
-            earlier_buckets="filter(places.bucket, other -> other < bucket)",
-            chunk="pmod(hash(key), chunks)",
-            partner="explode(sequence(0, chunks - 1))",
-        )
-        return (
-            texts.join(places.hint("shuffle_hash"), "key")
-            .selectExpr("*", "inline(places)")
-            .withColumns(in_bucket)
-            .withColumns(formulas(low="least(chunk, partner)", high="greatest(chunk, partner)"))
-            .select(*tile, "chunk", "key", "copies", "earlier_buckets", "text")
-            .repartition(*tile)
-            .sortWithinPartitions(*tile, "chunk", "key")
-            .transform(map_rows, join_tiles, _FOREST)
-        )
-
-
-def _join_tile(members: list[dict], shingler: Shingler, threshold: Fraction) -> Iterator[dict]:
-    """Each linked member, the first one that it reaches in this tile, and its links here.
-
-    A pair counts in the first bucket that both are in, so that every link is counted once.
-    """
-    n_low = sum(member["chunk"] == member["low"] for member in members)
-    first_partner = 0 if members[0]["low"] == members[0]["high"] else n_low
-    keys, copies = (np.array([member[name] for member in members]) for name in ("key", "copies"))
-    in_earlier: dict[int, list | np.ndarray] = defaultdict(list)
-    for number, member in enumerate(members):
-        for bucket in member["earlier_buckets"]:
-            in_earlier[bucket].append(number)
-    in_earlier = {bucket: np.array(numbers) for bucket, numbers in in_earlier.items()}
-
-    index = SetIndex(*shingler.sets(pa.array([member["text"] for member in members])))
-    parents, links = keys.copy(), np.zeros_like(copies)
-    for own, similar in index.answers(threshold, n_low):
-        is_partner = np.zeros(len(members), bool)
-        is_partner[similar] = True
-        is_partner[: max(own + 1, first_partner)] = False
-        for bucket in members[own]["earlier_buckets"]:
-            is_partner[in_earlier[bucket]] = False
-        links[own] += copies[is_partner].sum()
-        links[is_partner] += copies[own]
-        roots = parents[is_partner]
-        if (roots != parents[own]).any():
-            roots = np.append(roots, parents[own])
-            parents[np.isin(parents, roots)] = roots.min()
-    for row in np.column_stack([keys, parents, links])[links > 0].tolist():
-        yield dict(zip(_FOREST.names, row))
+
+def _entries(signed: DataFrame) -> DataFrame:
+    """Each ``bucket`` with the ``key`` and ``n_shingles`` of the classes that belong in it."""
+    first = named(key="min(key)", n_shingles="first(n_shingles)", signatures="first(signatures)")
+    classes = stored(signed.groupBy("digest").agg(*first).drop("digest"), "classes")
+    postings = classes.selectExpr("key", "n_shingles", "explode(signatures) AS signature")
+    summary = named(bucket="min(key)", count="count(*)")
+    shared = stored(postings.groupBy("signature").agg(*summary).where("count > 1"), "shared")
+    entries = join_groups(postings, shared, "signature", "key")
+    return entries.select("bucket", "key", "n_shingles").distinct()
