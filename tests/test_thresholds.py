@@ -28,6 +28,8 @@ def test_final_threshold_on_worked_cases(spark):
         for score, label in zip(scores, labels)
     ]
     report = threshold_report(spark.createDataFrame(rows, SCHEMA), ["name"])
+    decisions = final_threshold(spark.createDataFrame(rows, SCHEMA), ["name"])
+    assert_same_rows(decisions, report.where("n_labelled > 0").select(*decisions.columns))
     assert_same_rows(
         report.drop("n_labelled", "n_positive", "precision", "recall", "f1"),
         [

@@ -125,13 +125,16 @@ def final_threshold(
         lowest_in_reach=f"min(threshold) FILTER (WHERE {in_reach})",
     )
     cells = _histogram(scores, keys, tuning.steps, fp_at_zero)
-    groups = materialize(cells.groupBy(*keys).agg(*from_cells).dropna(subset="positives"), "groups")
+    groups = materialize(cells.groupBy(*keys).agg(*from_cells), "groups")
     floors = groups.select(*keys, "lowest_in_reach")
     top = lookup(labelled(scores), floors, keys).where("anomaly_score >= lowest_in_reach")
     lowest = named(**_on_target(tuning.target_precision))
     precise = score_curve(top, keys).groupBy(*keys).agg(*lowest)
-    on_target = materialize(precise.select(*keys, *named(on_target=_target_choice())), "targets")
-    return _decided(lookup(groups, on_target, keys)).select(*keys, *DECISION_COLUMNS)
+    on_target = precise.select(*keys, *named(on_target=_target_choice()))
+    both = groups.unionByName(on_target, allowMissingColumns=True)
+    merged = named(**{name: f"max({name})" for name in both.drop(*keys).columns})
+    candidates = both.groupBy(*keys).agg(*merged).dropna(subset="positives")
+    return _decided(candidates).select(*keys, *DECISION_COLUMNS)
 
 
 def tune_thresholds(

@@ -12,7 +12,6 @@ from tillwatch.functions.sql import Sql, formulas, literal, named
 from tillwatch.operators.quoted_lines import WITHOUT_RETURN, join_quoted
 from tillwatch.scratch import materialize
 from tillwatch.skew.joins import lookup
-from tillwatch.skew.windows import SlicedWindow, Total
 from tillwatch.sources.folders import OutputFolder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -71,14 +70,13 @@ def number_in_place(records: DataFrame) -> tuple[DataFrame, int]:
     """
     placed = materialize(records.withColumns(formulas(**_PLACES)), "records")
     spans = _spans(placed, size="count(*) - int(split_start = 0 AND bool_or(header_is_record))")
-    so_far = Total("so_far", "size", running=True)
-    running = SlicedWindow([], ["file_name", "split_start"], [so_far])
-    spans = materialize(spans, "spans")
+    # This window holds one row per split, no more than the list of splits that the scan has made.
+    so_far = formulas(so_far="sum(size) OVER (ORDER BY file_name, split_start)")
     shift = named(shift="so_far - last_place", before_first="last_place - size")
-    shifts = materialize(running.apply(spans).select(*_SPLIT, *shift), "splits")
+    shifts = materialize(spans.withColumns(so_far).select(*_SPLIT, "so_far", *shift), "splits")
     numbered = lookup(placed, shifts, _SPLIT).where("place > before_first")
     cells = records.drop("split_start", "header_is_record").columns
-    [(count,)] = spans.selectExpr("zeroifnull(sum(size))").collect()
+    [(count,)] = shifts.selectExpr("zeroifnull(max(so_far))").collect()
     return numbered.selectExpr(*cells, "place + shift AS ingest_seq"), count
 
 

@@ -83,7 +83,8 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, which must have the table's columns."""
         if not self.has_label(label):
-            self._write(self._clustered(self._conform(rows)), [], label)
+            rows = self._conform(rows, self.read()) if self.exists() else rows
+            self._write(self._clustered(rows), [], label)
 
     def upsert(
         self,
@@ -101,11 +102,12 @@ class Table:
         if self.has_label(label):
             return
         self.create(rows.schema)
-        rows = materialize(self._conform(rows), "changes")
+        stored = self.read(partitions)
+        rows = materialize(self._conform(rows, stored), "changes")
         whole_key = formulas(_key=f"struct({listed(key)})")
         keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
         keys = key_set(keys.withColumns(whole_key), ["_key"])
-        stored = self.read(partitions).withColumns(whole_key | self._file_name(rows))
+        stored = stored.withColumns(whole_key | self._file_name(rows))
         files = _listed(stored.join(keys, "_key", "left_semi"))
         unchanged = self._read_files(files, rows.schema).withColumns(whole_key)
         unchanged = unchanged.join(keys, "_key", "left_anti").drop("_key")
@@ -146,10 +148,7 @@ class Table:
         if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if not self.exists():
-            return rows
-        stored = self.read()
+    def _conform(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         differing = sorted({name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)})
         if differing:
             raise ValueError(f"The rows differ from {self.path} in {', '.join(differing)}")
