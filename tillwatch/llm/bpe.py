@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Equal pre-tokens within so much text are merged once, and so many bytes of them together.
-_SHARED_TEXT_BYTES = 2**25
+_SHARED_TEXT_BYTES = 2**23
 _MERGED_BYTES = 2**20
 
 
@@ -72,6 +72,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for texts in batches:
             parts = [_encode(some, pattern, merger) for some in slices(texts, _SHARED_TEXT_BYTES)]
             yield pa.concat_arrays(parts)
+        # The worker lives on for other tasks, and would otherwise keep its peak memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
