@@ -16,7 +16,8 @@ def audit_files(
     """Store the findings as tables under ``output`` and return them by name; load nothing.
 
     Every line after a header is either loaded, or in ``unread_lines``, or in ``rejected_rows``.
-    Both name its file and line, so that the sender can repair it.
+    Both name its file and line, so that the sender can repair it. Dates are judged as ISO 8601 or
+    by the given format; ``date_layouts`` shows what detecting each file's own would find instead.
     """
     date_format = options.date_format
     with scratch_scope(spark):
