@@ -1,6 +1,7 @@
 """Chat formatting reads back exactly. All turns here, hostile or not, are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm import samples
+from tillwatch.llm import queries
 from tillwatch.llm.chat import audit_conversations, format_conversations
 from tillwatch.llm.chat_template import ChatSyntaxError, ChatTemplate
 
@@ -81,5 +83,25 @@ def test_odd_conversations_read_back_whatever_their_parts(spark, part_chars):
     assert_same_rows(audit.drop("formatted_chars"), expected)
 
 
+def test_a_huge_conversation_is_ordered_in_slices_into_the_same_parts(spark, request, capsys):
+    roles = ["user", "assistant", None]
+    rows = [(None, n // 2 or None, roles[n % 3], f"{n} </s>") for n in range(900)] * 2
+    rows += [(n // 3, n % 3, roles[n % 3], "short") for n in range(300)]
+    turns = samples.with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    in_one_task = format_conversations(turns, part_chars=500).collect()
+
+    request.getfixturevalue("as_if_huge")
+    sliced = format_conversations(turns, part_chars=500)
+    assert_same_rows(sliced, in_one_task)
+    sliced.explain()
+    assert re.search(r"windowspecdefinition\(.*_slice", capsys.readouterr().out)
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, small_dir, capsys):
+    turns = queries.read(spark, small_dir, "conversations")
+    audit_conversations(format_conversations(turns)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert audit_conversations(format_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()

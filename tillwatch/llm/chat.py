@@ -1,11 +1,13 @@
 """Conversations as training text with a loss mask, proven by parsing the text back.
 
 Turns are rendered and checked where they lie, before any grouping, so one huge conversation is
-spread over all tasks. The one shuffle that follows only puts finished turns in order.
+spread over all tasks. The one shuffle that follows only puts finished turns in order. A conversation
+that is too large for a task is ordered in slices instead, and only its turns are shuffled again.
 """
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,9 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.functions.sql import formulas, literal, named, struct
+from tillwatch.functions.sql import formulas, listed, literal, named, struct
 from tillwatch.llm.chat_template import ChatTemplate
 from tillwatch.llm.frames import map_rows
+from tillwatch.skew.layout import plan_layout
+from tillwatch.skew.windows import SlicedWindow, Total
+
+_BY_NUMBER = ("unnumbered", "turn")
+_IN_ORDER = (*_BY_NUMBER, "role", "text")
 
 _RENDERED = pa.schema(
     {"text": pa.string(), "start": pa.int32(), "stop": pa.int32(), "escaped": pa.bool_()}
@@ -49,6 +56,40 @@ def format_conversations(
     A null role or text is empty. Null turn numbers come last, and ties go by role and then by text;
     repeated rows are repeated turns. Null ids make one conversation. An empty table stays empty.
     """
+    turns = turns.select("conv_id", "turn", "role", "text", *named(unnumbered="turn IS NULL"))
+    layout = plan_layout(turns, ["conv_id"], _BY_NUMBER)
+    is_huge = layout.is_hot if layout.hot_groups else "false"
+
+    so_far = f"PARTITION BY conv_id ORDER BY {listed(_IN_ORDER)} ROWS UNBOUNDED PRECEDING"
+    ordinary = _rendered(turns.where(f"NOT {is_huge}"), template, loss_roles)
+    placed = [ordinary.withColumns(formulas(through=f"sum(length(text)) OVER ({so_far})"))]
+    if layout.hot_groups:
+        in_slices = SlicedWindow(
+            ["conv_id"], _IN_ORDER, [Total("through", "length(text)", running=True)]
+        )
+        huge = _rendered(turns.where(is_huge), template, loss_roles)
+        placed.append(in_slices.apply(huge, layout))
+    return reduce(DataFrame.union, (_in_parts(rows, template, part_chars) for rows in placed))
+
+
+def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """What a reader recovers of each conversation from its rendered text and loss mask alone.
+
+    ``turns_sha256`` digests each turn's role and text, both followed by a line feed. ``loss_chars``
+    and ``loss_sha256`` are of the unescaped text under the mask. A digest cannot be split, so one
+    task reads a conversation's parts in order, a batch at a time.
+    """
+
+    def audit(parts: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(parts, itemgetter("conv_id")):
+            yield {"conv_id": conv_id, **_read_back(own, template)}
+
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(in_order.select("conv_id", "formatted", "loss_spans"), audit, _AUDIT)
+
+
+def _rendered(turns: DataFrame, template: ChatTemplate, loss_roles: Collection[str]) -> DataFrame:
+    """Each turn as ``_RENDERED``: its ``text`` with markers, and where its content lies there."""
 
     @F.arrow_udf(from_arrow_schema(_RENDERED))
     def render(roles: pa.Array, texts: pa.Array) -> pa.Array:
@@ -59,16 +100,18 @@ def format_conversations(
         return pa.array(rows, pa.struct(_RENDERED))
 
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
-    rendered = turns.select(
+    return turns.select(
         "conv_id",
-        "turn",
+        *_BY_NUMBER,
         role.alias("role"),
         role.isin(*loss_roles).alias("in_loss"),
         render(role, text).alias("rendered"),
-    ).select("conv_id", "turn", "role", "in_loss", "rendered.*")
+    ).select("conv_id", *_BY_NUMBER, "role", "in_loss", "rendered.*")
+
 
-    so_far = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING"
-    placed = rendered.withColumns(formulas(at=f"sum(length(text)) OVER ({so_far}) - length(text)"))
+def _in_parts(placed: DataFrame, template: ChatTemplate, part_chars: int) -> DataFrame:
+    """Join rendered turns, which know their conversation's length ``through`` their own end."""
+    placed = placed.withColumns(formulas(at="through - length(text)"))
     parts = placed.groupBy("conv_id", *named(part=f"at DIV {part_chars:d}")).agg(
         *named(turns="sort_array(collect_list(struct(at, text, start, stop, in_loss, escaped)))")
     )
@@ -83,22 +126,6 @@ def format_conversations(
     return parts.select("conv_id", "part", *outputs)
 
 
-def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What a reader recovers of each conversation from its rendered text and loss mask alone.
-
-    ``turns_sha256`` digests each turn's role and text, both followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` are of the unescaped text under the mask. A digest cannot be split, so one
-    task reads a conversation's parts in order, a batch at a time.
-    """
-
-    def audit(parts: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(parts, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_read_back(own, template)}
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(in_order.select("conv_id", "formatted", "loss_spans"), audit, _AUDIT)
-
-
 def _read_back(parts: Iterable[dict], template: ChatTemplate) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
