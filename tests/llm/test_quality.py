@@ -1,14 +1,15 @@
 """The quality classifier against its definition, and on held-out labels."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm import samples
-from tillwatch.llm import queries
-from tillwatch.llm.quality import fit_quality, keep_good, score_quality
+from tillwatch.llm import quality, queries
+from tillwatch.llm.quality import QualityModel, fit_quality, keep_good, score_quality
 from tillwatch.llm.text_statistics import text_statistics
 
 LABELS = "doc_id bigint, quality int"
@@ -44,6 +45,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
     queries.read(spark, small_dir).write.parquet(f"{tmp_path}/documents.parquet")
     one, other = (queries.quality_model(spark, folder) for folder in (small_dir, str(tmp_path)))
     assert one.bad.mean == pytest.approx(other.bad.mean)
+    assert one.bad.whitening == pytest.approx(other.bad.whitening)
 
 
 def test_log_densities_are_those_of_the_shrunk_covariances(model, texts):
@@ -58,6 +60,30 @@ def test_log_densities_are_those_of_the_shrunk_covariances(model, texts):
         assert density.log_density(rows) == pytest.approx(expected)
 
 
+def test_cross_validation_picks_the_setting_with_the_least_error(spark, medium_dir):
+    docs = queries.read(spark, medium_dir)
+    # Made-up labels with one class on both sides of the other, which pooling tells apart badly.
+    labels = docs.selectExpr("doc_id", "int(length(text) BETWEEN 700 AND 2500) AS quality")
+    known = docs.join(labels, "doc_id").toArrow()
+    rows, truth = text_statistics(known["text"].combine_chunks()), known["quality"].to_numpy()
+    listed = spark.createDataFrame([(row,) for row in rows.tolist()], "row array<double>")
+    folds = np.ravel(listed.selectExpr(f"pmod(hash(row), {quality.FOLDS})").collect())
+
+    def fitted(is_used: np.ndarray, setting: tuple) -> QualityModel:
+        classes = (np.insert(rows[is_used & (truth == label)], 0, 1, axis=1) for label in (0, 1))
+        return QualityModel.of(np.array([own.T @ own for own in classes]), *setting)
+
+    def error(setting: tuple) -> float:
+        scores = [fitted(folds != fold, setting).scores(rows) for fold in range(quality.FOLDS)]
+        return ((np.choose(folds, scores) - truth) ** 2).sum()
+
+    errors = {setting: error(setting) for setting in product(quality.POOLINGS, quality.SHRINKAGES)}
+    best, *_ = (one for one in errors if errors[one] < min(errors.values()) + quality.TIED_ERROR)
+    assert best[0] < quality.POOLINGS[0]
+    expected = fitted(folds >= 0, best)
+    assert fit_quality(docs, labels).good.whitening == pytest.approx(expected.good.whitening)
+
+
 def test_statistics_depend_on_their_own_whole_text_alone(texts):
     odd = [*samples.ODD_TEXTS, "a a", "a", texts[1] * 3000, *texts]
     together = text_statistics(pa.array(odd))

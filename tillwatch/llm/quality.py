@@ -1,18 +1,22 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman, 1989).
 
 Good and bad documents are each a normal distribution over the statistics of their texts. The fit
-needs only the two classes' sums of products, which Spark adds up over all labelled documents.
+needs only the two classes' sums of products, which Spark adds up over all labelled documents. Kept
+apart by fold, the same sums give every model that cross-validation needs, so texts are read once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.frames import stored
 from tillwatch.llm.text_statistics import STATISTICS, text_statistics
+from tillwatch.scratch import scratch_scope
 
 # A document is taken for good from this score on.
 MIN_SCORE = 0.7
@@ -22,6 +26,14 @@ _BAD, _GOOD = 0, 1
 # Added to every variance, so that a statistic that is constant in training can still be scored.
 _RIDGE = 1e-3
 
+# What cross-validation chooses from. The strongest regularisation comes first, and so wins ties.
+POOLINGS = (0.75, 0.5, 0.25, 0.0)
+SHRINKAGES = (0.2, 0.05, 0.01)
+FOLDS = 5
+
+# Errors tie if they differ by less than one undecided document adds, so chance does not choose.
+TIED_ERROR = 0.25
+
 
 @dataclass(frozen=True)
 class ClassDensity:
@@ -54,6 +66,23 @@ class QualityModel:
     bad: ClassDensity | None
     good: ClassDensity | None
 
+    @classmethod
+    def of(cls, products: np.ndarray, pooling: float, shrinkage: float) -> "QualityModel":
+        """From each class's sum of the outer products of (1, *statistics)."""
+        counts = products[:, 0, 0]
+        means = products[:, 0, 1:] / np.maximum(counts, 1)[:, None]
+        scatters = products[:, 1:, 1:] - np.einsum("c,ci,cj->cij", counts, means, means)
+
+        def density(label: int) -> ClassDensity | None:
+            if not counts[label]:
+                return None
+            own, both = scatters[label] / counts[label], scatters.sum(axis=0) / counts.sum()
+            pooled = (1 - pooling) * own + pooling * both
+            covariance = (1 - shrinkage) * pooled + np.diag(shrinkage * pooled.diagonal() + _RIDGE)
+            return ClassDensity.of(means[label], covariance, counts[label] / counts.sum())
+
+        return cls(density(_BAD), density(_GOOD))
+
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         """Each row's probability of being good: 1 without a bad class, else 0 without a good."""
         if self.bad is None or self.good is None:
@@ -63,30 +92,30 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.05
+    docs: DataFrame,
+    labels: DataFrame,
+    pooling: float | None = None,
+    shrinkage: float | None = None,
 ) -> QualityModel:
     """Fit on all the documents whose ``quality`` in ``labels`` is 0 (bad) or 1 (good).
 
     Each class's covariance is moved by the share ``pooling`` toward that of both classes, and then
-    by ``shrinkage`` toward its own diagonal. Texts are reduced to statistics before the join.
+    by ``shrinkage`` toward its own diagonal. A share that is not given is chosen by cross-validation
+    among these labels, for the least squared error of the scores.
 
     Other labels and null ids are ignored, and a document with both labels counts in both classes.
     Repeated labels count once; repeated documents count each time.
     """
-    if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
+    poolings = POOLINGS if pooling is None else [pooling]
+    settings = list(product(poolings, SHRINKAGES if shrinkage is None else [shrinkage]))
+    if not all(0 <= share <= 1 for setting in settings for share in setting):
         raise ValueError("pooling and shrinkage are shares from 0 to 1")
-    counts, means, scatters = {}, {}, {}
-    for label, products in _sums_of_products(docs, labels).items():
-        count = counts[label] = products[0, 0]
-        mean = means[label] = products[0, 1:] / count
-        scatters[label] = products[1:, 1:] - count * np.outer(mean, mean)
-
-    densities, total = {}, sum(counts.values())
-    for label, count in counts.items():
-        pooled = (1 - pooling) * scatters[label] / count + pooling * sum(scatters.values()) / total
-        covariance = (1 - shrinkage) * pooled + np.diag(shrinkage * pooled.diagonal() + _RIDGE)
-        densities[label] = ClassDensity.of(means[label], covariance, count / total)
-    return QualityModel(densities.get(_BAD), densities.get(_GOOD))
+    with scratch_scope(docs.sparkSession):
+        examples = stored(_examples(docs, labels), "examples")
+        products = _sums_of_products(examples)
+        errors = _validation_errors(examples, products, settings) if len(settings) > 1 else [0]
+    best = next(one for one, error in zip(settings, errors) if error < min(errors) + TIED_ERROR)
+    return QualityModel.of(products.sum(axis=0), *best)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -110,33 +139,65 @@ def _score(model: QualityModel) -> Column:
     return score("text")
 
 
-def _sums_of_products(docs: DataFrame, labels: DataFrame) -> dict[int, np.ndarray]:
-    """For each label that occurs, the sum of the outer products of (1, *statistics)."""
-    width = len(STATISTICS) + 1
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``quality``, ``statistics`` and ``fold`` of each labelled document; no text is shuffled.
+
+    Copies of a text share a fold, so none is validated by a model that has seen it.
+    """
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        rows = np.insert(text_statistics(texts), 0, 1.0, axis=1)
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, rows.ravel())
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch["statistics"].flatten().to_numpy().reshape(-1, width)
-            qualities = batch["quality"].to_numpy()
-            for label in np.unique(qualities):
-                own = rows[qualities == label]
-                cells = {"cell": np.arange(width**2), "product": (own.T @ own).ravel()}
-                yield pa.record_batch({"quality": np.full(width**2, label), **cells})
+        rows = text_statistics(texts)
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(STATISTICS), rows.ravel())
 
     known = labels.where(F.col("quality").isin(_BAD, _GOOD))
-    cells = (
+    return (
         docs.select("doc_id", measure("text").alias("statistics"))
         .join(known.selectExpr("doc_id", "int(quality) AS quality").distinct(), "doc_id")
-        .mapInArrow(multiply, "quality int, cell bigint, product double")
-        .groupBy("quality", "cell")
-        .sum("product")
+        .selectExpr("quality", "statistics", f"pmod(hash(statistics), {FOLDS}) AS fold")
     )
-    sums: dict[int, np.ndarray] = {}
-    for label, cell, total in cells.collect():
-        sums.setdefault(label, np.zeros((width, width))).flat[cell] = total
-    return sums
+
+
+def _sums_of_products(examples: DataFrame) -> np.ndarray:
+    """For each fold and label, the sum of the outer products of (1, *statistics)."""
+
+    def products(statistics: np.ndarray, fold: int, label: int) -> np.ndarray:
+        rows = np.insert(statistics, 0, 1.0, axis=1)
+        return rows.T @ rows
+
+    return _summed(examples, products, (len(STATISTICS) + 1,) * 2)
+
+
+def _validation_errors(
+    examples: DataFrame, products: np.ndarray, settings: list[tuple[float, float]]
+) -> np.ndarray:
+    """For each setting, the squared error of scoring every fold by a model of the other folds."""
+    others = (np.delete(products, fold, axis=0).sum(axis=0) for fold in range(FOLDS))
+    models = [[QualityModel.of(sums, *setting) for setting in settings] for sums in others]
+
+    def errors(statistics: np.ndarray, fold: int, label: int) -> np.ndarray:
+        return np.array([((one.scores(statistics) - label) ** 2).sum() for one in models[fold]])
+
+    return _summed(examples, errors, (len(settings),)).sum(axis=(0, 1))
+
+
+def _summed(
+    examples: DataFrame, term: Callable[[np.ndarray, int, int], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """For each fold and label, the sum of an array that ``term`` makes of their statistics."""
+    shape = (FOLDS, 2, *shape)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            rows = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
+            folds, labels = batch["fold"].to_numpy(), batch["quality"].to_numpy()
+            for fold, label in np.ndindex(shape[:2]):
+                sums[fold, label] += term(rows[(folds == fold) & (labels == label)], fold, label)
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells = examples.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value")
+    totals = np.zeros(shape)
+    for cell, total in cells.collect():
+        totals.flat[cell] = total
+    return totals
