@@ -4,11 +4,13 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.llm import brute_force, samples
 from tillwatch.llm import queries
-from tillwatch.llm.sharding import assign_shards, jump_hash, resharding_moves
+from tillwatch.llm.sharding import assign_shards, jump_hash, resharding_moves, write_shards
 
 
 def test_shards_equal_those_of_the_published_algorithm(spark):
@@ -39,6 +41,22 @@ def test_slots_have_no_gaps_even_with_repeated_and_null_ids(spark):
     assert assign_shards(samples.documents(spark, []), 3).isEmpty()
 
 
+@pytest.mark.usefixtures("either_size")
+def test_appended_shards_are_written_as_in_a_whole_new_layout(spark, tmp_path):
+    rows = [*enumerate(samples.ODD_TEXTS * 80), (None, "x"), (7, None)]
+    docs = samples.with_clashing_columns(samples.documents(spark, rows))
+    write_shards(docs, f"{tmp_path}/whole", 5)
+    write_shards(docs, f"{tmp_path}/appended", 5, first_shard=3)
+
+    whole, appended = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("whole", "appended"))
+    assert_same_rows(whole.select("doc_id", "text"), rows)
+    assert_same_rows(appended.drop("text"), whole.where("shard >= 3").drop("text"))
+    samples.assert_clashing_columns_kept(appended.collect())
+    for file in tmp_path.glob("*/shard=*/*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 def test_the_manifest_describes_every_document(spark, small_dir):
     docs = queries.read(spark, small_dir).selectExpr("doc_id", "text", "xxhash64(doc_id) AS key")
     rows = queries.shard_manifest(spark, small_dir).join(docs, "doc_id", "full").collect()

@@ -60,6 +60,18 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     return unpacked(numbered, shard="shard", slot="number - 1")
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int, first_shard: int = 0) -> None:
+    """Write a new folder with a sub-folder ``shard=N`` for each shard that has rows.
+
+    Each Parquet file is sorted by slot, and a large shard has many files. When
+    shards are appended, pass the old count as ``first_shard``: only the rows that move are then
+    shuffled and written, and ``resharding_moves`` tells the old shards which those are.
+    """
+    moving = docs.where(f"{shard_of(shards)} >= {first_shard:d}") if first_shard else docs
+    in_order = assign_shards(moving, shards).sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def resharding_moves(docs: DataFrame, shards: int, new_shards: int) -> DataFrame:
     """The ``doc_id``, ``shard`` and ``new_shard`` of the rows that a new shard count moves."""
     places = named(shard=shard_of(shards), new_shard=shard_of(new_shards))
