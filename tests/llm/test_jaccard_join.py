@@ -88,6 +88,42 @@ def test_a_large_family_of_close_copies_is_not_compared_with_itself(spark, monke
     assert sent[0] <= 2 * 290
 
 
+def filled_in(rng: random.Random, page: str, values: list) -> str:
+    words = page.split(" ")
+    for value in values:
+        words[rng.randrange(0, len(words), 7)] = f"field{value}"
+    return " ".join(words)
+
+
+def test_the_pages_of_a_template_are_compared_once_for_each_kind(spark, monkeypatch):
+    rng = random.Random(0)
+    page = samples.prose(rng, 50)
+    rows = [(number, filled_in(rng, page, [number])) for number in range(600)]
+    tiles, sent = BucketJoin._tiles, []
+
+    def counted(*arguments):
+        sent.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(BucketJoin, "_tiles", counted)
+    groups = JaccardJoin(3, 0.9, chunk_shingles=3000).groups(samples.documents(spark, rows))
+    assert_same_rows(groups, brute_force.jaccard_groups(rows, 3, "0.9"))
+    # The pages fill 61 chunks and are no clique, so comparing them all would send each 61 times.
+    assert sent[0] < len(rows)
+
+
+@pytest.mark.parametrize("words, threshold", [(3, "0.9"), (5, "0.8"), (2, "0.75")])
+def test_twins_mixed_with_copies_and_cliques_keep_every_link(spark, words, threshold):
+    rng, texts = random.Random(words), []
+    for page in (samples.prose(rng, size) for size in (22, 36, 64)):
+        for _ in range(180):
+            values = [rng.randrange(rng.choice([3, 10**6])) for _ in range(rng.randint(0, 3))]
+            texts.append(samples.edited(rng, filled_in(rng, page, values), rng.random() < 0.1))
+    rows = list(enumerate(rng.sample(texts + texts[::9], len(texts))))
+    groups = JaccardJoin(words, float(threshold), 4000).groups(samples.documents(spark, rows))
+    assert_same_rows(groups, brute_force.jaccard_groups(rows, words, threshold))
+
+
 def test_the_query_equals_all_pairs(spark, small_dir):
     rows = queries.read(spark, small_dir).select("doc_id", "text").collect()
     expected = brute_force.jaccard_groups(rows, 3, "0.9")

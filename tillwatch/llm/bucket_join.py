@@ -5,7 +5,8 @@ spanning forest and counts of links, never the pairs themselves.
 
 A large bucket is mostly one family of near copies. Those so close to its consensus that any two
 must be linked are a *clique*. Their links follow from their number, so they are never compared with
-each other, and only the bucket's other members meet all of its chunks.
+each other, and only the bucket's other members meet all of its chunks. Where those are many too,
+just one of each kind of ``Twins`` does.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import Sql, formulas, named, struct
 from tillwatch.llm.frames import join_groups, map_rows, stored
-from tillwatch.llm.tile_work import CLIQUES, FOREST, TileWork
+from tillwatch.llm.tile_work import CLIQUES, FOREST, MARKS, TileWork
+from tillwatch.llm.twins import Twins
 
 # A set weighs this much besides its shingles, which also bounds the number of sets in a chunk.
 _WEIGHT = "sum(n_shingles + 256)"
@@ -26,6 +28,11 @@ _WEIGHT = "sum(n_shingles + 256)"
 # About so many members vote on a consensus. It decides only how much work is saved.
 _VOTERS = 9
 
+# From so many chunks outside its clique on, a bucket's tiles cost more than a search for twins.
+_LOOSE_CHUNKS = 4
+
+_IS_COMPARED = "stands_for IS DISTINCT FROM 0"
+
 
 @dataclass(frozen=True)
 class BucketJoin:
@@ -44,10 +51,31 @@ class BucketJoin:
         totals = named(parent="min(key)", total="sum(copies)", count="count(*)")
         totals = stored(cliques.groupBy("clique").agg(*totals), "totals")
         within = join_groups(cliques, totals, "clique", "key")
-        tiles = self._tiles(texts, entries)
-        across = _per_group(tiles, ["bucket", "low", "high"], self.work.join, FOREST)
+        across = self._across_cliques(texts, entries)
         return across.union(within.selectExpr("key", "parent", "total - copies"))
 
+    def _across_cliques(self, texts: DataFrame, entries: DataFrame) -> DataFrame:
+        buckets = self._layout(entries)
+        loose = buckets.where(f"other_chunks >= {_LOOSE_CHUNKS}")
+        if loose.isEmpty():
+            entries = entries.withColumns(formulas(stands_for="bigint(NULL)"))
+            return self._compared(texts, entries, buckets).drop("bucket")
+        twins = Twins.of(self._marks(texts, entries, loose), entries, self.work.threshold)
+        entries = stored(entries.join(twins.stand_ins(), ["bucket", "key"], "left"), "entries")
+        buckets = self._layout(entries.where(_IS_COMPARED))
+        compared = stored(self._compared(texts, entries, buckets), "compared")
+        return compared.drop("bucket").union(twins.forest(compared))
+
+    def _marks(self, texts: DataFrame, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        chunk = named(chunk="pmod(hash(key), other_chunks + clique_chunks)")
+        places = join_groups(entries, buckets, "bucket", "key").select("bucket", "key", *chunk)
+        members = texts.join(places.hint("shuffle_hash"), "key")
+        return stored(_per_group(members, ["bucket", "chunk"], self.work.marks, MARKS), "marks")
+
+    def _compared(self, texts: DataFrame, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        tiles = self._tiles(texts, entries, buckets)
+        return _per_group(tiles, ["bucket", "low", "high"], self.work.join, FOREST)
+
     def _chunks(self, weight: Sql, count: Sql) -> Sql:
         return f"int(least(ceil(({weight}) / {self.chunk_shingles:d}), {count}))"
 
@@ -70,8 +98,8 @@ class BucketJoin:
         )
         return _per_group(members, ["bucket", "chunk"], self.work.near_consensus, CLIQUES)
 
-    def _tiles(self, texts: DataFrame, entries: DataFrame) -> DataFrame:
-        """Each text once for every tile of its chunk. The main clique has the last chunks."""
+    def _layout(self, entries: DataFrame) -> DataFrame:
+        """Each bucket's heaviest clique, and the chunks that it and the other members fill."""
         main = "max(IF(clique IS NULL, NULL, struct(weight, count, clique)))"
         weight, count = (f"zeroifnull({main}.{name})" for name in ("weight", "count"))
         layout = named(
@@ -81,18 +109,22 @@ class BucketJoin:
             count="sum(count)",
         )
         parts = entries.groupBy("bucket", "clique").agg(*named(weight=_WEIGHT, count="count(*)"))
-        buckets = stored(parts.groupBy("bucket").agg(*layout), "buckets")
+        return stored(parts.groupBy("bucket").agg(*layout), "buckets")
 
+    def _tiles(self, texts: DataFrame, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Each text once for every tile of its chunk. The main clique has the last chunks."""
         inside = "clique = main_clique"
         in_clique = "other_chunks + pmod(hash(key), clique_chunks)"
         place = struct(
             bucket="bucket",
+            stands_for="stands_for",
             chunk=f"IF({inside}, {in_clique}, pmod(hash(key), other_chunks))",
             partners=f"other_chunks + IF({inside}, 0, clique_chunks)",
         )
         places = join_groups(entries, buckets, "bucket", "key").where("other_chunks > 0")
         places = places.groupBy("key", "clique").agg(*named(places=f"collect_list({place})"))
         in_bucket = formulas(
+            copies="coalesce(stands_for, copies)",
             earlier_buckets="filter(places.bucket, other -> other < bucket)",
             partner="explode(sequence(0, partners - 1))",
         )
@@ -100,6 +132,7 @@ class BucketJoin:
         return (
             texts.join(places.hint("shuffle_hash"), "key")
             .selectExpr("*", "inline(places)")
+            .where(_IS_COMPARED)
             .withColumns(in_bucket)
             .select("bucket", *tile, "chunk", "clique", "earlier_buckets", *texts.columns)
         )

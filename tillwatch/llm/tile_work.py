@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -13,7 +14,11 @@ from tillwatch.llm.set_index import SetIndex
 from tillwatch.llm.shingles import Shingler
 
 CLIQUES = pa.schema({"key": pa.int64(), "copies": pa.int64(), "clique": pa.int64()})
-FOREST = pa.schema({"node": pa.int64(), "parent": pa.int64(), "links": pa.int64()})
+FOREST = pa.schema(dict.fromkeys(["bucket", "node", "parent", "links"], pa.int64()))
+MARKS = pa.schema(
+    dict.fromkeys(["bucket", "key", "copies", "digest"], pa.int64())
+    | {"tokens": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,20 @@ class TileWork:
             if member["own"] == member["chunk"]:
                 yield {"key": member["key"], "copies": member["copies"], "clique": member["bucket"]}
 
+    def marks(self, members: list[dict]) -> Iterator[dict]:
+        """Each member of a chunk with the ``tokens`` that no other there has, and its ``digest``.
+
+        The digest is the exclusive or of all its tokens, so any of them can be taken out again. One
+        further row, without a key, has the tokens that several members share.
+        """
+        tokens, bounds = self._sets(members)
+        distinct, numbers, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+        yield {"bucket": members[0]["bucket"], "tokens": distinct[holders > 1]}
+        is_lone, digests = holders[numbers] == 1, np.bitwise_xor.reduceat(tokens, bounds[:-1])
+        for member, digest, (start, stop) in zip(members, digests.tolist(), pairwise(bounds)):
+            known = {name: member[name] for name in ("bucket", "key", "copies")}
+            yield known | {"digest": digest, "tokens": tokens[start:stop][is_lone[start:stop]]}
+
     def join(self, members: list[dict]) -> Iterator[dict]:
         """Each linked member of a tile, the first one that it reaches there, and its links there.
 
@@ -68,7 +87,7 @@ class TileWork:
                 roots = np.append(roots, parents[own])
                 parents[np.isin(parents, roots)] = roots.min()
         for row in np.column_stack([keys, parents, links])[links > 0].tolist():
-            yield dict(zip(FOREST.names, row))
+            yield dict(zip(FOREST.names, [members[0]["bucket"], *row]))
 
     def _sets(self, members: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         return self.shingler.sets(pa.array([one["text"] for one in members]).view(pa.string()))
