@@ -12,6 +12,7 @@ from tests.llm import samples
 from tillwatch.llm import queries
 from tillwatch.llm.max_score import ShardIndex
 from tillwatch.llm.search import quantize, top_k
+from tillwatch.session import parallelism
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 SPARSE = st.dictionaries(st.integers(0, 11), st.integers(-4, 9))
@@ -72,6 +73,20 @@ def test_shards_and_blocks_merge_exactly_with_odd_vectors(spark, skip_own_id):
     assert_same_rows(hits, expected)
 
 
+def test_shards_that_fill_the_cores_are_sent_only_once(spark, monkeypatch):
+    rows = 2000 * parallelism(spark)
+    vectors = spark.range(rows).selectExpr("id", "array(int(id % 3)) terms", "array(id) weights")
+    sent = []
+
+    def counted(tiles, *arguments, repartition=type(vectors).repartitionById):
+        sent.append(tiles.where("NOT is_query").count())
+        return repartition(tiles, *arguments)
+
+    monkeypatch.setattr(type(vectors), "repartitionById", counted)
+    top_k(vectors.where("id < 1900"), vectors, 1, shard_postings=4000)
+    assert sent == [rows]
+
+
 def test_fewer_candidates_than_k_and_none(spark):
     vectors = quantize(spark.createDataFrame([(1, [1.0]), (2, [-1.0])], SCHEMA))
     assert_same_rows(top_k(vectors, vectors, 5), [(1, 1, 2, -65536), (2, 1, 1, -65536)])

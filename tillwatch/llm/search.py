@@ -3,6 +3,8 @@
 A vector is a row of ``id``, distinct ``terms`` and their integer ``weights``: the impacts of a
 sparse retriever, or the components of a quantized embedding. Candidates are cut into shards and
 queries into blocks. A task runs MaxScore for a block on a shard, and Spark merges the shards' hits.
+
+Every shard is sent to each block, so blocks are as large as shards unless that leaves cores idle.
 """
 
 from collections.abc import Iterator
@@ -16,9 +18,13 @@ from tillwatch.functions.sql import Sql, formulas, literal, named, quoted
 from tillwatch.llm.formulas import let
 from tillwatch.llm.frames import stored
 from tillwatch.llm.max_score import ShardIndex
+from tillwatch.session import parallelism
 
 _HIT_COLUMNS = ("query_id", "id", "score")
 
+# Fewer queries than this do not repay building a shard's index once more.
+_MIN_BLOCK_QUERIES = 128
+
 
 def quantize(
     embeddings: DataFrame, scale: float = 256, key: str = "vec_id", vector: str = "embedding"
@@ -43,7 +49,7 @@ def top_k(
     k: int,
     skip_own_id: bool = True,
     shard_postings: int = 1_000_000,
-    block_queries: int = 512,
+    block_queries: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
@@ -56,8 +62,11 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive")
     queries, candidates = _one_per_id(queries, "queries"), _one_per_id(candidates, "candidates")
-    [(postings,)] = candidates.selectExpr("zeroifnull(sum(size(terms) + 1))").collect()
-    shards, blocks = postings // shard_postings + 1, queries.count() // block_queries + 1
+    (_, postings), (n_queries, query_postings) = _sizes(candidates), _sizes(queries)
+    shards = postings // shard_postings + 1
+    to_fit_tasks = max(n_queries // block_queries, query_postings // shard_postings) + 1
+    to_fill_cores = -(-parallelism(queries.sparkSession) // shards)
+    blocks = max(to_fit_tasks, min(to_fill_cores, n_queries // _MIN_BLOCK_QUERIES))
 
     def in_tiles(rows: DataFrame, is_query: Sql, tile: Sql, others: int) -> DataFrame:
         tiles = f"explode(transform(sequence(0L, {others - 1}), other -> {tile}))"
@@ -91,6 +100,11 @@ def _one_per_id(vectors: DataFrame, name: str) -> DataFrame:
     return stored(by_id.agg(*greatest).select("id", "vector.*"), name)
 
 
+def _sizes(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and of their postings with one more for each."""
+    return tuple(vectors.selectExpr("count(*)", "zeroifnull(sum(size(terms) + 1))").first())
+
+
 def _hits(tile: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
     """For each query of a tile, the ``_HIT_COLUMNS`` of its best candidates there."""
     shard, block = tile.filter(~pc.field("is_query")).sort_by("id"), tile.filter(tile["is_query"])
