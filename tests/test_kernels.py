@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tillwatch.kernels import smoothing, trees
+from tillwatch.operators.holt_winters import FIT_SETTINGS
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
@@ -66,3 +67,22 @@ def test_series_smoothed_together_equal_each_alone(series, setting):
     for values, start, [state] in zip(series, smoothing.starting_state(block, 7).T, states):
         expected = pytest.approx(brute_force.smooth(values, start, *setting)[1], abs=1e-5)
         assert list(state) == expected
+
+
+@pytest.mark.parametrize("setting", [(0.35, 0.05, 0.15), (0.07, 0.03, 0.04), (0.85, 0.25, 0.14)])
+def test_a_refined_fit_beats_the_grid_and_every_setting_near_it(setting):
+    state, values = [100, 0.1, 5, -3, 8, 0, -6, 1, -5], []
+    for noise in np.random.default_rng(0).normal(size=400):
+        values.append(sum(state[:3]) + noise)
+        _, state = brute_force.smooth(values[-1:], state, *setting)
+    block, grid = np.column_stack([values, values[:200] + [np.nan] * 200]), np.array(FIT_SETTINGS)
+    chosen, starts, _, sse = smoothing.refined_fit(block, grid, 7)
+
+    on_grid = smoothing.fit(block, grid, 7)[3]
+    assert sse[0] < on_grid[0] and sse[1] <= on_grid[1] * (1 + 1e-12)
+    errors, _ = brute_force.smooth(values[:200], starts[1], *chosen[1])
+    assert sse[1] == pytest.approx(np.dot(errors, errors))
+    nearby = chosen[0] + np.random.default_rng(1).uniform(-0.02, 0.02, (300, 3))
+    allowed = [(a, b, g) for a, b, g in [*chosen, *nearby] if 0 <= b <= a and 0 <= g <= 1 - a]
+    assert np.array_equal(allowed[:2], chosen)
+    assert sse[0] <= smoothing.fit(block, np.array(allowed), 7)[3][0] * (1 + 1e-5)

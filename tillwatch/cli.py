@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": ForestSettings.seed, "help": "fixes all random draws"},
     "--precision": {"type": float, "default": Tuning.target_precision, "help": "the one to aim at"},
     "--fill-gaps": {"action": "store_true", "help": "count dates without transactions as 0"},
+    "--refine": {"action": "store_true", "help": "fit each group beyond the grid of parameters"},
     "--days": {"type": int, "default": reporting.FORECAST_DAYS, "help": "how far to look ahead"},
     "--every": {"help": "keep running, and look for input this often, such as '1 minute'"},
 }
@@ -211,15 +212,20 @@ def evaluate(
 
 
 @_command
-def backtest(spark: SparkSession, table: str, output: str, by: list, fill_gaps: bool) -> DataFrame:
+def backtest(
+    spark: SparkSession, table: str, output: str, by: list, fill_gaps: bool, refine: bool
+) -> DataFrame:
     """Compare Holt-Winters with the naive forecast on the last fifth of the days."""
-    return Table(spark, output).replace(reporting.run_backtest(spark, table, by, fill_gaps))
+    return Table(spark, output).replace(reporting.run_backtest(spark, table, by, fill_gaps, refine))
 
 
 @_command
-def forecast(spark: SparkSession, table: str, output: str, by: list, days: int) -> DataFrame:
+def forecast(
+    spark: SparkSession, table: str, output: str, by: list, days: int, refine: bool
+) -> DataFrame:
     """Forecast revenue, expense and net cash flow for the days after the table."""
-    return Table(spark, output).replace(reporting.forecast_kpis(read_table(spark, table), by, days))
+    forecasts = reporting.forecast_kpis(read_table(spark, table), by, days, refine)
+    return Table(spark, output).replace(forecasts)
 
 
 @_command

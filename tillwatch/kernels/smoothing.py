@@ -6,7 +6,7 @@ level, the trend and the seasonals in order of use.
 """
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 
 import numpy as np
 
@@ -16,6 +16,10 @@ _TIE = 1e-9
 # A fit holds the errors of this many steps at a time, however long the series.
 _STEPS_AT_ONCE = 32
 
+# A refinement tries all these moves around the best setting so far, at ever finer spacings.
+_MOVES = np.array(list(product((0, -1, 1, -2, 2), repeat=3)))
+_SPACINGS = 0.04 / 3.0 ** np.arange(5)
+
 
 def starting_state(values: np.ndarray, period: int) -> np.ndarray:
     """The classical (component, series) start: read off the first two seasons."""
@@ -57,6 +61,27 @@ def fit(values: np.ndarray, settings: np.ndarray, period: int) -> tuple[np.ndarr
     return settings[best], start[:, series, best].T, end[:, series, best].T, sse[series, best]
 
 
+def refined_fit(values: np.ndarray, settings: np.ndarray, period: int) -> tuple[np.ndarray, ...]:
+    """As ``fit``, and then between the settings, to about three decimals, one series at a time.
+
+    It keeps to beta <= alpha <= 1 - gamma. The setting so far competes too, so no error grows.
+    """
+    models = []
+    for column, setting in zip(values.T, fit(values, settings, period)[0]):
+        series = column[np.isfinite(column), None]
+        for spacing in _SPACINGS:
+            model = fit(series, _settings_around(setting, spacing), period)
+            setting = model[0][0]
+        models.append(model)
+    return tuple(map(np.concatenate, zip(*models)))
+
+
+def _settings_around(setting: np.ndarray, spacing: float) -> np.ndarray:
+    alpha, beta, gamma = (setting + spacing * _MOVES).clip(0, 1).T
+    allowed = zip(alpha, np.minimum(beta, alpha), np.minimum(gamma, 1 - alpha))
+    return np.array(list(dict.fromkeys(allowed)))
+
+
 def _best_starts(values: np.ndarray, settings: np.ndarray, period: int) -> np.ndarray:
     """The (component, series, setting) initial states with the least squared error.
 

@@ -42,7 +42,11 @@ def baseline_backtest(
 
 
 def model_backtest(
-    series: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE, period: int = WEEK
+    series: DataFrame,
+    keys: Sequence[str],
+    train_share: float = TRAIN_SHARE,
+    period: int = WEEK,
+    refine: bool = False,
 ) -> DataFrame:
     """Fit on the training values, forecast all test values, and compare with the baseline."""
     model_mape = mape("test", forecasts_for("model.final_state", "test"))
@@ -50,7 +54,7 @@ def model_backtest(
     model = [f"model.{name}" for name in (*Smoothing._fields, "initial_state")]
     return (
         _with_baseline(_split(series, train_share))
-        .withColumn("model", fitted_model("train", period))
+        .withColumn("model", fitted_model("train", period, refine=refine))
         .withColumns(formulas(model_mape=model_mape))
         .withColumns(formulas(improvement_pct=improvement_pct("baseline_mape", "model_mape")))
         .select(*keys, "n_train", "n_test", *errors, *model)
@@ -58,7 +62,11 @@ def model_backtest(
 
 
 def held_out_forecasts(
-    series: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE, period: int = WEEK
+    series: DataFrame,
+    keys: Sequence[str],
+    train_share: float = TRAIN_SHARE,
+    period: int = WEEK,
+    refine: bool = False,
 ) -> DataFrame:
     """What ``model_backtest`` sums up: each test date's ``actual`` beside both forecasts of it."""
     each_day = named(
@@ -70,7 +78,7 @@ def held_out_forecasts(
     )
     return (
         _with_baseline(_split(series, train_share))
-        .withColumn("model", fitted_model("train", period))
+        .withColumn("model", fitted_model("train", period, refine=refine))
         .selectExpr("*", "posexplode(test) AS (index, actual)")
         .select(*keys, *each_day)
     )

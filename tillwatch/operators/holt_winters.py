@@ -60,17 +60,21 @@ _MODEL = pa.struct(
 
 
 def fitted_model(
-    values: str, period: int = WEEK, settings: Sequence[Smoothing] = FIT_SETTINGS
+    values: str,
+    period: int = WEEK,
+    settings: Sequence[Smoothing] = FIT_SETTINGS,
+    refine: bool = False,
 ) -> Column:
     """The least-squares model of a series, or null if the series is too short.
 
     It is a struct of ``alpha``, ``beta``, ``gamma``, ``initial_state``, ``final_state`` and
-    ``sse``. A state is [level, trend, seasonals in order of use].
+    ``sse``. A state is [level, trend, seasonals in order of use]. With ``refine``, the parameters
+    may lie between the settings; series then share no work, so it suits a few and not millions.
     """
-    grid = np.array(settings, float)
+    grid, search = np.array(settings, float), smoothing.refined_fit if refine else smoothing.fit
 
     def fit(block: np.ndarray) -> Iterable[tuple]:
-        chosen, *model = smoothing.fit(block, grid, period)
+        chosen, *model = search(block, grid, period)
         return zip(*chosen.T, *model)
 
     return _per_series(values, fit, _MODEL, period, len(grid))
@@ -99,9 +103,11 @@ def rolling_forecasts(
     return _per_series(values, forecast, _DOUBLES, period, 1)
 
 
-def fit_models(series: DataFrame, keys: Sequence[str], period: int = WEEK) -> DataFrame:
+def fit_models(
+    series: DataFrame, keys: Sequence[str], period: int = WEEK, refine: bool = False
+) -> DataFrame:
     """One row per series with ``n_obs``, ``last_date`` and its fitted model, null if too short."""
-    return series.withColumn("model", fitted_model("values", period)).select(
+    return series.withColumn("model", fitted_model("values", period, refine=refine)).select(
         *keys, F.size("values").cast("long").alias("n_obs"), _last_date(), "model.*"
     )
 

@@ -22,29 +22,39 @@ def run_kpi_report(spark: SparkSession, table: str, output: str, days: int = 5)
 
 
 def run_backtest(
-    spark: SparkSession, table: str, keys: Sequence[str] = (), fill_gaps: bool = False
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str] = (),
+    fill_gaps: bool = False,
+    refine: bool = False,
 ) -> DataFrame:
     """The forecast job: weekly Holt-Winters against the naive baseline on daily net cash flow.
 
     There is one series for each value of the keys. Seasons count observations, so a date without
-    transactions shifts the weekdays unless ``fill_gaps`` gives it a flow of 0.
+    transactions shifts the weekdays unless ``fill_gaps`` gives it a flow of 0. The whole table's
+    parameters are always fitted beyond the grid, and those of groups only with ``refine``.
     """
     daily = daily_net_cash_flow(read_table(spark, table), keys)
     if fill_gaps:
         daily = fill_calendar(daily, keys, "txn_date")
-    return model_backtest(as_arrays(daily, keys, "txn_date", "net_cash_flow"), keys)
+    series = as_arrays(daily, keys, "txn_date", "net_cash_flow")
+    return model_backtest(series, keys, refine=refine or not keys)
 
 
 def forecast_kpis(
-    transactions: DataFrame, keys: Sequence[str] = (), days: int = FORECAST_DAYS
+    transactions: DataFrame,
+    keys: Sequence[str] = (),
+    days: int = FORECAST_DAYS,
+    refine: bool = False,
 ) -> DataFrame:
     """Fit each group's revenue, expense and net cash flow; forecast the days after the table.
 
-    ``lower`` and ``upper`` bound a 95% prediction interval.
+    ``lower`` and ``upper`` bound a 95% prediction interval. ``refine`` is as in ``run_backtest``.
     """
     series_keys = [*keys, "kpi"]
     daily = fill_calendar(daily_flows(transactions, keys), series_keys, "txn_date")
-    models = fit_models(as_arrays(daily, series_keys, "txn_date", "kpi_value"), series_keys)
+    series = as_arrays(daily, series_keys, "txn_date", "kpi_value")
+    models = fit_models(series, series_keys, refine=refine or not keys)
     return with_intervals(forecast_ahead(models, days)).select(
         *series_keys,
         F.date_add("last_date", F.col("step")).alias("forecast_date"),

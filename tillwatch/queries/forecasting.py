@@ -190,7 +190,8 @@ def held_out_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days behind that report: each test day's net cash flow beside both forecasts of it."""
     daily = daily_net_cash_flow(ledger(spark, data_dir))
     whole_ledger = series.as_arrays(daily, [], "txn_date", "net_cash_flow")
-    return backtests.held_out_forecasts(whole_ledger, []).withColumnRenamed("date", "txn_date")
+    days = backtests.held_out_forecasts(whole_ledger, [], refine=True)
+    return days.withColumnRenamed("date", "txn_date")
 
 
 def account_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
