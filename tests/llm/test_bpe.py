@@ -7,6 +7,7 @@ import unicodedata
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,6 +60,16 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
     samples.assert_clashing_columns_kept(rows)
 
 
+def test_letters_that_are_newer_than_tiktoken_are_split_as_it_does(spark, vocabulary):
+    characters = "".join(map(chr, range(sys.maxunicode)))
+    letters = regex.findall(r"[\p{L}\p{N}]", characters)
+    newest = [one for one in letters if unicodedata.category(one) == "Cn"]
+    texts = ["it's plain", *(f"a{one}'s {one}1 ({one})" for one in [*newest, "\u088f"])]
+    encoded = bpe.encode_documents(samples.documents(spark, [*enumerate(texts)]), vocabulary)
+    expected = map(brute_force.published_tokenizer().encode_ordinary, texts)
+    assert [row.token_ids for row in encoded.collect()] == list(expected)
+
+
 def test_a_pre_token_of_millions_of_bytes_round_trips(spark, vocabulary):
     text = "".join(random.Random(1).choices("acgt", k=3_000_000))
     encoded = bpe.encode_documents(samples.documents(spark, [(1, text), (2, None)]), vocabulary)

@@ -5,22 +5,19 @@ Both are maps over Arrow batches. The ranks are broadcast once, and nothing is s
 
 import hashlib
 import os
-from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import packed, unpacked
+from tillwatch.llm.pre_tokens import pre_tokens
 from tillwatch.llm.rank_queue import PairMerger
-from tillwatch.llm.texts import as_strings, bytes_of, slices
+from tillwatch.llm.texts import bytes_of, slices
 from tillwatch.skew.joins import fits_broadcast
 
 # The pre-tokens of the 50k vocabularies: contractions, letters, digits, other signs, white space.
@@ -119,24 +116,13 @@ def with_checksums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(texts: pa.Array, pattern: str, merger: PairMerger) -> pa.Array:
-    distinct, numbers, bounds = _pre_tokens(texts, pattern)
+    distinct, numbers, bounds = pre_tokens(texts, pattern)
     merged = (merger.merge(some.to_pylist()) for some in slices(distinct, _MERGED_BYTES))
     lists = [pa.ListArray.from_arrays(offsets, ids) for ids, offsets in merged]
     by_piece = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks().take(numbers)
     return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)
 
 
-def _pre_tokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, list[int]]:
-    """The distinct pre-tokens, the texts as their numbers end to end, and the texts' bounds."""
-    number_of, numbers, bounds = defaultdict(count().__next__), array("i"), [0]
-    split = regex.compile(pattern).findall
-    for text in as_strings(texts):
-        numbers.extend(map(number_of.__getitem__, split(text.as_py(), concurrent=False)))
-        bounds.append(len(numbers))
-    distinct = pa.array(map(str.encode, number_of), pa.binary())
-    return distinct, np.frombuffer(numbers, np.int32), bounds
-
-
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array | None], bytes | None]:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
