@@ -35,11 +35,11 @@ _PLAIN_SIGN = "\N{REPLACEMENT CHARACTER}"
 
 def pre_tokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, list[int]]:
     """The distinct pre-tokens, the texts as their numbers end to end, and the texts' bounds."""
-    compiled = regex.compile(pattern)
-    distinct, numbers, bounds = _numbered(texts, partial(compiled.findall, concurrent=False))
+    split = partial(regex.compile(pattern).findall, concurrent=False)
+    distinct, numbers, bounds = _numbered(texts, split)
     # Later characters are rare, so only the distinct pre-tokens are searched for them.
     if _LATER.search("".join(distinct)):
-        distinct, numbers, bounds = _numbered(texts, partial(_split_as_signs, compiled))
+        distinct, numbers, bounds = _numbered(texts, partial(_split_as_signs, pattern))
     return pa.array(map(str.encode, distinct), pa.binary()), numbers, bounds
 
 
@@ -53,7 +53,7 @@ def _numbered(
     return list(number_of), np.frombuffer(numbers, np.int32), bounds
 
 
-def _split_as_signs(pattern: regex.Pattern, text: str) -> list[str]:
+def _split_as_signs(pattern: str, text: str) -> list[str]:
     """Cut a text where the pattern cuts a copy with a sign in place of each later character."""
-    matches = pattern.finditer(_LATER.sub(_PLAIN_SIGN, text))
+    matches = regex.finditer(pattern, _LATER.sub(_PLAIN_SIGN, text))
     return [text[match.start() : match.end()] for match in matches]
