@@ -6,9 +6,16 @@ import numpy as np
 _SEED_TERMS = 8
 _SEEDS_PER_HIT = 8
 
+# A list with this share of the rows is kept as a column too, which is no larger than its postings.
+_COLUMN_SHARE = 0.5
+
 
 class ShardIndex:
-    """For each term, the rows that have it, ascending, and their signed integer weights."""
+    """For each term, the rows that have it, ascending, and their signed integer weights.
+
+    Long lists, such as an embedding's dimensions or a language's stop words, are traversed without
+    scattering and probed without a search.
+    """
 
     def __init__(self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
         """Invert rows that have ``sizes`` distinct terms each, which are given end to end."""
@@ -21,12 +28,16 @@ class ShardIndex:
         # A row without a term has the weight 0 there.
         self._highest = np.maximum.reduceat(self._weights, starts).clip(min=0)
         self._lowest = np.minimum.reduceat(self._weights, starts).clip(max=0)
+        long_lists = np.flatnonzero(np.diff(self._starts) >= _COLUMN_SHARE * self._n_rows)
+        self._columns = {term: self._as_column(term) for term in long_lists.tolist()}
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the highest inner products, ties to the earlier row, and those."""
-        _, lists, known = np.intersect1d(self._terms, terms, True, return_indices=True)
+        lists = self._terms.searchsorted(terms)
+        known = lists < self._terms.searchsorted(terms, "right")
+        lists = lists[known]
         weights, highest, lowest = weights[known], self._highest[lists], self._lowest[lists]
         if (abs(weights.astype(float)) * np.maximum(highest, -lowest.astype(float))).sum() >= 2**62:
             raise OverflowError("The weights are too large for 64-bit scores")
@@ -62,15 +73,25 @@ class ShardIndex:
 
     def _traverse(self, query: list[tuple[int, int]], scores: np.ndarray) -> None:
         for term, weight in query:
-            rows, weights = self._postings(term)
-            np.add.at(scores, rows, weight * weights)
+            if term in self._columns:
+                scores += weight * self._columns[term]
+            else:
+                rows, weights = self._postings(term)
+                np.add.at(scores, rows, weight * weights)
 
     def _probe(self, term: int, wanted: np.ndarray) -> np.ndarray:
-        """The weights of some rows in one list, by binary search."""
+        """The weights of some rows in one list, from its column or else by binary search."""
+        if term in self._columns:
+            return self._columns[term][wanted]
         rows, weights = self._postings(term)
         places = rows[:-1].searchsorted(wanted)
         return weights[places] * (rows[places] == wanted)
 
+    def _as_column(self, term: int) -> np.ndarray:
+        column, (rows, weights) = np.zeros(self._n_rows, np.int64), self._postings(term)
+        column[rows] = weights
+        return column
+
     def _postings(self, term: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self._starts[term], self._starts[term + 1])
         return self._rows[own], self._weights[own]
