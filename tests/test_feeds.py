@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -41,6 +42,19 @@ def test_correcting_twice_equals_correcting_once(table_at, ledger, feed):
     assert_same_rows(table.read(), once)
 
 
+def test_corrections_are_stored_once_on_their_way_to_the_table(table_at, ledger, feed, monkeypatch):
+    table, paths = table_at("transactions"), []
+    table.replace(ledger.withColumn("action", F.lit("kept")))
+
+    def noted(writer, path, write=DataFrameWriter.parquet):
+        paths.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    loading.apply_corrections(table, feed)
+    assert [path.startswith(table.path) for path in paths] == [False, True]
+
+
 def test_a_moved_transaction_refreshes_both_its_dates(spark, table_at):
     days = [transaction(day, transaction_date=datetime(2024, 1, day)) for day in (1, 2, 3)]
     moved = frame(spark, [transaction(1, transaction_date=datetime(2024, 1, 2), amount=5.0)])

@@ -16,7 +16,7 @@ from tillwatch.operators.cleaning import (
     require_columns,
     require_unique_ids,
 )
-from tillwatch.operators.feeds import corrections, new_transactions
+from tillwatch.operators.feeds import corrections, new_transactions, valid_messages
 from tillwatch.plans.deliveries import CsvOptions, Delivery
 from tillwatch.plans.refresh import Derived
 from tillwatch.schema import ID, TRANSACTIONS
@@ -115,11 +115,12 @@ def apply_corrections(table: Table, feed: DataFrame, derived: Derived = Derived(
 
     If the table records an ``action``, theirs is "updated" or "inserted".
     """
-    stored, changes = table.read(), materialize(corrections(feed), "corrections")
-    derived.refresh(table, changes)
+    stored, changes = table.read(), corrections(feed)
     if "action" in stored.columns:
-        updated = matching(stored.select(*ID), changes, ID).withColumn("action", F.lit("updated"))
-        table.upsert(changes.join(updated, ID, "left").fillna({"action": "inserted"}), ID)
-    else:
-        table.upsert(changes, ID)
-    return changes
+        known = matching(stored.select(*ID), valid_messages(feed), ID)
+        updated = known.withColumn("action", F.lit("updated"))
+        changes = changes.join(updated, ID, "left").fillna({"action": "inserted"})
+    changes = materialize(changes, "corrections")
+    derived.refresh(table, changes)
+    table.upsert(changes, ID)
+    return changes.drop("action")

@@ -57,7 +57,7 @@ class Derived:
         if self.features:
             of_accounts = matching(table.read().select(*INPUT_COLUMNS), touched, _ACCOUNT)
             history = materialize(_changed(of_accounts, changes), "history")
-            self.features.upsert(feature_matrix(history, _ACCOUNT), ID)
+            self.features.upsert(materialize(feature_matrix(history, _ACCOUNT), "features"), ID)
 
 
 def with_replaced(table: Table, changes: DataFrame) -> DataFrame:

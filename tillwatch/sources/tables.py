@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from tillwatch.filesystem import exists, is_file, names_descending
 from tillwatch.functions.dates import month_number
 from tillwatch.functions.sql import Sql, formulas, listed, quoted
-from tillwatch.scratch import materialize
 from tillwatch.skew.joins import key_set
 from tillwatch.sources.folders import OutputFolder
 
@@ -98,12 +97,13 @@ class Table:
 
         The key columns are scanned, only in ``partitions`` if the keys can lie nowhere else, and
         just the files that hold one of the keys are written again. Null keys match each other.
+        ``rows`` and ``delete`` are read several times, so they should be stored or materialized.
         """
         if self.has_label(label):
             return
         self.create(rows.schema)
         stored = self.read(partitions)
-        rows = materialize(self._conform(rows, stored), "changes")
+        rows = self._conform(rows, stored)
         whole_key = formulas(_key=f"struct({listed(key)})")
         keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
         keys = key_set(keys.withColumns(whole_key), ["_key"])

@@ -35,7 +35,8 @@ class Batch:
         key: Sequence[str],
         partitions: Iterable[int] | None = None,
     ) -> None:
-        """The same for an upsert."""
+        """The same for an upsert, of the batch's own rows or of others computed from them."""
+        rows = rows if rows is self.rows else materialize(rows, "changes")
         table.upsert(rows, key, self.label, partitions=partitions)
         table.compact_if_due()
 
