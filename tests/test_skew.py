@@ -114,3 +114,10 @@ def test_a_broadcast_is_judged_by_its_bytes(spark):
     assert fits_broadcast(spark.range(1000).select(F.repeat(F.lit("x"), 10).alias("text")))
     wide = F.array(F.struct(F.repeat(F.lit("x"), 100_000).alias("text"))).alias("nested")
     assert not fits_broadcast(spark.range(1000).select(wide))
+
+
+@pytest.mark.parametrize("value", ["binary({})", "map({}, 1)", "map(1, array({}))"])
+def test_binary_values_and_maps_count_toward_a_broadcast(spark, value):
+    assert fits_broadcast(spark.range(1000).selectExpr(value.format("'x'") + " AS value"))
+    wide = value.format("repeat('x', 100000)") + " AS value"
+    assert not fits_broadcast(spark.range(1000).selectExpr(wide))

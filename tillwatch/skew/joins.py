@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillwatch.functions.sql import Sql, formulas, listed, quoted
 from tillwatch.scratch import materialize
@@ -94,10 +94,15 @@ def _salted(rows: DataFrame, table: DataFrame, layout: Layout) -> tuple[DataFram
 def _bytes(value: Sql, kind: DataType) -> Sql:
     """The size of a value in memory: a word, and its content if that does not fit the word."""
     content = []
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         content = [f"zeroifnull(octet_length({value}))"]
     elif isinstance(kind, StructType):
         content = [_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+    elif isinstance(kind, MapType):
+        content = [
+            _bytes(f"map_keys({value})", ArrayType(kind.keyType)),
+            _bytes(f"map_values({value})", ArrayType(kind.valueType)),
+        ]
     elif isinstance(kind, ArrayType):
         element = _bytes("element", kind.elementType)
         content = [f"zeroifnull(aggregate({value}, 0L, (size, element) -> size + {element}))"]
