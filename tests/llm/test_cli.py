@@ -38,6 +38,8 @@ def test_from_raw_documents_to_shards_of_tokens(command):
     assert len(sharded) == len(mixed) and {row.shard for row in sharded} == {0, 1, 2}
     decode = brute_force.published_tokenizer().decode
     assert all(decode(row.token_ids) == texts[row.doc_id] for row in sharded)
+    restored = command("detokenize ~/shards ~/restored")
+    assert len(restored) == len(mixed) and all(row.text == texts[row.doc_id] for row in restored)
 
 
 def test_the_other_commands_take_their_options(command):

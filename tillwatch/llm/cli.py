@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.llm import bpe, chat, line_dedup, mixing, quality, search, sharding
 from tillwatch.llm.fingerprints import MinHash, fingerprint_documents
@@ -83,6 +84,14 @@ def tokenize(docs: DataFrame, output: str, *, ranks: str = "") -> None:
     bpe.encode_documents(docs, vocabulary).drop("text").write.parquet(output)
 
 
+@_command
+def detokenize(encoded: DataFrame, output: str, *, ranks: str = "") -> None:
+    """Store texts in place of token ids; null for an unknown id, U+FFFD for a cut character."""
+    decoded = bpe.decode_documents(encoded, bpe.Vocabulary.load(encoded.sparkSession, ranks))
+    text = F.make_valid_utf8(F.col("decoded").cast("string"))
+    decoded.withColumn("text", text).drop("token_ids", "decoded").write.parquet(output)
+
+
 @_command
 def shard(docs: DataFrame, output: str, *, shards: int, first_shard: int = 0) -> None:
     """Write a sub-folder for each shard, or only for those appended from a first one on."""
