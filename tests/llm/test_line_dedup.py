@@ -14,23 +14,37 @@ def some_lines(rng: random.Random, count: int) -> list[str]:
     return [samples.prose(rng, rng.choice([0, 3, 3, 3, 3, 8])) for _ in range(count)]
 
 
+def lines_in_repeated_windows(lines: list[str], least: int, seen: set) -> set[int]:
+    filled = [number for number, line in enumerate(lines) if line]
+    lost, first_stops = set(), {}
+    for start, last in zip(filled, filled[least - 1 :]):
+        window = tuple(lines[start : last + 1])
+        if window in seen or first_stops.setdefault(window, last + 1) <= start:
+            lost.update(range(start, last + 1))
+    seen.update(first_stops)
+    return lost
+
+
 def kept_sequentially(spark, rows: list[tuple], chunking: LineChunking) -> list[tuple]:
     lines = samples.documents(spark, rows).selectExpr("explode(split(text, chr(10))) AS line")
     hash_of = dict(lines.selectExpr("line", "xxhash64(line)").collect())
-    seen, kept, least = set(), [], chunking.min_lines
+    seen, windows, kept, least = set(), set(), [], chunking.min_lines
     for doc_id, text in sorted(rows):
-        lines, left, start, last_hit = text.split("\n"), [], 0, 0
+        lines, start, last_hit = text.split("\n"), 0, 0
+        lost = lines_in_repeated_windows(lines, least, windows)
         for stop in range(1, len(lines) + 1):
             rolling = 0
             for line in lines[max(stop - chunking.window, 0) : stop]:
                 rolling = ((rolling << 1 | rolling >> 63) ^ hash_of[line]) % 2**64
             is_hit = rolling % chunking.divisor == 0
             if stop == len(lines) or is_hit and last_hit + least <= stop <= len(lines) - least:
-                chunk, start = tuple(lines[start:stop]), stop
-                if chunk not in seen or sum(map(bool, chunk)) < least:
-                    left += chunk
+                chunk = tuple(lines[start:stop])
+                if chunk in seen and sum(map(bool, chunk)) >= least:
+                    lost.update(range(start, stop))
                 seen.add(chunk)
+                start = stop
             last_hit = stop if is_hit else last_hit
+        left = [line for number, line in enumerate(lines) if number not in lost]
         kept.append((doc_id, "\n".join(left), len(lines) - len(left)))
     return kept
 
@@ -53,6 +67,21 @@ def test_later_copies_go_wherever_they_stand(spark, shifted_blocks, chunking):
     assert all(row.n_removed_lines >= 15 for row in found[1:301])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\n \n"])
+def test_a_block_of_any_length_goes_whole_between_differing_neighbours(spark, line_end):
+    rng, rows, expected = random.Random(5), [], []
+    for length in range(1, 13):
+        block = line_end.join(samples.prose(rng, 4) for _ in range(length)).split("\n")
+        for copy in range(12):
+            before, after = ([samples.prose(rng, 4) for _ in range(n)] for n in divmod(copy, 3))
+            goes = copy > 0 and length > 1
+            kept = before + after if goes else before + block + after
+            spans = [(len(before), len(before + block))] if goes else []
+            expected.append((len(rows), "\n".join(kept), spans, len(block) * goes))
+            rows.append((len(rows), "\n".join(before + block + after)))
+    assert sorted(remove_repeated_chunks(samples.documents(spark, rows)).collect()) == expected
+
+
 def test_equal_hashes_alone_remove_nothing(spark, shifted_blocks, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CHUNK_HASH", "xxhash64(chunk) % 2")
     cut = remove_repeated_chunks(samples.documents(spark, shifted_blocks[:20]))

@@ -2,6 +2,10 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision looks
 at nothing else, so a shared block is cut at the same lines wherever it stands in a document.
+
+Chunks alone would miss a short block and the ends of a long one, which share a chunk with their
+neighbours. So every window of ``min_lines`` lines that are not blank is compared too, with any
+blank lines between them. Those windows cover a repeated block wherever the cuts fall.
 """
 
 from dataclasses import dataclass
@@ -27,27 +31,36 @@ class LineChunking:
     """A chunk may end where this divides the rolling hash."""
 
     min_lines: int = 2
-    """The fewest lines of a chunk, and the fewest that are not blank in one that may be removed."""
+    """The fewest lines of a chunk, and the fewest that are not blank in a removable block."""
 
     def __post_init__(self) -> None:
         if min(self.window, self.divisor, self.min_lines) < 1:
             raise ValueError("window, divisor and min_lines must be positive")
 
-    def chunks(self, text: Sql) -> Sql:
-        """The removable chunks of a text: lines ``start`` up to ``stop``, from 0, as ``chunk``."""
-        span = struct(start="zeroifnull(get(stops, i - 1))", stop="stop")
-        own_lines = _lines_in("span")
-        is_filled = f"size(filter({own_lines}, one -> one RLIKE {_NOT_BLANK})) >= {self.min_lines}"
-        chunk = struct(start="span.start", stop="span.stop", chunk=_joined(own_lines))
+    def blocks(self, text: Sql) -> Sql:
+        """Removable chunks and windows: lines ``start`` up to ``stop``, from 0, as ``chunk``."""
+        chunk = struct(start="zeroifnull(get(stops, i - 1))", stop="stop")
+        window = struct(start="first", stop=f"get(filled, i + {self.min_lines - 1}) + 1")
+        block = struct(start="span.start", stop="span.stop", chunk=_joined(_lines_in("span")))
         return let(
-            f"transform(filter(spans, span -> {is_filled}), span -> {chunk})",
+            f"transform(concat(chunks, windows), span -> {block})",
             lines=_split(text),
+            has_text=f"transform(lines, one -> one RLIKE {_NOT_BLANK})",
             hashes="transform(lines, one -> xxhash64(one))",
             hits=f"transform(hashes, (own, i) -> pmod({self._rolling_hash}, {self.divisor}) = 0)",
             stops=f"filter(sequence(1, size(lines)), stop -> stop = size(lines) OR {self._is_cut})",
-            spans=f"transform(stops, (stop, i) -> {span})",
+            chunks=f"filter(transform(stops, (stop, i) -> {chunk}), span -> {self._tops_window})",
+            filled="filter(sequence(0, size(lines) - 1), i -> has_text[i])",
+            windows=f"filter(transform(filled, (first, i) -> {window}), w -> w.stop IS NOT NULL)",
         )
 
+    @property
+    def _tops_window(self) -> Sql:
+        """Whether ``span`` holds a window and more. One that is just a window is listed as such."""
+        count = "size(filter(slice(has_text, span.start + 1, span.stop - span.start), has -> has))"
+        has_blank_end = "NOT (has_text[span.start] AND has_text[span.stop - 1])"
+        return f"{count} + int({has_blank_end}) > {self.min_lines}"
+
     @property
     def _rolling_hash(self) -> Sql:
         """A cyclic polynomial: each line's hash is rotated by its distance from line ``i``."""
@@ -67,10 +80,11 @@ class LineChunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
-    """Every document without the chunks that also occur earlier, by ``doc_id`` and then by line.
+    """Every document without the blocks that also occur earlier, by ``doc_id`` and then by line.
 
-    Hashes only pick the candidates: a chunk goes if its bytes equal an earlier one's. ``text`` is
-    replaced, and ``removed_chunks`` (line spans, from 0) and ``n_removed_lines`` are added.
+    Hashes only pick the candidates: a chunk or window goes if its bytes equal those of one that
+    ends before it starts. ``text`` is replaced, and ``removed_chunks`` (line spans, from 0, merged
+    where they touch) and ``n_removed_lines`` are added.
 
     Lines end at line feeds. Null, empty and one-line texts stay as they are, however long, and a
     text that loses all its lines becomes empty. Of repeated rows, one counts as the earliest; null
@@ -92,35 +106,65 @@ def keep_unrepeated(docs: DataFrame, chunking: LineChunking = LineChunking()) ->
 def _cut(docs: DataFrame, chunking: LineChunking) -> DataFrame:
     """Each ``row`` with the ``spans`` that it loses, if any, and the text that is ``kept``."""
     rows = Corpus.of(docs).rows
-    chunks = rows.selectExpr("key", f"inline({chunking.chunks('row.text')})")
-    removals = stored_outcome(docs.sparkSession, "removals", lambda: _later_copies(chunks))
+    removals = stored_outcome(
+        docs.sparkSession, "removals", lambda: _later_copies(_candidates(rows, chunking))
+    )
     kept_lines = f"flatten(transform({gaps('spans', 'size(lines)')}, gap -> {_lines_in('gap')}))"
     kept = f"IF(spans IS NULL, row.text, {let(_joined(kept_lines), lines=_split('row.text'))})"
     return rows.join(removals.hint("shuffle_hash"), "key", "left").withColumns(formulas(kept=kept))
 
 
-def _later_copies(chunks: DataFrame) -> DataFrame:
-    """For each ``key`` that has any, the sorted ``spans`` of the chunks that repeat a first one."""
-    hashed = chunks.withColumns(formulas(chunk_hash=_CHUNK_HASH))
+def _candidates(rows: DataFrame, chunking: LineChunking) -> DataFrame:
+    """The stored blocks whose hash occurs more than once.
+
+    Blocks overlap and hold each line several times, so only the candidates travel with their bytes.
+    """
+    texts = rows.select("key", "row.text")
+    blocks = texts.selectExpr("key", f"inline({chunking.blocks('text')})")
+    hashed = stored(blocks.withColumns(formulas(chunk_hash=_CHUNK_HASH)).drop("chunk"), "blocks")
     repeated = stored(hashed.groupBy("chunk_hash").count().where("count > 1"), "hashes")
-    candidates = join_groups(hashed, repeated, "chunk_hash", "key, start").drop("count")
-    candidates = stored(candidates, "candidates")
+    places = (
+        join_groups(hashed, repeated, "chunk_hash", "key, start")
+        .groupBy("key")
+        .agg(*named(spans="collect_list(struct(start, stop, chunk_hash))"))
+    )
+    block = struct(
+        start="span.start",
+        stop="span.stop",
+        chunk_hash="span.chunk_hash",
+        chunk=_joined(_lines_in("span")),
+    )
+    with_bytes = let(f"transform(spans, span -> {block})", lines=_split("text"))
+    owners = texts.join(stored(places, "places").hint("shuffle_hash"), "key")
+    return stored(owners.selectExpr("key", f"inline({with_bytes})"), "candidates")
 
+
+def _later_copies(candidates: DataFrame) -> DataFrame:
+    """For each ``key`` that has any, the sorted ``spans`` of the blocks that repeat a first one."""
     firsts = (
         candidates.groupBy("chunk_hash", "chunk")
-        .agg(*named(place="min(struct(key, start))", count="count(*)"))
+        .agg(*named(ending="min(struct(key, stop AS line))", count="count(*)"))
         .groupBy("chunk_hash")
-        .agg(*named(firsts="collect_list(struct(chunk, place))", count="sum(count)"))
+        .agg(*named(firsts="collect_list(struct(chunk, ending))", count="sum(count)"))
     )
-    follows_equal = "exists(firsts, one -> one.chunk = chunk AND one.place < struct(key, start))"
+    is_earlier = "one.ending <= struct(key, start AS line)"
     return (
         join_groups(candidates, stored(firsts, "firsts"), "chunk_hash", "key, start")
-        .where(follows_equal)
+        .where(f"exists(firsts, one -> one.chunk = chunk AND {is_earlier})")
+        .select("key", *named(line="explode(sequence(start, stop - 1))"))
         .groupBy("key")
-        .agg(*named(spans="sort_array(collect_list(struct(start, stop)))"))
+        .agg(*named(lost="sort_array(collect_set(line))"))
+        .select("key", *named(spans=_as_spans("lost")))
     )
 
 
+def _as_spans(numbers: Sql) -> Sql:
+    """Sorted, distinct line numbers as the fewest spans."""
+    starts = f"filter({numbers}, (n, i) -> get({numbers}, i - 1) IS DISTINCT FROM n - 1)"
+    ends = f"filter({numbers}, (n, i) -> get({numbers}, i + 1) IS DISTINCT FROM n + 1)"
+    return f"zip_with({starts}, {ends}, (low, high) -> {struct(start='low', stop='high + 1')})"
+
+
 def _split(text: Sql) -> Sql:
     return f"split({text}, chr(10))"
 
