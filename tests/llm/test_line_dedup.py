@@ -82,6 +82,22 @@ def test_a_block_of_any_length_goes_whole_between_differing_neighbours(spark, li
     assert sorted(remove_repeated_chunks(samples.documents(spark, rows)).collect()) == expected
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_pattern_repeated_hundreds_of_times_keeps_only_its_first_lines(spark):
+    cases = []
+    for pattern, first in [("a", "aa"), ("b", "bb"), ("cd", "cd"), ("ef", "ef"), ("ghi", "ghi")]:
+        one, two, three, four = (f"neighbour {n} of {pattern}" for n in range(4))
+        cases += [
+            ([one, *pattern * 501, two], [one, *first, two]),
+            ([three, *(pattern * 300)[1:], four], [three, four]),
+            (pattern * 200, []),
+        ]
+    cases += [("x" * 1000, "xx"), ("yyy", "yyy"), ("zzzz", "zz")]
+    docs = samples.documents(spark, enumerate("\n".join(lines) for lines, _ in cases))
+    found = remove_repeated_chunks(docs).select("doc_id", "text")
+    assert_same_rows(found, enumerate("\n".join(kept) for _, kept in cases))
+
+
 def test_equal_hashes_alone_remove_nothing(spark, shifted_blocks, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CHUNK_HASH", "xxhash64(chunk) % 2")
     cut = remove_repeated_chunks(samples.documents(spark, shifted_blocks[:20]))

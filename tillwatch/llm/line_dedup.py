@@ -6,6 +6,9 @@ at nothing else, so a shared block is cut at the same lines wherever it stands i
 Chunks alone would miss a short block and the ends of a long one, which share a chunk with their
 neighbours. So every window of ``min_lines`` lines that are not blank is compared too, with any
 blank lines between them. Those windows cover a repeated block wherever the cuts fall.
+
+They also cover a line or pattern that repeats many times in a row, where the rolling hash may never
+give a cut. A window goes only after a whole copy of it, so such a run keeps its first lines.
 """
 
 from dataclasses import dataclass
