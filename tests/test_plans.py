@@ -15,8 +15,8 @@ from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.kpis import daily_kpis
 from tillwatch.operators.series import as_arrays
 from tillwatch.plans.detection import walk_forward
-from tillwatch.plans.loading import apply_corrections, run_etl
-from tillwatch.plans.refresh import on_dates
+from tillwatch.plans.loading import apply_corrections, merge_new, run_etl
+from tillwatch.plans.refresh import Derived, on_dates
 from tillwatch.queries import evaluation, features, forecasting, kpis, loading
 from tillwatch.schema import ID
 from tillwatch.session import MAX_BROADCAST_BYTES
@@ -50,6 +50,10 @@ def count(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def shuffles_of(column: str, *plans: str) -> int:
+    return sum(column in one for one in re.findall(r"\) Exchange\nInput .*", "\n".join(plans)))
+
+
 def test_all_account_features_share_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(features.feature_matrix(spark, small_dir))
     assert (count("Scan", plan), count("Exchange", plan), count("Sort", plan)) == (1, 1, 4)
@@ -153,3 +157,16 @@ def test_a_small_batch_does_not_shuffle_the_table(ledger, feed, plan_of):
 def test_huge_tables_stay_spread_out_and_in_the_jvm(spark, awkward_dir, plan_of, query):
     plan = plan_of(query(spark, awkward_dir))
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize("change", [merge_new, apply_corrections])
+@pytest.mark.usefixtures("either_size")
+def test_features_kept_in_step_are_written_once(ledger, feed, table_at, written_plans, change):
+    table, derived = table_at("transactions"), Derived(features=table_at("features"))
+    table.replace(ledger)
+    derived.rebuild(table)
+    written_plans.clear()
+    change(table, feed, derived)
+    [plan] = [plan for plan in written_plans if "rolling_zscore" in plan]
+    assert shuffles_of("rolling_zscore", plan) == 0
+    assert_same_rows(derived.features.read(), feature_matrix(table.read(), ["account_id"]))

@@ -5,8 +5,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillwatch.session import MAX_TASK_ROWS, task_count
-from tillwatch.skew.joins import fits_broadcast, lookup, matching, unseen
+from tillwatch.session import MAX_BROADCAST_BYTES, MAX_TASK_BYTES, MAX_TASK_ROWS, task_count
+from tillwatch.skew.joins import (
+    fits_broadcast,
+    lookup,
+    matching,
+    possibly_matching,
+    unseen,
+    without,
+)
+from tillwatch.skew.layout import plan_layout
 from tillwatch.skew.windows import SlicedWindow, Total, Trailing, exact_median
 
 WINDOW = SlicedWindow(
@@ -121,3 +129,25 @@ def test_binary_values_and_maps_count_toward_a_broadcast(spark, value):
     assert fits_broadcast(spark.range(1000).selectExpr(value.format("'x'") + " AS value"))
     wide = value.format("repeat('x', 100000)") + " AS value"
     assert not fits_broadcast(spark.range(1000).selectExpr(wide))
+
+
+def test_wide_rows_get_more_tasks(spark):
+    narrow = spark.range(1000)
+    wide = narrow.selectExpr("id", *(f"string(id) AS text_{number}" for number in range(3)))
+    spark.conf.set(MAX_TASK_BYTES, 10_000)
+    try:
+        assert [plan_layout(rows, ["id"]).tasks for rows in (narrow, wide)] == [1, 9]
+    finally:
+        spark.conf.unset(MAX_TASK_BYTES)
+
+
+@pytest.mark.parametrize(("limit", "most_passing"), [(32, 5000), (3200, 400)])
+@pytest.mark.usefixtures("as_if_huge")
+def test_joins_are_exact_however_full_their_bloom_filter(spark, limit, most_passing):
+    spark.conf.set(MAX_BROADCAST_BYTES, limit)
+    stored = spark.range(5000).selectExpr("id", "nullif(string(id), '0') AS key")
+    batch = spark.range(4700, 5100).selectExpr("id", "string(id) AS key")
+    assert 300 <= possibly_matching(stored, batch, ["key"]).count() <= most_passing
+    assert_same_rows(matching(stored, batch, ["key"]), stored.where("id >= 4700"))
+    assert_same_rows(without(stored, batch, ["key"]), stored.where("id < 4700"))
+    assert_same_rows(unseen(batch, stored, ["key"]), batch.where("id >= 5000"))

@@ -133,3 +133,13 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark, pairs):
         assert inner.exists()
     assert outer.exists() and not inner.exists()
     assert outer.is_relative_to(urlparse(shared_folder(spark)).path)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_groups_are_replaced_whole_and_others_stay(table_at, pairs):
+    table = table_at("table")
+    table.replace(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
+    table.replace_groups(pairs(("a", 3)), pairs(("a", 0), ("b", 0)).select("key"))
+    assert_same_rows(table.read(), [("a", 3), ("c", 1), (None, 1)])
+    table.replace_groups(pairs((None, 2), ("d", 2)), pairs((None, 0), ("d", 0)).select("key"))
+    assert_same_rows(table.read(), [("a", 3), ("c", 1), (None, 2), ("d", 2)])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import around_dates, months_of, txn_date
 from tillwatch.operators.features import INPUT_COLUMNS, feature_matrix, refreshed_features
@@ -15,7 +16,7 @@ from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.kpis import daily_kpis
 from tillwatch.schema import ID, TRANSACTIONS
 from tillwatch.scratch import materialize
-from tillwatch.skew.joins import key_set, matching
+from tillwatch.skew.joins import fits_broadcast, matching, without
 from tillwatch.sources.tables import Table
 
 _DATE, _ACCOUNT = ["txn_date"], ["account_id"]
@@ -53,22 +54,24 @@ class Derived:
         self.rebuild(table, only_missing=True)
         touched = changes if are_new else with_replaced(table, changes)
         if self.kpis:
-            refresh_daily_kpis(self.kpis, table, changes, touched)
+            refresh_daily_kpis(self.kpis, table, changes, touched, are_new)
         if self.features:
-            of_accounts = matching(table.read().select(*INPUT_COLUMNS), touched, _ACCOUNT)
-            history = materialize(_changed(of_accounts, changes), "history")
-            self.features.upsert(materialize(feature_matrix(history, _ACCOUNT), "features"), ID)
+            _refresh_accounts(self.features, table, changes, touched, are_new)
 
 
 def with_replaced(table: Table, changes: DataFrame) -> DataFrame:
     """The dates and accounts that transactions arrive on, and those that they move away from."""
     places = ["transaction_date", *_ACCOUNT]
-    replaced = table.read().join(key_set(changes, ID), ID, "left_semi")
+    replaced = matching(table.read().select(*ID, *places), changes, ID)
     return materialize(replaced.select(*places).union(changes.select(*places)), "touched")
 
 
 def refresh_daily_kpis(
-    kpis: Table, table: Table, changes: DataFrame, touched: DataFrame | None = None
+    kpis: Table,
+    table: Table,
+    changes: DataFrame,
+    touched: DataFrame | None = None,
+    are_new: bool = False,
 ) -> DataFrame:
     """Recompute the dates that the changes touch, as ``with_replaced`` finds them; return those.
 
@@ -77,7 +80,7 @@ def refresh_daily_kpis(
     """
     touched = with_replaced(table, changes) if touched is None else touched
     dates = materialize(touched.select(txn_date()).distinct(), "dates")
-    fresh = materialize(daily_kpis(_changed(on_dates(table, dates), changes)), "kpis")
+    fresh = materialize(daily_kpis(_changed(on_dates(table, dates), changes, are_new)), "kpis")
     kpis.upsert(fresh, _DATE, delete=dates)
     return fresh
 
@@ -107,6 +110,27 @@ def refresh_features(features: Table, stored: DataFrame, feed: DataFrame) -> Dat
     return refreshed
 
 
-def _changed(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    unchanged = stored.join(key_set(changes, ID), ID, "left_anti")
+def _refresh_accounts(
+    features: Table, table: Table, changes: DataFrame, touched: DataFrame, are_new: bool
+) -> None:
+    """Recompute the features of the touched accounts, with one shuffle and one write.
+
+    If they are too many to broadcast, picking out their rows would shuffle the table, which is all
+    that recomputing every account takes.
+    """
+    stored, accounts = table.read().select(*INPUT_COLUMNS), _accounts_of(touched)
+    if not fits_broadcast(accounts):
+        build_features(features, _changed(stored, changes, are_new))
+        return
+    wanted = F.broadcast(accounts.toDF("wanted"))
+    earlier = stored.join(wanted, F.expr("account_id <=> wanted"), "left_semi")
+    features.replace_groups(feature_matrix(_changed(earlier, changes, are_new), _ACCOUNT), accounts)
+
+
+def _accounts_of(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select(*_ACCOUNT).distinct(), "accounts")
+
+
+def _changed(stored: DataFrame, changes: DataFrame, are_new: bool) -> DataFrame:
+    unchanged = stored if are_new else without(stored, changes, ID)
     return unchanged.union(changes.select(*unchanged.columns))
