@@ -4,18 +4,25 @@
 that may be resent years later. So the state store keeps one number per id, for good, and every
 batch sets its own rows against it. Both steps are aggregates, which shrink a much-repeated id
 before the shuffle, and neither reads a stored table: a batch costs the same however long the past.
+
+Ids that were stored before the stream began are another matter. Every start loads the whole state,
+which costs far more than a scan of those ids, so only a stream that keeps running holds them there.
 """
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.filesystem import exists, make_folder
 from tillwatch.functions.sql import Sql, named
 from tillwatch.operators.cleaning import one_per_id
 from tillwatch.schema import ID
+from tillwatch.scratch import materialize
+from tillwatch.skew.joins import unseen
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import Run, Sink
+from tillwatch.streaming.runner import Batch, Run, Sink
 
 
 def follow_originals(
@@ -24,10 +31,13 @@ def follow_originals(
     """Pass on each id once: its lowest ``ingest_seq`` in the batch in which it first comes.
 
     That is the batch that holds as many rows of the id as the whole stream so far. The ids of the
-    table ``taken`` never pass: each of its files is counted into the state once, when it appears.
+    table ``taken`` never pass. If the stream is first started with an interval, each of its files
+    is counted into the state once, when it appears; otherwise each batch scans its id column.
     """
     counted = rows.select(*ID, "ingest_seq")
-    if taken is not None:
+    if taken is not None and _scans_ids(rows.sparkSession, run):
+        sink = partial(_pass_unstored, taken=taken, sink=sink)
+    elif taken is not None:
         files = rows.sparkSession.readStream.option("ignoreMissingFiles", True)
         ids = files.schema(counted.select(*ID).schema).parquet(taken.path)
         counted = counted.union(ids.selectExpr(*ID, "0L"))
@@ -39,6 +49,20 @@ def follow_corrections(rows: DataFrame, run: Run, sink: Sink) -> StreamingQuery:
     return _follow(rows, rows, run, sink, "max(ingest_seq)", "max_by")
 
 
+def _scans_ids(spark: SparkSession, run: Run) -> bool:
+    """A stream cannot change its sources, so its checkpoint keeps the choice of its first start."""
+    marker = f"{run.checkpoint}/scans_ids"
+    if not run.interval and not exists(spark, f"{run.checkpoint}/offsets"):
+        make_folder(spark, marker)
+    return exists(spark, marker)
+
+
+def _pass_unstored(batch: Batch, taken: Table, sink: Sink) -> None:
+    if not (stored := taken.read()).isEmpty():
+        batch = replace(batch, rows=materialize(unseen(batch.rows, stored, ID), "unstored"))
+    sink(batch)
+
+
 def _follow(
     rows: DataFrame, counted: DataFrame, run: Run, sink: Sink, figure: Sql, pick: str
 ) -> StreamingQuery:
