@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillwatch.functions.dates import around_dates
 from tillwatch.operators.backtests import setting_errors
-from tillwatch.operators.features import feature_matrix
+from tillwatch.operators.features import AccountFeatures, feature_matrix
+from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.kpis import daily_kpis
 from tillwatch.operators.series import as_arrays
@@ -22,6 +23,7 @@ from tillwatch.schema import ID
 from tillwatch.session import MAX_BROADCAST_BYTES
 from tillwatch.skew.joins import unseen
 from tillwatch.sources.csv_export import write_export
+from tillwatch.streaming.history import AccountHistory
 
 
 @pytest.fixture
@@ -170,3 +172,17 @@ def test_features_kept_in_step_are_written_once(ledger, feed, table_at, written_
     [plan] = [plan for plan in written_plans if "rolling_zscore" in plan]
     assert shuffles_of("rolling_zscore", plan) == 0
     assert_same_rows(derived.features.read(), feature_matrix(table.read(), ["account_id"]))
+
+
+def test_a_large_batch_picks_its_summaries_without_a_shuffle(
+    spark, ledger, feed, table_at, written_plans, request
+):
+    history = AccountHistory(table_at("history"), AccountFeatures())
+    history.start_from(ledger)
+    new = new_transactions(feed, ledger)
+    expected = history.describe(new).collect()
+    request.getfixturevalue("as_if_huge")
+    spark.conf.set(MAX_BROADCAST_BYTES, 64)
+    written_plans.clear()
+    assert_same_rows(history.describe(new), expected)
+    assert shuffles_of("merchant_freq", *written_plans) == 0

@@ -18,7 +18,7 @@ from tillwatch.functions.dates import month_number
 from tillwatch.functions.sql import Sql, array, formulas, listed, literal
 from tillwatch.operators.features import AccountFeatures
 from tillwatch.scratch import materialize
-from tillwatch.skew.joins import matching
+from tillwatch.skew.joins import possibly_matching
 from tillwatch.sources.tables import Table
 
 # Stored transactions are era 0, and each batch has a higher era than those before it.
@@ -89,7 +89,7 @@ class AccountHistory:
         )
 
     def _summaries_for(self, arrived: DataFrame) -> DataFrame:
-        """The summaries that have an effect on these rows, whose number follows that of the rows.
+        """The summaries that have an effect on these rows, and a few that have none.
 
         Spark's hash passes over nulls, so a summary hashes like just the columns it is a total by.
         """
@@ -101,7 +101,7 @@ class AccountHistory:
         touched = arrived.selectExpr(f"explode({array(map(subject, scopes))}) AS subject")
         own_subject = formulas(subject=subject(self._window.within_columns))
         summaries = self._nearby(arrived).withColumns(own_subject)
-        return matching(summaries, touched, ["subject"]).drop("subject")
+        return possibly_matching(summaries, touched, ["subject"]).drop("subject")
 
     def _nearby(self, arrived: DataFrame) -> DataFrame:
         """A pruned scan that has all those summaries. Partitions are bounded by the calendar."""
