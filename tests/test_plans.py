@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.samples import frame, transaction
 from tillwatch.functions.dates import around_dates
 from tillwatch.operators.backtests import setting_errors
 from tillwatch.operators.features import AccountFeatures, feature_matrix
@@ -17,7 +18,7 @@ from tillwatch.operators.kpis import daily_kpis
 from tillwatch.operators.series import as_arrays
 from tillwatch.plans.detection import walk_forward
 from tillwatch.plans.loading import apply_corrections, merge_new, run_etl
-from tillwatch.plans.refresh import Derived, on_dates
+from tillwatch.plans.refresh import Derived, build_features, on_dates, refresh_features
 from tillwatch.queries import evaluation, features, forecasting, kpis, loading
 from tillwatch.schema import ID
 from tillwatch.session import MAX_BROADCAST_BYTES
@@ -186,3 +187,15 @@ def test_a_large_batch_picks_its_summaries_without_a_shuffle(
     written_plans.clear()
     assert_same_rows(history.describe(new), expected)
     assert shuffles_of("merchant_freq", *written_plans) == 0
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_refreshing_most_accounts_shuffles_no_features(spark, table_at, written_plans):
+    spark.conf.set(MAX_BROADCAST_BYTES, 400)
+    old = [transaction(number, account_id=f"A{number % 30}") for number in range(60)]
+    new = [transaction(60 + number, account_id=f"A{number}") for number in range(28)]
+    table, stored = table_at("features"), frame(spark, old)
+    build_features(table, stored)
+    assert refresh_features(table, stored, frame(spark, new)).count() == 3 * len(new)
+    assert shuffles_of("rolling_zscore", *written_plans) == 0
+    assert_same_rows(table.read(), feature_matrix(frame(spark, old + new), ["account_id"]))

@@ -106,7 +106,7 @@ def refresh_features(features: Table, stored: DataFrame, feed: DataFrame) -> Dat
     """
     new = materialize(new_transactions(feed, stored), "new")
     refreshed = materialize(refreshed_features(stored, new), "features")
-    features.upsert(refreshed.drop("is_new"), ID)
+    features.replace_groups(refreshed.drop("is_new"), _accounts_of(new))
     return refreshed
 
 
