@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.samples import frame, transaction
 from tillwatch.functions.dates import around_dates
 from tillwatch.operators.backtests import setting_errors
-from tillwatch.operators.features import AccountFeatures, feature_matrix
+from tillwatch.operators.features import AccountFeatures, feature_matrix, refreshed_features
 from tillwatch.operators.feeds import new_transactions
 from tillwatch.operators.forest import ForestSettings
 from tillwatch.operators.kpis import daily_kpis
@@ -199,3 +199,14 @@ def test_refreshing_most_accounts_shuffles_no_features(spark, table_at, written_
     assert refresh_features(table, stored, frame(spark, new)).count() == 3 * len(new)
     assert shuffles_of("rolling_zscore", *written_plans) == 0
     assert_same_rows(table.read(), feature_matrix(frame(spark, old + new), ["account_id"]))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_history_of_new_rows_is_shuffled_once_and_not_copied(spark, written_plans, plan_of):
+    old = [transaction(n, account_id="AB"[n % 2], amount=n * n + 1.0) for n in range(200)]
+    new = transaction(200, amount=7.0)
+    refreshed = refreshed_features(frame(spark, old), frame(spark, [new]))
+    assert not any("transaction_id" in plan for plan in written_plans if "Join" in plan)
+    assert shuffles_of("transaction_id", plan_of(refreshed), *written_plans) == 1
+    expected = feature_matrix(frame(spark, [*old[::2], new]), ["account_id"])
+    assert_same_rows(refreshed.drop("is_new"), expected)
