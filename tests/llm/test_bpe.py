@@ -8,7 +8,7 @@ import unicodedata
 import numpy as np
 import pytest
 import regex
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
@@ -36,6 +36,7 @@ def test_the_queue_gives_buckets_in_rank_order(ranks):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(words(min_size=2, max_size=4), unique=True), st.lists(words(max_size=40)))
+@example([b"aaa", b"aa"], [b"aaaaa"])
 def test_merging_is_exact_even_if_ranks_are_in_no_sensible_order(tokens, pieces):
     singles = [bytes([value]) for value in range(256)]
     ranks = {token: rank for rank, token in enumerate(singles + tokens)}

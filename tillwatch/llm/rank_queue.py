@@ -112,7 +112,10 @@ class PairMerger:
             if (outranks := np.minimum(left, right) < rank).any():
                 piece = gaps.searchsorted(starts)
                 due = np.append(True, np.maximum.accumulate(piece * outranks)[:-1] != piece[1:])
-                queue.push(pair_ranks[starts[~due]], starts[~due])
+                # A waiting pair may be broken up meanwhile, so the pair it overlaps waits too.
+                waiting = np.concatenate([starts[~due], following[starts[~due]]])
+                waiting = waiting[pair_ranks[waiting] == rank]
+                queue.push(pair_ranks[waiting], waiting)
                 starts, before, after = starts[due], before[due], after[due]
                 left, right = left[due], right[due]
 
